@@ -27,6 +27,11 @@ def is_record(record: str, width: int | None = None) -> str:
     return rf"({terminated(record)} RLIKE r'\A{cells}\z')"
 
 
+def ends_in_quotes(line: str) -> str:
+    """Whether the text is the start of a record that breaks off inside a quoted cell."""
+    return rf"""({line} RLIKE r'\A{_CELL}*+(?:"[^"]*+")*+"[^"]*+\z')"""
+
+
 def leading_id(record: str) -> str:
     """The first cell as a participant id: null unless it is an unpadded 64-bit integer."""
     digits = rf"""regexp_extract({record}, r'\A("?+)([+-]?+[0-9]++)\1(?:,|\z)', 2)"""

@@ -99,13 +99,13 @@ def create_schema(
     """
     output_dir = output_dir or new_folder(spark, "create_schema")
     metadata, export = Study(spark, input_dir).metadata, ParquetExport(spark, f"{output_dir}/tables")
-    tables = metadata.tables
-    created, dictionary, n_fields, _ = run_concurrently(
+    metadata.settle()
+    tables, dictionary = run_concurrently(spark, lambda: metadata.tables, lambda: pin(metadata.code_dictionary))
+    created, n_fields, _ = run_concurrently(
         spark,
         lambda: export.replace(tables, lambda table: spark.read.schema(table.schema).parquet()),
-        lambda: pin(metadata.code_dictionary),
         metadata.fields.count,
-        lambda: sql_scripts.write_schema(spark, tables, f"{output_dir}/schema_sql"),
+        lambda: sql_scripts.write_schema(tables, dictionary, f"{output_dir}/schema_sql"),
     )
     _register(export, created, dictionary, database)
     log.info("The schema covers %d categories and %d fields", len(tables) - 1, n_fields)

@@ -81,7 +81,7 @@ def array_usage(spark: SparkSession, input_dir: str) -> DataFrame:
             F.expr("count_if(last_slot > length) AS n_gapped"),
         )
     )
-    fields = columns.selectExpr("field_id", "n_slots").distinct()
+    fields = columns.groupBy("field_id").agg(F.expr("max(n_slots) AS n_slots"))
     return fields.join(usage, "field_id", "left").fillna(0, ["n_series", "n_gapped"])
 
 

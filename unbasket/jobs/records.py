@@ -96,7 +96,7 @@ def upsert_resent_records(
         for chunks in consecutive_ranges(basket.lines, "chunk_id", batches)
     ]
     table = MergeTable(spark, f"{output_dir}/body_size", changes[0].schema, ["eid"], RECORD_VERSION)
-    return table.merge_all(changes).selectExpr("eid", "inline(visits)", "line_id")
+    return table.merge_all(changes, basket.withdrawn).selectExpr("eid", "inline(visits)", "line_id")
 
 
 def extract_sub_basket(

@@ -34,7 +34,7 @@ def merge_staged_rows(
     )
     rows = staging.usable().selectExpr(*ROW_KEY, *ROW_VERSION, "cell_values")
     table = MergeTable(spark, f"{output_dir}/current_rows", rows.schema, ROW_KEY, ROW_VERSION)
-    current = table.merge_all([rows.where(row_ids) for row_ids in ranges])
+    current = table.merge_all([rows.where(row_ids) for row_ids in ranges], study.withdrawn)
     return current.selectExpr("target_table", *KEY_TYPES, "row_id", f"{count_filled('cell_values')} AS n_filled")
 
 

@@ -38,6 +38,11 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], nam
         .sortWithinPartitions(*keys)
         .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial")
     )
+    return number_ranges(ranged, group, name).drop("_range", "_serial")
+
+
+def number_ranges(ranged: DataFrame, group: Sequence[str], name: str) -> DataFrame:
+    """Number stored rows that are ordered by ``_range`` and, within a range, by a gapless ``_serial``."""
     by_group = f"PARTITION BY {', '.join(group)}" if group else ""
     offsets = (
         ranged.groupBy(*group, "_range")
@@ -45,7 +50,7 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], nam
         .selectExpr(*group, "_range", f"sum(n) OVER ({by_group} ORDER BY _range) - last_serial AS _offset")
     )
     numbered = join_lookup(ranged, offsets, [*group, "_range"], spread_by="_serial")
-    return numbered.selectExpr(*rows.columns, f"_serial + _offset AS {name}")
+    return numbered.selectExpr(*ranged.columns, f"_serial + _offset AS {name}")
 
 
 def values_at_ranks(rows: DataFrame, group: str, value: str, ranks: Mapping[str, Rank]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from unbasket import storage
+from unbasket.operators.lookups import join_lookup
 from unbasket.operators.versions import latest
 
 
@@ -31,20 +32,20 @@ class MergeTable:
         rows = self._scan(parts)
         return rows if len(parts) <= 1 else latest(rows, self.keys, self.version)
 
-    def merge(self, batch: DataFrame, compact: bool = False) -> None:
-        """Merge a batch at a cost that follows its own size.
+    def merge(self, batch: DataFrame) -> None:
+        """Merge a batch, at a cost that follows its own size rather than the table's."""
+        self._write(latest(batch, self.keys, self.version), "changes")
 
-        With ``compact`` the whole table is written as a new state, without replaced rows and faster to read.
+    def merge_all(self, batches: Sequence[DataFrame], withdrawn: DataFrame) -> DataFrame:
+        """Merge batches in turn and return the table.
+
+        The last merge writes a new state, which sheds replaced rows and those of ``withdrawn`` participants.
         """
-        stored = self._live_parts()
-        if compact and stored:
-            batch = self._scan(stored).unionByName(batch)
-        self._write(latest(batch, self.keys, self.version), "state" if compact or not stored else "changes")
-
-    def merge_all(self, batches: Sequence[DataFrame]) -> DataFrame:
-        """Merge batches in turn, compacting with the last, and return the table."""
-        for number, batch in enumerate(batches, 1):
-            self.merge(batch, compact=number == len(batches))
+        for batch in batches[:-1]:
+            self.merge(batch)
+        stored = self._scan(self._live_parts())
+        stored = join_lookup(stored, withdrawn, ["eid"], "left_anti", spread_by=", ".join(self.version))
+        self.replace(latest(stored.unionByName(batches[-1]), self.keys, self.version))
         return self.read()
 
     def replace(self, rows: DataFrame) -> None:

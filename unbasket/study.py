@@ -86,6 +86,6 @@ class Study:
 
     def tables_and_rows(self) -> tuple[list[Table], DataFrame]:
         """The schemas of those tables together with :meth:`table_rows`."""
-        self.metadata.fields = pin(self.metadata.fields)
+        self.metadata.settle()
         tables, rows = run_concurrently(self.spark, lambda: self.metadata.tables, self.table_rows)
         return tables, rows
