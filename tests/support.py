@@ -2,6 +2,7 @@
 
 import gzip
 import math
+from itertools import product
 from pathlib import Path
 
 import duckdb
@@ -13,6 +14,11 @@ from tests.deliveries import SCHEMAS
 from unbasket.plain_sql import plain_sql
 
 
+def all_texts(alphabet, longest):
+    """Every text of up to that many characters of the alphabet."""
+    return ["".join(chars) for length in range(longest + 1) for chars in product(alphabet, repeat=length)]
+
+
 def rows_of(result):
     """A DataFrame, an Arrow table or any rows as a list of tuples."""
     if isinstance(result, DataFrame):

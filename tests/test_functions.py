@@ -1,13 +1,10 @@
 """The SQL expressions for values, CSV text and names, on inputs made up to hit every rule."""
 
-import random
-from itertools import product
-
 import pytest
 
 from tests.brute_force import formats
 from tests.deliveries import ODD_TEXTS, ODD_VALUES
-from tests.support import rows_of
+from tests.support import all_texts, rows_of
 from unbasket import storage
 from unbasket.functions import csv_text, names, values
 from unbasket.functions.sql import literals
@@ -27,10 +24,6 @@ def evaluate(spark, texts, *expressions):
     return rows_of(local_frame(spark, [(text,) for text in texts], "text string").selectExpr(*expressions))
 
 
-def all_texts(alphabet, longest):
-    return ["".join(chars) for length in range(longest + 1) for chars in product(alphabet, repeat=length)]
-
-
 @pytest.mark.parametrize("ansi", [True, False])
 def test_values_are_read_strictly(spark, configure, ansi):
     configure("spark.sql.ansi.enabled", ansi)
@@ -51,27 +44,13 @@ def test_literals_keep_any_text(spark):
 
 def test_every_short_text_is_parsed_as_a_strict_parser_does(spark):
     texts = all_texts('a,"\n', 7)
-    cells = f"transform({csv_text.raw_cells(csv_text.terminated('text'))}, raw -> {csv_text.unquoted('raw')})"
-    expressions = [csv_text.is_record("text"), csv_text.is_record("text", 3), cells, csv_text.count_filled_cells("text")]
-    for text, (valid, three_wide, found, n_filled) in zip(texts, evaluate(spark, texts, *expressions)):
+    cells = f"transform({csv_text.raw_cells('text')}, raw -> {csv_text.unquoted('raw')})"
+    expressions = [csv_text.is_record("text"), csv_text.is_record("text", 3), cells]
+    for text, (valid, three_wide, found) in zip(texts, evaluate(spark, texts, *expressions)):
         parsed = formats.parse_record(text)
         assert (valid, three_wide) == (parsed is not None, len(parsed or []) == 3), repr(text)
         if parsed:
-            assert found == [cell or None for cell in parsed] + [None], repr(text)
-            assert n_filled == sum(map(bool, parsed))
-
-
-@pytest.mark.parametrize("quote_all", [False, True])
-def test_a_cut_handles_very_wide_records_with_very_long_cells(spark, quote_all):
-    rng, width = random.Random(1), 30_000
-    cells = ["7", '"' * 200_000, *rng.choices(["", "x", *ODD_TEXTS], [300, 10] + [1] * len(ODD_TEXTS), k=width - 2)]
-    wanted = [1, width - 1, *rng.sample(range(width), 5000)]
-    cut = csv_text.Cut.covering(wanted, width)
-    texts = [formats.print_record(record, quote_all) for record in (cells, cells[:-1], [*cells, ""])]
-    taken = f"transform({csv_text.raw_cells(cut.apply('text'))}, raw -> coalesce({csv_text.unquoted('raw')}, ''))"
-    (whole,), (short,), (long,) = evaluate(spark, texts, taken)
-    assert [whole[cut.index_of(position)] for position in wanted] == [cells[position] for position in wanted]
-    assert short == long == [""]
+            assert found == [cell or None for cell in parsed], repr(text)
 
 
 def test_names_of_typical_titles(spark):

@@ -56,7 +56,7 @@ def test_sequence_keys_follow_the_order_of_the_other_keys(spark, awkward, expect
 
 
 def test_a_failed_load_leaves_the_earlier_export_as_it_was(spark, output):
-    export, tables = ParquetExport(spark, output), [Table(name, (), (Column("id", "bigint"),)) for name in "ab"]
+    export, tables = ParquetExport(spark, output), [Table(name, (), (Column("id", "bigint", (1,)),)) for name in "ab"]
     export.replace(tables, lambda _: spark.range(2))
     with pytest.raises(PySparkException, match="disk full"):
         failing = spark.range(5).selectExpr("bigint(raise_error('disk full')) AS id")

@@ -16,6 +16,7 @@ from unbasket.operators.cooccurrence import count_shared
 from unbasket.operators.graphs import ancestors, connected_components
 from unbasket.operators.lookups import fetch, join_lookup, local_frame
 from unbasket.operators.ranks import MIDDLES, QUARTILES, number_rows, values_at_ranks
+from unbasket.operators.versions import latest
 
 
 @pytest.fixture
@@ -64,6 +65,13 @@ def test_cells_are_grouped_within_a_participant_without_being_shuffled(spark, aw
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == shuffles
 
 
+def test_older_versions_are_dropped_before_the_shuffle(spark, capsys):
+    newest = latest(spark.range(3000).selectExpr("id % 3 AS key", "id"), ["key"], ["id"])
+    newest.explain()
+    assert "WindowGroupLimit" in capsys.readouterr().out.partition("Exchange")[2]
+    assert_same_rows(newest, [(0, 2997), (1, 2998), (2, 2999)])
+
+
 def test_rows_are_numbered_without_gaps_across_ranges(uncoalesced):
     rows = uncoalesced.range(3000).selectExpr("IF(id % 3 > 0, 'hot', string(id % 11)) AS part", "xxhash64(id) AS key")
     expected = [(part, key, no) for part, keys in grouped(rows_of(rows)).items() for no, key in enumerate(sorted(keys), 1)]

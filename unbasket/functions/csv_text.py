@@ -1,62 +1,38 @@
-"""RFC 4180 records that are thousands of cells wide, handled as text.
+"""Strict RFC 4180 records as text, for the few lines that are taken apart or put together whole.
 
-Spark's CSV parser repairs bad quoting silently and needs one column per cell, which makes plans huge.
-These expressions check a record strictly, cut out the cells that a job needs and split only those.
-Internally every cell, the last one too, is followed by a comma; such text is called *terminated*.
+The bulk of a basket is read by :mod:`unbasket.sources.wide_records` instead.
 All quantifiers are possessive, so matching takes linear time and no stack, however long a cell is.
 """
 
-from collections.abc import Iterable
-from dataclasses import dataclass
-from itertools import pairwise
-
 _QUOTED = r'(?:"[^"]*+")++'
-_CELL = rf'(?:,|"",|[^",\r\n]++,|{_QUOTED},)'
-
-# Each span of a cut adds a few frames to the regex engine's stack.
-MAX_SPANS = 96
-
-
-def terminated(record: str) -> str:
-    return f"concat({record}, ',')"
+_CELL_AND_COMMA = rf'(?:,|[^",\r\n]++,|{_QUOTED},)'
 
 
 def is_record(record: str, width: int | None = None) -> str:
     """Whether the text is one well-formed record, of exactly ``width`` cells if that is given."""
-    cells = f"{_CELL}++" if width is None else _cells(width)
-    return rf"({terminated(record)} RLIKE r'\A{cells}\z')"
+    times = "+" if width is None else f"{{{width}}}"
+    return rf"(concat({record}, ',') RLIKE r'\A{_CELL_AND_COMMA}{times}+\z')"
 
 
 def ends_in_quotes(line: str) -> str:
     """Whether the text is the start of a record that breaks off inside a quoted cell."""
-    return rf"""({line} RLIKE r'\A{_CELL}*+(?:"[^"]*+")*+"[^"]*+\z')"""
+    return rf"""({line} RLIKE r'\A{_CELL_AND_COMMA}*+(?:"[^"]*+")*+"[^"]*+\z')"""
 
 
 def leading_id(record: str) -> str:
     """The first cell as a participant id: null unless it is an unpadded 64-bit integer."""
-    digits = rf"""regexp_extract({record}, r'\A("?+)([+-]?+[0-9]++)\1(?:,|\z)', 2)"""
+    digits = rf"""regexp_extract(substring_index({record}, ',', 1), r'\A("?+)([+-]?+[0-9]++)\1\z', 2)"""
     return f"try_cast(nullif({digits}, '') AS bigint)"
 
 
-def raw_cells(cells: str) -> str:
-    """Split well-formed terminated text into its cells, quotes included, and one last empty element."""
-    return f"""IF(contains({cells}, '"'),
-                  regexp_extract_all({cells}, r'({_QUOTED}|[^,]*+),?+', 1),
-                  split({cells}, ','))"""
-
-
-def is_filled(raw_cell: str) -> str:
-    return f"""({raw_cell} != '' AND {raw_cell} != '""')"""
-
-
-def count_filled_cells(record: str) -> str:
-    """The number of non-empty cells of a well-formed record."""
-    return rf"""regexp_count({terminated(record)}, r'\G(?:,++|"",)*+(?:{_QUOTED}|[^,]++),')"""
+def raw_cells(record: str) -> str:
+    """The array of a well-formed record's cells, quotes included."""
+    return f"regexp_extract_all(concat({record}, ','), r'({_QUOTED}|[^,]*+),', 1)"
 
 
 def unquoted(raw_cell: str) -> str:
     """The text of a cell; null if it is empty."""
-    return f"""CASE WHEN NOT {is_filled(raw_cell)} THEN NULL
+    return f"""CASE WHEN {raw_cell} IN ('', '""') THEN NULL
                     WHEN NOT startswith({raw_cell}, '"') THEN {raw_cell}
                     ELSE replace(substr({raw_cell}, 2, length({raw_cell}) - 2), '""', '"') END"""
 
@@ -65,45 +41,3 @@ def quoted(text: str) -> str:
     """The cell for a text, in quotes only where it needs them; empty for null."""
     return rf"""IF({text} RLIKE r'[",\r\n]', concat('"', replace({text}, '"', '""'), '"'),
                    coalesce({text}, ''))"""
-
-
-@dataclass(frozen=True)
-class Cut:
-    """Spans of cell positions to take from records of a known width. The id cell is always taken."""
-
-    width: int
-    spans: tuple[range, ...]
-
-    @classmethod
-    def covering(cls, positions: Iterable[int], width: int) -> "Cut":
-        """The narrowest cut of at most ``MAX_SPANS`` spans that holds all the positions."""
-        wanted = sorted({0, *positions})
-        gaps = [range(before + 1, after) for before, after in pairwise(wanted) if after > before + 1]
-        skipped = sorted(sorted(gaps, key=len, reverse=True)[: MAX_SPANS - 1], key=lambda gap: gap.start)
-        starts = [0, *(gap.stop for gap in skipped)]
-        stops = [*(gap.start for gap in skipped), wanted[-1] + 1]
-        return cls(width, tuple(map(range, starts, stops)))
-
-    def apply(self, record: str) -> str:
-        """Check and cut a record in one pass: the taken cells, terminated, or '' for a bad record."""
-        pattern, position = "", 0
-        for span in self.spans:
-            pattern += f"{_cells(span.start - position)}({_cells(len(span))})"
-            position = span.stop
-        pattern += _cells(self.width - position)
-        taken = "".join(f"${group}" for group in range(1, len(self.spans) + 1))
-        return rf"regexp_replace({terminated(record)}, r'\A{pattern}\z|(?s).++', '{taken}')"
-
-    def index_of(self, position: int) -> int:
-        """Where the cell of a taken position stands among the taken cells."""
-        return sum(min(span.stop, position) - span.start for span in self.spans if span.start < position)
-
-    def position_at(self, index: str) -> str:
-        """The inverse of :meth:`index_of`, as an expression."""
-        positions = ", ".join(f"sequence({span.start}, {span.stop - 1})" for span in self.spans)
-        return f"get(concat({positions}), {index})"
-
-
-def _cells(count: int) -> str:
-    """A pattern for exactly ``count`` terminated cells."""
-    return f"{_CELL}{{{count}}}+" if count else ""

@@ -30,3 +30,19 @@ def identifier(name: str) -> str:
 def once(expression: str) -> str:
     """Select a costly expression so that later filters read its result instead of repeating it."""
     return f"explode(array({expression}))"
+
+
+def all_once(named_expressions: Iterable[str]) -> str:
+    """:func:`once` for several columns."""
+    return f"inline(array(struct({', '.join(named_expressions)})))"
+
+
+def long_selection(expressions: Mapping[str, str]) -> list[str]:
+    """Name the expressions of a select list that generates a lot of code.
+
+    Spark fuses a stage into one Java method, and the JVM never optimises one above 8000 bytes. A projection
+    with a lambda in it is compiled on its own, into small methods, so the first expression gets an idle one.
+    """
+    (first_name, first), *others = expressions.items()
+    selected = [(first_name, f"IF(exists(array(true), it -> it), {first}, NULL)"), *others]
+    return [f"{expression} AS {name}" for name, expression in selected]

@@ -5,6 +5,8 @@ each cast is guarded by the type's format. Results don't depend on the session's
 All functions take and return SQL expressions.
 """
 
+from unbasket.functions.sql import literal
+
 NUMBER_TYPES = ("int", "bigint", "double")
 
 # SQL type names and the Spark types they stand for. Any other name is a string type.
@@ -17,7 +19,8 @@ SQL_TYPES = {
     "TEXT": "string",
 }
 
-_BLANK = r"[\x00-\x20]"
+_BLANKS = literal("".join(map(chr, range(0x21))))
+_PADDING = r"[\x00-\x20]*+"
 _INTEGER = r"[+-]?+[0-9]++"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _FORMATS = {
@@ -28,10 +31,16 @@ _FORMATS = {
     "bigint": _INTEGER,
 }
 
+# Numbers for the types that don't take every text.
+TYPE_NUMBERS = {data_type: number for number, data_type in enumerate(_FORMATS)}
+
+# Most decimals look like this, and are then known to be finite without being converted.
+_SHORT_DECIMAL = r"-?+[0-9]{1,18}+(?:\.[0-9]++)?+"
+
 
 def trimmed(text: str) -> str:
     """The text without spaces and control characters at either end."""
-    return rf"regexp_replace({text}, r'\A{_BLANK}++|{_BLANK}(?<!{_BLANK}{{2}}){_BLANK}*+\z', '')"
+    return f"btrim({text}, {_BLANKS})"
 
 
 def normal_code(text: str) -> str:
@@ -47,30 +56,25 @@ def integer(text: str, data_type: str = "bigint") -> str:
 def fits(text: str, data_type: str) -> str:
     """Whether the text, padded or not, is a value of a number, date or timestamp type."""
     if data_type == "double":
-        in_range = f"abs(try_cast({text} AS double)) < double('inf')"
-    else:
-        in_range = f"try_cast({text} AS {'date' if data_type == 'timestamp' else data_type}) IS NOT NULL"
-    return rf"({text} RLIKE r'\A{_BLANK}*+{_FORMATS[data_type]}{_BLANK}*+\z' AND {in_range})"
-
+        is_finite = f"abs(try_cast({text} AS double)) < double('inf')"
+        return rf"({text} RLIKE r'\A{_SHORT_DECIMAL}\z' OR {_has_format(text, data_type)} AND {is_finite})"
+    in_range = f"try_cast({text} AS {'date' if data_type == 'timestamp' else data_type}) IS NOT NULL"
+    return f"({_has_format(text, data_type)} AND {in_range})"
 
-def fits_named_type(text: str, type_name: str) -> str:
-    """:func:`fits` where the type's name is itself an expression. Strings take everything."""
-    cases = " ".join(f"WHEN '{data_type}' THEN {fits(text, data_type)}" for data_type in _FORMATS)
-    return f"CASE {type_name} {cases} ELSE true END"
 
-
-def cast_fitting(text: str, data_type: str) -> str:
-    """Convert text that is known to fit the type or to be empty. Times are UTC."""
-    if data_type == "timestamp":
-        return f"IF({text} = '', NULL, try_cast(concat({trimmed(text)}, 'Z') AS timestamp))"
-    return f"IF({text} = '', NULL, try_cast({text} AS {data_type}))"
+def fits_numbered_type(text: str, type_no: str) -> str:
+    """:func:`fits` where the type differs from row to row. A number is far quicker to compare than a name."""
+    cases = " ".join(f"WHEN {number} THEN {fits(text, data_type)}" for data_type, number in TYPE_NUMBERS.items())
+    return f"CASE {type_no} {cases} ELSE true END"
 
 
 def read_as(text: str, data_type: str) -> str:
-    """The text as a value of the type; null if it is empty or doesn't fit."""
+    """The text as a value of the type; null if it is empty or doesn't fit. Times are UTC."""
     if data_type == "string":
         return f"nullif({text}, '')"
-    return f"IF({fits(text, data_type)}, {cast_fitting(text, data_type)}, NULL)"
+    value = f"concat({trimmed(text)}, 'Z')" if data_type == "timestamp" else text
+    guard = fits(text, data_type) if data_type == "double" else _has_format(text, data_type)
+    return f"IF({guard}, try_cast({value} AS {data_type}), NULL)"
 
 
 def count_filled(texts: str) -> str:
@@ -83,3 +87,7 @@ def mean_of(numbers: list[str]) -> str:
     total = " + ".join(["0D", *(f"coalesce({number}, 0)" for number in numbers)])
     count = " + ".join(["0", *(f"int({number} IS NOT NULL)" for number in numbers)])
     return f"try_divide({total}, {count})"
+
+
+def _has_format(text: str, data_type: str) -> str:
+    return rf"{text} RLIKE r'\A{_PADDING}{_FORMATS[data_type]}{_PADDING}\z'"

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unbasket.functions.values import fits, trimmed
-from unbasket.operators.answers import ANSWER_KEY, CODING, IS_UNFIT, match_codes
+from unbasket.functions.sql import mapped
+from unbasket.functions.values import TYPE_NUMBERS, fits, fits_numbered_type, trimmed
+from unbasket.operators.answers import ANSWER_KEY, CODING, match_codes
 from unbasket.operators.lookups import join_lookup
 from unbasket.operators.ranks import QUARTILES, values_at_ranks
 from unbasket.plans.documentation import IS_CHOICE, SINGLE_CHOICE
@@ -19,9 +20,10 @@ def cast_rejects(spark: SparkSession, input_dir: str, output_dir: str | None = N
     """The cells that don't fit their column's type and would be stored as null, written to ``rejects/``."""
     output_dir = output_dir or new_folder(spark, "cast_rejects")
     typed = "NOT flagged AND data_type != 'string'"
-    answers = Study(spark, input_dir).answers(typed, "table_name", "data_type", "flagged")
-    rejects = answers.where(IS_UNFIT).selectExpr(*ANSWER_KEY, "table_name", "data_type", "cell_value")
-    return store(rejects, f"{output_dir}/rejects")
+    type_no = f"{mapped('data_type', TYPE_NUMBERS)} AS type_no"
+    answers = Study(spark, input_dir).answers(typed, "table_name", "data_type", type_no)
+    rejects = answers.where(f"NOT {fits_numbered_type('cell_value', 'type_no')}")
+    return store(rejects.selectExpr(*ANSWER_KEY, "table_name", "data_type", "cell_value"), f"{output_dir}/rejects")
 
 
 def type_override_candidates(spark: SparkSession, input_dir: str) -> DataFrame:

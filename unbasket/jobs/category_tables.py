@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from unbasket.jobs import known_fields as known
 from unbasket.operators.answers import decode
-from unbasket.operators.basket import Cell
-from unbasket.operators.reshape import Flags, Value, build_table, per_visit, side_by_side
+from unbasket.operators.reshape import Flags, build_table, per_repeat, per_visit, side_by_side
 from unbasket.session import run_concurrently
 from unbasket.study import Study
 
@@ -24,10 +23,10 @@ VISITS = [
     per_visit("reception_note", "string", known.RECEPTION_NOTE),
 ]
 CARD_GAME = [
-    Value("cards_shown", "int", Cell(2701)),
-    Value("wrong_turns", "int", Cell(2702)),
-    Value("round_seconds", "double", Cell(2703)),
-    Value("screen", "string", Cell(2704)),
+    per_repeat("cards_shown", "int", 2701),
+    per_repeat("wrong_turns", "int", 2702),
+    per_repeat("round_seconds", "double", 2703),
+    per_repeat("screen", "string", 2704),
 ]
 HABITS = [
     Flags(known.TOBACCO_USE, {"declined": -3, "never": 0, "former": 1, "r_current": 2}),
@@ -41,9 +40,9 @@ DIET = [
     *side_by_side("meal_hour", "int", 3203, range(3)),
 ]
 JOBS = [
-    Value("job_code", "string", Cell(3301, instance_id=0)),
-    Value("start_year", "int", Cell(3302, instance_id=0)),
-    Value("end_year", "int", Cell(3303, instance_id=0)),
+    per_repeat("job_code", "string", 3301, instance_id=0),
+    per_repeat("start_year", "int", 3302, instance_id=0),
+    per_repeat("end_year", "int", 3303, instance_id=0),
 ]
 CUFF_READINGS = [
     per_visit("cuff_serial", "string", known.CUFF_SERIAL),

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from unbasket.functions.values import mean_of, trimmed
 from unbasket.jobs import known_fields as known
 from unbasket.operators.answers import decode
-from unbasket.operators.basket import Cell
 from unbasket.operators.graphs import connected_components
 from unbasket.operators.lookups import join_lookup
 from unbasket.operators.ranks import MIDDLES, values_at_ranks
 from unbasket.operators.reshape import at_baseline, per_visit, read_values, side_by_side
+from unbasket.plans.tables import Cell
 from unbasket.session import run_concurrently
 from unbasket.storage import materialise
 from unbasket.study import Study

@@ -1,6 +1,6 @@
 """Checks of a delivery as a whole: headers, consent, resends, constraints and agreement between sources."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unbasket.functions import csv_text
@@ -12,7 +12,8 @@ from unbasket.operators.basket import RECORD_VERSION
 from unbasket.operators.lookups import join_lookup
 from unbasket.operators.ranks import number_rows
 from unbasket.operators.reshape import at_baseline, read_values
-from unbasket.operators.staging import FITS_LENGTH, FITS_TYPE, HAS_KEY, HAS_WIDTH, IS_ROOT, with_ids
+from unbasket.operators.staging import HAS_KEY, HAS_WIDTH, IS_ROOT, Staging, with_ids
+from unbasket.operators.text_rows import FITS_LENGTH, FITS_TYPE, IS_FIRST_VALUE, each_value, with_sources
 from unbasket.plans.documentation import CELL_ADDRESS
 from unbasket.session import run_concurrently
 from unbasket.sources.lists import withdrawals
@@ -31,14 +32,13 @@ def header_check(spark: SparkSession, input_dir: str) -> DataFrame:
     study = Study(spark, input_dir)
     dictionary = study.metadata.dictionary
     width = dictionary.selectExpr("coalesce(max(csv_position), 0) + 1").first()[0]
-    cells = f"IF({csv_text.is_record('header')}, {csv_text.raw_cells(csv_text.terminated('header'))}, NULL)"
+    cells = f"IF({csv_text.is_record('header')}, {csv_text.raw_cells('header')}, NULL)"
     headings = (
         study.delivery.table("basket_lines")
         .selectExpr("chunk_id", "IF(line_no = 1, struct(line_id, line_text), NULL) AS header")
         .groupBy("chunk_id")
         .agg(F.expr("min(header).line_text AS header"))
-        .selectExpr("chunk_id", f"{cells} AS cells")
-        .selectExpr("chunk_id", "posexplode_outer(slice(cells, 1, array_size(cells) - 1)) AS (csv_position, raw)")
+        .selectExpr("chunk_id", f"posexplode_outer({cells}) AS (csv_position, raw)")
         .selectExpr("chunk_id", "csv_position", f"{csv_text.unquoted('raw')} AS heading")
         .selectExpr("*", *column_code_parts("heading"))
     )
@@ -97,7 +97,7 @@ def resent_cell_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     versions = number_rows(records, ["eid"], RECORD_VERSION, "nth")
     earlier = versions.selectExpr("eid", "nth + 1 AS nth", "line_id AS previous_line_id", "text AS previous_text")
-    old, new = (csv_text.raw_cells(csv_text.terminated(record)) for record in ("previous_text", "text"))
+    old, new = csv_text.raw_cells("previous_text"), csv_text.raw_cells("text")
     ids = ["eid", "line_id", "previous_line_id"]
     differences = (
         versions.join(earlier, ["eid", "nth"])
@@ -120,44 +120,14 @@ def resent_cell_changes(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def constraint_report(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Per staged table, how many rows break each rule that a relational database would enforce.
-
-    The rows are read once, and summed up first per key, then per participant and table, then per table.
-    """
+    """Per staged table, how many rows break each rule that a relational database would enforce."""
     staging = Study(spark, input_dir).staged
-
-    def any_value_fails(test: str) -> str:
-        failures = f"zip_with(cell_values, columns, (text, column) -> text != '' AND NOT {test})"
-        return f"int({HAS_WIDTH} AND array_contains({failures}, true) <=> true)"
-
-    def sums(*rules: str) -> list[Column]:
-        return [F.expr(f"sum(n_{rule}) AS n_{rule}") for rule in rules]
-
-    row_rules = ("not_null", "width", "length", "type")
-    by_table = (
-        staging.with_columns(staging.rows)
-        .selectExpr(
-            "target_table",
-            f"IF({HAS_KEY}, eid, NULL) AS eid",
-            f"IF({HAS_KEY} AND NOT {IS_ROOT}, instance_id, 0) AS instance_id",
-            f"IF({HAS_KEY} AND NOT {IS_ROOT}, array_index, 0) AS array_index",
-            f"int(NOT {HAS_KEY}) AS n_not_null",
-            f"int(NOT {HAS_WIDTH}) AS n_width",
-            f"{any_value_fails(FITS_LENGTH)} AS n_length",
-            f"{any_value_fails(FITS_TYPE)} AS n_type",
-        )
-        .groupBy("eid", "target_table", "instance_id", "array_index")
-        .agg(*sums(*row_rules), F.expr("count(eid) AS n_keyed"), F.expr("greatest(count(eid) - 1, 0) AS n_unique"))
-        .groupBy("eid", "target_table")
-        .agg(*sums(*row_rules, "keyed", "unique"))
-        .selectExpr("*", f"IF(bool_or({IS_ROOT}) OVER (PARTITION BY eid), 0, n_keyed) AS n_foreign_key")
-        .groupBy("target_table")
-        .agg(*sums(*CONSTRAINT_RULES))
-    )
     counts = ", ".join(f"'{rule}', coalesce(n_{rule}, 0)" for rule in CONSTRAINT_RULES)
     foreign_key = f"concat(upper(left(target_table, {FOREIGN_KEY_STEM_LENGTH})), '{FOREIGN_KEY_SUFFIX}')"
     return (
-        staging.declared.join(by_table, "target_table", "left")
+        staging.table_names()
+        .join(_key_violations(staging), "target_table", "left")
+        .join(_value_violations(staging), "target_table", "left")
         .selectExpr("target_table", f"stack({len(CONSTRAINT_RULES)}, {counts}) AS (rule, n_violations)")
         .selectExpr("*", f"IF(rule = 'foreign_key', {foreign_key}, NULL) AS constraint_name")
     )
@@ -209,3 +179,42 @@ def summary_field_check(spark: SparkSession, input_dir: str) -> DataFrame:
         .selectExpr("eid", "code", "IF(summary_only, 'summary_only', 'records_only') AS side")
     )
     return join_lookup(one_sided, summaries.where("is_id").selectExpr("eid"), ["eid"], spread_by="code")
+
+
+def _key_violations(staging: Staging) -> DataFrame:
+    """From the key columns alone, summed up first per key, then per participant and table, then per table."""
+    return (
+        staging.of_tables(*(table.name for table in staging.tables))
+        .rows.groupBy(
+            F.expr(f"IF({HAS_KEY}, eid, NULL) AS eid"),
+            "target_table",
+            F.expr(f"IF({HAS_KEY} AND NOT {IS_ROOT}, instance_id, 0)"),
+            F.expr(f"IF({HAS_KEY} AND NOT {IS_ROOT}, array_index, 0)"),
+        )
+        .count()
+        .groupBy("eid", "target_table")
+        .agg(F.expr("sum(count) AS n_rows"), F.expr("count(*) AS n_keys"))
+        .selectExpr("*", f"bool_or({IS_ROOT}) OVER (PARTITION BY eid) AS has_root")
+        .groupBy("target_table")
+        .agg(
+            F.expr("sum(n_rows) FILTER (WHERE eid IS NULL) AS n_not_null"),
+            F.expr("sum(n_rows - n_keys) FILTER (WHERE eid IS NOT NULL) AS n_unique"),
+            F.expr("sum(n_rows) FILTER (WHERE eid IS NOT NULL AND NOT has_root) AS n_foreign_key"),
+        )
+    )
+
+
+def _value_violations(staging: Staging) -> DataFrame:
+    """From the values alone, of which only the offending ones are shuffled."""
+    broken_rule = f"""CASE WHEN NOT {HAS_WIDTH} THEN IF({IS_FIRST_VALUE}, 'width', NULL)
+                           WHEN text IS NULL OR text = '' THEN NULL
+                           WHEN NOT {FITS_LENGTH} THEN 'length'
+                           WHEN NOT {FITS_TYPE} THEN 'type' END"""
+    return (
+        each_value(with_sources(staging.rows, staging.tables))
+        .selectExpr("target_table", "row_id", f"{broken_rule} AS rule")
+        .where("rule IS NOT NULL")
+        .distinct()
+        .groupBy("target_table")
+        .agg(*(F.expr(f"count_if(rule = '{rule}') AS n_{rule}") for rule in ("width", "length", "type")))
+    )

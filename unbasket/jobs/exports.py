@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from unbasket.jobs.known_fields import LETTERS
 from unbasket.operators.lookups import fetch, pin
+from unbasket.operators.staging import ROW_VERSION
 from unbasket.operators.totals import column_totals, row_counts
 from unbasket.plans.tables import KEY_TYPES, Table, describe_schemas
 from unbasket.session import map_concurrently
@@ -69,7 +70,7 @@ def csv_bulk_load(
     def files_of(table: Table) -> str:
         return f"{output_dir}/csv/{folder_name(table.name)}"
 
-    with split_by_table(staging.storable()) as split:
+    with split_by_table(staging.current().drop(*ROW_VERSION)) as split:
         tables = [table for table in staging.tables if split.has_rows(table) or table.name in earlier]
         map_concurrently(spark, lambda table: csv_format.writer(split.typed(table)).save(files_of(table)), tables)
     loaded = export.replace(tables, lambda table: csv_format.read(spark, files_of(table), table.schema))
@@ -80,5 +81,5 @@ def csv_bulk_load(
 
 def _export_current_rows(study: Study, export: ParquetExport) -> dict[str, DataFrame]:
     staging = study.consented()
-    with split_by_table(staging.storable()) as split:
+    with split_by_table(staging.current().drop(*ROW_VERSION)) as split:
         return export.replace(staging.tables, split.typed)

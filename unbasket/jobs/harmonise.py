@@ -1,14 +1,16 @@
 """The main line of work: from a basket and its metadata to typed category tables."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unbasket.operators.answers import rejects_of
-from unbasket.operators.lookups import fetch, join_lookup, pin
+from unbasket.operators.basket import RECORD_VERSION
+from unbasket.operators.lookups import fetch, pin
 from unbasket.operators.ranks import number_rows
+from unbasket.operators.text_rows import one_text_per_column, unfit_values
 from unbasket.operators.totals import column_totals
 from unbasket.plans.tables import (
     DICTIONARY_TABLE,
@@ -17,7 +19,6 @@ from unbasket.plans.tables import (
     SEQUENCE_KEY,
     Table,
     describe_schemas,
-    tables_frame,
 )
 from unbasket.session import run_concurrently
 from unbasket.sinks import sql_scripts
@@ -53,11 +54,11 @@ def basket_to_tables(
         rows = number_rows(materialise(rows), ["target_table"], list(KEY_TYPES), SEQUENCE_KEY)
 
     def build_tables() -> dict[str, DataFrame]:
-        with split_by_table(rows) as split:
+        with split_by_table(rows.drop("chunk_id", *RECORD_VERSION)) as split:
             built, _ = run_concurrently(
                 spark,
                 lambda: export.replace(tables, split.typed),
-                lambda: store(rejects_of(split.all_rows()), f"{output_dir}/rejects"),
+                lambda: store(_rejects(split.all_rows(), tables), f"{output_dir}/rejects"),
             )
         return built
 
@@ -81,7 +82,7 @@ def rebuild_tables(
     output_dir = output_dir or new_folder(spark, "rebuild_tables")
     study, export = Study(spark, input_dir, rebuild=True), ParquetExport(spark, f"{output_dir}/tables")
     tables, rows = study.tables_and_rows()
-    with split_by_table(rows.drop("rejects")) as split:
+    with split_by_table(rows.drop(*RECORD_VERSION)) as split:
         exported = export.replace(tables, split.typed)
     dictionary = study.metadata.code_dictionary
     if DICTIONARY_TABLE in export.discover():
@@ -99,8 +100,7 @@ def create_schema(
     """
     output_dir = output_dir or new_folder(spark, "create_schema")
     metadata, export = Study(spark, input_dir).metadata, ParquetExport(spark, f"{output_dir}/tables")
-    metadata.settle()
-    tables, dictionary = run_concurrently(spark, lambda: metadata.tables, lambda: pin(metadata.code_dictionary))
+    tables, dictionary = metadata.tables, pin(metadata.code_dictionary)
     created, n_fields, _ = run_concurrently(
         spark,
         lambda: export.replace(tables, lambda table: spark.read.schema(table.schema).parquet()),
@@ -131,7 +131,7 @@ def convert_chunks_to_csv(spark: SparkSession, input_dir: str, output_dir: str |
         spark, study.tables_and_rows, lambda: CsvFormat.from_run_options(study.metadata.config)
     )
     folders = {table.name: f"{output_dir}/csv/{folder_name(table.name)}" for table in tables}
-    with split_by_table(rows.drop("rejects")) as split:
+    with split_by_table(rows.drop(*RECORD_VERSION)) as split:
 
         def write_files(table: Table) -> None:
             csv_format.writer(split.typed(table, "chunk_id")).partitionBy("chunk_id").save(folders[table.name])
@@ -148,18 +148,25 @@ def convert_chunks_to_sql(spark: SparkSession, input_dir: str, output_dir: str |
     """
     output_dir = output_dir or new_folder(spark, "convert_chunks_to_sql")
     tables, rows = Study(spark, input_dir).tables_and_rows()
-    statement = sql_scripts.insert_statement(
-        values="transform(columns, (column, place) -> try_element_at(cell_values, place + 1))", quote_names=True
-    )
-    described = join_lookup(rows, tables_frame(spark, tables), ["target_table"], spread_by="eid")
-    statements = store(
-        described.selectExpr("target_table", *KEY_TYPES, "chunk_id", f"{statement} AS statement"),
-        f"{output_dir}/statements",
-    )
+    rendered = sql_scripts.with_statements(one_text_per_column(rows, tables), tables, sql_scripts.quoted_name)
+    statements = store(rendered.selectExpr("target_table", *KEY_TYPES, "chunk_id", "statement"), f"{output_dir}/statements")
     sql_scripts.write_scripts(statements, f"{output_dir}/scripts", "target_table", *KEY_TYPES)
     return statements
 
 
+def _rejects(rows: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """The address and text of each cell that is stored as null because it doesn't fit."""
+    return unfit_values(rows, tables).selectExpr(
+        "eid",
+        "source.cell.field_id",
+        "instance_id",
+        "coalesce(source.cell.array_index, array_index) AS array_index",
+        "target_table AS table_name",
+        "source.data_type",
+        "text AS cell_value",
+    )
+
+
 def _register(export: ParquetExport, tables: dict[str, DataFrame], dictionary: DataFrame, database: str | None) -> None:
     """Store the code dictionary beside the exported tables and enter all of them in the catalog."""
     tables = {**tables, DICTIONARY_TABLE: store(dictionary, export.location(DICTIONARY_TABLE))}

@@ -1,23 +1,34 @@
 """Help for migrating from the earlier loader: its files, made again, and an account of what it lost."""
 
-from dataclasses import replace
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unbasket.functions.sql import literal
-from unbasket.functions.values import trimmed
-from unbasket.operators.answers import match_codes, route_answers
-from unbasket.operators.lookups import join_lookup, local_frame, pin
-from unbasket.plans.documentation import DATE, IS_NUMBER, TIME
-from unbasket.plans.legacy import LOSS, LegacyMetadata, with_table_traits
-from unbasket.plans.tables import PARTICIPANT, ROOT_TABLE
+from unbasket.functions.sql import literal, once
+from unbasket.operators.basket import Basket
+from unbasket.operators.lookups import join_lookup, local_frame
+from unbasket.operators.text_rows import one_text_per_column
+from unbasket.plans.legacy import LOSS, LegacyMetadata, LineForm, plan_files, with_table_traits
+from unbasket.plans.tables import Column, Table
 from unbasket.session import run_concurrently
 from unbasket.sinks.csv_files import CsvFormat
 from unbasket.storage import new_folder, partition_name_sql, replacing, store
 from unbasket.study import Study
 
 
+class LegacyBasket(Basket):
+    """Resent records counted as often as they came, and an id had to fit 32 bits but stayed as it was spelled."""
+
+    def _identified(self) -> DataFrame:
+        records = super()._identified().where("try_cast(eid AS int) IS NOT NULL")
+        consented = join_lookup(records, self.withdrawn, ["eid"], "left_anti", spread_by="line_id")
+        return consented.withColumn("eid", F.expr("""replace(substring_index(line_text, ',', 1), '"', '')"""))
+
+    def _keep(self, records: DataFrame) -> DataFrame:
+        return records
+
+
 def legacy_layout_loss(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many answers of how many participants each of the earlier loader's layout rules dropped, per table."""
     study = Study(spark, input_dir)
@@ -49,29 +60,13 @@ def legacy_compatible_tables(spark: SparkSession, input_dir: str, output_dir: st
     csv_format, *_ = run_concurrently(
         spark, lambda: CsvFormat.from_run_options(metadata.config), lambda: metadata.fields, lambda: study.withdrawn
     )
-    rows, forms = run_concurrently(spark, lambda: _rows(study), lambda: pin(_line_forms(metadata)))
-
-    def line(eid: str, instance: str, index: str, cells: str) -> str:
-        keys = f"{eid}, IF(has_instances, string({instance}), NULL), IF(has_indexes, string({index}), NULL)"
-        return f"concat_ws({literal(csv_format.delimiter)}, {keys}, {cells}) AS line_text"
-
-    printed = "filter(columns, column -> column.printed)"
-    cells = f"transform({printed}, column -> coalesce(try_element_at(texts, column.column_no), column.blank))"
-    records = (
-        join_lookup(rows, forms, ["table_name", "instance_id"], spread_by="line_id")
-        .where("size(texts) > 0 OR array_contains(columns.blank, '0')")
-        .selectExpr(
-            "file_name AS table_name",
-            "line_id",
-            "instance_id",
-            "row_index AS array_index",
-            line("id_text", "instance_id", "row_index", cells),
-        )
-    )
-    headers = forms.where("heads_file").selectExpr(
-        "file_name", "NULL", "NULL", "NULL", line("'eid'", "'instance_id'", "'array_index'", "columns.name")
+    basket = LegacyBasket(study.basket.lines, study.withdrawn, study.basket.positions)
+    names, forms = plan_files(metadata, basket.positions)
+    records = _lines(basket, forms, csv_format.delimiter)
+    headers = local_frame(
+        spark, [(name, csv_format.delimiter.join(names[name])) for name in names], "table_name string, line_text string"
     )
-    lines = store(records.union(headers.toDF(*records.columns).distinct()), f"{output_dir}/lines")
+    lines = store(records.unionByName(headers, allowMissingColumns=True), f"{output_dir}/lines")
 
     order = ["part", "line_id", "instance_id", "array_index"]
     parts = lines.selectExpr("*", f"{partition_name_sql('table_name')} AS part")
@@ -80,64 +75,24 @@ def legacy_compatible_tables(spark: SparkSession, input_dir: str, output_dir: st
     return lines
 
 
-def _rows(study: Study) -> DataFrame:
-    """Per record, table, instance and row: the printed ``texts`` by column number, and the id as it is spelled."""
-    metadata = study.metadata
-    every_record = replace(study.basket, keep_resent=True)
-    is_bare = f"{IS_NUMBER} OR coding_id IS NOT NULL AND (all_integer OR NOT coded)"
-    fields = metadata.fields.withColumn("all_integer", F.expr("coalesce(all_integer, true)"))
-    answers = route_answers(
-        every_record,
-        metadata.dictionary.join(fields, "field_id").where(f"{LOSS} IS NULL"),
-        f"value_type IN ({DATE}, {TIME}) AS is_dated",
-        f"NOT ({is_bare}) AS is_quoted",
-    )
-    apostrophes = literal("'"), literal("''")
-    text = f"IF(is_dated, replace(cell_value, 'T', ' '), replace(cell_value, {', '.join(apostrophes)}))"
-    entry = f"""CASE WHEN option_no > 0 THEN struct(column_no + option_no - 1 AS key, '1' AS value)
-                     WHEN NOT flagged
-                     THEN struct(column_no AS key, IF(is_quoted, concat('"', {text}, '"'), {text}) AS value) END"""
-    codes = metadata.codings.withColumn("code", F.expr(trimmed("code")))
-    id_text = f"max(IF(table_name = '{ROOT_TABLE}', try_element_at(texts, 1), NULL)) OVER (PARTITION BY line_id)"
+def _lines(basket: Basket, forms: Sequence[LineForm], delimiter: str) -> DataFrame:
+    """The ``line_text`` of each record and form for which it has data. Each form is read as a table of its own."""
+    tables, described = [], []
+    for number, form in enumerate(forms):
+        unprinted = tuple(Column("", "bare_text", (cell,)) for cell in form.unprinted)
+        tables.append(Table(str(number), form.keys, form.columns + unprinted))
+        key_texts = [str(getattr(form, key)) for key in form.keys[1:]]
+        described.append((str(number), form.file_name, form.instance_id, form.array_index, key_texts, len(form.columns)))
+    schema = "target_table string, table_name string, instance_id int, array_index int, keys array<string>, n_printed int"
+
+    doubled = r"replace(text, '\'', '\'\'')"
+    altered = f"IF(endswith(sources[place].data_type, '_date'), replace(text, 'T', ' '), {doubled})"
+    printed = f"""IF(startswith(sources[place].data_type, 'quoted'), concat('"', {altered}, '"'), {altered})"""
+    rows = one_text_per_column(basket.text_rows(tables).drop("instance_id", "array_index"), tables, printed)
+    line = f"concat_ws({literal(delimiter)}, eid, keys, array_join(texts, {literal(delimiter)}, ''))"
     return (
-        match_codes(answers.where("try_cast(eid AS int) IS NOT NULL"), codes, "left")
-        .groupBy("line_id", "table_name", "instance_id", "row_index")
-        .agg(F.expr(f"map_from_entries(collect_set({entry})) AS texts"))
-        .selectExpr("*", f"{id_text} AS id_text")
-    )
-
-
-def _line_forms(metadata: LegacyMetadata) -> DataFrame:
-    """Per table and instance: its keys, and its ``columns`` with whether they are ``printed`` and their ``blank``."""
-    listed = metadata.dictionary.groupBy("field_id", F.expr("array_index AS own_index")).agg(
-        F.expr("collect_set(instance_id) AS listed_at")
-    )
-    column = f"""struct(column_no, {trimmed("column_name")} AS name, IF(flagged, '0', '') AS blank,
-                        IF(flagged OR array_mode = 'rows', NULL, listed_at) AS only_at)"""
-    columns = (
-        metadata.columns.selectExpr("*", "coalesce(array_index, 0) AS own_index")
-        .join(listed, ["field_id", "own_index"], "left")
-        .groupBy("table_name")
-        .agg(F.expr(f"sort_array(collect_list({column})) AS columns"))
-    )
-    tables = metadata.fields.groupBy("table_name", "file_name", "category_id", "has_instances").agg(
-        F.expr("bool_or(array_mode = 'rows' AND last_index > 0 AND NOT has_flags) AS has_indexes"),
-        F.expr("array_distinct(flatten(collect_set(instances))) AS instances"),
-    )
-    forms = (
-        tables.join(columns, "table_name", "left")
-        .selectExpr("*", "category_id = max(category_id) OVER (PARTITION BY file_name) AS heads_file")
-        .selectExpr("*", "explode(instances) AS instance_id")
-        .selectExpr(
-            "table_name",
-            "file_name",
-            "heads_file",
-            "has_instances",
-            "has_indexes",
-            "instance_id",
-            """transform(columns, column -> struct(column.column_no, column.name, column.blank,
-                         coalesce(array_contains(column.only_at, instance_id), true) AS printed)) AS columns""",
-        )
+        join_lookup(rows, local_frame(rows.sparkSession, described, schema), ["target_table"], spread_by="line_id")
+        .selectExpr("*", f"{once('slice(cell_values, 1, n_printed)')} AS texts")
+        .where("array_max(texts) IS NOT NULL")
+        .selectExpr("table_name", "line_id", "instance_id", "array_index", f"{line} AS line_text")
     )
-    root = (ROOT_TABLE, ROOT_TABLE, True, False, False, 0, [(1, PARTICIPANT.columns[0].name, "", True)])
-    return forms.union(local_frame(forms.sparkSession, [root], forms.schema.toNullable().toDDL()))

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unbasket.operators.staging import IS_ROOT, ROW_KEY, Staging, as_quarantined, chunk_outcomes
+from unbasket.operators.staging import IS_ROOT, ROW_KEY, Staging, chunk_outcomes
 from unbasket.session import run_concurrently
 from unbasket.sinks import sql_scripts
 from unbasket.sinks.warehouse import Warehouse
@@ -20,7 +20,7 @@ FINISHED_BEFORE_STOP = 2
 def staged_row_faults(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every staged row that its table would refuse, with the reason. The rows go to ``quarantine/``."""
     output_dir = output_dir or new_folder(spark, "staged_row_faults")
-    faulty = store(as_quarantined(Study(spark, input_dir).staged.checked()), f"{output_dir}/quarantine")
+    faulty = store(Study(spark, input_dir).staged.faults(), f"{output_dir}/quarantine")
     return faulty.selectExpr("row_id", "chunk_id", "target_table", "fault", "bad_column")
 
 
@@ -66,7 +66,7 @@ def resume_chunk_load(spark: SparkSession, input_dir: str, output_dir: str | Non
             F.expr("count(DISTINCT chunk_id) AS n_chunks"),
         )
     )
-    return staging.declared.selectExpr("target_table").join(contents, "target_table", "left").fillna(0)
+    return staging.table_names().join(contents, "target_table", "left").fillna(0)
 
 
 def insert_statements(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -76,9 +76,9 @@ def insert_statements(spark: SparkSession, input_dir: str, output_dir: str | Non
     """
     output_dir = output_dir or new_folder(spark, "insert_statements")
     staging = Study(spark, input_dir).consented()
-    sound = staging.with_columns(staging.checked().where("fault IS NULL"))
-    statement = f"{sql_scripts.insert_statement()} AS statement"
-    statements = store(sound.selectExpr("row_id", "chunk_id", "target_table", statement), f"{output_dir}/statements")
+    sound = staging.without(staging.faults().selectExpr("row_id"))
+    rendered = sql_scripts.with_statements(sound.rows, staging.tables)
+    statements = store(rendered.selectExpr("row_id", "chunk_id", "target_table", "statement"), f"{output_dir}/statements")
     n_statements, _ = run_concurrently(
         spark, statements.count, lambda: sql_scripts.write_scripts(statements, f"{output_dir}/scripts", "row_id")
     )
@@ -92,8 +92,7 @@ def check_pending(staging: Staging, warehouse: Warehouse) -> tuple[Staging, Data
     if warehouse.committed_loads():
         staging = staging.without(warehouse.outcomes().where("status = 'loaded'").selectExpr("chunk_id"))
         participants = warehouse.row_origins().where(IS_ROOT)
-    faults = as_quarantined(staging.checked(participants))
-    return staging, store(faults, f"{warehouse.folder}/errors/attempt={warehouse.begin()}")
+    return staging, store(staging.faults(participants), f"{warehouse.folder}/errors/attempt={warehouse.begin()}")
 
 
 def load_chunks(staging: Staging, faults: DataFrame, warehouse: Warehouse) -> None:

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unbasket.functions.sql import once
-from unbasket.functions.values import read_as
+from unbasket.functions.values import count_filled, read_as
 from unbasket.operators.answers import ANSWER_KEY, CODING, match_codes
 from unbasket.operators.lookups import join_lookup, pin
 from unbasket.plans.documentation import COMPOUND
+from unbasket.plans.tables import KEY_TYPES, ROOT_TABLE
 from unbasket.session import run_concurrently
 from unbasket.study import Study
 
@@ -19,9 +20,9 @@ def melt_cells(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def route_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     """The key of every row that the full run makes, with the number of cells behind it."""
-    routed = Study(spark, input_dir).routed_answers()
-    rows = routed.groupBy("table_name", "eid", "instance_id", F.expr("row_index AS array_index"))
-    return rows.agg(F.expr("int(count(field_id)) AS n_cells"))
+    _, rows = Study(spark, input_dir).tables_and_rows()
+    n_cells = f"IF(target_table = '{ROOT_TABLE}', 0, {count_filled('cell_values')})"
+    return rows.selectExpr("target_table AS table_name", *KEY_TYPES, f"{n_cells} AS n_cells")
 
 
 def choice_flags(spark: SparkSession, input_dir: str) -> DataFrame:

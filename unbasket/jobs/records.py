@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unbasket.functions import csv_text
-from unbasket.functions.sql import literals, once
 from unbasket.functions.values import read_as
 from unbasket.jobs.known_fields import HEIGHT, SURVEY_CATEGORY, WAIST, WEIGHT
-from unbasket.operators.basket import RECORD_VERSION, Basket, Cell
+from unbasket.operators.basket import RECORD_VERSION, Basket
 from unbasket.operators.lookups import fetch, join_lookup, local_frame, pin
 from unbasket.operators.ranks import number_rows
 from unbasket.plans.documentation import CELL_ADDRESS
+from unbasket.plans.tables import ID_CELL, Cell
 from unbasket.session import run_concurrently
 from unbasket.sinks.csv_files import CsvFormat
 from unbasket.sinks.merge_table import MergeTable, consecutive_ranges
@@ -29,10 +29,9 @@ def ingest_basket(spark: SparkSession, input_dir: str, output_dir: str | None =
     """
     output_dir = output_dir or new_folder(spark, "ingest_basket")
     basket = Study(spark, input_dir).basket
-    n_filled = f"{csv_text.count_filled_cells('line_text')} - 1 AS n_filled"
     kept, rejected = run_concurrently(
         spark,
-        lambda: store(basket.kept().selectExpr("*", n_filled), f"{output_dir}/records"),
+        lambda: store(basket.kept(), f"{output_dir}/records"),
         lambda: store(basket.rejected(), f"{output_dir}/quarantine"),
     )
     stored = kept.selectExpr("line_id", "'kept' AS stored_as", "n_filled").union(
@@ -112,18 +111,13 @@ def extract_sub_basket(
     metadata.prepare("branches", "bindings")
     branch = metadata.branches.where(f"ancestor = {category_id}").selectExpr("node AS category_id")
     fields = metadata.bindings.where("status = 'bound'").join(branch, "category_id", "left_semi")
-    listed = metadata.dictionary.join(fields, "field_id", "left_semi").selectExpr(*CELL_ADDRESS, "csv_position")
-    positions = {Cell(*address).code: position for *address, position in sorted(fetch(listed))}
-
-    records, cut = study.basket.cut(positions.values())
-    indexes = f"CAST(array({literals(map(cut.index_of, positions.values()))}) AS array<int>)"
-    texts = f"transform({indexes}, index -> {csv_text.unquoted('get(cells, index)')})"
-    narrow = materialise(
-        records.selectExpr("eid", f"{once(csv_text.raw_cells('cells'))} AS cells")
-        .selectExpr("eid", f"{once(texts)} AS texts")
-        .where("exists(texts, text -> text IS NOT NULL)")
-    )
-    columns = (f"get(texts, {index}) AS `{code}`" for index, code in enumerate(positions))
+    listed = metadata.dictionary.join(fields, "field_id", "left_semi").selectExpr(*CELL_ADDRESS)
+    wanted = sorted(map(Cell._make, fetch(listed)))
+
+    records = study.basket.gather([[ID_CELL, *wanted]])
+    texts = records.selectExpr("eid", f"slice(cell_values, 2, {len(wanted)}) AS texts")
+    narrow = materialise(texts.where("array_max(texts) IS NOT NULL"))
+    columns = (f"get(texts, {index}) AS `{cell.code}`" for index, cell in enumerate(wanted))
     CsvFormat().writer(narrow.selectExpr("eid", *columns)).save(f"{output_dir}/sub_basket")
     cells = f"transform(texts, text -> {csv_text.quoted('text')})"
     return narrow.selectExpr("eid", f"concat_ws(',', string(eid), {cells}) AS line_text")
@@ -139,7 +133,8 @@ def trial_sample(
     """
     output_dir = output_dir or new_folder(spark, "trial_sample")
     study = Study(spark, input_dir)
-    candidates = materialise(study.routed_answers().selectExpr("table_name", "eid", "line_id").distinct())
+    _, rows = study.tables_and_rows()
+    candidates = materialise(rows.selectExpr("target_table AS table_name", "eid", "line_id").distinct())
     counts = candidates.groupBy("table_name").agg(F.expr("count(*) AS n_candidates"))
     # Spark keeps only each task's first few rows per table before it shuffles for this window.
     lot = f"row_number() OVER (PARTITION BY table_name ORDER BY xxhash64({seed}L, table_name, eid), eid)"

@@ -1,26 +1,17 @@
-"""Work on answers: the long form of a basket, one row per participant and non-empty cell.
-
-All tables are built in this form at once, steered by metadata rows. The plan is therefore the same size for
-ten tables as for a thousand, and the basket is read once.
-"""
+"""Work on answers: the long form of a basket, one row per participant and non-empty cell."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from unbasket.functions.sql import once
-from unbasket.functions.values import fits_named_type, integer, read_as, trimmed
-from unbasket.operators.basket import Basket
-from unbasket.operators.lookups import join_lookup, local_frame
+from unbasket.functions.values import integer, read_as, trimmed
+from unbasket.operators.lookups import join_lookup
 from unbasket.plans.documentation import CELL_ADDRESS
-from unbasket.plans.tables import ROOT_TABLE
 
 ANSWER_KEY = ["eid", *CELL_ADDRESS]
 
 # The field attributes that matching an answer to its code needs.
 CODING = ["coded", "coding_id", "all_integer"]
 
-IS_UNFIT = f"NOT flagged AND NOT {fits_named_type('cell_value', 'data_type')}"
-
 
 def match_codes(answers: DataFrame, codings: DataFrame, how: str = "inner") -> DataFrame:
     """Join answers with the entry of their field's coding: by value for integer codes, else trimmed text."""
@@ -57,64 +48,3 @@ def read_measurements(answers: DataFrame, codings: DataFrame) -> DataFrame:
             "meaning",
         )
     )
-
-
-def route_answers(basket: Basket, columns: DataFrame, *attributes: str) -> DataFrame:
-    """Answers with their destination: ``table_name``, ``instance_id``, ``row_index`` and ``column_no``.
-
-    ``columns`` is the dictionary joined with the placed fields. A flagged field's answers carry its first column.
-    Each id cell is routed to the participant table.
-    """
-    routes = columns.selectExpr(
-        "csv_position",
-        *CELL_ADDRESS,
-        "table_name",
-        "IF(array_mode = 'rows', array_index, 0) AS row_index",
-        "first_column + IF(kind = 'slot', int(array_position(array_indexes, array_index)) - 1, 0)"
-        " AS column_no",
-        "data_type",
-        "flagged",
-        "flagged AS coded",
-        "coding_id",
-        "all_integer",
-        *attributes,
-    )
-    id_route = local_frame(
-        columns.sparkSession,
-        [(0, ROOT_TABLE, 0, 0, 1, "bigint", False, False)],
-        "csv_position int, table_name string, instance_id int, row_index int, column_no int, "
-        "data_type string, flagged boolean, coded boolean",
-    )
-    answers = basket.melt(routes.unionByName(id_route, allowMissingColumns=True))
-    return answers.where(f"NOT flagged OR all_integer OR {trimmed('cell_value')} != ''")
-
-
-def assemble_rows(routed: DataFrame, codings: DataFrame) -> DataFrame:
-    """Gather routed answers into table rows.
-
-    ``cell_values`` maps column numbers to fitting texts, and ``rejects`` holds the answers that didn't fit.
-    """
-    entry = """CASE WHEN option_no > 0 THEN struct(column_no + option_no - 1 AS key, '1' AS value)
-                    WHEN NOT flagged AND NOT unfit THEN struct(column_no AS key, cell_value AS value) END"""
-    reject = "IF(unfit, struct(field_id, array_index, data_type, cell_value), NULL)"
-    return (
-        match_codes(routed, codings, "left")
-        .selectExpr("*", f"{once(IS_UNFIT)} AS unfit")
-        .groupBy("eid", "table_name", "instance_id", "row_index", "chunk_id")
-        .agg(F.expr(f"collect_list({entry}) AS entries"), F.expr(f"collect_list({reject}) AS rejects"))
-        .selectExpr(
-            "table_name AS target_table",
-            "eid",
-            "instance_id",
-            "row_index AS array_index",
-            "chunk_id",
-            "map_from_entries(array_distinct(entries)) AS cell_values",
-            "rejects",
-        )
-    )
-
-
-def rejects_of(rows: DataFrame) -> DataFrame:
-    """One row per answer that :func:`assemble_rows` could not store."""
-    rejects = rows.selectExpr("eid", "instance_id", "target_table AS table_name", "inline(rejects)")
-    return rejects.select(*ANSWER_KEY, "table_name", "data_type", "cell_value")

@@ -1,37 +1,26 @@
 """Records of a basket: which ones count, and how their cells are reached."""
 
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Container, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from unbasket.functions import csv_text
-from unbasket.functions.sql import once
+from unbasket.functions.sql import literals, once
 from unbasket.functions.values import read_as
 from unbasket.operators.lookups import fetch, join_lookup, pin
 from unbasket.operators.versions import latest
+from unbasket.plans.tables import ID_CELL, TEXT_CODE, Cell, Table
+from unbasket.sources import wide_records
+from unbasket.sources.csv_cells import UNLISTED
 
 # A later extraction replaces an earlier one; arrival order breaks ties.
 RECORD_VERSION = ["extracted_at", "line_id"]
 RECORD_COLUMNS = ["eid", "chunk_id", *RECORD_VERSION]
 
 
-class Cell(NamedTuple):
-    """The address of a cell. A part that is None stands for the one of the row being built."""
-
-    field_id: int
-    instance_id: int | None = None
-    array_index: int | None = None
-
-    @property
-    def code(self) -> str:
-        return f"{self.field_id}-{self.instance_id}.{self.array_index}"
-
-    def at(self, row_key: Mapping[str, int]) -> "Cell":
-        return self._replace(**{part: n for part, n in row_key.items() if getattr(self, part) is None})
-
-
 @dataclass(frozen=True)
 class Basket:
     """Basket lines, with the withdrawn ids and the position of each cell.
@@ -39,14 +28,11 @@ class Basket:
     A participant's *kept record* is their newest well-formed one, unless they withdrew. Finding it is the
     only shuffle, and only the cells that were asked for take part. Results stay partitioned by ``eid``,
     so grouping them further within a participant costs no other.
-
-    With ``keep_resent`` older records count too, and results are partitioned by ``line_id`` instead.
     """
 
     lines: DataFrame
     withdrawn: DataFrame
     positions: Mapping[Cell, int]
-    keep_resent: bool = False
 
     @classmethod
     def described_by(cls, dictionary: DataFrame, lines: DataFrame, withdrawn: DataFrame) -> "Basket":
@@ -61,7 +47,7 @@ class Basket:
         return replace(self, lines=lines)
 
     def array_indexes(self, field_id: int) -> list[int]:
-        return sorted({cell.array_index for cell in self.positions if cell.field_id == field_id})
+        return sorted({cell.array_index for cell in self._cells_by_field[field_id]})
 
     def header(self) -> str:
         """The header record that agrees with the dictionary."""
@@ -70,107 +56,120 @@ class Basket:
 
     def records(self) -> DataFrame:
         """All lines but the headers, unchecked, with the ``eid`` they start with, if any."""
-        eid = csv_text.leading_id("line_text")
-        return self.lines.where("line_no != 1").selectExpr("*", f"{once(eid)} AS eid")
-
-    def well_formed(self) -> DataFrame:
-        """The records of full width with an integer id, resent and withdrawn ones included."""
-        return self.records().where(f"eid IS NOT NULL AND {csv_text.is_record('line_text', self.width)}")
+        return self.lines.where("line_no != 1").selectExpr("*", f"{once(csv_text.leading_id('line_text'))} AS eid")
+
+    def judge(self, records: DataFrame) -> DataFrame:
+        """Add to records the ``reason`` to reject them, if any, and how many cells after the id are ``n_filled``."""
+        return wide_records.count_filled_cells(records, self.width).selectExpr(
+            *records.columns,
+            "CASE WHEN n_filled IS NULL THEN 'ragged' WHEN eid IS NULL THEN 'bad_id' END AS reason",
+            "n_filled - 1 AS n_filled",
+        )
 
     def rejected(self) -> DataFrame:
-        """The other records with their ``reason``. One that starts with a withdrawn id loses its text."""
-        reason = f"""CASE WHEN NOT {csv_text.is_record("line_text", self.width)} THEN 'ragged'
-                          WHEN eid IS NULL THEN 'bad_id' END"""
+        """The records that have a ``reason`` to be rejected. One that starts with a withdrawn id loses its text."""
         likely_id = read_as("""replace(substring_index(line_text, ',', 1), '"', '')""", "bigint")
-        faulty = (
-            self.records()
-            .selectExpr("*", f"{once(reason)} AS reason")
-            .where("reason IS NOT NULL")
-            .selectExpr(*self.lines.columns, "reason", f"{likely_id} AS eid")
-        )
+        faulty = self.judge(self.records()).where("reason IS NOT NULL").drop("eid").selectExpr("*", f"{likely_id} AS eid")
         withdrawn = self.withdrawn.selectExpr("eid", "true AS withdrawn")
         return join_lookup(faulty, withdrawn, ["eid"], "left", spread_by="line_id").selectExpr(
             "line_id", "chunk_id", "line_no", "reason", "IF(withdrawn, NULL, line_text) AS line_text"
         )
 
     def kept(self) -> DataFrame:
-        """Each participant's kept record as a whole ``line_text``."""
-        return self._keep(self.well_formed())
-
-    def cut(self, positions: Iterable[int]) -> tuple[DataFrame, csv_text.Cut]:
-        """The kept records with terminated text ``cells`` that covers the positions, and its layout."""
-        cut = csv_text.Cut.covering(positions, self.width)
-        narrow = (
-            self.lines.where("line_no != 1")
-            .selectExpr("chunk_id", *RECORD_VERSION, f"{once(cut.apply('line_text'))} AS cells")
-            .selectExpr("*", f"{once(csv_text.leading_id('cells'))} AS eid")
-            .where("eid IS NOT NULL")
-        )
-        return self._keep(narrow), cut
+        """Each participant's kept record as a whole ``line_text``, with its ``n_filled``."""
+        return self._keep(self.judge(self.records()).where("reason IS NULL").drop("reason"))
 
     def filled_cells(self, positions: Iterable[int]) -> DataFrame:
-        """``csv_position`` and ``cell_value`` of the kept records' non-empty cells.
-
-        The id cell is among them, and cells between the given positions may be.
-        """
-        records, cut = self.cut(positions)
-        return (
-            records.selectExpr(*RECORD_COLUMNS, f"posexplode({csv_text.raw_cells('cells')}) AS (index, raw)")
-            .where(csv_text.is_filled("raw"))
-            .selectExpr(
-                *RECORD_COLUMNS,
-                f"{cut.position_at('index')} AS csv_position",
-                f"{csv_text.unquoted('raw')} AS cell_value",
-            )
-        )
+        """``csv_position`` and ``cell_value`` of the kept records' id cells and non-empty cells at the positions."""
+        records = self._keep(wide_records.cells_by_position(self._identified(), self.width, [0, *positions]))
+        return records.selectExpr(*RECORD_COLUMNS, "explode(cells) AS (csv_position, cell_value)")
 
     def melt(self, columns: DataFrame, how: str = "inner") -> DataFrame:
         """One row per kept record and row of ``columns`` whose ``csv_position`` holds a ``cell_value``.
 
-        With ``how="left"`` every kept record also has rows in which the attributes of ``columns`` are null.
+        With ``how="left"`` every kept record also has a row in which the attributes of ``columns`` are null.
         """
         columns = pin(columns)
         cells = self.filled_cells(position for (position,) in fetch(columns.selectExpr("csv_position")))
         return join_lookup(cells, columns, ["csv_position"], how, spread_by="eid")
 
+    def gather(
+        self, groups: Sequence[Sequence[Cell]], without_blanks: Container[int] = (), **labels: Sequence[int | str]
+    ) -> DataFrame:
+        """One row per kept record and group of cells that has a text, with all its texts as ``cell_values``.
+
+        Empty and unlisted cells are null, and so are blank ones of the fields in ``without_blanks``.
+        Each of ``labels`` is a column, given by one value per group.
+        """
+        positions = {**self.positions, ID_CELL: 0}
+        wanted = [
+            [wide_records.Wanted(positions.get(cell, UNLISTED), cell.field_id in without_blanks) for cell in group]
+            for group in groups
+        ]
+        records = self._keep(wide_records.cells_by_group(self._identified(), self.width, wanted))
+        return records.selectExpr(*RECORD_COLUMNS, "explode(cells) AS (group_no, cell_values)").selectExpr(
+            *RECORD_COLUMNS,
+            *(f"get(array({literals(values)}), group_no) AS {name}" for name, values in labels.items()),
+            "cell_values",
+        )
+
     def pick(self, cells: Mapping[str, Cell]) -> DataFrame:
-        """The texts of some cells of the kept records as named columns; null if empty or unlisted.
+        """The texts of some cells of every kept record as named columns; null if empty or unlisted.
 
         If addresses leave the instance or array index open, that part becomes a key column, and a record
         gives one row for each of its values that the dictionary lists for those cells.
         """
-        keys = [part for part in Cell._fields if any(getattr(cell, part) is None for cell in cells.values())]
-        row_keys = self._row_keys(cells.values(), keys)
-        wanted = {cell.at(row_key) for cell in cells.values() for row_key in row_keys}
-        records, cut = self.cut(self.positions[cell] for cell in wanted if cell in self.positions)
-
-        def raw(cell: Cell) -> str:
-            listed = cell in self.positions
-            return f"get(cells, {cut.index_of(self.positions[cell])})" if listed else "string(NULL)"
-
-        def row(row_key: Mapping[str, int]) -> str:
-            parts = [f"{number} AS {key}" for key, number in row_key.items()]
-            parts += [f"{raw(cell.at(row_key))} AS {name}" for name, cell in cells.items()]
-            return f"struct({', '.join(parts)})"
-
-        return (
-            records.selectExpr(*RECORD_COLUMNS, f"{csv_text.raw_cells('cells')} AS cells")
-            .selectExpr(*RECORD_COLUMNS, f"inline(array({', '.join(map(row, row_keys))}))")
-            .selectExpr(*RECORD_COLUMNS, *keys, *(f"{csv_text.unquoted(name)} AS {name}" for name in cells))
+        row_keys = self.row_keys(cells.values())
+        instances, indexes = zip(*row_keys)
+        groups = [[*(cell.at(*key) for cell in cells.values()), ID_CELL] for key in row_keys]
+        return self.gather(groups, instance_id=instances, array_index=indexes).selectExpr(
+            *RECORD_COLUMNS,
+            *open_keys(cells.values()),
+            *(f"get(cell_values, {place}) AS {name}" for place, name in enumerate(cells)),
         )
 
-    def _row_keys(self, cells: Iterable[Cell], keys: list[str]) -> list[dict[str, int]]:
-        open_cells = {cell for cell in cells if None in cell}
-        fields = {cell.field_id for cell in open_cells}
-        found = set()
-        for listed in (listed for listed in self.positions if listed.field_id in fields):
-            row_key = {key: getattr(listed, key) for key in keys}
-            if any(cell.at(row_key) == listed for cell in open_cells):
-                found.add(tuple(row_key.values()))
-        return [dict(zip(keys, values)) for values in sorted(found)] or [dict.fromkeys(keys, 0)]
+    def text_rows(self, tables: Sequence[Table]) -> DataFrame:
+        """The text rows of some tables, from one pass over the basket. There is a row only where there is data.
+
+        A blank is data, except as the answer to a question with text codes.
+        """
+        rows = [(table, *key) for table in tables for key in self.row_keys(table.sources)]
+        groups = [[cell.at(*key) for cell in table.sources] for table, *key in rows]
+        owners, instances, indexes = zip(*rows)
+        text_coded = {
+            cell.field_id for table in tables for cell, column in table.sources.items() if column.source_type == TEXT_CODE
+        }
+        names = [table.name for table in owners]
+        return self.gather(groups, text_coded, target_table=names, instance_id=instances, array_index=indexes)
+
+    def row_keys(self, cells: Iterable[Cell]) -> list[tuple[int, int]]:
+        """The instance and array index of each row for which the dictionary lists one of the cells.
+
+        A part that the addresses don't leave open is 0.
+        """
+        keys = set()
+        for cell in cells:
+            for listed in self._cells_by_field[cell.field_id] if None in cell else ():
+                key = tuple(number if part is None else 0 for part, number in zip(cell[1:], listed[1:]))
+                if cell.at(*key) == listed:
+                    keys.add(key)
+        return sorted(keys) or [(0, 0)]
+
+    @cached_property
+    def _cells_by_field(self) -> dict[int, list[Cell]]:
+        by_field = defaultdict(list)
+        for cell in self.positions:
+            by_field[cell.field_id].append(cell)
+        return by_field
+
+    def _identified(self) -> DataFrame:
+        return self.records().where("eid IS NOT NULL").selectExpr(*RECORD_COLUMNS, "line_text")
 
     def _keep(self, records: DataFrame) -> DataFrame:
-        if self.keep_resent:
-            return join_lookup(records, self.withdrawn, ["eid"], "left_anti", spread_by="line_id").repartition("line_id")
-        # Both sides hold each id once here, so the join has no hot key and reuses the aggregate's shuffle.
+        # Both sides hold each id once here, so the join has no hot key and reuses the shuffle before it.
         return latest(records, ["eid"], RECORD_VERSION).join(self.withdrawn, "eid", "left_anti")
+
+
+def open_keys(cells: Iterable[Cell]) -> list[str]:
+    """The names of the parts that any of the addresses leaves open."""
+    return [name for name, parts in zip(Cell._fields, zip(*cells)) if None in parts]

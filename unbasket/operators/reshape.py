@@ -8,18 +8,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from unbasket.functions.sql import literal
-from unbasket.functions.values import integer, read_as, trimmed
-from unbasket.operators.basket import Basket, Cell
-
-
-@dataclass(frozen=True)
-class Value:
-    """A column that holds one cell as a type; null if the cell is empty or unfit."""
-
-    name: str
-    data_type: str
-    cell: Cell
+from unbasket.functions.sql import all_once
+from unbasket.operators.basket import Basket, open_keys
+from unbasket.operators.text_rows import typed_rows
+from unbasket.plans.tables import ID_CELL, Cell, Column, Table
 
 
 @dataclass(frozen=True)
@@ -29,63 +21,56 @@ class Flags:
     field_id: int
     codes: Mapping[str, int] | Mapping[str, str]
 
-    @property
-    def has_text_codes(self) -> bool:
-        return any(isinstance(code, str) for code in self.codes.values())
+
+def per_repeat(name: str, data_type: str, field_id: int, instance_id: int | None = None) -> Column:
+    """The field's value at the row's array index, and at the row's instance unless one is given."""
+    return Column(name, data_type, (Cell(field_id, instance_id),))
 
 
-def per_visit(name: str, data_type: str, field_id: int) -> Value:
-    """The field's first value at the row's instance."""
-    return Value(name, data_type, Cell(field_id, array_index=0))
+def per_visit(name: str, data_type: str, field_id: int, array_index: int = 0) -> Column:
+    """The field's value at the row's instance."""
+    return Column(name, data_type, (Cell(field_id, array_index=array_index),))
 
 
-def at_baseline(name: str, data_type: str, field_id: int, array_index: int = 0) -> Value:
+def at_baseline(name: str, data_type: str, field_id: int, array_index: int = 0) -> Column:
     """The field's value at the first visit."""
-    return Value(name, data_type, Cell(field_id, 0, array_index))
+    return Column(name, data_type, (Cell(field_id, 0, array_index),))
 
 
-def side_by_side(name: str, data_type: str, field_id: int, array_indexes: Iterable[int]) -> list[Value]:
+def side_by_side(name: str, data_type: str, field_id: int, array_indexes: Iterable[int]) -> list[Column]:
     """The field's repeats at the row's instance, as the columns ``<name>_<array index>``."""
-    return [Value(f"{name}_{index}", data_type, Cell(field_id, array_index=index)) for index in array_indexes]
+    return [per_visit(f"{name}_{index}", data_type, field_id, index) for index in array_indexes]
 
 
-def read_values(basket: Basket, values: Sequence[Value]) -> DataFrame:
+def read_values(basket: Basket, columns: Sequence[Column]) -> DataFrame:
     """``eid``, the open keys and the typed values of every kept record, even where all are null."""
-    texts = basket.pick({value.name: value.cell for value in values})
-    typed = [f"{read_as(value.name, value.data_type)} AS {value.name}" for value in values]
-    return texts.selectExpr(*_keys(texts), f"inline(array(struct({', '.join(typed)})))")
+    rows, names = _build(basket, columns, also_counting=[ID_CELL]), [column.name for column in columns]
+    return rows.selectExpr(*(key for key in rows.columns if key not in names), all_once(names))
 
 
-def build_table(basket: Basket, columns: Sequence[Value | Flags], whole_fields: bool = False) -> DataFrame:
+def build_table(basket: Basket, definitions: Sequence[Column | Flags], whole_fields: bool = False) -> DataFrame:
     """A table with a row wherever one of the columns' cells is non-empty, whether it fits or not.
 
-    With ``whole_fields`` a repeat that has no column makes a row too. Blanks are no answer to text codes.
+    With ``whole_fields`` a repeat that has no column makes a row too.
     """
-    cells: dict[Cell, str] = {}
-    outputs, evidence = [], []
-
-    def text_of(cell: Cell) -> str:
-        return cells.setdefault(cell, f"cell_{len(cells)}")
-
-    def repeats_of(field_id: int) -> list[str]:
-        return [text_of(Cell(field_id, array_index=index)) for index in basket.array_indexes(field_id) or [0]]
-
-    for column in columns:
-        if isinstance(column, Value):
-            outputs.append(f"{read_as(text_of(column.cell), column.data_type)} AS {column.name}")
-            evidence += repeats_of(column.cell.field_id) if whole_fields else [text_of(column.cell)]
+    columns = []
+    for definition in definitions:
+        if isinstance(definition, Flags):
+            cells = _repeats(basket, definition.field_id)
+            columns += [Column(name, "int", cells, code) for name, code in definition.codes.items()]
         else:
-            texts = repeats_of(column.field_id)
-            answers = list(map(trimmed if column.has_text_codes else integer, texts))
-            for name, code in column.codes.items():
-                outputs.append(f"IF({literal(code)} IN ({', '.join(answers)}), 1, 0) AS {name}")
-            evidence += answers if column.has_text_codes else texts
+            columns.append(definition)
+    fields = dict.fromkeys(column.sources[0].field_id for column in columns if whole_fields)
+    return _build(basket, columns, also_counting=[cell for field_id in fields for cell in _repeats(basket, field_id)])
+
 
-    rows = basket.pick({name: cell for cell, name in cells.items()})
-    return rows.where(f"concat_ws('', {', '.join(dict.fromkeys(evidence))}) != ''").selectExpr(
-        *_keys(rows), *outputs
-    )
+def _repeats(basket: Basket, field_id: int) -> tuple[Cell, ...]:
+    return tuple(Cell(field_id, array_index=index) for index in basket.array_indexes(field_id) or [0])
 
 
-def _keys(rows: DataFrame) -> list[str]:
-    return [key for key in ("eid", "instance_id", "array_index") if key in rows.columns]
+def _build(basket: Basket, columns: Sequence[Column], also_counting: Sequence[Cell]) -> DataFrame:
+    """The columns' table, in which some cells that feed no column make a row too."""
+    cells = {cell for column in columns for cell in column.sources}
+    table = Table("table", ("eid", *open_keys(cells)), tuple(columns))
+    unseen = tuple(Column("", "string", (cell,)) for cell in also_counting if cell not in cells)
+    return typed_rows(basket.text_rows([Table(table.name, table.keys, table.columns + unseen)]), table)

@@ -2,29 +2,25 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unbasket.functions.sql import literals, mapped, once
-from unbasket.functions.values import fits_named_type, integer, read_as
-from unbasket.operators.lookups import join_lookup, pin
+from unbasket.functions.sql import all_once, literals, long_selection, mapped, once
+from unbasket.functions.values import integer, read_as
+from unbasket.operators.lookups import join_lookup, local_frame, pin
+from unbasket.operators.text_rows import FITS, IS_FIRST_VALUE, each_value, with_sources
 from unbasket.operators.versions import latest
-from unbasket.plans.tables import KEY_TYPES, ROOT_TABLE, Table, tables_frame
+from unbasket.plans.tables import KEY_TYPES, ROOT_TABLE, Table
 from unbasket.session import map_concurrently
 
 ROW_KEY = [*KEY_TYPES, "target_table"]
 ROW_VERSION = ["staged_at", "row_id"]
 
 HAS_KEY = "(eid IS NOT NULL AND instance_id IS NOT NULL AND array_index IS NOT NULL)"
-HAS_WIDTH = "(array_size(cell_values) <=> size(columns))"
+HAS_WIDTH = "(array_size(cell_values) <=> size(sources))"
 IS_ROOT = f"(target_table = '{ROOT_TABLE}')"
 
-# Tests of a non-empty ``text`` against its declared ``column``, for use in array functions.
-FITS_TYPE = fits_named_type("text", "column.data_type")
-FITS_LENGTH = "(column.max_length IS NULL OR length(text) <= column.max_length)"
-
 
 def with_ids(staged_rows: DataFrame) -> DataFrame:
     """Staged rows with ``eid`` as a number, null if it is none, and its spelling as ``eid_text``."""
@@ -39,9 +35,9 @@ class Staging:
     rows: DataFrame
     tables: Sequence[Table]
 
-    @cached_property
-    def declared(self) -> DataFrame:
-        return tables_frame(self.rows.sparkSession, self.tables)
+    def table_names(self) -> DataFrame:
+        """One row per declared ``target_table``."""
+        return local_frame(self.rows.sparkSession, [(table.name,) for table in self.tables], "target_table string")
 
     def table(self, name: str) -> Table:
         for table in self.tables:
@@ -53,16 +49,12 @@ class Staging:
         return replace(self, rows=self.rows.where(condition))
 
     def of_tables(self, *names: str) -> "Staging":
-        return self.where(f"target_table IN ({literals(names)})")
+        return self.where(f"target_table IN ({literals(names) or 'NULL'})")
 
     def without(self, listed: DataFrame) -> "Staging":
-        """Leave out the participants or chunks in a frame of ``eid`` or ``chunk_id``."""
+        """Leave out the participants, chunks or rows in a frame of ``eid``, ``chunk_id`` or ``row_id``."""
         return replace(self, rows=join_lookup(self.rows, listed, listed.columns, "left_anti", spread_by="row_id"))
 
-    def with_columns(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Add the declared ``columns`` of each row's table."""
-        return join_lookup(rows, self.declared, ["target_table"], how, spread_by="row_id")
-
     def usable(self) -> DataFrame:
         """The rows that have a declared table, a whole key and the right number of values."""
         width = mapped("target_table", {table.name: len(table.columns) for table in self.tables})
@@ -74,43 +66,44 @@ class Staging:
 
     def current_values(self, types: Mapping[str, str]) -> DataFrame:
         """The current rows of one table, with their leading values under the given names and types."""
-        values = ", ".join(
+        values = (
             f"{read_as(f'get(cell_values, {place})', data_type)} AS {name}"
             for place, (name, data_type) in enumerate(types.items())
         )
-        return self.current().selectExpr(*KEY_TYPES, "row_id", f"inline(array(struct({values})))")
-
-    def storable(self) -> DataFrame:
-        """The current rows, with null in place of each value that doesn't fit its column."""
-        fitting = f"IF(text != '' AND {FITS_TYPE} AND {FITS_LENGTH}, text, NULL)"
-        return self.with_columns(self.current()).selectExpr(
-            *ROW_KEY, f"zip_with(cell_values, columns, (text, column) -> {fitting}) AS cell_values"
-        )
+        return self.current().selectExpr(*KEY_TYPES, "row_id", all_once(values))
 
-    def checked(self, loaded_participants: DataFrame | None = None) -> DataFrame:
-        """All rows, with the first ``fault`` for which their table would refuse them and its ``bad_column``.
+    def faults(self, loaded_participants: DataFrame | None = None) -> DataFrame:
+        """The rows that their table would refuse, as they were staged, with the first ``fault`` and its ``bad_column``.
 
-        Ids are judged on narrow aggregates, and only the few that are in trouble are joined back.
-        ``loaded_participants`` are ids that the participant table already holds.
+        Ids are judged on narrow aggregates, and only the few that are in trouble are joined back. No sound row
+        is shuffled. ``loaded_participants`` are ids that the participant table already holds.
         """
         orphans, repeats = map_concurrently(
             self.rows.sparkSession, pin, [self._orphaned_ids(), self._repeated_ids(loaded_participants)]
         )
-        rows = self.with_columns(self.rows, "left")
-        rows = join_lookup(rows, orphans, ["chunk_id", "eid"], "left", spread_by="row_id")
+        rows = join_lookup(self.rows, orphans, ["chunk_id", "eid"], "left", spread_by="row_id")
         rows = join_lookup(rows, repeats, ["eid"], "left", spread_by="row_id")
-        unfit = f"text != '' AND NOT ({FITS_TYPE} AND {FITS_LENGTH})"
-        first_unfit = f"int(array_position(zip_with(cell_values, columns, (text, column) -> {unfit}), true))"
-        return rows.selectExpr("*", f"{once(first_unfit)} AS first_unfit").selectExpr(
-            *self.rows.columns,
-            f"""CASE WHEN columns IS NULL THEN 'unknown_table'
+        rows = with_sources(rows, self.tables, "left").selectExpr(
+            "*",
+            f"""CASE WHEN sources IS NULL THEN 'unknown_table'
                      WHEN NOT {HAS_KEY} THEN 'bad_key'
-                     WHEN NOT {HAS_WIDTH} THEN 'ragged'
-                     WHEN first_unfit > 0 THEN 'bad_value'
-                     WHEN {IS_ROOT} AND (loaded OR row_id > first_row_id) THEN 'repeated_participant'
-                     WHEN orphaned THEN 'orphan' END AS fault""",
-            "IF(fault = 'bad_value', get(columns, first_unfit - 1).name, NULL) AS bad_column",
+                     WHEN NOT {HAS_WIDTH} THEN 'ragged' END AS shape_fault""",
+            f"""CASE WHEN {IS_ROOT} AND (loaded OR row_id > first_row_id) THEN 'repeated_participant'
+                     WHEN orphaned THEN 'orphan' END AS id_fault""",
         )
+        unfit = f"coalesce(text != '' AND NOT {FITS}, false)"
+        findings = (
+            each_value(rows)
+            .where(f"{IS_FIRST_VALUE} AND coalesce(shape_fault, id_fault) IS NOT NULL OR {unfit}")
+            .selectExpr("*", *long_selection({"unfit": unfit}))
+            .selectExpr(
+                *("eid_text AS eid" if name == "eid_text" else name for name in self.rows.columns if name != "eid"),
+                "coalesce(shape_fault, IF(unfit, 'bad_value', id_fault)) AS fault",
+                "IF(fault = 'bad_value', source.column_name, NULL) AS bad_column",
+                "struct(unfit, -place) AS weight",
+            )
+        )
+        return latest(findings, ["row_id"], ["weight"]).drop("weight")
 
     def _orphaned_ids(self) -> DataFrame:
         by_id = self.rows.where("eid IS NOT NULL").groupBy("chunk_id", "eid")
@@ -131,11 +124,6 @@ class Staging:
         )
 
 
-def as_quarantined(checked: DataFrame) -> DataFrame:
-    """The faulty ones of the checked rows, as they were staged, with their fault."""
-    return checked.where("fault IS NOT NULL").drop("eid").withColumnRenamed("eid_text", "eid")
-
-
 def chunk_outcomes(rows: DataFrame, faults: DataFrame) -> DataFrame:
     """Each chunk's ``status`` if chunks load whole or not at all, with its counts and its first fault."""
     sizes = rows.groupBy("chunk_id").agg(F.expr("count(*) AS n_rows"))

@@ -3,16 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The row with the highest ``version`` for each key.
 
-    An aggregate rather than a window: each task drops its own older versions before the shuffle, so a key
-    that was sent millions of times costs one row per task. Select the needed columns first, since all travel.
+    Spark plans a filter on the first row number as a group limit before the shuffle: each task drops its own
+    older versions, so a key that was sent millions of times costs one row per task.
     """
-    others = [name for name in rows.columns if name not in keys]
-    newest = F.expr(f"max_by(struct({', '.join(others)}), struct({', '.join(version)})) AS newest")
-    columns = [name if name in keys else f"newest.{name}" for name in rows.columns]
-    return rows.groupBy(*keys).agg(newest).selectExpr(*columns)
+    newest_first = ", ".join(f"{part} DESC" for part in version)
+    age = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {newest_first})"
+    return rows.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_age")

@@ -1,15 +1,20 @@
 """The table plan of the earlier loader, whose rules differ from today's in a few places."""
 
+from collections.abc import Container, Iterator, Sequence
 from functools import cached_property
+from itertools import product
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-from unbasket.operators.lookups import pin
+from unbasket.functions.values import trimmed
+from unbasket.operators.lookups import fetch, pin
 from unbasket.plans.columns import plan_columns, propose_names
-from unbasket.plans.documentation import IS_CHOICE, coding_rows, order_codes
+from unbasket.plans.documentation import DATE, IS_CHOICE, IS_NUMBER, TIME, coding_rows, order_codes
 from unbasket.plans.fields import number_columns
 from unbasket.plans.layouts import choose_layouts, name_tables
 from unbasket.plans.metadata import Metadata
+from unbasket.plans.tables import ID_CELL, PARTICIPANT, ROOT_TABLE, Cell, Column, by_table
 from unbasket.sources import lists
 
 # Why the earlier loader dropped a cell, in terms of the cell's field and of ``with_table_traits``; else null.
@@ -69,3 +74,71 @@ class LegacyMetadata(Metadata):
         """Names that were empty or still clashed after counting stayed so."""
         planned = plan_columns(self.fields.where("width > 0"), self.codings)
         return propose_names(planned, lists.reserved_words(self.config))
+
+
+class LineForm(NamedTuple):
+    """One of the lines that a record could add to a file.
+
+    A column's data type says how its text was printed: ``bare`` or ``quoted``, and ``_text`` or ``_date``.
+    The ``unprinted`` cells, of choice fields without codes, could only call the line into being.
+    """
+
+    file_name: str
+    keys: tuple[str, ...]
+    instance_id: int
+    array_index: int
+    columns: tuple[Column, ...]
+    unprinted: tuple[Cell, ...] = ()
+
+
+def plan_files(metadata: LegacyMetadata, listed: Container[Cell]) -> tuple[dict[str, list[str]], list[LineForm]]:
+    """The header of each file, and the forms of all lines. Of tables that share a file, the last heads it."""
+    is_bare = f"{IS_NUMBER} OR coding_id IS NOT NULL AND (all_integer OR NOT coded)"
+    style = f"concat(IF({is_bare}, 'bare', 'quoted'), IF(value_type IN ({DATE}, {TIME}), '_date', '_text'))"
+    described = metadata.columns.selectExpr(
+        *("table_name", "column_no", "field_id", "array_index", "array_indexes", "all_integer"),
+        f"{trimmed('column_name')} AS name",
+        f"{trimmed('code')} AS code",
+        f"{style} AS style",
+    )
+    columns = by_table(fetch(described), "table_name")
+    tables = by_table(fetch(metadata.fields.withColumnRenamed("first_column", "column_no")), "table_name")
+
+    headers = {ROOT_TABLE: PARTICIPANT.schema.names}
+    forms = [LineForm(ROOT_TABLE, PARTICIPANT.keys, 0, 0, (Column("", "bare_text", (ID_CELL,)),))]
+    for fields in sorted(tables.values(), key=lambda fields: fields[0].category_id):
+        table = fields[0]
+        headers[table.file_name] = [*_keys(table), *(column.name for column in columns[table.table_name])]
+        if table.layout != "mixed":
+            forms += _line_forms(fields, columns[table.table_name], listed)
+    return headers, forms
+
+
+def _keys(table: Row) -> tuple[str, ...]:
+    has_indexes = table.array_mode == "rows" and table.last_index > 0 and not table.has_flags
+    needed = {"eid": True, "instance_id": table.has_instances, "array_index": has_indexes}
+    return tuple(key for key in needed if needed[key])
+
+
+def _line_forms(fields: Sequence[Row], columns: Sequence[Row], listed: Container[Cell]) -> Iterator[LineForm]:
+    """Only arrays of mixed sizes became rows, all but the last. A column table skipped what a visit lacks."""
+    table, keys = fields[0], _keys(fields[0])
+    indexes = {0}
+    if "array_index" in keys and table.mixed_sizes:
+        indexes = {index for field in fields for index in field.array_indexes} - {table.last_index}
+
+    def repeats(field: Row, instance_id: int) -> tuple[Cell, ...]:
+        return tuple(Cell(field.field_id, instance_id, index) for index in field.array_indexes)
+
+    for instance_id, row_index in product(sorted({number for field in fields for number in field.instances}), indexes):
+        printed = []
+        for column in columns:
+            cell = Cell(column.field_id, instance_id, column.array_index or row_index)
+            if column.code is not None:
+                code = int(column.code) if column.all_integer else column.code
+                printed.append(Column(column.name, "int", repeats(column, instance_id), code))
+            elif table.array_mode == "rows" or cell in listed:
+                printed.append(Column(column.name, column.style, (cell,)))
+        unprinted = tuple(cell for field in fields if field.width == 0 for cell in repeats(field, instance_id))
+        if printed:
+            yield LineForm(table.file_name, keys, instance_id, row_index, tuple(printed), unprinted)

@@ -31,10 +31,6 @@ class Metadata:
         pending = [step for step in steps if step not in vars(self)]
         map_concurrently(self.delivery.spark, lambda step: getattr(self, step), pending)
 
-    def settle(self) -> None:
-        """Compute :attr:`fields` now, for a job that builds on them more than once."""
-        self.fields = pin(self.fields)
-
     @cached_property
     def pages(self) -> DataFrame:
         return self.delivery.table("meta_pages")
@@ -99,7 +95,7 @@ class Metadata:
     @cached_property
     def columns(self) -> DataFrame:
         """The named data columns of all tables."""
-        return name_columns(plan_columns(self.fields, self.codings), lists.reserved_words(self.config))
+        return pin(name_columns(plan_columns(self.fields, self.codings), lists.reserved_words(self.config)))
 
     @cached_property
     def tables(self) -> list[Table]:

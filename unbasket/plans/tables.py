@@ -1,10 +1,16 @@
-"""Schemas of output tables, as plain values from which a job builds one typed frame per table."""
+"""Output tables as plain values: their schemas, and what feeds each column.
+
+Rows of any number of tables travel in one DataFrame as *text rows*: ``target_table``, ``eid``, ``instance_id``,
+``array_index`` and ``cell_values``, the array of one unchecked text per source of the table.
+"""
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from operator import attrgetter
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
@@ -16,6 +22,7 @@ ROOT_TABLE = "participant"
 DICTIONARY_TABLE = "data_dictionary"
 KEY_TYPES = {"eid": "bigint", "instance_id": "int", "array_index": "int"}
 SEQUENCE_KEY = "ref_id"
+INTEGER_CODE, TEXT_CODE = "integer_code", "text_code"
 
 _SPARK_TYPES = {
     "int": T.IntegerType(),
@@ -27,14 +34,56 @@ _SPARK_TYPES = {
 }
 
 
+class Cell(NamedTuple):
+    """The address of a basket cell. A part that is None stands for the one of the row being built."""
+
+    field_id: int
+    instance_id: int | None = None
+    array_index: int | None = None
+
+    @property
+    def code(self) -> str:
+        return f"{self.field_id}-{self.instance_id}.{self.array_index}"
+
+    def at(self, instance_id: int, array_index: int) -> "Cell":
+        """The cell that is meant in the row with these keys."""
+        return Cell(
+            self.field_id,
+            instance_id if self.instance_id is None else self.instance_id,
+            array_index if self.array_index is None else self.array_index,
+        )
+
+
+# The first cell of a record, which belongs to no field.
+ID_CELL = Cell(-1, 0, 0)
+
+# What feeds a column: a basket cell, or the column number of a staged table.
+Source = Cell | int
+
+
 @dataclass(frozen=True)
 class Column:
-    """A data column. A flag is 0 rather than null where a row has no value for it."""
+    """A data column that holds the text of its source as a type, or null if that is empty or doesn't fit.
+
+    With a ``code`` it is a flag instead: 1 if any of its sources holds that code, else 0.
+    """
 
     name: str
     data_type: str
+    sources: tuple[Source, ...]
+    code: int | str | None = None
     max_length: int | None = None
-    is_flag: bool = False
+
+    @property
+    def is_flag(self) -> bool:
+        return self.code is not None
+
+    @property
+    def source_type(self) -> str:
+        """How the column reads its sources: as its data type or, for a flag, as a kind of code."""
+        if not self.is_flag:
+            return self.data_type
+        return TEXT_CODE if isinstance(self.code, str) else INTEGER_CODE
 
 
 @dataclass(frozen=True)
@@ -43,7 +92,17 @@ class Table:
     keys: tuple[str, ...]
     columns: tuple[Column, ...]
 
-    @property
+    @cached_property
+    def sources(self) -> dict[Source, Column]:
+        """The sources in the order of a text row, each with one of the columns that it feeds."""
+        return {source: column for column in self.columns for source in column.sources}
+
+    @cached_property
+    def places(self) -> dict[Source, int]:
+        """Where the text of each source stands in ``cell_values``, from 0."""
+        return {source: place for place, source in enumerate(self.sources)}
+
+    @cached_property
     def schema(self) -> T.StructType:
         """Keys, which are required, then data columns. A name that is taken gets its place appended."""
         fields = [T.StructField(key, _SPARK_TYPES[KEY_TYPES.get(key, "bigint")], False) for key in self.keys]
@@ -57,28 +116,25 @@ class Table:
         return T.StructType(fields)
 
 
-PARTICIPANT = Table(ROOT_TABLE, ("eid",), (Column("unique_participant_identifier", "bigint"),))
+PARTICIPANT = Table(ROOT_TABLE, ("eid",), (Column("unique_participant_identifier", "bigint", (ID_CELL,)),))
 
 
 def planned_tables(named_columns: DataFrame) -> list[Table]:
     """The participant table, then the category tables of a column plan."""
     described = named_columns.selectExpr(
-        "table_name",
-        "column_no",
-        "column_name",
-        "flagged",
-        "IF(flagged, 'int', data_type) AS data_type",
+        *("table_name", "column_no", "column_name", "data_type", "code", "all_integer", "field_id"),
+        """CASE WHEN flagged THEN array_indexes WHEN array_mode = 'rows' THEN array(NULL)
+                ELSE array(coalesce(array_index, 0)) END AS source_indexes""",
         "true AS eid",
         "array_max(instances) > 0 AS instance_id",
         "array_mode = 'rows' AND max_array > 0 AS array_index",
     )
     tables = [PARTICIPANT]
-    for name, rows in _by_table(fetch(described), "table_name").items():
+    for name, rows in by_table(fetch(described), "table_name").items():
         if name in (ROOT_TABLE, DICTIONARY_TABLE):
             raise ValueError(f"A category takes the name of the table {name}; rename or exclude it.")
         keys = tuple(key for key in KEY_TYPES if any(row[key] for row in rows))
-        columns = tuple(Column(row.column_name, row.data_type, is_flag=row.flagged) for row in rows)
-        tables.append(Table(name, keys, columns))
+        tables.append(Table(name, keys, tuple(map(_planned_column, rows))))
     return tables
 
 
@@ -86,20 +142,10 @@ def declared_tables(staged_columns: DataFrame) -> list[Table]:
     """The tables that staged rows are meant for, each with all three keys."""
     return [
         Table(name, tuple(KEY_TYPES), tuple(map(_declared_column, rows)))
-        for name, rows in _by_table(fetch(staged_columns), "target_table").items()
+        for name, rows in by_table(fetch(staged_columns), "target_table").items()
     ]
 
 
-def tables_frame(spark: SparkSession, tables: Iterable[Table]) -> DataFrame:
-    """One row per ``target_table`` with its ``columns``, to be joined with rows of many tables at once."""
-    return local_frame(
-        spark,
-        [(table.name, list(table.keys), [vars(column) for column in table.columns]) for table in tables],
-        "target_table string, key_names array<string>, "
-        "columns array<struct<name string, data_type string, max_length bigint, is_flag boolean>>",
-    )
-
-
 def describe_schemas(spark: SparkSession, schemas: dict[str, T.StructType]) -> DataFrame:
     """One row per table and column, with its ``ordinal`` from 1."""
     return local_frame(
@@ -113,13 +159,22 @@ def describe_schemas(spark: SparkSession, schemas: dict[str, T.StructType]) -> D
     )
 
 
-def _declared_column(row: Row) -> Column:
-    limit = re.fullmatch(r"VARCHAR\(([0-9]{1,18})\)", row.sql_type)
-    return Column(row.target_column, SQL_TYPES.get(row.sql_type, "string"), int(limit[1]) if limit else None)
-
-
-def _by_table(rows: Sequence[Row], table_column: str) -> dict[str, list[Row]]:
+def by_table(rows: Sequence[Row], table_column: str) -> dict[str, list[Row]]:
+    """Rows that describe columns, for each table in the order of their ``column_no``."""
     grouped = defaultdict(list)
     for row in sorted(rows, key=attrgetter(table_column, "column_no")):
         grouped[row[table_column]].append(row)
     return grouped
+
+
+def _planned_column(row: Row) -> Column:
+    cells = tuple(Cell(row.field_id, array_index=index) for index in row.source_indexes)
+    if row.code is None:
+        return Column(row.column_name, row.data_type, cells)
+    return Column(row.column_name, "int", cells, code=int(row.code) if row.all_integer else row.code)
+
+
+def _declared_column(row: Row) -> Column:
+    limit = re.fullmatch(r"VARCHAR\(([0-9]{1,18})\)", row.sql_type)
+    data_type = SQL_TYPES.get(row.sql_type, "string")
+    return Column(row.target_column, data_type, (row.column_no,), max_length=int(limit[1]) if limit else None)

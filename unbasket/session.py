@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Every output table has generated code of its own, which overruns the default of 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With one class loader for the whole application, generated code and Python workers are shared by streams too.
+    "spark.sql.artifact.isolation.enabled": "false",
     # A basket record is kilobytes long, so the default batch of 4096 rows takes too much memory.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

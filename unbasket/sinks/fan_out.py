@@ -6,16 +6,15 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from unbasket import storage
-from unbasket.functions.values import cast_fitting
+from unbasket.operators.text_rows import typed_rows
 from unbasket.plans.tables import ROOT_TABLE, Table
 from unbasket.session import Result, map_concurrently
 
 
 class RowsByTable:
-    """Rows with ``target_table``, keys and fitting ``cell_values``, laid out in one folder per table.
+    """Text rows, laid out in one folder per table.
 
     Filtering the input for each table would read it once per table. This way it is read once in all.
-    ``cell_values`` is an array, or a map from column numbers to texts.
     """
 
     def __init__(self, rows: DataFrame, folder: str):
@@ -32,13 +31,7 @@ class RowsByTable:
     def typed(self, table: Table, *extra: str) -> DataFrame:
         """The table's rows under its schema, followed by ``extra`` columns of the input."""
         folders = [f"{self.folder}/{partition_of(table.name)}"] if self.has_rows(table) else []
-        values = []
-        for number, column in enumerate(table.columns, 1):
-            text = f"try_element_at(cell_values, {number})"
-            value = f"int({text} IS NOT NULL)" if column.is_flag else cast_fitting(text, column.data_type)
-            values.append(f"{value} AS column_{number}")
-        rows = self.spark.read.schema(self.schema).parquet(*folders)
-        return rows.selectExpr(*table.keys, *values, *extra).toDF(*table.schema.names, *extra)
+        return typed_rows(self.spark.read.schema(self.schema).parquet(*folders), table, *extra)
 
 
 @contextmanager

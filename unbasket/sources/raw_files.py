@@ -21,7 +21,7 @@ def read_basket_files(spark: SparkSession, folder: str, max_record_lines: int =
     that don't make a record as wide as the first header stay as they are, so a broken quote spoils only itself.
     """
     lines = _physical_lines(spark, folder)
-    header = lines.where("line_id = 1").selectExpr(f"size({csv_text.raw_cells(csv_text.terminated('text'))}) - 1")
+    header = lines.where("line_id = 1").selectExpr(f"size({csv_text.raw_cells('text')})")
     (width,) = header.first() or (1,)
     joined = storage.materialise(_joined_records(lines, width, max_record_lines))
     # A line can't both end one record and start another.

@@ -75,17 +75,7 @@ class Study:
         """Only the real amounts among the measurements."""
         return self.measurements(where).where("amount IS NOT NULL").drop("state", "meaning")
 
-    def routed_answers(self) -> DataFrame:
-        """The answers with the table, row and column that each goes to."""
-        fields, _ = run_concurrently(self.spark, lambda: self.metadata.fields, lambda: self.withdrawn)
-        return answers.route_answers(self.basket, self.metadata.dictionary.join(fields, "field_id"))
-
-    def table_rows(self) -> DataFrame:
-        """The rows of all category tables and of the participant table, ready for a sink."""
-        return answers.assemble_rows(self.routed_answers(), self.metadata.codings)
-
     def tables_and_rows(self) -> tuple[list[Table], DataFrame]:
-        """The schemas of those tables together with :meth:`table_rows`."""
-        self.metadata.settle()
-        tables, rows = run_concurrently(self.spark, lambda: self.metadata.tables, self.table_rows)
-        return tables, rows
+        """The participant table and all category tables, with their text rows."""
+        tables, _ = run_concurrently(self.spark, lambda: self.metadata.tables, lambda: self.withdrawn)
+        return tables, self.basket.text_rows(tables)
