@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from unbasket.functions import csv_text
 from unbasket.functions.names import column_code_parts
-from unbasket.functions.sql import once
 from unbasket.functions.values import normal_code
 from unbasket.jobs.known_fields import DIAGNOSES, DIAGNOSIS_COUNT, DIAGNOSIS_SUMMARY
 from unbasket.operators.basket import RECORD_VERSION
@@ -17,6 +16,7 @@ from unbasket.operators.text_rows import FITS_LENGTH, FITS_TYPE, IS_FIRST_VALUE,
 from unbasket.plans.documentation import CELL_ADDRESS
 from unbasket.session import run_concurrently
 from unbasket.sources.lists import withdrawals
+from unbasket.sources.wide_records import cells_by_position
 from unbasket.storage import materialise
 from unbasket.study import Study
 
@@ -89,23 +89,16 @@ def resent_cell_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     basket = study.basket
     # Few records are resent, and their ids show which, so only those are parsed.
     resent = basket.records().groupBy("eid").count().where("count > 1").join(basket.withdrawn, "eid", "left_anti")
-    text = f"IF({csv_text.is_record('line_text', basket.width)}, line_text, NULL)"
-    records = (
-        join_lookup(basket.records(), resent, ["eid"], "left_semi", spread_by="line_id")
-        .selectExpr("eid", *RECORD_VERSION, f"{once(text)} AS text")
-        .where("text IS NOT NULL")
-    )
-    versions = number_rows(records, ["eid"], RECORD_VERSION, "nth")
-    earlier = versions.selectExpr("eid", "nth + 1 AS nth", "line_id AS previous_line_id", "text AS previous_text")
-    old, new = csv_text.raw_cells("previous_text"), csv_text.raw_cells("text")
-    ids = ["eid", "line_id", "previous_line_id"]
+    records = basket.judge(join_lookup(basket.records(), resent.drop("count"), ["eid"], "left_semi", spread_by="line_id"))
+    sound = materialise(records.where("reason IS NULL").selectExpr("eid", *RECORD_VERSION, "line_text"))
+    numbered = number_rows(sound, ["eid"], RECORD_VERSION, "nth")
+    versions = cells_by_position(numbered, basket.width, [0, *basket.positions.values()])
+    earlier = versions.selectExpr("eid", "nth + 1 AS nth", "line_id AS previous_line_id", "cells AS previous_cells")
+    pairs = "map_zip_with(previous_cells, cells, (position, old_value, new_value) -> array(old_value, new_value))"
     differences = (
         versions.join(earlier, ["eid", "nth"])
-        .where("text != previous_text")
-        .selectExpr(*ids, f"posexplode(arrays_zip({old}, {new})) AS (csv_position, pair)")
-        .selectExpr(*ids, "csv_position", "pair.`0` AS old", "pair.`1` AS new")
-        .where("old != new")
-        .selectExpr("*", f"{csv_text.unquoted('old')} AS old_value", f"{csv_text.unquoted('new')} AS new_value")
+        .selectExpr("eid", "line_id", "previous_line_id", f"explode({pairs}) AS (csv_position, pair)")
+        .selectExpr("*", "pair[0] AS old_value", "pair[1] AS new_value")
         .where("NOT old_value <=> new_value")
     )
     return join_lookup(differences, study.metadata.dictionary, ["csv_position"], spread_by="line_id").selectExpr(

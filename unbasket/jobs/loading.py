@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from unbasket.operators.ranks import consecutive_ranges
 from unbasket.operators.staging import IS_ROOT, ROW_KEY, Staging, chunk_outcomes
 from unbasket.session import run_concurrently
 from unbasket.sinks import sql_scripts
@@ -14,7 +15,7 @@ from unbasket.study import Study
 
 log = logging.getLogger(__name__)
 
-FINISHED_BEFORE_STOP = 2
+CHUNKS_BEFORE_STOP = 4
 
 
 def staged_row_faults(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -24,14 +25,19 @@ def staged_row_faults(spark: SparkSession, input_dir: str, output_dir: str | Non
     return faulty.selectExpr("row_id", "chunk_id", "target_table", "fault", "bad_column")
 
 
-def load_staged_chunks(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_staged_chunks(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, commits: int = 1
+) -> DataFrame:
     """Append the staged chunks to typed tables, each whole or not at all. Returns each chunk's outcome.
 
     One faulty row fails its chunk and no other. Chunks that ``output_dir`` already holds are skipped.
+    With several ``commits``, each for a range of chunks, a long load that is stopped keeps what it has finished.
     """
     staging = Study(spark, input_dir).staged
     warehouse = Warehouse(spark, output_dir or new_folder(spark, "load_staged_chunks"), staging.tables)
-    load_chunks(*check_pending(staging, warehouse), warehouse)
+    pending, faults = check_pending(staging, warehouse)
+    for chunks in consecutive_ranges(pending.rows, "chunk_id", commits):
+        load_chunks(pending.where(chunks), faults, warehouse)
     loaded = (
         warehouse.row_origins()
         .groupBy("chunk_id")
@@ -48,13 +54,12 @@ def resume_chunk_load(spark: SparkSession, input_dir: str, output_dir: str | Non
     """
     staging = Study(spark, input_dir).staged
     warehouse = Warehouse(spark, output_dir or new_folder(spark, "resume_chunk_load"), staging.tables)
-    pending, faults = check_pending(staging, warehouse)
-    sound_chunks = chunk_outcomes(pending.rows, faults).where("n_faults = 0")
-    *finished, interrupted = sound_chunks.orderBy("chunk_id").take(FINISHED_BEFORE_STOP + 1) or [None]
-    if finished:
-        load_chunks(pending.where(f"chunk_id <= {finished[-1].chunk_id}"), faults, warehouse)
-    if interrupted:
-        warehouse.write(warehouse.begin(), pending.where(f"chunk_id = {interrupted.chunk_id} AND {IS_ROOT}").rows)
+    first_chunks = staging.rows.selectExpr("chunk_id").distinct().orderBy("chunk_id").take(CHUNKS_BEFORE_STOP)
+    begun, faults = check_pending(staging, warehouse, f"chunk_id <= {first_chunks[-1].chunk_id if first_chunks else 0}")
+    sound = chunk_outcomes(begun.rows, faults).where("status = 'loaded'")
+    if (last := sound.selectExpr("max(chunk_id)").first()[0]) is not None:
+        load_chunks(begun.where(f"chunk_id < {last}"), faults, warehouse)
+        warehouse.write(warehouse.begin(), begun.where(f"chunk_id = {last} AND {IS_ROOT}").rows)
 
     load_chunks(*check_pending(staging, warehouse), warehouse)
     contents = (
@@ -86,13 +91,14 @@ def insert_statements(spark: SparkSession, input_dir: str, output_dir: str | Non
     return statements.drop("target_table")
 
 
-def check_pending(staging: Staging, warehouse: Warehouse) -> tuple[Staging, DataFrame]:
-    """The chunks that the warehouse lacks, and their faulty rows, which are also kept under ``errors/``."""
+def check_pending(staging: Staging, warehouse: Warehouse, chunks: str = "true") -> tuple[Staging, DataFrame]:
+    """Those of some chunks that the warehouse lacks, and their faulty rows, which are also kept under ``errors/``."""
     participants = None
     if warehouse.committed_loads():
         staging = staging.without(warehouse.outcomes().where("status = 'loaded'").selectExpr("chunk_id"))
         participants = warehouse.row_origins().where(IS_ROOT)
-    return staging, store(staging.faults(participants), f"{warehouse.folder}/errors/attempt={warehouse.begin()}")
+    faults = staging.faults(participants).where(chunks)
+    return staging.where(chunks), store(faults, f"{warehouse.folder}/errors/attempt={warehouse.begin()}")
 
 
 def load_chunks(staging: Staging, faults: DataFrame, warehouse: Warehouse) -> None:

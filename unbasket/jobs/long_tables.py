@@ -1,12 +1,11 @@
 """The basket in long form: tables with one row per answer, across all categories."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from unbasket.functions.sql import once
 from unbasket.functions.values import count_filled, read_as
-from unbasket.operators.answers import ANSWER_KEY, CODING, match_codes
-from unbasket.operators.lookups import join_lookup, pin
+from unbasket.operators.answers import ANSWER_KEY, code_of
+from unbasket.operators.lookups import join_lookup
 from unbasket.plans.documentation import COMPOUND
 from unbasket.plans.tables import KEY_TYPES, ROOT_TABLE
 from unbasket.session import run_concurrently
@@ -28,10 +27,13 @@ def route_rows(spark: SparkSession, input_dir: str) -> DataFrame:
 def choice_flags(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every flag that is set, with its table and column: the sparse form of all multiple-choice tables."""
     study = Study(spark, input_dir)
-    columns = study.metadata.columns.where("flagged").selectExpr("field_id", "code", "table_name", "column_name")
-    answers, flags = run_concurrently(spark, lambda: study.answers("flagged", *CODING), lambda: pin(columns))
-    chosen = match_codes(answers, study.metadata.codings).selectExpr("eid", "field_id", "instance_id", "code")
-    named = join_lookup(chosen.distinct(), flags, ["field_id", "code"], spread_by="eid")
+    flags, _ = run_concurrently(spark, lambda: study.metadata.columns.where("flagged"), lambda: study.withdrawn)
+    fields = flags.where("option_no = 1").selectExpr("field_id", "all_integer")
+    codes = f"array_distinct(transform(cell_values, text -> {code_of('text')}))"
+    questions = study.basket.questions(study.metadata.dictionary.join(fields, "field_id"))
+    chosen = questions.selectExpr("eid", "field_id", "instance_id", f"explode({codes}) AS code")
+    names = flags.selectExpr("field_id", "code", "table_name", "column_name")
+    named = join_lookup(chosen, names, ["field_id", "code"], spread_by="eid")
     return named.selectExpr(*chosen.columns, "table_name", "column_name")
 
 

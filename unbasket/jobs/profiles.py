@@ -45,16 +45,18 @@ def exclusion_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
         study.metadata.dictionary.join(bindings.where("status IN ('bound', 'excluded')"), "field_id").selectExpr(
             "csv_position",
             "table_name",
+            "min(category_id) OVER (PARTITION BY table_name) AS table_no",
             "status = 'excluded' AS excluded",
             f"concat_ws('_', {', '.join(CELL_ADDRESS)}) AS own_name",
         )
     )
     content = """CASE WHEN min(cell_value) = max(cell_value) THEN 'constant'
                       WHEN bool_and(cell_value = own_name) THEN 'self_naming' ELSE 'informative' END"""
-    by_table = study.basket.melt(columns).groupBy("table_name")
+    # Spark sorts to find the least of some texts, and sorts far faster by a number than by a name.
+    by_table = study.basket.melt(columns).groupBy("table_no")
     contents = by_table.agg(F.expr("count(*) AS cells"), F.expr(f"{content} AS content"))
-    tables = columns.selectExpr("table_name", "excluded").distinct()
-    return tables.join(contents, "table_name", "left").selectExpr(
+    tables = columns.selectExpr("table_no", "table_name", "excluded").distinct()
+    return tables.join(contents, "table_no", "left").selectExpr(
         "table_name", "coalesce(cells, 0) AS n_cells", "coalesce(content, 'no_data') AS finding", "excluded"
     )
 
@@ -90,14 +92,17 @@ def answer_frequencies(spark: SparkSession, input_dir: str) -> DataFrame:
     study = Study(spark, input_dir)
     columns = pin(study.answer_columns(f"coded AND {IS_CHOICE}", *CODING))
     question = ["field_id", "instance_id"]
+    # Answers repeat a lot, so each combination of them is counted first and then decoded once.
+    combinations = study.basket.questions(columns).groupBy(*question, *CODING, "cell_values").count()
+    answers = combinations.selectExpr("*", "explode(cell_values) AS cell_value")
     # Everyone who answered has exactly one first choice, so those add up to the number of answerers.
     chosen = (
-        match_codes(study.basket.melt(columns), study.metadata.codings)
-        .groupBy("eid", *question)
+        match_codes(answers, study.metadata.codings, spread_by="cell_values")
+        .groupBy(*question, "cell_values", "count")
         .agg(F.expr("collect_set(option_no) AS options"))
-        .selectExpr(*question, "posexplode(options) AS (place, option_no)")
+        .selectExpr(*question, "count", "posexplode(options) AS (place, option_no)")
         .groupBy(*question, "option_no")
-        .agg(F.expr("count(*) AS n_chosen"), F.expr("count_if(place = 0) AS n_first"))
+        .agg(F.expr("sum(count) AS n_chosen"), F.expr("sum(count) FILTER (WHERE place = 0) AS n_first"))
     )
     options = columns.selectExpr(*question, "coding_id").distinct().join(study.metadata.codings, "coding_id")
     n_answered = "sum(n_first) OVER (PARTITION BY field_id, instance_id) AS n_answered"

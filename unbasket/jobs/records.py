@@ -8,12 +8,12 @@ from unbasket.functions.values import read_as
 from unbasket.jobs.known_fields import HEIGHT, SURVEY_CATEGORY, WAIST, WEIGHT
 from unbasket.operators.basket import RECORD_VERSION, Basket
 from unbasket.operators.lookups import fetch, join_lookup, local_frame, pin
-from unbasket.operators.ranks import number_rows
+from unbasket.operators.ranks import consecutive_ranges, number_rows
 from unbasket.plans.documentation import CELL_ADDRESS
-from unbasket.plans.tables import ID_CELL, Cell
+from unbasket.plans.tables import Cell
 from unbasket.session import run_concurrently
 from unbasket.sinks.csv_files import CsvFormat
-from unbasket.sinks.merge_table import MergeTable, consecutive_ranges
+from unbasket.sinks.merge_table import MergeTable
 from unbasket.sources.delivery import Delivery
 from unbasket.storage import materialise, new_folder, replacing, store
 from unbasket.study import Study
@@ -67,16 +67,17 @@ def split_basket(
         lambda: lines.where("line_no = 1").orderBy("line_id").first(),
         lambda: number_rows(records.drop("line_text"), [], ["line_id"], "record_no"),
     )
-    placed = records.join(numbers, "line_id").selectExpr("*", f"(record_no - 1) div {records_per_chunk} AS chunk_no")
+    places = numbers.selectExpr("*", f"(record_no - 1) div {records_per_chunk} AS chunk_no")
     opens_file = F.expr(f"record_no = chunk_no * {records_per_chunk} + 1")
     text = F.concat_ws("\n", F.when(opens_file, F.lit(header and header.line_text)), "line_text")
-    ordered = placed.repartition("chunk_no").sortWithinPartitions("chunk_no", "record_no")
+    ordered = records.join(places, "line_id").repartition("chunk_no").sortWithinPartitions("chunk_no", "record_no")
     replacing(ordered.select("chunk_no", text.alias("text"))).partitionBy("chunk_no").text(f"{output_dir}/chunks")
-    return placed.groupBy("chunk_no").agg(
+    lengths = records.selectExpr("line_id", "length(line_text) AS length")
+    return lengths.join(places, "line_id").groupBy("chunk_no").agg(
         F.expr("min(line_id) AS first_line_id"),
         F.expr("max(line_id) AS last_line_id"),
         F.expr("count(*) AS n_records"),
-        F.expr("sum(length(line_text)) AS n_chars"),
+        F.expr("sum(length) AS n_chars"),
     )
 
 
@@ -114,9 +115,8 @@ def extract_sub_basket(
     listed = metadata.dictionary.join(fields, "field_id", "left_semi").selectExpr(*CELL_ADDRESS)
     wanted = sorted(map(Cell._make, fetch(listed)))
 
-    records = study.basket.gather([[ID_CELL, *wanted]])
-    texts = records.selectExpr("eid", f"slice(cell_values, 2, {len(wanted)}) AS texts")
-    narrow = materialise(texts.where("array_max(texts) IS NOT NULL"))
+    records = study.basket.gather({(category_id,): wanted} if wanted else {}, "category_id bigint")
+    narrow = materialise(records.selectExpr("eid", "cell_values AS texts"))
     columns = (f"get(texts, {index}) AS `{cell.code}`" for index, cell in enumerate(wanted))
     CsvFormat().writer(narrow.selectExpr("eid", *columns)).save(f"{output_dir}/sub_basket")
     cells = f"transform(texts, text -> {csv_text.quoted('text')})"

@@ -5,8 +5,9 @@ from itertools import combinations
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from unbasket.functions.sql import literals
+from unbasket.functions.sql import literals, mapped
 from unbasket.operators.lookups import local_frame, pin
+from unbasket.operators.staging import Staging
 from unbasket.study import Study
 
 # Distinct counts from sketches of 2 ** 14 entries have a standard error below 1%.
@@ -24,27 +25,26 @@ MAX_FREQUENT_VALUES = 25
 
 def approx_distinct_values(spark: SparkSession, input_dir: str) -> DataFrame:
     """About how many different texts each column of each staged table holds."""
-    study = Study(spark, input_dir)
-    counts = _values_by_column(study).agg(
+    values, columns = _values_by_column(Study(spark, input_dir).consented())
+    counts = values.agg(
         F.expr("count(*) AS n_filled"),
         F.expr(f"hll_sketch_estimate(hll_sketch_agg(xxhash64(text), {LOG_SKETCH_SIZE})) AS approx_distinct"),
     )
-    return _declared_places(study).join(counts, ["target_table", "place"], "left").drop("place").fillna(0)
+    return columns.join(counts, "column_id", "left").drop("column_id").fillna(0)
 
 
 def approx_frequent_values(spark: SparkSession, input_dir: str) -> DataFrame:
     """The texts that make up about 5% or more of a staged column, such as hot codes and placeholders."""
-    study = Study(spark, input_dir)
+    values, columns = _values_by_column(Study(spark, input_dir).consented())
     frequent = (
-        _values_by_column(study)
-        .agg(
+        values.agg(
             F.expr("count(*) AS n_filled"),
             F.expr(f"approx_top_k(text, {MAX_FREQUENT_VALUES}, {FREQUENCY_COUNTERS}) AS top"),
         )
-        .selectExpr("target_table", "place", "n_filled", "inline(top) AS (cell_value, approx_count)")
+        .selectExpr("column_id", "n_filled", "inline(top) AS (cell_value, approx_count)")
         .where(f"approx_count >= {FREQUENT_SHARE} * n_filled")
     )
-    return frequent.join(_declared_places(study), ["target_table", "place"]).selectExpr(
+    return frequent.join(columns, "column_id").selectExpr(
         "target_table", "column_no", "cell_value", "n_filled", "approx_count"
     )
 
@@ -85,12 +85,20 @@ def approx_table_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def _values_by_column(study: Study) -> GroupedData:
-    values = study.consented().current().selectExpr("target_table", "posexplode(cell_values) AS (place, text)")
-    return values.where("text != ''").groupBy("target_table", "place")
-
-
-def _declared_places(study: Study) -> DataFrame:
-    """Each declared column with its ``place`` in a row's values."""
-    place = "row_number() OVER (PARTITION BY target_table ORDER BY column_no) - 1 AS place"
-    return study.delivery.table("staged_columns").selectExpr("target_table", "column_no", place)
+def _values_by_column(staging: Staging) -> tuple[GroupedData, DataFrame]:
+    """Each non-empty current ``text`` grouped by ``column_id``, and the declared column behind each id.
+
+    With many groups Spark sorts the input of a sketch, and it sorts far faster by one number than by names.
+    """
+    first_ids, declared = {}, []
+    for table in staging.tables:
+        first_ids[table.name] = len(declared)
+        declared += [(len(declared) + place, table.name, column_no) for column_no, place in table.places.items()]
+    values = (
+        staging.current()
+        .selectExpr(f"{mapped('target_table', first_ids)} AS first_id", "cell_values")
+        .selectExpr("first_id", "posexplode(cell_values) AS (place, text)")
+        .where("text != ''")
+    )
+    columns = local_frame(values.sparkSession, declared, "column_id int, target_table string, column_no int")
+    return values.groupBy(F.expr("first_id + place AS column_id")), columns

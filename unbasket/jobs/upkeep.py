@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from unbasket.functions.sql import literal
 from unbasket.functions.values import count_filled
 from unbasket.jobs.known_fields import ACHES, WRISTBAND_DAYS
-from unbasket.operators.ranks import number_rows
+from unbasket.operators.ranks import consecutive_ranges, number_rows
 from unbasket.operators.staging import ROW_KEY, ROW_VERSION
 from unbasket.plans.tables import KEY_TYPES
 from unbasket.session import run_concurrently
-from unbasket.sinks.merge_table import MergeTable, consecutive_ranges
+from unbasket.sinks.merge_table import MergeTable
 from unbasket.sinks.row_store import RowStore
 from unbasket.storage import new_folder
 from unbasket.study import Study

@@ -13,12 +13,16 @@ ANSWER_KEY = ["eid", *CELL_ADDRESS]
 CODING = ["coded", "coding_id", "all_integer"]
 
 
-def match_codes(answers: DataFrame, codings: DataFrame, how: str = "inner") -> DataFrame:
-    """Join answers with the entry of their field's coding: by value for integer codes, else trimmed text."""
-    code = f"""CASE WHEN NOT coded THEN NULL WHEN all_integer THEN string({integer("cell_value")})
-                    ELSE nullif({trimmed("cell_value")}, '') END"""
+def code_of(text: str) -> str:
+    """The code that an answer stands for: its value if the coding is ``all_integer``, else its trimmed text."""
+    return f"IF(all_integer, string({integer(text)}), nullif({trimmed(text)}, ''))"
+
+
+def match_codes(answers: DataFrame, codings: DataFrame, how: str = "inner", spread_by: str = "eid") -> DataFrame:
+    """Join answers with the entry of their field's coding that they stand for."""
+    code = f"IF(coded, {code_of('cell_value')}, NULL)"
     keyed = answers.selectExpr("*", f"{once(code)} AS code").drop("all_integer")
-    return join_lookup(keyed, codings, ["coding_id", "code"], how, spread_by="eid")
+    return join_lookup(keyed, codings, ["coding_id", "code"], how, spread_by=spread_by)
 
 
 def decode(rows: DataFrame, column: str, codings: DataFrame, coding_id: int, name: str) -> DataFrame:

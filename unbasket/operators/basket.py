@@ -4,13 +4,14 @@ from collections import defaultdict
 from collections.abc import Container, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 
 from unbasket.functions import csv_text
-from unbasket.functions.sql import literals, once
+from unbasket.functions.sql import once
 from unbasket.functions.values import read_as
-from unbasket.operators.lookups import fetch, join_lookup, pin
+from unbasket.operators.lookups import fetch, join_lookup, local_frame, pin
 from unbasket.operators.versions import latest
 from unbasket.plans.tables import ID_CELL, TEXT_CODE, Cell, Table
 from unbasket.sources import wide_records
@@ -94,24 +95,30 @@ class Basket:
         return join_lookup(cells, columns, ["csv_position"], how, spread_by="eid")
 
     def gather(
-        self, groups: Sequence[Sequence[Cell]], without_blanks: Container[int] = (), **labels: Sequence[int | str]
+        self, groups: Mapping[tuple, Sequence[Cell]], key_schema: str, without_blanks: Container[int] = ()
     ) -> DataFrame:
-        """One row per kept record and group of cells that has a text, with all its texts as ``cell_values``.
+        """One row per kept record and group of cells that has a text: its key, and its texts as ``cell_values``.
 
         Empty and unlisted cells are null, and so are blank ones of the fields in ``without_blanks``.
-        Each of ``labels`` is a column, given by one value per group.
         """
         positions = {**self.positions, ID_CELL: 0}
         wanted = [
             [wide_records.Wanted(positions.get(cell, UNLISTED), cell.field_id in without_blanks) for cell in group]
-            for group in groups
+            for group in groups.values()
         ]
         records = self._keep(wide_records.cells_by_group(self._identified(), self.width, wanted))
-        return records.selectExpr(*RECORD_COLUMNS, "explode(cells) AS (group_no, cell_values)").selectExpr(
-            *RECORD_COLUMNS,
-            *(f"get(array({literals(values)}), group_no) AS {name}" for name, values in labels.items()),
-            "cell_values",
-        )
+        rows = records.selectExpr(*RECORD_COLUMNS, "explode(cells) AS (group_no, cell_values)")
+        numbered = [(number, *key) for number, key in enumerate(groups)]
+        keys = local_frame(rows.sparkSession, numbered, f"group_no int, {key_schema}")
+        return join_lookup(rows, keys, ["group_no"], spread_by="eid").drop("group_no")
+
+    def questions(self, columns: DataFrame) -> DataFrame:
+        """Like :meth:`melt`, but with a field's repeats at one instance together as ``cell_values``."""
+        described = columns.drop("csv_position", "array_index")
+        key_of, groups = itemgetter(*described.columns), defaultdict(list)
+        for column in fetch(columns):
+            groups[key_of(column)].append(Cell(column.field_id, column.instance_id, column.array_index))
+        return self.gather(groups, described.schema.toDDL())
 
     def pick(self, cells: Mapping[str, Cell]) -> DataFrame:
         """The texts of some cells of every kept record as named columns; null if empty or unlisted.
@@ -119,10 +126,8 @@ class Basket:
         If addresses leave the instance or array index open, that part becomes a key column, and a record
         gives one row for each of its values that the dictionary lists for those cells.
         """
-        row_keys = self.row_keys(cells.values())
-        instances, indexes = zip(*row_keys)
-        groups = [[*(cell.at(*key) for cell in cells.values()), ID_CELL] for key in row_keys]
-        return self.gather(groups, instance_id=instances, array_index=indexes).selectExpr(
+        groups = {key: [*(cell.at(*key) for cell in cells.values()), ID_CELL] for key in self.row_keys(cells.values())}
+        return self.gather(groups, "instance_id int, array_index int").selectExpr(
             *RECORD_COLUMNS,
             *open_keys(cells.values()),
             *(f"get(cell_values, {place}) AS {name}" for place, name in enumerate(cells)),
@@ -133,14 +138,12 @@ class Basket:
 
         A blank is data, except as the answer to a question with text codes.
         """
-        rows = [(table, *key) for table in tables for key in self.row_keys(table.sources)]
-        groups = [[cell.at(*key) for cell in table.sources] for table, *key in rows]
-        owners, instances, indexes = zip(*rows)
-        text_coded = {
-            cell.field_id for table in tables for cell, column in table.sources.items() if column.source_type == TEXT_CODE
-        }
-        names = [table.name for table in owners]
-        return self.gather(groups, text_coded, target_table=names, instance_id=instances, array_index=indexes)
+        groups, text_coded = {}, set()
+        for table in tables:
+            for key in self.row_keys(table.sources):
+                groups[table.name, *key] = [cell.at(*key) for cell in table.sources]
+            text_coded |= {cell.field_id for cell, column in table.sources.items() if column.source_type == TEXT_CODE}
+        return self.gather(groups, "target_table string, instance_id int, array_index int", text_coded)
 
     def row_keys(self, cells: Iterable[Cell]) -> list[tuple[int, int]]:
         """The instance and array index of each row for which the dictionary lists one of the cells.

@@ -103,7 +103,7 @@ class Staging:
                 "struct(unfit, -place) AS weight",
             )
         )
-        return latest(findings, ["row_id"], ["weight"]).drop("weight")
+        return latest(findings, ["row_id", "chunk_id"], ["weight"]).drop("weight")
 
     def _orphaned_ids(self) -> DataFrame:
         by_id = self.rows.where("eid IS NOT NULL").groupBy("chunk_id", "eid")

@@ -73,7 +73,7 @@ class LegacyMetadata(Metadata):
     def columns(self) -> DataFrame:
         """Names that were empty or still clashed after counting stayed so."""
         planned = plan_columns(self.fields.where("width > 0"), self.codings)
-        return propose_names(planned, lists.reserved_words(self.config))
+        return propose_names(planned, self.reserved)
 
 
 class LineForm(NamedTuple):

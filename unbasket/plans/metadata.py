@@ -65,6 +65,10 @@ class Metadata:
     def ignored(self) -> DataFrame:
         return pin(lists.ignored_fields(self.config))
 
+    @cached_property
+    def reserved(self) -> DataFrame:
+        return pin(lists.reserved_words(self.config))
+
     @cached_property
     def overrides(self) -> DataFrame:
         return pin(lists.settings(self.config, "type_overrides"))
@@ -84,7 +88,7 @@ class Metadata:
     @cached_property
     def typed_fields(self) -> DataFrame:
         """The bound fields with their types."""
-        self.prepare("layouts", "dictionary", "codings", "catalogue", "ignored", "overrides")
+        self.prepare("codings", "dictionary", "layouts", "catalogue", "ignored", "overrides")
         return assign_types(self.bindings.where("status = 'bound'"), self.codings, self.overrides)
 
     @cached_property
@@ -95,7 +99,8 @@ class Metadata:
     @cached_property
     def columns(self) -> DataFrame:
         """The named data columns of all tables."""
-        return pin(name_columns(plan_columns(self.fields, self.codings), lists.reserved_words(self.config)))
+        self.prepare("fields", "reserved")
+        return pin(name_columns(plan_columns(self.fields, self.codings), self.reserved))
 
     @cached_property
     def tables(self) -> list[Table]:

@@ -23,6 +23,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # A basket record is kilobytes long, so the default batch of 4096 rows takes too much memory.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Sketches are kept per column, and above this many groups Spark would sort their input instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,6 +10,8 @@ from unbasket import storage
 from unbasket.operators.lookups import join_lookup
 from unbasket.operators.versions import latest
 
+MAX_LIVE_PARTS = 32
+
 
 @dataclass(frozen=True)
 class MergeTable:
@@ -33,8 +34,10 @@ class MergeTable:
         return rows if len(parts) <= 1 else latest(rows, self.keys, self.version)
 
     def merge(self, batch: DataFrame) -> None:
-        """Merge a batch, at a cost that follows its own size rather than the table's."""
+        """Merge a batch, at a cost that follows its own size rather than the table's. Now and then, compact."""
         self._write(latest(batch, self.keys, self.version), "changes")
+        if len(self._live_parts()) > MAX_LIVE_PARTS:
+            self.replace(self.read())
 
     def merge_all(self, batches: Sequence[DataFrame], withdrawn: DataFrame) -> DataFrame:
         """Merge batches in turn and return the table.
@@ -67,10 +70,3 @@ class MergeTable:
 
     def _scan(self, parts: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*parts)
-
-
-def consecutive_ranges(rows: DataFrame, column: str, count: int) -> list[str]:
-    """Conditions that divide the values of a whole-number column into up to ``count`` ascending ranges."""
-    low, high = rows.selectExpr(f"coalesce(min({column}), 0)", f"coalesce(max({column}), 0)").first()
-    starts = sorted({low + (high + 1 - low) * step // count for step in range(count + 1)})
-    return [f"{column} >= {start} AND {column} <= {stop - 1}" for start, stop in pairwise(starts)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from unbasket import storage
 from unbasket.functions.values import integer
 from unbasket.operators.lookups import fetch, join_lookup
-from unbasket.sinks.fan_out import partition_of, write_by_table
+from unbasket.sinks.fan_out import partition_of, rewrite_tables, write_by_table
 from unbasket.sources.delivery import SCHEMAS
 
 
@@ -49,7 +49,7 @@ class RowStore:
         if thinned := [table.target_table for table in affected if table.n_deleted < table.n_before]:
             rows = self.read(*thinned)
             others = join_lookup(rows.selectExpr("*", own_id), listed, ["id"], "left_anti", spread_by="row_id")
-            write_by_table(others.select(*rows.columns), self.folder, keep_other_tables=True)
+            rewrite_tables(others.select(*rows.columns), self.folder)
         # A table that gets no rows is not touched by the write above.
         for table in affected:
             if table.n_deleted == table.n_before:

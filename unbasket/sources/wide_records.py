@@ -51,6 +51,7 @@ def cells_by_group(lines: DataFrame, width: int, groups: Sequence[Sequence[Wante
 
     An empty cell is null. Groups with only empty cells, and ragged records, are left out.
     """
+    groups = groups or [[Wanted(csv_cells.UNLISTED)]]
     positions, blanks = map(np.array, zip(*chain.from_iterable(groups)))
     sizes, texts = np.array([len(group) for group in groups]), T.ArrayType(T.StringType())
     return _replace_text(lines, width, lambda records: records.by_group(positions, blanks, sizes), texts)
