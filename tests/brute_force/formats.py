@@ -61,7 +61,9 @@ def parse_record(line):
 
 
 def print_record(cells, quote_all=False):
-    return ",".join('"' + cell.replace('"', '""') + '"' if quote_all or set(cell) & set(',"\r\n') else cell for cell in cells)
+    return ",".join(
+        '"' + cell.replace('"', '""') + '"' if quote_all or set(cell) & set(',"\r\n') else cell for cell in cells
+    )
 
 
 def column_code(text):

@@ -48,7 +48,8 @@ def coding_entries(study):
 
 
 def category_tree(study):
-    return [(key, c.labels[-1], c.parent, len(c.labels) - 1, " --> ".join(c.labels)) for key, c in study.categories.items()]
+    for key, category in study.categories.items():
+        yield key, category.labels[-1], category.parent, len(category.labels) - 1, " --> ".join(category.labels)
 
 
 def table_names(study):
@@ -321,6 +322,36 @@ def exclusion_candidates(study):
         yield table, len(cells[table]), finding, excluded
 
 
+def cell_accounting(study):
+    def fate(field, text):
+        if field.status != "bound":
+            return field.status
+        if field.flagged:
+            return "unknown_code" if study.match(field.coding_id, text) is None else "flag"
+        return "rejected" if read_as(text, field.data_type) is None else "stored"
+
+    cells = ((code[0], text) for record in study.kept.values() for code, text in record.filled.items())
+    counts = Counter((field_id, fate(study.bindings[field_id], text)) for field_id, text in cells)
+    return [(field_id, fate, study.bindings[field_id].table, n) for (field_id, fate), n in counts.items()]
+
+
+def placeholder_dates(study):
+    for answer in study.answers:
+        field = answer.field
+        if field.value_type == 51 and field.coding_id in study.codings:
+            if (code := study.match(field.coding_id, answer.text)) is not None:
+                yield *answer.key, field.table, answer.text, study.codings[field.coding_id].entries[code].meaning
+
+
+def visit_order_check(study):
+    for eid, record in study.kept.items():
+        visits = [(day, instance) for instance in range(4) if (day := cell(record, "date", 2101, instance))]
+        for place, (day, instance) in enumerate(visits[1:], 1):
+            latest_day, latest_instance = max(visits[:place])
+            if day < latest_day:
+                yield eid, instance, day, latest_instance, (latest_day - day).days
+
+
 def type_override_candidates(study):
     whole = (a for a in study.answers if a.field.declared_type == "int" and not a.field.flagged)
     for key, texts in grouped((answer.field.field_id, answer.text) for answer in whole).items():

@@ -199,7 +199,8 @@ class Study:
                     entries = self.codings[field.coding_id].entries.items()
                     singles += [Item(field=field, kind="flag", code=c, index=None, text=e.meaning) for c, e in entries]
                 elif table.mode == "columns" and field.indexes[-1]:
-                    slots += [Item(field=field, kind="slot", code=None, index=i, text=field.title) for i in field.indexes]
+                    for index in field.indexes:
+                        slots.append(Item(field=field, kind="slot", code=None, index=index, text=field.title))
                 else:
                     singles.append(Item(field=field, kind="value", code=None, index=None, text=field.title))
             table.columns, taken = singles + slots, {"", "eid", "instance_id", "array_index"}

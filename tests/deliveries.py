@@ -98,7 +98,7 @@ WORDY = "Only on days when the weather kept me from going outdoors for long"
 FIELDS = [
     Field(1101, "Sex", 21, 1, (0,)),
     Field(1104, "Centre", 21, 2, (0,)),
-    Field(2101, "Visit date", 51, 3),
+    Field(2101, "Visit date", 51, 15),
     Field(2102, "Check-in time", 61),
     Field(2103, "Age", 11, indexes=(0, 1)),
     Field(2104, "EID", 41),
@@ -149,6 +149,7 @@ CODINGS = {
     7: {"-7": "None", "1": "Car/van", "2": "Walk", "3": "Bus &amp; rail", "10": "2 wheels"},
     8: {"10": "Crème cakes", "09": "Other", "DA": "Dairy", "EG": "Instance id", "WH": "Wheat, rye"},
     9: {"J1": "Baker's mate", "77": "Unclassed", "J" * 21: "Long code"},
+    15: {"2012-02-29": "No date given"},
     16: {"HX": "Chapter", "HX1": "Block<td>HX", "HX10": "Group<td>HX1", "HX100": "Leaf<td>HX10"}
     | {"A": "Loop<td>B", "B": "Loop<td>A", "C": "Stray<td>GONE", "D": "Own parent<td>D"},
 }
@@ -168,7 +169,9 @@ CONFIG = config_lines(
         *("COHORT_BASELINE=ignore_multi", "CLINIC_CUFF=exclude", "CLINIC_CUFF = Column_Table ", "CLINIC_BREATH=mixed"),
         *("DIET_JOBS=ignore_multi", "diet_jobs=column_table", "LAB_LINKS=exclude", " #LAB_KIN=exclude", "LAB_KIN=a=b"),
     ],
-    rebuild_tables=["clinic_tone=ignore_multi", "T_2_CARD_GAME=column_table", "LAB_KIN=odd", "LAB_BLOOD=exclude", "X=mixed"],
+    rebuild_tables=[
+        *("clinic_tone=ignore_multi", "T_2_CARD_GAME=column_table", "LAB_KIN=odd", "LAB_BLOOD=exclude", "X=mixed"),
+    ],
     type_overrides=["2604=TEXT", "2604 = numeric", "02103=TEXT", "2201=BIGINT", "3101=TEXT", "x=DATE"],
     run_options=['CSV_DELIMITER="\\"', "COMPRESS_OUTPUT=yes"],
 )
@@ -188,7 +191,8 @@ STAGED_TABLES = {
 }
 ODD_TEXTS = ["a,b", 'say "hi"', '"', '","', ',"",', "it's", "back\\slash\\", "two\nlines", "cr\r", "crlf\r\n.", " pad "]
 ODD_TEXTS += ["null", "naïve 🙂", "\uffff", "a|b", "${x}", "#x", "\t"]
-ODD_VALUES = [" ", " 1 ", "\t2\x01", "+1", "01", "-1", "-0", "7.", "+.5", "1e2", "1e999", "NaN", "3d", "1,5", "١", "1\n"]
+ODD_VALUES = [" ", " 1 ", "\t2\x01", "+1", "01", "-1", "-0", "7.", "+.5", "1e2", "1e999", "NaN", "3d"]
+ODD_VALUES += ["1,5", "١", "1\n"]
 ODD_VALUES += ["2147483648", "2020-02-30", "2020-1-1", "0000-01-01", " 2012-02-29", "2012-01-01T24:00:00", "y" * 66]
 DIAGNOSIS_CODES = ["HX100", " hx100", "HX10", "HX", "A", "B", "C", "D", "ZZ"]
 WITHDRAWAL_LINES = ["3", "+03", " 40\t", "# 5", "6 # by letter", "7.0", "", "999999", "3", "71"]
@@ -259,8 +263,8 @@ def _basket_lines(rng, codes, participants):
     records += [records[0], "500" + "," * len(codes), "", "3,1", records[9] + ",", records[10] + "\n", '11,"cut']
     records += ['12,a"b' + "," * (len(codes) - 1), '13,"a"b' + "," * (len(codes) - 1)]
     names = ["eid", *codes]
-    headers = [print_record(names), print_record(names, True), print_record(["id", *codes, "x"]), print_record(names[:9])]
-    headers += [print_record([names[0], names[2], names[1], *names[3:]]), 'eid,"open']
+    headers = [print_record(names), print_record(names, True), print_record(["id", *codes, "x"])]
+    headers += [print_record(names[:9]), print_record([names[0], names[2], names[1], *names[3:]]), 'eid,"open']
     lines = [(chunk_id, 1, START, header) for chunk_id, header in enumerate(headers)]
     for number, text in enumerate(records, 2):
         lines.append((rng.randrange(len(headers) + 1), number, START + timedelta(days=rng.randrange(3)), text))
@@ -272,8 +276,8 @@ def _staged_value(rng, name, sql_type):
     if name.endswith("_code") and sql_type != "INTEGER":
         return rng.choice(DIAGNOSIS_CODES)
     by_name = {"days_supplied": rng.choice(["0", "1", "28", "90", "3651"]), "issued_on": _day(rng, 400)}
-    by_type = {"INTEGER": rng.choice(["0", "1", " +01", "2"]), "BIGINT": "9", "NUMERIC": rng.choice(["1.5", "-7.", "1e2 "])}
-    by_type |= {"DATE": _day(rng), "TIMESTAMP": _time(rng)}
+    by_type = {"INTEGER": rng.choice(["0", "1", " +01", "2"]), "BIGINT": "9"}
+    by_type |= {"NUMERIC": rng.choice(["1.5", "-7.", "1e2 "]), "DATE": _day(rng), "TIMESTAMP": _time(rng)}
     return rng.choice([by_name.get(name) or by_type.get(sql_type) or rng.choice(ODD_TEXTS)] * 10 + ["", None])
 
 
@@ -290,9 +294,10 @@ def _staged_rows(rng, participants):
             row = [chunk_id, table, spelling, rng.randrange(2), rng.randrange(-1, 8), values]
             if chunk_id >= 4 and rng.random() < 0.4:
                 unfit = [rng.choice([value, rng.choice(ODD_VALUES)]) for value in values]
-                flaws = [(1, table.upper()), (1, ""), (2, None), (2, f" {eid}"), (3, None), (4, None), (5, None), (5, [])]
-                place, flaw = rng.choice([*flaws, (5, [*values, "1"]), *[(5, unfit)] * 12])
+                flaws = [(1, table.upper()), (1, ""), (2, None), (2, f" {eid}"), (3, None), (4, None)]
+                place, flaw = rng.choice([*flaws, (5, None), (5, []), (5, [*values, "1"]), *[(5, unfit)] * 12])
                 row[place] = flaw
             rows.append(row)
-    rows += [[5, "participant", "2", 0, 0, ["2"]], [5, "gone_table", "3", 0, 0, ["1"]], [9, "unused", "1", 0, None, ["1"]]]
+    rows += [[5, "participant", "2", 0, 0, ["2"]], [5, "gone_table", "3", 0, 0, ["1"]]]
+    rows += [[9, "unused", "1", 0, None, ["1"]]]
     return [(3 * number, *row, START + timedelta(minutes=30 * rng.randrange(8))) for number, row in enumerate(rows)]

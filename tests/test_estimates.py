@@ -38,7 +38,7 @@ def test_distinct_values_are_within_five_percent(spark, delivery, expected):
 
 def test_frequent_values_include_all_dominant_and_no_rare_ones(spark, delivery, expected):
     exact, found = value_counts(expected), rows_of(sketches.approx_frequent_values(spark, delivery))
-    dominant = {(*key, text) for key, counts in exact.items() for text in counts if counts[text] >= 0.05 * counts.total()}
+    dominant = {(*key, text) for key in exact for text, n in exact[key].items() if n >= 0.05 * exact[key].total()}
     assert dominant and dominant <= {row[:3] for row in found}
     for table, number, text, n_filled, estimate in found:
         counts = exact[table, number]
@@ -123,6 +123,7 @@ def test_clusters_are_settled_tight_and_numbered_by_their_lowest_id(spark, deliv
 def test_component_scores_equal_those_of_a_singular_value_decomposition(spark, delivery, expected):
     eids, panel = complete_rows(expected, *(("double", field) for field in range(4101, 4113)))
     standardised = (panel - panel.mean(axis=0)) / np.where(np.ptp(panel, axis=0), panel.std(axis=0, ddof=1), np.inf)
-    axes = [axis * np.sign(axis[np.abs(axis).argmax()]) for axis in np.linalg.svd(standardised, full_matrices=False).Vh[:3]]
+    unsigned = np.linalg.svd(standardised, full_matrices=False).Vh[:3]
+    axes = [axis * np.sign(axis[np.abs(axis).argmax()]) for axis in unsigned]
     scores = (standardised @ np.transpose(axes)).tolist()
     assert_same_rows(assays.assay_components(spark, delivery), [(eid, *row) for eid, row in zip(eids.tolist(), scores)])

@@ -1,5 +1,7 @@
 """The SQL expressions for values, CSV text and names, on inputs made up to hit every rule."""
 
+import re
+
 import pytest
 
 from tests.brute_force import formats
@@ -14,9 +16,10 @@ TYPES = ["int", "bigint", "double", "date", "timestamp", "string"]
 VALUES = [
     *ODD_VALUES,
     *ODD_TEXTS,
-    *("", None, "+", ".", "1e", "-2147483648", "9223372036854775808", "0" * 30 + "12", "\x7f1", "\x001", "\xa01", "0x1F"),
+    *("", None, "+", ".", "1e", "-2147483648", "9223372036854775808", "0" * 30 + "12"),
+    *("\x7f1", "\x001", "\xa01", "0x1F", "2021-02-29 10:00:00"),
     *("Infinity", "1e-999", "9" * 400, "2020", "0001-01-01", "1582-10-10", "9999-12-31 23:59:59", "2020-01-01T"),
-    *("2020-01-01T10:00", "2020-01-01T10:00:60", "2020-01-01T10:00:00Z", "\t2024-03-10 02:30:00\n", "2021-02-29 10:00:00"),
+    *("2020-01-01T10:00", "2020-01-01T10:00:60", "2020-01-01T10:00:00Z", "\t2024-03-10 02:30:00\n"),
 ]
 
 
@@ -32,6 +35,14 @@ def test_values_are_read_strictly(spark, configure, ansi):
         assert typed == [formats.read_as(text, data_type) for data_type in TYPES], repr(text)
 
 
+@pytest.mark.parametrize("data_type", values.USUAL_FORMS)
+def test_a_text_in_the_usual_form_of_a_type_fits_it(data_type):
+    days = [f"{year}-{month:02}-{day:02}" for year in (1582, 1900, 2024) for month in range(14) for day in range(33)]
+    texts = [*filter(None, VALUES), *days, *(day + "T23:59:59" for day in days), *("9" * n for n in range(1, 22))]
+    usual = [text for text in texts if re.fullmatch(values.USUAL_FORMS[data_type], text)]
+    assert usual and None not in [formats.read_as(text, data_type) for text in usual]
+
+
 def test_trimming_removes_control_characters_but_no_other_spaces(spark):
     texts = all_texts(" \x00a\xa0\n", 4)
     assert evaluate(spark, texts, values.trimmed("text")) == [(formats.trim(text),) for text in texts]
@@ -67,12 +78,3 @@ def test_names_of_typical_titles(spark):
 def test_names_of_all_short_mixes_of_separators(spark):
     texts = all_texts("1_ .,<=", 5)
     assert evaluate(spark, texts, names.sql_name("text", "T_")) == [(formats.clean_name(text, "T_"),) for text in texts]
-
-
-def test_table_names_become_safe_and_distinct_folders(spark):
-    tables = ["plain_1", "Plain_1", "", "..", "a/b", "_hidden", "x[1]*", "5%", "~41", "µm"]
-    folders = [storage.folder_name(name) for name in tables]
-    assert [storage.table_name_of(folder) for folder in folders] == tables
-    assert all(folder.isascii() and folder[0] not in "._" and not set(folder) & set("/[*%") for folder in folders)
-    in_sql = evaluate(spark, tables, storage.partition_name_sql("text"))
-    assert in_sql == [(storage.partition_name(name),) for name in tables]

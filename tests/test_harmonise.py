@@ -9,10 +9,11 @@ import duckdb
 import pytest
 from pyspark.errors import PySparkException
 
+import unbasket
 from tests.brute_force import results
 from tests.brute_force.formats import read_as
 from tests.brute_force.study import Study, grouped
-from tests.support import assert_same_rows, part_texts, rows_of
+from tests.support import assert_same_rows, part_texts
 from unbasket.jobs import databases, harmonise
 from unbasket.plans.tables import Column, Table
 from unbasket.sinks.catalog import Database, catalog_name
@@ -31,7 +32,7 @@ def test_full_run_then_rebuild_then_new_schema(spark, awkward, expected_awkward,
     assert_tables_hold(spark, "life_cycle", expected_awkward)
     assert_same_rows(spark.read.parquet(f"{output}/rejects"), results.cast_rejects(expected_awkward))
     assert_same_rows(spark.table("life_cycle.data_dictionary"), results.code_dictionary(expected_awkward))
-    bad_lines = [(line.line_id, line.verdict) for line in expected_awkward.lines if line.verdict in ("ragged", "bad_id")]
+    bad_lines = [row[:2] for row in results.ingest_basket(expected_awkward) if row[1] in ("ragged", "bad_id")]
     assert_same_rows(spark.read.parquet(f"{output}/quarantine").select("line_id", "reason"), bad_lines)
 
     untouched = sorted(Path(output, "tables", "survey_habits").iterdir())
@@ -48,6 +49,13 @@ def test_full_run_then_rebuild_then_new_schema(spark, awkward, expected_awkward,
         assert table.dtypes == schema and table.isEmpty()
 
 
+def test_one_table_can_be_read_without_a_full_run(spark, awkward, expected_awkward):
+    study = unbasket.Study(spark, awkward)
+    assert_same_rows(study.table("habits_diet"), expected_awkward.contents["habits_diet"])
+    with pytest.raises(ValueError, match="habits_diet"):
+        study.table("diet")
+
+
 def test_sequence_keys_follow_the_order_of_the_other_keys(spark, awkward, expected_awkward, output):
     harmonise.basket_to_tables(spark, awkward, output, sequence_keys=True)
     rows = sorted(expected_awkward.contents["t_2_card_game"], key=lambda row: row[:3])

@@ -3,14 +3,14 @@
 from pathlib import Path
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.errors import PySparkException
 
 from tests.brute_force.formats import integer
-from tests.deliveries import SCHEMAS, START, awkward_tables, write_delivery
+from tests.deliveries import SCHEMAS, START, add_rows, awkward_tables, write_delivery
 from tests.support import assert_same_rows, part_texts, plain_sql_result, rows_of
 from unbasket import Study, storage
 from unbasket.jobs import exports, loading, upkeep
+from unbasket.sinks import merge_table
 from unbasket.sinks.merge_table import MergeTable
 from unbasket.sinks.sql_database import trial_database
 from unbasket.sinks.warehouse import Warehouse
@@ -55,14 +55,14 @@ def test_a_participant_from_an_earlier_load_cannot_come_again(spark, tmp_path, o
 
 
 def test_a_failed_write_is_tried_once_more(spark, tmp_path, monkeypatch, caplog):
-    working, failures = storage.replacing, [PySparkException("connection reset")]
+    working, failures = storage.store, [PySparkException("connection reset")]
 
-    def flaky(rows):
+    def flaky(rows, folder):
         if "note" in rows.columns and failures:
             raise failures.pop()
-        return working(rows)
+        return working(rows, folder)
 
-    monkeypatch.setattr(storage, "replacing", flaky)
+    monkeypatch.setattr(storage, "store", flaky)
     assert loading.load_staged_chunks(spark, chunks(tmp_path, {1: 10})).first().n_loaded == 2
     assert "trying once more" in caplog.text
 
@@ -113,3 +113,29 @@ def test_no_file_holds_a_withdrawn_participant_after_a_purge(spark, awkward, exp
     others = [row for row in awkward_tables()["staged_rows"] if integer(row[3]) not in expected_awkward.withdrawn]
     assert_same_rows(on_disk, others)
     assert upkeep.purge_withdrawn(spark, awkward, output).where("n_deleted > 0").isEmpty()
+
+
+def test_a_later_purge_takes_old_files_out_of_the_store_but_does_not_delete_them(spark, tmp_path, output):
+    delivery = chunks(tmp_path / "delivery", {1: 10, 2: 20})
+    upkeep.purge_withdrawn(spark, delivery, output)
+    earlier_files = {file.name for file in Path(output).rglob("*.parquet")}
+    add_rows(delivery, "withdrawal_lines", [(START, "20")])
+    counts = upkeep.purge_withdrawn(spark, delivery, output)
+    assert_same_rows(counts, [("notes", 2, 1, 1, 1), ("participant", 2, 1, 1, 1)])
+    assert rows_of(spark.read.parquet(f"{output}/stored_rows").select("eid")) == [("10",)] * 2
+    assert {file.name for file in Path(output, "to_destroy").rglob("*.parquet")} == earlier_files
+
+
+def test_several_commits_load_the_same_chunks_as_one(spark, awkward, output):
+    outcomes = loading.load_staged_chunks(spark, awkward, output, commits=3)
+    assert_same_rows(outcomes, plain_sql_result(loading.load_staged_chunks, awkward))
+    assert len(storage.subfolders(spark, f"{output}/ledger")) == 3
+
+
+def test_many_merges_are_compacted(spark, output, monkeypatch):
+    monkeypatch.setattr(merge_table, "MAX_LIVE_PARTS", 2)
+    table = MergeTable(spark, output, "id bigint, version int", ["id"], ["version"])
+    for version in range(3):
+        table.merge(spark.range(version, 4).selectExpr("id", f"{version} AS version"))
+    assert_same_rows(table.read(), [(0, 0), (1, 1), (2, 2), (3, 2)])
+    assert all("-state/" in file for file in table.read().inputFiles())

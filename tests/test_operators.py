@@ -74,7 +74,8 @@ def test_older_versions_are_dropped_before_the_shuffle(spark, capsys):
 
 def test_rows_are_numbered_without_gaps_across_ranges(uncoalesced):
     rows = uncoalesced.range(3000).selectExpr("IF(id % 3 > 0, 'hot', string(id % 11)) AS part", "xxhash64(id) AS key")
-    expected = [(part, key, no) for part, keys in grouped(rows_of(rows)).items() for no, key in enumerate(sorted(keys), 1)]
+    keys = grouped(sorted(rows_of(rows)))
+    expected = [(part, key, number) for part in keys for number, key in enumerate(keys[part], 1)]
     assert_same_rows(number_rows(rows, ["part"], ["key"], "number"), expected)
 
 
@@ -108,7 +109,8 @@ def test_components_of_a_long_chain_a_star_and_couples(spark):
 def test_shared_codes_are_counted_exactly_when_lists_are_cut_into_tiles(uncoalesced):
     rng, codes = random.Random(4), [f"C{number}" for number in range(40)] + ["￿", "🙂"]
     lists = {eid: sorted(rng.sample(codes, rng.choice([1, 2, 5, 9, 42]))) for eid in range(60)}
-    holdings = local_frame(uncoalesced, [(eid, code) for eid in lists for code in lists[eid]], "eid bigint, code string")
+    held = [(eid, code) for eid in lists for code in lists[eid]]
+    holdings = local_frame(uncoalesced, held, "eid bigint, code string")
     expected = Counter(pair for own in lists.values() for pair in combinations(own, 2))
     assert_same_rows(count_shared(holdings, codes_per_tile=2), [(*pair, count) for pair, count in expected.items()])
 

@@ -48,7 +48,8 @@ def test_upserts_ignore_batch_bounds_and_replays_and_heed_new_withdrawals(spark,
     tables, leaver = awkward_tables(), rows[0][0]
     tables["withdrawal_lines"].append((START, str(leaver)))
     later = write_delivery(tmp_path / "later", **tables)
-    assert_same_rows(records.upsert_resent_records(spark, later, output, batches=1), [r for r in rows if r[0] != leaver])
+    remaining = [row for row in rows if row[0] != leaver]
+    assert_same_rows(records.upsert_resent_records(spark, later, output, batches=1), remaining)
 
 
 def test_the_sub_basket_files_have_a_header_of_column_codes(spark, awkward, output):
@@ -81,7 +82,7 @@ def test_the_draw_depends_on_the_seed_but_not_on_the_order_of_the_input(spark, a
 def test_records_with_line_breaks_are_put_together_across_file_splits(spark, configure, tmp_path, line_end):
     # Made-up records; the one that is cut off inside quotes must not swallow its neighbours.
     shapes = ["{},a,b", '{},"two\nlines",b', '{},"cut', '{},"x\n\n1,2,3\r\n","""y\n"""', "", '{},"\n",']
-    files = [["eid,1-0.0,2-0.0", *(shapes[number % 6].format(number) for number in range(size))] for size in (200, 3, 9)]
+    files = [["eid,1-0.0,2-0.0", *(shapes[eid % 6].format(eid) for eid in range(size))] for size in (200, 3, 9)]
     for number, texts in enumerate(files):
         (tmp_path / f"{number}.csv").write_bytes("".join(text + line_end for text in texts).encode())
     configure("spark.sql.files.maxPartitionBytes", 300)

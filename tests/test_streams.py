@@ -51,5 +51,5 @@ def test_monitors_survive_late_files_and_restarts(spark, awkward, tmp_path, monk
 def test_streamed_cells_equal_the_melted_basket(spark, expected_awkward, tmp_path, monkeypatch):
     _, output = run_in_pieces(spark, ingest.stream_basket_cells, tmp_path, monkeypatch)
     assert_same_rows(ingest.stored_answers(spark, output), results.melt_cells(expected_awkward))
-    bad_lines = [(line.line_id, line.verdict) for line in expected_awkward.lines if line.verdict in ("ragged", "bad_id")]
+    bad_lines = [row[:2] for row in results.ingest_basket(expected_awkward) if row[1] in ("ragged", "bad_id")]
     assert_same_rows(spark.read.parquet(f"{output}/quarantine").select("line_id", "reason"), bad_lines)

@@ -33,7 +33,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.split("\n")[0].replace("%", "%%"), description=description)
         command.set_defaults(job=job)
         command.add_argument("input_dir", help="the folder to read")
-        command.add_argument("--result-dir", help="a new folder for the result as Parquet; else its first rows are shown")
+        command.add_argument("--result-dir", help="a new folder for the result; without it the first rows are shown")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
             if isinstance(default, bool):

@@ -23,19 +23,27 @@ _BLANKS = literal("".join(map(chr, range(0x21))))
 _PADDING = r"[\x00-\x20]*+"
 _INTEGER = r"[+-]?+[0-9]++"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIME = r"[T ](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _FORMATS = {
     "double": r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+",
     "int": _INTEGER,
     "date": _DATE,
-    "timestamp": _DATE + r"[T ](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]",
+    "timestamp": _DATE + _TIME,
     "bigint": _INTEGER,
 }
 
 # Numbers for the types that don't take every text.
 TYPE_NUMBERS = {data_type: number for number, data_type in enumerate(_FORMATS)}
 
-# Most decimals look like this, and are then known to be finite without being converted.
-_SHORT_DECIMAL = r"-?+[0-9]{1,18}+(?:\.[0-9]++)?+"
+# How nearly all values are written. Such a text is known to fit without being converted.
+_USUAL_DATE = r"[12][0-9]{3}-(?!02-29|02-3|0[469]-31|11-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])"
+USUAL_FORMS = {
+    "double": r"-?+[0-9]{1,18}+(?:\.[0-9]++)?+",
+    "int": r"-?+[0-9]{1,9}+",
+    "date": _USUAL_DATE,
+    "timestamp": _USUAL_DATE + _TIME,
+    "bigint": r"-?+[0-9]{1,18}+",
+}
 
 
 def trimmed(text: str) -> str:
@@ -57,7 +65,7 @@ def fits(text: str, data_type: str) -> str:
     """Whether the text, padded or not, is a value of a number, date or timestamp type."""
     if data_type == "double":
         is_finite = f"abs(try_cast({text} AS double)) < double('inf')"
-        return rf"({text} RLIKE r'\A{_SHORT_DECIMAL}\z' OR {_has_format(text, data_type)} AND {is_finite})"
+        return rf"({text} RLIKE r'\A{USUAL_FORMS[data_type]}\z' OR {_has_format(text, data_type)} AND {is_finite})"
     in_range = f"try_cast({text} AS {'date' if data_type == 'timestamp' else data_type}) IS NOT NULL"
     return f"({_has_format(text, data_type)} AND {in_range})"
 

@@ -5,13 +5,19 @@ from pyspark.sql import functions as F
 
 from unbasket.functions.sql import mapped
 from unbasket.functions.values import TYPE_NUMBERS, fits, fits_numbered_type, trimmed
+from unbasket.jobs.known_fields import VISIT_DATE
 from unbasket.operators.answers import ANSWER_KEY, CODING, match_codes
 from unbasket.operators.lookups import join_lookup
 from unbasket.operators.ranks import QUARTILES, values_at_ranks
-from unbasket.plans.documentation import IS_CHOICE, SINGLE_CHOICE
+from unbasket.operators.reshape import per_visit, read_values
+from unbasket.plans.documentation import DATE, IS_CHOICE, SINGLE_CHOICE
+from unbasket.session import run_concurrently
 from unbasket.storage import materialise, new_folder, store
 from unbasket.study import Study
 
+TYPE_NO = f"{mapped('data_type', TYPE_NUMBERS)} AS type_no"
+FITS_ITS_TYPE = fits_numbered_type("cell_value", "type_no")
+
 FENCE_SPREADS = 3
 FENCE_TOLERANCE = 1e-6
 
@@ -20,12 +26,38 @@ def cast_rejects(spark: SparkSession, input_dir: str, output_dir: str | None = N
     """The cells that don't fit their column's type and would be stored as null, written to ``rejects/``."""
     output_dir = output_dir or new_folder(spark, "cast_rejects")
     typed = "NOT flagged AND data_type != 'string'"
-    type_no = f"{mapped('data_type', TYPE_NUMBERS)} AS type_no"
-    answers = Study(spark, input_dir).answers(typed, "table_name", "data_type", type_no)
-    rejects = answers.where(f"NOT {fits_numbered_type('cell_value', 'type_no')}")
+    answers = Study(spark, input_dir).answers(typed, "table_name", "data_type", TYPE_NO)
+    rejects = answers.where(f"NOT {FITS_ITS_TYPE}")
     return store(rejects.selectExpr(*ANSWER_KEY, "table_name", "data_type", "cell_value"), f"{output_dir}/rejects")
 
 
+def cell_accounting(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What the full run does with each field's non-empty cells, to show that none is lost unnoticed.
+
+    A cell is ``stored``, ``rejected`` as unfit, sets a ``flag`` or is an ``unknown_code`` that sets none.
+    If its field goes to no table, its fate is the field's status.
+    """
+    study = Study(spark, input_dir)
+    typed, _ = run_concurrently(spark, lambda: study.metadata.typed_fields, lambda: study.withdrawn)
+    fields = study.metadata.bindings.selectExpr("field_id", "status", "table_name").join(
+        typed.selectExpr("field_id", "flagged AS coded", "coding_id", "all_integer", TYPE_NO), "field_id", "left"
+    )
+    cells = study.basket.melt(study.metadata.dictionary.join(fields, "field_id"))
+    fate = f"""CASE WHEN status != 'bound' THEN status
+                    WHEN coded THEN IF(option_no IS NULL, 'unknown_code', 'flag')
+                    ELSE IF({FITS_ITS_TYPE}, 'stored', 'rejected') END"""
+    by_fate = match_codes(cells, study.metadata.codings, "left").withColumn("fate", F.expr(fate))
+    return by_fate.groupBy("field_id", "fate", "table_name").agg(F.expr("count(*) AS n_cells"))
+
+
+def placeholder_dates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Dates that the field's code list explains, such as one for "No date given", yet tables store as real."""
+    study = Study(spark, input_dir)
+    dates = f"value_type = {DATE} AND n_options > 0"
+    answers = study.answers(dates, "table_name", "coding_id", "true AS coded", "all_integer")
+    return match_codes(answers, study.metadata.codings).selectExpr(*ANSWER_KEY, "table_name", "cell_value", "meaning")
+
+
 def type_override_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Fields declared as whole numbers that hold decimals, which only a type override would keep."""
     answers = Study(spark, input_dir).answers(
@@ -72,6 +104,24 @@ def single_choice_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def visit_order_check(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Visits dated before a visit with a lower number, which would mislead any analysis of change over time."""
+    lower_visits = "PARTITION BY eid ORDER BY instance_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return (
+        read_values(Study(spark, input_dir).basket, [per_visit("visit_date", "date", VISIT_DATE)])
+        .where("visit_date IS NOT NULL")
+        .selectExpr("*", f"max(struct(visit_date, instance_id)) OVER ({lower_visits}) AS latest")
+        .where("visit_date < latest.visit_date")
+        .selectExpr(
+            "eid",
+            "instance_id",
+            "visit_date",
+            "latest.instance_id AS preceding_instance",
+            "datediff(latest.visit_date, visit_date) AS days_early",
+        )
+    )
+
+
 def measurement_outliers(spark: SparkSession, input_dir: str) -> DataFrame:
     """Amounts more than three interquartile ranges beyond their field's quartiles, such as unit slips."""
     amounts = materialise(Study(spark, input_dir).amounts())

@@ -12,7 +12,7 @@ from unbasket.operators.lookups import join_lookup
 from unbasket.operators.ranks import number_rows
 from unbasket.operators.reshape import at_baseline, read_values
 from unbasket.operators.staging import HAS_KEY, HAS_WIDTH, IS_ROOT, Staging, with_ids
-from unbasket.operators.text_rows import FITS_LENGTH, FITS_TYPE, IS_FIRST_VALUE, each_value, with_sources
+from unbasket.operators.text_rows import UNFIT_PLACES, doubtful_rows, with_sources
 from unbasket.plans.documentation import CELL_ADDRESS
 from unbasket.session import run_concurrently
 from unbasket.sources.lists import withdrawals
@@ -89,8 +89,8 @@ def resent_cell_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     basket = study.basket
     # Few records are resent, and their ids show which, so only those are parsed.
     resent = basket.records().groupBy("eid").count().where("count > 1").join(basket.withdrawn, "eid", "left_anti")
-    records = basket.judge(join_lookup(basket.records(), resent.drop("count"), ["eid"], "left_semi", spread_by="line_id"))
-    sound = materialise(records.where("reason IS NULL").selectExpr("eid", *RECORD_VERSION, "line_text"))
+    records = join_lookup(basket.records(), resent.drop("count"), ["eid"], "left_semi", spread_by="line_id")
+    sound = materialise(basket.judge(records).where("reason IS NULL").selectExpr("eid", *RECORD_VERSION, "line_text"))
     numbered = number_rows(sound, ["eid"], RECORD_VERSION, "nth")
     versions = cells_by_position(numbered, basket.width, [0, *basket.positions.values()])
     earlier = versions.selectExpr("eid", "nth + 1 AS nth", "line_id AS previous_line_id", "cells AS previous_cells")
@@ -198,16 +198,14 @@ def _key_violations(staging: Staging) -> DataFrame:
 
 
 def _value_violations(staging: Staging) -> DataFrame:
-    """From the values alone, of which only the offending ones are shuffled."""
-    broken_rule = f"""CASE WHEN NOT {HAS_WIDTH} THEN IF({IS_FIRST_VALUE}, 'width', NULL)
-                           WHEN text IS NULL OR text = '' THEN NULL
-                           WHEN NOT {FITS_LENGTH} THEN 'length'
-                           WHEN NOT {FITS_TYPE} THEN 'type' END"""
+    """From the values alone. Only texts have a length limit, and they fit their type anyway."""
     return (
-        each_value(with_sources(staging.rows, staging.tables))
-        .selectExpr("target_table", "row_id", f"{broken_rule} AS rule")
-        .where("rule IS NOT NULL")
-        .distinct()
+        with_sources(doubtful_rows(staging.rows, staging.tables), staging.tables)
+        .selectExpr("*", f"transform({UNFIT_PLACES}, place -> max_lengths[place] IS NOT NULL) AS too_long")
         .groupBy("target_table")
-        .agg(*(F.expr(f"count_if(rule = '{rule}') AS n_{rule}") for rule in ("width", "length", "type")))
+        .agg(
+            F.expr(f"count_if(NOT {HAS_WIDTH}) AS n_width"),
+            F.expr(f"count_if({HAS_WIDTH} AND array_contains(too_long, true)) AS n_length"),
+            F.expr(f"count_if({HAS_WIDTH} AND array_contains(too_long, false)) AS n_type"),
+        )
     )

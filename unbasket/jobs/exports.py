@@ -72,7 +72,7 @@ def csv_bulk_load(
 
     with split_by_table(staging.current().drop(*ROW_VERSION)) as split:
         tables = [table for table in staging.tables if split.has_rows(table) or table.name in earlier]
-        map_concurrently(spark, lambda table: csv_format.writer(split.typed(table)).save(files_of(table)), tables)
+        map_concurrently(spark, lambda table: csv_format.write(split.typed(table), files_of(table)), tables)
     loaded = export.replace(tables, lambda table: csv_format.read(spark, files_of(table), table.schema))
     if table_name in loaded:
         return loaded[table_name]

@@ -134,7 +134,7 @@ def convert_chunks_to_csv(spark: SparkSession, input_dir: str, output_dir: str |
     with split_by_table(rows.drop(*RECORD_VERSION)) as split:
 
         def write_files(table: Table) -> None:
-            csv_format.writer(split.typed(table, "chunk_id")).partitionBy("chunk_id").save(folders[table.name])
+            csv_format.write(split.typed(table, "chunk_id"), folders[table.name], "chunk_id")
 
         for_each_table(spark, tables, write_files)
         entries = write_load_lists(split.all_rows(), tables, folders, csv_format, f"{output_dir}/load_lists")
@@ -149,7 +149,8 @@ def convert_chunks_to_sql(spark: SparkSession, input_dir: str, output_dir: str |
     output_dir = output_dir or new_folder(spark, "convert_chunks_to_sql")
     tables, rows = Study(spark, input_dir).tables_and_rows()
     rendered = sql_scripts.with_statements(one_text_per_column(rows, tables), tables, sql_scripts.quoted_name)
-    statements = store(rendered.selectExpr("target_table", *KEY_TYPES, "chunk_id", "statement"), f"{output_dir}/statements")
+    columns = ["target_table", *KEY_TYPES, "chunk_id", "statement"]
+    statements = store(rendered.selectExpr(*columns), f"{output_dir}/statements")
     sql_scripts.write_scripts(statements, f"{output_dir}/scripts", "target_table", *KEY_TYPES)
     return statements
 

@@ -12,7 +12,10 @@ REQUIRED_INPUTS = ("basket", "fields.tsv", "pages", "withdrawals")
 
 
 def import_files(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, max_record_lines: int = raw_files.MAX_RECORD_LINES
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    max_record_lines: int = raw_files.MAX_RECORD_LINES,
 ) -> DataFrame:
     """Turn a folder of raw files into a delivery in ``output_dir``. Returns the size of each table with rows.
 

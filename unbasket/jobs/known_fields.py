@@ -15,7 +15,7 @@ DIAGNOSIS_COUNT, DIAGNOSIS_SUMMARY = 5101, 5201
 # Codings, codes and categories.
 SEX_CODING, CENTRE_CODING, JOB_CODING, DIAGNOSIS_CODING = 1, 2, 9, 16
 CURRENT_SMOKER = 2
-SURVEY_CATEGORY = 30
+QUESTIONNAIRE = 30
 
 # Staged tables.
 DIAGNOSES = "hospital_diagnoses"

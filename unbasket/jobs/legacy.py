@@ -13,7 +13,7 @@ from unbasket.plans.legacy import LOSS, LegacyMetadata, LineForm, plan_files, wi
 from unbasket.plans.tables import Column, Table
 from unbasket.session import run_concurrently
 from unbasket.sinks.csv_files import CsvFormat
-from unbasket.storage import new_folder, partition_name_sql, replacing, store
+from unbasket.storage import new_folder, partition_name_sql, store, vacated
 from unbasket.study import Study
 
 
@@ -71,7 +71,7 @@ def legacy_compatible_tables(spark: SparkSession, input_dir: str, output_dir: st
     order = ["part", "line_id", "instance_id", "array_index"]
     parts = lines.selectExpr("*", f"{partition_name_sql('table_name')} AS part")
     ordered = parts.repartitionByRange(*order).sortWithinPartitions(*order).select("part", "line_text")
-    replacing(ordered).partitionBy("part").text(f"{output_dir}/legacy_csv", compression=csv_format.compression)
+    ordered.write.partitionBy("part").text(vacated(spark, f"{output_dir}/legacy_csv"), csv_format.compression)
     return lines
 
 
@@ -82,8 +82,10 @@ def _lines(basket: Basket, forms: Sequence[LineForm], delimiter: str) -> DataFra
         unprinted = tuple(Column("", "bare_text", (cell,)) for cell in form.unprinted)
         tables.append(Table(str(number), form.keys, form.columns + unprinted))
         key_texts = [str(getattr(form, key)) for key in form.keys[1:]]
-        described.append((str(number), form.file_name, form.instance_id, form.array_index, key_texts, len(form.columns)))
-    schema = "target_table string, table_name string, instance_id int, array_index int, keys array<string>, n_printed int"
+        place = form.file_name, form.instance_id, form.array_index
+        described.append((str(number), *place, key_texts, len(form.columns)))
+    schema = """target_table string, table_name string, instance_id int, array_index int,
+                keys array<string>, n_printed int"""
 
     doubled = r"replace(text, '\'', '\'\'')"
     altered = f"IF(endswith(sources[place].data_type, '_date'), replace(text, 'T', ' '), {doubled})"

@@ -83,7 +83,8 @@ def insert_statements(spark: SparkSession, input_dir: str, output_dir: str | Non
     staging = Study(spark, input_dir).consented()
     sound = staging.without(staging.faults().selectExpr("row_id"))
     rendered = sql_scripts.with_statements(sound.rows, staging.tables)
-    statements = store(rendered.selectExpr("row_id", "chunk_id", "target_table", "statement"), f"{output_dir}/statements")
+    columns = ["row_id", "chunk_id", "target_table", "statement"]
+    statements = store(rendered.selectExpr(*columns), f"{output_dir}/statements")
     n_statements, _ = run_concurrently(
         spark, statements.count, lambda: sql_scripts.write_scripts(statements, f"{output_dir}/scripts", "row_id")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from unbasket.functions import csv_text
 from unbasket.functions.values import read_as
-from unbasket.jobs.known_fields import HEIGHT, SURVEY_CATEGORY, WAIST, WEIGHT
+from unbasket.jobs.known_fields import HEIGHT, QUESTIONNAIRE, WAIST, WEIGHT
 from unbasket.operators.basket import RECORD_VERSION, Basket
 from unbasket.operators.lookups import fetch, join_lookup, local_frame, pin
 from unbasket.operators.ranks import consecutive_ranges, number_rows
@@ -15,7 +15,7 @@ from unbasket.session import run_concurrently
 from unbasket.sinks.csv_files import CsvFormat
 from unbasket.sinks.merge_table import MergeTable
 from unbasket.sources.delivery import Delivery
-from unbasket.storage import materialise, new_folder, replacing, store
+from unbasket.storage import materialise, new_folder, store, vacated
 from unbasket.study import Study
 
 BODY_SIZE = {"height": HEIGHT, "weight": WEIGHT, "waist": WAIST}
@@ -71,7 +71,8 @@ def split_basket(
     opens_file = F.expr(f"record_no = chunk_no * {records_per_chunk} + 1")
     text = F.concat_ws("\n", F.when(opens_file, F.lit(header and header.line_text)), "line_text")
     ordered = records.join(places, "line_id").repartition("chunk_no").sortWithinPartitions("chunk_no", "record_no")
-    replacing(ordered.select("chunk_no", text.alias("text"))).partitionBy("chunk_no").text(f"{output_dir}/chunks")
+    files = ordered.select("chunk_no", text.alias("text")).write.partitionBy("chunk_no")
+    files.text(vacated(spark, f"{output_dir}/chunks"))
     lengths = records.selectExpr("line_id", "length(line_text) AS length")
     return lengths.join(places, "line_id").groupBy("chunk_no").agg(
         F.expr("min(line_id) AS first_line_id"),
@@ -100,7 +101,7 @@ def upsert_resent_records(
 
 
 def extract_sub_basket(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, category_id: int = SURVEY_CATEGORY
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, category_id: int = QUESTIONNAIRE
 ) -> DataFrame:
     """Cut a narrower basket with the fields of one branch of the category tree. Returns its records.
 
@@ -118,7 +119,7 @@ def extract_sub_basket(
     records = study.basket.gather({(category_id,): wanted} if wanted else {}, "category_id bigint")
     narrow = materialise(records.selectExpr("eid", "cell_values AS texts"))
     columns = (f"get(texts, {index}) AS `{cell.code}`" for index, cell in enumerate(wanted))
-    CsvFormat().writer(narrow.selectExpr("eid", *columns)).save(f"{output_dir}/sub_basket")
+    CsvFormat().write(narrow.selectExpr("eid", *columns), f"{output_dir}/sub_basket")
     cells = f"transform(texts, text -> {csv_text.quoted('text')})"
     return narrow.selectExpr("eid", f"concat_ws(',', string(eid), {cells}) AS line_text")
 
@@ -144,7 +145,7 @@ def trial_sample(
     records = join_lookup(study.basket.lines, drawn, ["line_id"], "left_semi", spread_by="line_id")
     header = local_frame(spark, [(None, study.basket.header())], "line_id bigint, line_text string")
     trial = header.union(records.select(*header.columns)).repartition(1).sortWithinPartitions("line_id")
-    replacing(trial.drop("line_id")).text(f"{output_dir}/trial_basket")
+    trial.drop("line_id").write.text(vacated(spark, f"{output_dir}/trial_basket"))
     return drawn.selectExpr("table_name", "eid", "n_candidates")
 
 

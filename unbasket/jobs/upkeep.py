@@ -1,5 +1,7 @@
 """Upkeep of loaded tables: corrections, withdrawals, surrogate keys and changes of layout."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +14,11 @@ from unbasket.plans.tables import KEY_TYPES
 from unbasket.session import run_concurrently
 from unbasket.sinks.merge_table import MergeTable
 from unbasket.sinks.row_store import RowStore
-from unbasket.storage import new_folder
+from unbasket.storage import new_folder, publish, scratch_folder
 from unbasket.study import Study
 
+log = logging.getLogger(__name__)
+
 WRISTBAND_VALUES = {"steps": "int", "sleep_hours": "double"}
 DAYS_WORN = 7
 NO_ACHES = "r_none"
@@ -41,13 +45,21 @@ def merge_staged_rows(
 def purge_withdrawn(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Erase withdrawn participants from the stored rows. Returns the counts before and after per table.
 
-    If ``output_dir`` has no store yet, the staged rows are stored there first.
+    If ``output_dir`` has no store yet, the staged rows are stored and purged in a scratch folder first, so that
+    nothing of those participants is left anywhere. Files of an earlier run are only taken out of the store,
+    into ``to_destroy/``, for whoever answers for the data to destroy.
     """
     output_dir = output_dir or new_folder(spark, "purge_withdrawn")
     study, store = Study(spark, input_dir), RowStore(spark, f"{output_dir}/stored_rows")
-    if not store.exists():
-        run_concurrently(spark, lambda: store.fill(study.delivery.table("staged_rows")), lambda: study.withdrawn)
-    deleted = store.purge(study.withdrawn)
+    if store.exists():
+        deleted = store.purge(study.withdrawn, f"{output_dir}/to_destroy")
+        log.warning("Any files in %s/to_destroy hold rows of withdrawn participants", output_dir)
+    else:
+        with scratch_folder(spark) as scratch:
+            new_store, rows = RowStore(spark, f"{scratch}/stored_rows"), study.delivery.table("staged_rows")
+            run_concurrently(spark, lambda: new_store.fill(rows), lambda: study.withdrawn)
+            deleted = new_store.purge(study.withdrawn, f"{scratch}/purged")
+            publish(spark, new_store.folder, store.folder, "part")
     remaining = store.read().groupBy("target_table").count()
     return deleted.join(remaining, "target_table", "left").selectExpr(
         "target_table", "n_before", "n_deleted", "coalesce(count, 0) AS n_after", "n_participants"

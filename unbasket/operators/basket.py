@@ -7,6 +7,7 @@ from functools import cached_property
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from unbasket.functions import csv_text
 from unbasket.functions.sql import once
@@ -70,7 +71,7 @@ class Basket:
     def rejected(self) -> DataFrame:
         """The records that have a ``reason`` to be rejected. One that starts with a withdrawn id loses its text."""
         likely_id = read_as("""replace(substring_index(line_text, ',', 1), '"', '')""", "bigint")
-        faulty = self.judge(self.records()).where("reason IS NOT NULL").drop("eid").selectExpr("*", f"{likely_id} AS eid")
+        faulty = self.judge(self.records()).where("reason IS NOT NULL").withColumn("eid", F.expr(likely_id))
         withdrawn = self.withdrawn.selectExpr("eid", "true AS withdrawn")
         return join_lookup(faulty, withdrawn, ["eid"], "left", spread_by="line_id").selectExpr(
             "line_id", "chunk_id", "line_no", "reason", "IF(withdrawn, NULL, line_text) AS line_text"

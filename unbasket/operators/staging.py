@@ -6,12 +6,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unbasket.functions.sql import all_once, literals, long_selection, mapped, once
+from unbasket.functions.sql import all_once, literals, mapped, once
 from unbasket.functions.values import integer, read_as
 from unbasket.operators.lookups import join_lookup, local_frame, pin
-from unbasket.operators.text_rows import FITS, IS_FIRST_VALUE, each_value, with_sources
+from unbasket.operators.text_rows import UNFIT_PLACES, doubtful_rows, with_sources
 from unbasket.operators.versions import latest
-from unbasket.plans.tables import KEY_TYPES, ROOT_TABLE, Table
+from unbasket.plans.tables import KEY_TYPES, ROOT_TABLE, Table, table_named
 from unbasket.session import map_concurrently
 
 ROW_KEY = [*KEY_TYPES, "target_table"]
@@ -40,10 +40,7 @@ class Staging:
         return local_frame(self.rows.sparkSession, [(table.name,) for table in self.tables], "target_table string")
 
     def table(self, name: str) -> Table:
-        for table in self.tables:
-            if table.name == name:
-                return table
-        raise ValueError(f"No staged table {name} is declared.")
+        return table_named(name, self.tables)
 
     def where(self, condition: str) -> "Staging":
         return replace(self, rows=self.rows.where(condition))
@@ -75,35 +72,31 @@ class Staging:
     def faults(self, loaded_participants: DataFrame | None = None) -> DataFrame:
         """The rows that their table would refuse, as they were staged, with the first ``fault`` and its ``bad_column``.
 
-        Ids are judged on narrow aggregates, and only the few that are in trouble are joined back. No sound row
-        is shuffled. ``loaded_participants`` are ids that the participant table already holds.
+        Ids are judged on narrow aggregates, and only the few that are in trouble are joined back.
+        ``loaded_participants`` are ids that the participant table already holds.
         """
         orphans, repeats = map_concurrently(
             self.rows.sparkSession, pin, [self._orphaned_ids(), self._repeated_ids(loaded_participants)]
         )
         rows = join_lookup(self.rows, orphans, ["chunk_id", "eid"], "left", spread_by="row_id")
         rows = join_lookup(rows, repeats, ["eid"], "left", spread_by="row_id")
-        rows = with_sources(rows, self.tables, "left").selectExpr(
-            "*",
-            f"""CASE WHEN sources IS NULL THEN 'unknown_table'
-                     WHEN NOT {HAS_KEY} THEN 'bad_key'
-                     WHEN NOT {HAS_WIDTH} THEN 'ragged' END AS shape_fault""",
-            f"""CASE WHEN {IS_ROOT} AND (loaded OR row_id > first_row_id) THEN 'repeated_participant'
-                     WHEN orphaned THEN 'orphan' END AS id_fault""",
-        )
-        unfit = f"coalesce(text != '' AND NOT {FITS}, false)"
-        findings = (
-            each_value(rows)
-            .where(f"{IS_FIRST_VALUE} AND coalesce(shape_fault, id_fault) IS NOT NULL OR {unfit}")
-            .selectExpr("*", *long_selection({"unfit": unfit}))
+        id_fault = f"""CASE WHEN {IS_ROOT} AND (loaded OR row_id > first_row_id) THEN 'repeated_participant'
+                            WHEN orphaned THEN 'orphan' END"""
+        doubtful = doubtful_rows(rows, self.tables, also=f"NOT {HAS_KEY} OR {id_fault} IS NOT NULL")
+        return (
+            with_sources(doubtful, self.tables, "left")
+            .selectExpr("*", f"{once(f'get({UNFIT_PLACES}, 0)')} AS first_unfit")
             .selectExpr(
                 *("eid_text AS eid" if name == "eid_text" else name for name in self.rows.columns if name != "eid"),
-                "coalesce(shape_fault, IF(unfit, 'bad_value', id_fault)) AS fault",
-                "IF(fault = 'bad_value', source.column_name, NULL) AS bad_column",
-                "struct(unfit, -place) AS weight",
+                f"""CASE WHEN sources IS NULL THEN 'unknown_table'
+                         WHEN NOT {HAS_KEY} THEN 'bad_key'
+                         WHEN NOT {HAS_WIDTH} THEN 'ragged'
+                         WHEN first_unfit IS NOT NULL THEN 'bad_value'
+                         ELSE {id_fault} END AS fault""",
+                "IF(fault = 'bad_value', sources[first_unfit].column_name, NULL) AS bad_column",
             )
+            .where("fault IS NOT NULL")
         )
-        return latest(findings, ["row_id", "chunk_id"], ["weight"]).drop("weight")
 
     def _orphaned_ids(self) -> DataFrame:
         by_id = self.rows.where("eid IS NOT NULL").groupBy("chunk_id", "eid")

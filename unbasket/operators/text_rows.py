@@ -4,18 +4,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from unbasket.functions.sql import literal, long_selection, once
-from unbasket.functions.values import TYPE_NUMBERS, fits_numbered_type, integer, read_as, trimmed
+from unbasket.functions.sql import all_once, compiled_apart, literal, long_selection, mapped, once
+from unbasket.functions.values import TYPE_NUMBERS, USUAL_FORMS, fits_numbered_type, integer, read_as, trimmed
 from unbasket.operators.lookups import join_lookup, local_frame
 from unbasket.plans.tables import INTEGER_CODE, TEXT_CODE, Cell, Column, Table
 
-# Tests of a non-empty ``text`` at a ``place`` of a row that ``with_sources`` has described.
-FITS_TYPE = fits_numbered_type("text", "get(type_nos, place)")
-FITS_LENGTH = "coalesce(get(max_lengths, place) >= length(text), true)"
-FITS = f"({FITS_TYPE} AND {FITS_LENGTH})"
+# Whether a non-empty ``text`` fits at its ``place`` in a row that ``with_sources`` has described.
+_FITS = f"""({fits_numbered_type("text", "get(type_nos, place)")}
+             AND coalesce(get(max_lengths, place) >= length(text), true))"""
 
-# True for exactly one of the rows that ``each_value`` makes of a text row.
-IS_FIRST_VALUE = "(coalesce(place, 0) = 0)"
+# The places in such a row whose texts don't.
+UNFIT_PLACES = f"array_compact(transform(cell_values, (text, place) -> IF(text != '' AND NOT {_FITS}, place, NULL)))"
 
 
 def typed_rows(rows: DataFrame, table: Table, *extra: str) -> DataFrame:
@@ -62,18 +61,36 @@ def with_sources(rows: DataFrame, tables: Sequence[Table], how: str = "inner") -
     return join_lookup(rows, descriptions, ["target_table"], how, spread_by="eid")
 
 
-def each_value(described: DataFrame) -> DataFrame:
-    """Rows with ``sources``, repeated for each ``text`` with its ``place`` and ``source``; once if they have none."""
-    values = described.selectExpr("*", "posexplode_outer(cell_values) AS (place, text)")
-    return values.selectExpr("*", "get(sources, place) AS source")
+def doubtful_rows(rows: DataFrame, tables: Sequence[Table], also: str = "false") -> DataFrame:
+    """The rows that may not fit one of the tables, and those that meet the condition ``also``.
+
+    One pattern per table clears a whole row of values in their usual form, so few are left to check one by one.
+    """
+
+    def usual_form(column: Column) -> str:
+        any_text = rf"[^\x1f]{{0,{min(column.max_length, 2**30) if column.max_length is not None else ''}}}+"
+        return f"(?:{USUAL_FORMS[column.source_type]})?+" if column.source_type in USUAL_FORMS else any_text
+
+    def is_usual(table: Table) -> str:
+        pattern = r"\x1f".join(map(usual_form, table.sources.values()))
+        return rf"array_size(cell_values) <=> {len(table.sources)} AND joined RLIKE r'\A{pattern}\z'"
+
+    table_no = mapped("target_table", {table.name: number for number, table in enumerate(tables)})
+    cases = " ".join(f"WHEN table_no = {number} THEN {is_usual(table)}" for number, table in enumerate(tables))
+    return (
+        rows.selectExpr("*", all_once([f"{table_no} AS table_no", "array_join(cell_values, chr(31), '') AS joined"]))
+        .where(compiled_apart(f"({also}) OR NOT CASE WHEN table_no IS NULL THEN false {cases} END"))
+        .drop("table_no", "joined")
+    )
 
 
 def unfit_values(rows: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    """:func:`each_value`, for just the texts that :func:`typed_rows` turns into null."""
-    return each_value(with_sources(rows, tables)).where(f"text != '' AND NOT {FITS}")
+    """The rows, once for each ``text`` that :func:`typed_rows` turns into null, with its ``source``."""
+    described = with_sources(doubtful_rows(rows, tables), tables).selectExpr("*", f"explode({UNFIT_PLACES}) AS place")
+    return described.selectExpr(*rows.columns, "cell_values[place] AS text", "sources[place] AS source")
 
 
-def one_text_per_column(rows: DataFrame, tables: Sequence[Table], plain: str = f"IF({FITS}, text, NULL)") -> DataFrame:
+def one_text_per_column(rows: DataFrame, tables: Sequence[Table], plain: str = f"IF({_FITS}, text, NULL)") -> DataFrame:
     """Replace ``cell_values`` by one text per column: 0 or 1 for a flag, else what ``plain`` makes of a text."""
 
     def described(table: Table, column: Column) -> tuple:

@@ -146,6 +146,13 @@ def declared_tables(staged_columns: DataFrame) -> list[Table]:
     ]
 
 
+def table_named(name: str, tables: Sequence[Table]) -> Table:
+    for table in tables:
+        if table.name == name:
+            return table
+    raise ValueError(f"There is no table {name}, only {', '.join(table.name for table in tables)}.")
+
+
 def describe_schemas(spark: SparkSession, schemas: dict[str, T.StructType]) -> DataFrame:
     """One row per table and column, with its ``ordinal`` from 1."""
     return local_frame(

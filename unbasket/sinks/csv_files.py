@@ -2,12 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from unbasket.operators.lookups import fetch
 from unbasket.sources.lists import settings
-from unbasket.storage import replacing
+from unbasket.storage import vacated
 
 
 @dataclass(frozen=True)
@@ -29,9 +29,10 @@ class CsvFormat:
     def compression(self) -> str:
         return "gzip" if self.compressed else "none"
 
-    def writer(self, rows: DataFrame) -> DataFrameWriter:
-        """A writer that replaces whatever its target folder holds."""
-        return replacing(rows).format("csv").options(**self._options(), compression=self.compression)
+    def write(self, rows: DataFrame, folder: str, *partition_by: str) -> None:
+        """Write files in place of whatever the folder holds."""
+        writer = rows.write.options(**self._options(), compression=self.compression).partitionBy(*partition_by)
+        writer.csv(vacated(rows.sparkSession, folder))
 
     def read(self, spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
         """Read files by a declared schema, failing on a record that doesn't follow it."""

@@ -45,15 +45,13 @@ def partition_of(table_name: str) -> str:
     return f"part={storage.partition_name(table_name)}"
 
 
-def write_by_table(rows: DataFrame, folder: str) -> None:
-    """Write rows partitioned by ``target_table``. Rebalancing splits large tables and avoids tiny files."""
-    storage.replacing(_with_part(rows).hint("rebalance", "part")).partitionBy("part").parquet(folder)
+def write_by_table(rows: DataFrame, folder: str, rebalance: bool = True) -> None:
+    """Write rows to a new folder, partitioned by ``target_table``.
 
-
-def rewrite_tables(rows: DataFrame, folder: str) -> None:
-    """Replace the tables that ``rows`` has rows of. They were read from the folder, so they need no shuffle."""
-    writer = _with_part(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("part").parquet(folder)
+    Rebalancing splits large tables and avoids tiny files. Rows that were read table by table can do without it.
+    """
+    parts = rows.selectExpr("*", f"{storage.partition_name_sql('target_table')} AS part")
+    (parts.hint("rebalance", "part") if rebalance else parts).write.partitionBy("part").parquet(folder)
 
 
 def for_each_table(
@@ -63,7 +61,3 @@ def for_each_table(
     results = {table.name: action(table) for table in tables if table.name == ROOT_TABLE}
     others = {table.name: table for table in tables if table.name != ROOT_TABLE}
     return results | dict(zip(others, map_concurrently(spark, action, others.values())))
-
-
-def _with_part(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", f"{storage.partition_name_sql('target_table')} AS part")

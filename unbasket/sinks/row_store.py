@@ -1,5 +1,6 @@
 """Staged rows kept as they came, one folder per table, from which participants can be erased."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from unbasket import storage
 from unbasket.functions.values import integer
 from unbasket.operators.lookups import fetch, join_lookup
-from unbasket.sinks.fan_out import partition_of, rewrite_tables, write_by_table
+from unbasket.sinks.fan_out import partition_of, write_by_table
 from unbasket.sources.delivery import SCHEMAS
 
 
@@ -28,10 +29,11 @@ class RowStore:
         folders = [f"{self.folder}/{partition_of(name)}" for name in table_names] or [self.folder]
         return self.spark.read.schema(SCHEMAS["staged_rows"]).option("recursiveFileLookup", True).parquet(*folders)
 
-    def purge(self, participants: DataFrame) -> DataFrame:
-        """Rewrite the tables that hold any of the participants, so that no file is left with their rows.
+    def purge(self, participants: DataFrame, archive: str) -> DataFrame:
+        """Rewrite the tables that hold any of the participants, so that the store has no file with their rows.
 
-        Returns ``n_before``, ``n_deleted`` and the ``n_participants`` deleted for each table.
+        The old files are moved to ``archive``. Returns ``n_before``, ``n_deleted`` and the ``n_participants``
+        deleted for each table.
         """
         listed = participants.selectExpr("eid AS id", "true AS listed")
         own_id = f"{integer('eid')} AS id"
@@ -45,14 +47,17 @@ class RowStore:
                 F.expr("count(listed) AS n_participants"),
             )
         )
-        affected = fetch(counts.where("n_deleted > 0"))
-        if thinned := [table.target_table for table in affected if table.n_deleted < table.n_before]:
-            rows = self.read(*thinned)
-            others = join_lookup(rows.selectExpr("*", own_id), listed, ["id"], "left_anti", spread_by="row_id")
-            rewrite_tables(others.select(*rows.columns), self.folder)
-        # A table that gets no rows is not touched by the write above.
-        for table in affected:
-            if table.n_deleted == table.n_before:
-                nothing = self.spark.read.schema(SCHEMAS["staged_rows"]).parquet()
-                storage.store(nothing, f"{self.folder}/{partition_of(table.target_table)}")
+        if affected := [table.target_table for table in fetch(counts.where("n_deleted > 0"))]:
+            rows = self.read(*affected).selectExpr("*", own_id)
+            others = join_lookup(rows, listed, ["id"], "left_anti", spread_by="row_id").drop("id")
+            self._replace(affected, others, archive)
         return counts
+
+    def _replace(self, table_names: Sequence[str], rows: DataFrame, archive: str) -> None:
+        with storage.scratch_folder(self.spark) as scratch:
+            write_by_table(rows, scratch, rebalance=False)
+            written = storage.subfolders(self.spark, scratch)
+            for partition in map(partition_of, table_names):
+                folder = storage.vacated(self.spark, f"{self.folder}/{partition}", archive)
+                if partition in written:
+                    storage.publish(self.spark, f"{scratch}/{partition}", folder)

@@ -46,10 +46,10 @@ class Warehouse:
                 location = f"{self.folder}/tables/{partition_of(table.name)}/load_id={load_id}"
                 typed = split.typed(table, "chunk_id")
                 try:
-                    storage.replacing(typed).parquet(location)
+                    storage.store(typed, location)
                 except (Py4JJavaError, PySparkException) as error:
                     log.warning("Writing %s failed; trying once more: %s", table.name, error)
-                    storage.replacing(typed).parquet(location)
+                    storage.store(typed, location)
 
             for_each_table(self.spark, list(filter(split.has_rows, self.tables)), append)
 

@@ -1,14 +1,20 @@
 """Folders on the cluster's shared file system, and intermediate results that outlive executors."""
 
 import hashlib
+import logging
 import re
 import tempfile
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+log = logging.getLogger(__name__)
+
+ARCHIVE = "_replaced"
 
 _PLAIN_NAME = "[a-z0-9][a-z0-9_]{0,119}"
 
@@ -41,17 +47,33 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         file_system.delete(path, True)
 
 
-def replacing(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces its whole target, also if the session replaces partitions one by one."""
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+def vacated(spark: SparkSession, folder: str, archive: str | None = None) -> str:
+    """The path ``folder``, free to be written.
+
+    Earlier output is never deleted. It is moved into ``archive``, by default a folder beside it that readers skip.
+    """
+    file_system, path = _resolve(spark, folder)
+    if file_system.exists(path):
+        archive = archive or f"{path.getParent().toString()}/{ARCHIVE}"
+        kept_as = f"{archive}/{path.getName()}-{time.strftime('%Y%m%d-%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+        if not _move(spark, folder, kept_as):
+            raise OSError(f"Could not move {folder} to {kept_as}.")
+        log.info("The earlier %s is kept as %s", folder, kept_as)
+    return folder
 
 
 def store(rows: DataFrame, folder: str) -> DataFrame:
     """Make ``rows`` the content of the Parquet table in ``folder`` and return that table."""
-    replacing(rows).parquet(folder)
+    rows.write.parquet(vacated(rows.sparkSession, folder))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def publish(spark: SparkSession, finished: str, folder: str, *partition_by: str) -> None:
+    """Put a finished Parquet table in the place of ``folder``: by renaming it or, across file systems, as a copy."""
+    if not _move(spark, finished, vacated(spark, folder)):
+        spark.read.parquet(finished).write.partitionBy(*partition_by).parquet(folder)
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for a result that is read several times."""
     return store(rows, new_folder(rows.sparkSession, "step"))
@@ -80,15 +102,6 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def move_if_vacant(spark: SparkSession, source: str, target: str) -> bool:
-    """Rename a folder if the target is unused and on the same file system; tell whether it moved."""
-    source_system, source_path = _resolve(spark, source)
-    target_system, target_path = _resolve(spark, target)
-    if not source_system.getUri().equals(target_system.getUri()) or target_system.exists(target_path):
-        return False
-    return target_system.mkdirs(target_path.getParent()) and target_system.rename(source_path, target_path)
-
-
 def folder_name(table_name: str) -> str:
     """A table's name as one visible path element without wildcards; other bytes become ``~XX``."""
     escaped = re.sub(rb"^_|\W", lambda byte: b"~%02X" % byte[0][0], table_name.encode())
@@ -112,6 +125,14 @@ def partition_name_sql(table_name: str) -> str:
     return rf"IF({table_name} RLIKE r'\A{_PLAIN_NAME}\z', {table_name}, sha2({table_name}, 256))"
 
 
+def _move(spark: SparkSession, source: str, target: str) -> bool:
+    source_system, source_path = _resolve(spark, source)
+    target_system, target_path = _resolve(spark, target)
+    if not source_system.getUri().equals(target_system.getUri()):
+        return False
+    return target_system.mkdirs(target_path.getParent()) and target_system.rename(source_path, target_path)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

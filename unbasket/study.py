@@ -8,9 +8,10 @@ from unbasket.operators import answers
 from unbasket.operators.basket import Basket
 from unbasket.operators.lookups import pin
 from unbasket.operators.staging import Staging, with_ids
+from unbasket.operators.text_rows import typed_rows
 from unbasket.plans.documentation import CELL_ADDRESS, IS_NUMBER
 from unbasket.plans.metadata import Metadata
-from unbasket.plans.tables import Table, declared_tables
+from unbasket.plans.tables import Table, declared_tables, table_named
 from unbasket.session import run_concurrently
 from unbasket.sources.delivery import Delivery
 from unbasket.sources.lists import withdrawals
@@ -79,3 +80,8 @@ class Study:
         """The participant table and all category tables, with their text rows."""
         tables, _ = run_concurrently(self.spark, lambda: self.metadata.tables, lambda: self.withdrawn)
         return tables, self.basket.text_rows(tables)
+
+    def table(self, name: str) -> DataFrame:
+        """One typed table as the full run would store it, straight from the basket's cells for it."""
+        table = table_named(name, self.metadata.tables)
+        return typed_rows(self.basket.text_rows([table]), table)
