@@ -21,6 +21,7 @@ FIELDS = [
     Field(201, "Smoking", 21, 1, (0,)),
     Field(202, "Meal hour", 11, 0, (0,), (0, 1)),
     Field(203, "Uncoded", 21, 0, (0,)),
+    Field(204, "Travel", 22, 3, (0,), (0, 1, 2)),
     Field(301, "Job", 22, 2, (0,), (0, 1, 2)),
     Field(302, "Year", 11, 0, (0,)),
     Field(401, "Seen at", 61, 0, (0,), (0, 1)),
@@ -30,13 +31,13 @@ FIELDS = [
     Field(701, "File", 41, 0, (0,)),
 ]
 CATEGORIES = list(enumerate(["Cuff", "Habits", "Jobs", "Visits", "Eyes", "Links", "Files"], 1))
-CODINGS = {1: {"2": "No", "10 (not selectable)": "Daily"}, 2: {"E1": "Baker"}}
+CODINGS = {1: {"2": "No", "10 (not selectable)": "Daily"}, 2: {"E1": "Baker"}, 3: {"1": "Car", "2": "Bus"}}
 SETTINGS = ["CUFF=column_table", "JOBS=ignore_multi", "EYES=mixed", "LINKS=exclude ", "FILES=exclude"]
 RECORDS = {
     "+1": {"101-0.0": "C9", "102-0.0": "120", "102-0.1": "n/a", "102-1.1": "130", "201-0.0": "10"}
     | {"202-0.0": "8", "202-0.1": "13", "301-0.0": "E1", "301-0.1": "E2", "301-0.2": "E3", "302-0.0": "1990"}
     | {"401-0.0": "2010-10-14T09:30:00", "401-0.1": "2011-01-01T00:00:00", "402-0.0": 'it\'s "ok"'}
-    | {"501-0.0": "0.5", "601-0.0": "x", "701-0.0": "y"},
+    | {"501-0.0": "0.5", "601-0.0": "x", "701-0.0": "y", "204-0.0": "2", "204-0.2": "01"},
     "1": {"203-0.0": "4"},
     "2": {"601-0.0": "withdrawn"},
     "3000000000": {"601-0.0": "id too long"},
@@ -44,7 +45,7 @@ RECORDS = {
 FILES = {
     "participant": ["eid,unique_participant_identifier", "+1,+1", "1,1"],
     "cuff": ["eid,instance_id,serial,reading_0,reading_1", '+1,0,"C9",120,n/a', "+1,1,,130"],
-    "habits": ["eid,daily,r_no,meal_hour", "+1,1,0,8", "1,0,0,"],
+    "habits": ["eid,daily,r_no,meal_hour,car,bus", "+1,1,0,8,1,1", "1,0,0,,0,0"],
     "jobs": ["eid,array_index,job,year", '+1,0,"E1",1990', '+1,1,"E2",'],
     "visits": ["eid,array_index,seen_at,eid", '+1,0,"2010-10-14 09:30:00","it\'\'s "ok""'],
     "eyes": ["eid,power"],

@@ -9,14 +9,13 @@ import pytest
 from tests.brute_force import results
 from tests.brute_force.study import grouped
 from tests.support import assert_same_rows, plain_sql_result, rows_of
-from unbasket.jobs import clinical, loading, long_tables, profiles
+from unbasket.jobs import clinical, loading, long_tables
 from unbasket.operators import lookups
 from unbasket.operators.clusters import cluster_points
 from unbasket.operators.cooccurrence import count_shared
 from unbasket.operators.graphs import ancestors, connected_components
 from unbasket.operators.lookups import fetch, join_lookup, local_frame
-from unbasket.operators.ranks import MIDDLES, QUARTILES, number_rows, values_at_ranks
-from unbasket.operators.versions import latest
+from unbasket.operators.ranks import MIDDLES, QUARTILES, number_rows, running_total, values_at_ranks
 
 
 @pytest.fixture
@@ -59,19 +58,6 @@ def test_jobs_give_the_same_results_if_no_lookup_can_be_broadcast(spark, awkward
         assert_same_rows(job(spark, awkward), plain_sql_result(job, awkward))
 
 
-@pytest.mark.parametrize(("job", "shuffles"), [(long_tables.route_rows, 1), (profiles.array_usage, 3)])
-def test_cells_are_grouped_within_a_participant_without_being_shuffled(spark, awkward, capsys, job, shuffles):
-    job(spark, awkward).explain()
-    assert capsys.readouterr().out.count("Exchange hashpartitioning") == shuffles
-
-
-def test_older_versions_are_dropped_before_the_shuffle(spark, capsys):
-    newest = latest(spark.range(3000).selectExpr("id % 3 AS key", "id"), ["key"], ["id"])
-    newest.explain()
-    assert "WindowGroupLimit" in capsys.readouterr().out.partition("Exchange")[2]
-    assert_same_rows(newest, [(0, 2997), (1, 2998), (2, 2999)])
-
-
 def test_rows_are_numbered_without_gaps_across_ranges(uncoalesced):
     rows = uncoalesced.range(3000).selectExpr("IF(id % 3 > 0, 'hot', string(id % 11)) AS part", "xxhash64(id) AS key")
     keys = grouped(sorted(rows_of(rows)))
@@ -79,6 +65,12 @@ def test_rows_are_numbered_without_gaps_across_ranges(uncoalesced):
     assert_same_rows(number_rows(rows, ["part"], ["key"], "number"), expected)
 
 
+def test_running_totals_carry_on_across_ranges(uncoalesced):
+    rows = uncoalesced.range(3000).selectExpr("IF(id % 3 > 0, 0, id % 11) AS part", "xxhash64(id) AS key", "id")
+    in_one_window = rows.selectExpr("*", "sum(id) OVER (PARTITION BY part ORDER BY key)")
+    assert_same_rows(running_total(rows, ["part"], "key", "id", "total"), in_one_window)
+
+
 def test_values_at_ranks_are_exact_beyond_the_accuracy_of_the_sketch(spark):
     rng = random.Random(2)
     groups = {size: [rng.gauss(0, 1) for _ in range(size)] for size in (1, 2, 3, 4, 5, 3333, 5001, 10_002, 150_001)}

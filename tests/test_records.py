@@ -91,6 +91,13 @@ def test_records_with_line_breaks_are_put_together_across_file_splits(spark, con
     assert [text for _, _, line_no, _, text in lines if line_no == 1] == [texts[0] for texts in files]
 
 
+def test_a_record_of_the_wrong_width_stays_whole_but_takes_in_no_sound_one(spark, tmp_path):
+    # Made-up records: too wide; cut off before a sound one; cut off before one that starts with a line break.
+    texts = ["eid,1-0.0,2-0.0", '1,"a\nb",c,d', '2,"cut', "3,a,b", '4,stray"', '5,"cut', '6,"\n",x']
+    (tmp_path / "basket.csv").write_text("".join(text + "\n" for text in texts))
+    assert [line[-1] for line in sorted(rows_of(read_basket_files(spark, str(tmp_path))))] == texts
+
+
 def test_raw_files_are_imported_from_the_command_line(spark, expected_awkward, tmp_path, output):
     tables = {name: sorted(rows, key=lambda row: row[:2]) for name, rows in awkward_tables().items()}
     header = tables["basket_lines"][0][-1]

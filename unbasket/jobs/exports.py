@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from unbasket.jobs.known_fields import LETTERS
-from unbasket.operators.lookups import fetch, pin
+from unbasket.operators.lookups import fetch
 from unbasket.operators.staging import ROW_VERSION
 from unbasket.operators.totals import column_totals, row_counts
 from unbasket.plans.tables import KEY_TYPES, Table, describe_schemas
@@ -24,7 +24,7 @@ def export_tables(spark: SparkSession, input_dir: str, output_dir: str | None =
     """Export every declared table, empty or not, to ``tables/<name>``. Returns totals of the files."""
     study = Study(spark, input_dir)
     export = ParquetExport(spark, f"{output_dir or new_folder(spark, 'export_tables')}/tables")
-    totals = pin(column_totals(spark, _export_current_rows(study, export)))
+    totals = column_totals(spark, _export_current_rows(study, export))
     for table in fetch(totals.where("ordinal = 1")):
         log.info("Exported %d rows of %s", table.n_rows, table.table_name)
     declared = study.delivery.table("staged_columns").selectExpr(
@@ -51,7 +51,7 @@ def crawl_exports(
     catalog.register(locations)
     tables = dict(zip(locations, map_concurrently(spark, catalog.table, locations)))
     columns = describe_schemas(spark, {name: table.schema for name, table in tables.items()})
-    return columns.drop("required").join(row_counts(spark, tables), "table_name", "left").fillna(0)
+    return columns.drop("required").join(row_counts(spark, tables), "table_name")
 
 
 def csv_bulk_load(

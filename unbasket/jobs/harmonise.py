@@ -32,6 +32,8 @@ from unbasket.study import Study
 
 log = logging.getLogger(__name__)
 
+CHUNKS_PER_BLOCK = 256
+
 
 def basket_to_tables(
     spark: SparkSession,
@@ -101,14 +103,15 @@ def create_schema(
     output_dir = output_dir or new_folder(spark, "create_schema")
     metadata, export = Study(spark, input_dir).metadata, ParquetExport(spark, f"{output_dir}/tables")
     tables, dictionary = metadata.tables, pin(metadata.code_dictionary)
-    created, n_fields, _ = run_concurrently(
+    created, _ = run_concurrently(
         spark,
         lambda: export.replace(tables, lambda table: spark.read.schema(table.schema).parquet()),
-        metadata.fields.count,
         lambda: sql_scripts.write_schema(tables, dictionary, f"{output_dir}/schema_sql"),
     )
     _register(export, created, dictionary, database)
-    log.info("The schema covers %d categories and %d fields", len(tables) - 1, n_fields)
+    categories = [table for table in tables if table.name != ROOT_TABLE]
+    fields = {cell.field_id for table in categories for cell in table.sources}
+    log.info("The schema covers %d categories and %d fields", len(categories), len(fields))
     return describe_schemas(spark, {table.name: table.schema for table in tables})
 
 
@@ -131,7 +134,9 @@ def convert_chunks_to_csv(spark: SparkSession, input_dir: str, output_dir: str |
         spark, study.tables_and_rows, lambda: CsvFormat.from_run_options(study.metadata.config)
     )
     folders = {table.name: f"{output_dir}/csv/{folder_name(table.name)}" for table in tables}
-    with split_by_table(rows.drop(*RECORD_VERSION)) as split:
+    # Rows come spread by id, so without blocks every task would write a tiny file for every chunk.
+    blocks = rows.drop(*RECORD_VERSION).selectExpr("*", f"chunk_id div {CHUNKS_PER_BLOCK} AS block")
+    with split_by_table(blocks, keep_together=["block"]) as split:
 
         def write_files(table: Table) -> None:
             csv_format.write(split.typed(table, "chunk_id"), folders[table.name], "chunk_id")
@@ -184,7 +189,7 @@ def _finish(
     """Register the exported tables, report what they hold and return their control totals."""
     totals, _ = run_concurrently(
         export.spark,
-        lambda: pin(column_totals(export.spark, tables)),
+        lambda: column_totals(export.spark, tables),
         lambda: _register(export, tables, dictionary, database),
     )
     n_rows = dict(fetch(totals.where("ordinal = 1").selectExpr("table_name", "n_rows")))

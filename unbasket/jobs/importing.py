@@ -17,7 +17,7 @@ def import_files(
     output_dir: str | None = None,
     max_record_lines: int = raw_files.MAX_RECORD_LINES,
 ) -> DataFrame:
-    """Turn a folder of raw files into a delivery in ``output_dir``. Returns the size of each table with rows.
+    """Turn a folder of raw files into a delivery in ``output_dir``. Returns the size of each table.
 
     The folder holds ``basket/`` with CSV files, the catalogue ``fields.tsv``, ``pages/`` with files named
     ``dictionary*.html``, ``codings*.html`` and ``categories*.html``, ``withdrawals/`` with lists of ids, and

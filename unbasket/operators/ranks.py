@@ -63,11 +63,24 @@ def number_ranges(ranged: DataFrame, group: Sequence[str], name: str) -> DataFra
     return numbered.selectExpr(*ranged.columns, f"_serial + _offset AS {name}")
 
 
+def running_total(rows: DataFrame, group: Sequence[str], order: str, amount: str, name: str) -> DataFrame:
+    """Add the column ``name``: the sum of ``amount`` in the group up to the row. It works like :func:`number_rows`."""
+    ranged = materialise(rows.repartitionByRange(*group, order).selectExpr("*", "spark_partition_id() AS _range"))
+    by_group = f"PARTITION BY {', '.join(group)}"
+    offsets = (
+        ranged.groupBy(*group, "_range")
+        .agg(F.expr(f"sum({amount}) AS own"))
+        .selectExpr(*group, "_range", f"sum(own) OVER ({by_group} ORDER BY _range) - own AS _offset")
+    )
+    total = f"_offset + sum({amount}) OVER ({by_group}, _range ORDER BY {order}) AS {name}"
+    return join_lookup(ranged, offsets, [*group, "_range"], spread_by=order).selectExpr(*rows.columns, total)
+
+
 def values_at_ranks(rows: DataFrame, group: str, value: str, ranks: Mapping[str, Rank]) -> DataFrame:
     """One row per ``group`` with the exact ``value`` at each named rank. Nulls don't count.
 
     A sketch first brackets each rank. Values outside the bracket are then only counted, so what is left to
-    sort is a few distinct values per group. ``rows`` is read twice.
+    sort is under a thousandth of each group. ``rows`` is read twice.
     """
     values = rows.where(f"{value} IS NOT NULL").selectExpr(group, f"{value} AS value")
     shares = ", ".join(f"{rank.share + side * _MARGIN}D" for rank in ranks.values() for side in (-1, 1))
@@ -84,12 +97,13 @@ def values_at_ranks(rows: DataFrame, group: str, value: str, ranks: Mapping[str,
         )
         .selectExpr(group, f"inline(array({targets}))")
     )
-    return (
+    counts = (
         join_lookup(values, brackets, [group], spread_by="value")
         .groupBy(group, "target", "position", F.expr("least(greatest(value, low), high) AS value"))
         .count()
-        .repartition(group)
-        .selectExpr("*", f"sum(count) OVER (PARTITION BY {group}, target ORDER BY value) AS reached")
+    )
+    return (
+        running_total(counts, [group, "target"], "value", "count", "reached")
         .where("reached >= position")
         .groupBy(group)
         .agg(*(F.expr(f"min(value) FILTER (WHERE target = {n}) AS {name}") for n, name in enumerate(ranks)))

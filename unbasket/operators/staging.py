@@ -14,7 +14,7 @@ from unbasket.operators.versions import latest
 from unbasket.plans.tables import KEY_TYPES, ROOT_TABLE, Table, table_named
 from unbasket.session import map_concurrently
 
-ROW_KEY = [*KEY_TYPES, "target_table"]
+ROW_KEY = ["target_table", *KEY_TYPES]
 ROW_VERSION = ["staged_at", "row_id"]
 
 HAS_KEY = "(eid IS NOT NULL AND instance_id IS NOT NULL AND array_index IS NOT NULL)"

@@ -10,16 +10,24 @@ from unbasket.operators.text_rows import typed_rows
 from unbasket.plans.tables import ROOT_TABLE, Table
 from unbasket.session import Result, map_concurrently
 
+# Files that are read once and whole don't repay the work of encoding and indexing them.
+SCRATCH_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
+
 
 class RowsByTable:
     """Text rows, laid out in one folder per table.
 
     Filtering the input for each table would read it once per table. This way it is read once in all.
+    A table's rows that agree in the columns ``keep_together`` lie in few files.
     """
 
-    def __init__(self, rows: DataFrame, folder: str):
+    def __init__(self, rows: DataFrame, folder: str, keep_together: Sequence[str] = ()):
         self.spark, self.folder, self.schema = rows.sparkSession, folder, rows.schema
-        write_by_table(rows, folder)
+        write_by_table(rows, folder, keep_together, **SCRATCH_OPTIONS)
         self._partitions = set(storage.subfolders(self.spark, folder))
 
     def has_rows(self, table: Table) -> bool:
@@ -35,23 +43,26 @@ class RowsByTable:
 
 
 @contextmanager
-def split_by_table(rows: DataFrame) -> Iterator[RowsByTable]:
+def split_by_table(rows: DataFrame, keep_together: Sequence[str] = ()) -> Iterator[RowsByTable]:
     """:class:`RowsByTable` in a scratch folder that lasts until the block ends."""
     with storage.scratch_folder(rows.sparkSession) as folder:
-        yield RowsByTable(rows, folder)
+        yield RowsByTable(rows, folder, keep_together)
 
 
 def partition_of(table_name: str) -> str:
     return f"part={storage.partition_name(table_name)}"
 
 
-def write_by_table(rows: DataFrame, folder: str, rebalance: bool = True) -> None:
+def write_by_table(rows: DataFrame, folder: str, keep_together: Sequence[str] | None = (), **options: str) -> None:
     """Write rows to a new folder, partitioned by ``target_table``.
 
-    Rebalancing splits large tables and avoids tiny files. Rows that were read table by table can do without it.
+    They are rebalanced by table and ``keep_together``, which splits large groups and avoids tiny files.
+    None skips that shuffle, for rows that were read table by table.
     """
     parts = rows.selectExpr("*", f"{storage.partition_name_sql('target_table')} AS part")
-    (parts.hint("rebalance", "part") if rebalance else parts).write.partitionBy("part").parquet(folder)
+    if keep_together is not None:
+        parts = parts.hint("rebalance", "part", *keep_together)
+    parts.write.options(**options).partitionBy("part").parquet(folder)
 
 
 def for_each_table(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from unbasket.operators.lookups import join_lookup, local_frame
 from unbasket.plans.tables import ROOT_TABLE, Table
 from unbasket.sinks.csv_files import CsvFormat
-from unbasket.storage import vacated
+from unbasket.storage import materialise, vacated
 
 
 def write_load_lists(
@@ -35,5 +35,7 @@ def write_load_lists(
         "columns",
         "chunk_id",
     )
-    entries.sortWithinPartitions("chunk_id", "load_order").write.partitionBy("chunk_id").json(vacated(spark, folder))
-    return spark.read.schema(entries.schema).json(folder)
+    entries = materialise(entries)
+    lists = entries.repartition("chunk_id").sortWithinPartitions("chunk_id", "load_order")
+    lists.write.partitionBy("chunk_id").json(vacated(spark, folder))
+    return entries

@@ -55,7 +55,7 @@ class RowStore:
 
     def _replace(self, table_names: Sequence[str], rows: DataFrame, archive: str) -> None:
         with storage.scratch_folder(self.spark) as scratch:
-            write_by_table(rows, scratch, rebalance=False)
+            write_by_table(rows, scratch, keep_together=None)
             written = storage.subfolders(self.spark, scratch)
             for partition in map(partition_of, table_names):
                 folder = storage.vacated(self.spark, f"{self.folder}/{partition}", archive)

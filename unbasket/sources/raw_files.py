@@ -17,14 +17,16 @@ def read_basket_files(spark: SparkSession, folder: str, max_record_lines: int =
     """The CSV files below a folder as ``basket_lines``, in path order. A file's date is its ``extracted_at``.
 
     Cells may hold line breaks, for which Spark's CSV reader would give a whole file to one task. Here files are
-    split into physical lines by many tasks, and the few lines that belong together are joined afterwards. Lines
-    that don't make a record as wide as the first header stay as they are, so a broken quote spoils only itself.
+    split into physical lines by many tasks, and the few lines that belong together are joined afterwards. A
+    record as wide as the first header is never swallowed by one that isn't, so a broken quote spoils only itself.
     """
     lines = _physical_lines(spark, folder)
     header = lines.where("line_id = 1").selectExpr(f"size({csv_text.raw_cells('text')})")
     (width,) = header.first() or (1,)
     joined = storage.materialise(_joined_records(lines, width, max_record_lines))
-    # A line can't both end one record and start another.
+    # A line can't both end one record and start another. Full width decides, and then the earlier record.
+    sound_starts = joined.where("has_width").selectExpr("line_id AS last_line_id", "false AS has_width")
+    joined = joined.join(sound_starts, ["last_line_id", "has_width"], "left_anti").drop("has_width")
     joined = joined.join(joined.selectExpr("last_line_id AS line_id"), "line_id", "left_anti")
     used = joined.selectExpr("explode(sequence(line_id, last_line_id)) AS line_id")
     records = join_lookup(lines, used, ["line_id"], "left_anti", spread_by="line_id")
@@ -49,9 +51,9 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
 def read_numbered_lines(spark: SparkSession, location: str) -> DataFrame:
     """``file_name`` without its extension, ``line_no`` and ``line_text`` of small text files."""
     files = _text_files(spark, location, wholetext=True).selectExpr("_metadata.file_name", "value")
-    return files.selectExpr(
-        "file_name", r"posexplode(split(regexp_replace(value, r'\A﻿|\r?\n\z', ''), r'\r?\n')) AS (place, line_text)"
-    ).selectExpr("substring_index(file_name, '.', 1) AS file_name", "place + 1 AS line_no", "line_text")
+    lines = r"split(regexp_replace(value, r'\A\uFEFF|\r?\n\z', ''), r'\r?\n')"
+    placed = files.selectExpr("file_name", f"posexplode({lines}) AS (place, line_text)")
+    return placed.selectExpr("substring_index(file_name, '.', 1) AS file_name", "place + 1 AS line_no", "line_text")
 
 
 def _text_files(spark: SparkSession, location: str, **options) -> DataFrame:
@@ -76,7 +78,7 @@ def _physical_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def _joined_records(lines: DataFrame, width: int, max_lines: int) -> DataFrame:
     """The records that run from a line that ends inside quotes to the next line with an odd number of them."""
-    block = f"line_id div {max_lines}"
+    block, has_width = f"line_id div {max_lines}", csv_text.is_record(_WITHOUT_LINE_END, width)
     spans = (
         lines.where("""(octet_length(text) - octet_length(replace(text, '"', ''))) % 2 = 1""")
         .selectExpr("line_id", f"{csv_text.ends_in_quotes('text')} AS opens")
@@ -94,7 +96,9 @@ def _joined_records(lines: DataFrame, width: int, max_lines: int) -> DataFrame:
             *(f"parts[0].{name} AS {name}" for name in ("line_id", "line_no", "extracted_at")),
             "array_join(parts.text, chr(10)) AS text",
             "array_contains(parts.line_no, 1) AS crosses_files",
+            f"exists(parts.text, text -> {has_width}) AS holds_record",
         )
-        .where(f"NOT crosses_files AND {csv_text.is_record(_WITHOUT_LINE_END, width)}")
-        .drop("crosses_files")
+        .selectExpr("*", f"{has_width} AS has_width")
+        .where(f"NOT crosses_files AND (has_width OR {csv_text.is_record(_WITHOUT_LINE_END)} AND NOT holds_record)")
+        .drop("crosses_files", "holds_record")
     )
