@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import os
 from pathlib import Path
 
 import duckdb
@@ -72,6 +73,14 @@ def test_a_failed_load_leaves_the_earlier_export_as_it_was(spark, output):
     assert [export.read(table).count() for table in tables] == [2, 2]
 
 
+def test_a_table_is_registered_where_a_relative_path_puts_its_files(spark, tmp_path):
+    folder = os.path.relpath(tmp_path / "my export")
+    spark.range(3).write.parquet(f"{folder}/numbers")
+    database = Database(spark, folder)
+    database.register({"numbers": f"{folder}/numbers"}, {"numbers": spark.range(0).schema})
+    assert database.table("numbers").count() == 3
+
+
 def test_a_managed_table_is_never_replaced_by_an_export(spark, output):
     database = Database(spark, output)
     spark.range(3).write.saveAsTable(database.qualified("owned"))

@@ -10,7 +10,7 @@ from tests.brute_force import results
 from tests.brute_force.study import grouped
 from tests.support import assert_same_rows, plain_sql_result, rows_of
 from unbasket.jobs import clinical, loading, long_tables
-from unbasket.operators import lookups
+from unbasket.operators import lookups, totals
 from unbasket.operators.clusters import cluster_points
 from unbasket.operators.cooccurrence import count_shared
 from unbasket.operators.graphs import ancestors, connected_components
@@ -58,6 +58,13 @@ def test_jobs_give_the_same_results_if_no_lookup_can_be_broadcast(spark, awkward
         assert_same_rows(job(spark, awkward), plain_sql_result(job, awkward))
 
 
+def test_totals_of_a_wide_table_are_taken_in_batches(spark, monkeypatch):
+    monkeypatch.setattr(totals, "COLUMNS_PER_AGGREGATE", 2)
+    table = spark.range(4).selectExpr("-id AS a", "nullif(string(id), '1') AS b", "double(NULL) AS c")
+    expected = [(1, "a", "bigint", 4, 4, 6.0), (2, "b", "string", 4, 3, None), (3, "c", "double", 4, 0, 0.0)]
+    assert_same_rows(totals.column_totals(spark, {"wide": table}).drop("table_name"), expected)
+
+
 def test_rows_are_numbered_without_gaps_across_ranges(uncoalesced):
     rows = uncoalesced.range(3000).selectExpr("IF(id % 3 > 0, 'hot', string(id % 11)) AS part", "xxhash64(id) AS key")
     keys = grouped(sorted(rows_of(rows)))

@@ -27,7 +27,7 @@ from unbasket.sinks.csv_files import CsvFormat
 from unbasket.sinks.fan_out import for_each_table, split_by_table
 from unbasket.sinks.load_lists import write_load_lists
 from unbasket.sinks.parquet_export import ParquetExport
-from unbasket.storage import folder_name, materialise, new_folder, store
+from unbasket.storage import absolute, folder_name, materialise, new_folder, store
 from unbasket.study import Study
 
 log = logging.getLogger(__name__)
@@ -128,7 +128,7 @@ def convert_chunks_to_csv(spark: SparkSession, input_dir: str, output_dir: str |
     names a chunk's files in loading order and leaves out tables for which it has no rows. A newer chunk can
     supersede records of any other, so the output of all chunks is replaced.
     """
-    output_dir = output_dir or new_folder(spark, "convert_chunks_to_csv")
+    output_dir = absolute(spark, output_dir or new_folder(spark, "convert_chunks_to_csv"))
     study = Study(spark, input_dir)
     (tables, rows), csv_format = run_concurrently(
         spark, study.tables_and_rows, lambda: CsvFormat.from_run_options(study.metadata.config)

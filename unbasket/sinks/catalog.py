@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from unbasket.functions.sql import identifier, literal
 from unbasket.session import map_concurrently
+from unbasket.storage import absolute
 
 
 def catalog_name(table_name: str) -> str:
@@ -22,7 +23,7 @@ class Database:
     """A catalog database of external tables. It is created if missing, by default one per ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str, name: str | None = None):
-        self.spark = spark
+        self.spark, folder = spark, absolute(spark, folder)
         self.name = name or f"unbasket_{_digest(folder)}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(self.name)} LOCATION {literal(folder + '/_catalog')}")
 
@@ -43,7 +44,8 @@ class Database:
                     raise ValueError(f"{name} is not an external table; replacing it would destroy its data.")
                 self.spark.sql(f"DROP TABLE {name}")
             columns = f"({schemas[table_name].toNullable().toDDL()})" if schemas else ""
-            self.spark.sql(f"CREATE TABLE {name} {columns} USING parquet LOCATION {literal(locations[table_name])}")
+            location = absolute(self.spark, locations[table_name])
+            self.spark.sql(f"CREATE TABLE {name} {columns} USING parquet LOCATION {literal(location)}")
 
         map_concurrently(self.spark, register_one, locations)
 

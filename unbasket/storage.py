@@ -88,6 +88,12 @@ def is_marked(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """The full URI of a path, for anything that would read a relative one against another base."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = _resolve(spark, location)
     return file_system.exists(path)
