@@ -13,14 +13,20 @@ WITH_BRUTE_FORCE = [name for name in JOBS if hasattr(results, name)]
 WITH_SQL = sorted(path.stem for path in files("unbasket").rglob("*.sql") if path.stem in JOBS)
 
 
+def run(name, spark, delivery):
+    result = JOBS[name](spark, delivery)
+    assert result.sparkSession is spark
+    return result
+
+
 @pytest.mark.parametrize("name", WITH_BRUTE_FORCE)
 def test_job_agrees_with_brute_force(spark, delivery, expected, name):
-    assert_same_rows(JOBS[name](spark, delivery), getattr(results, name)(expected))
+    assert_same_rows(run(name, spark, delivery), getattr(results, name)(expected))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_job_agrees_with_plain_sql(spark, delivery, name):
-    assert_same_rows(JOBS[name](spark, delivery), plain_sql_result(JOBS[name], delivery))
+    assert_same_rows(run(name, spark, delivery), plain_sql_result(JOBS[name], delivery))
 
 
 def test_the_awkward_delivery_gives_every_job_something_to_report(awkward, expected_awkward):

@@ -42,7 +42,7 @@ def cell_accounting(spark: SparkSession, input_dir: str) -> DataFrame:
     fields = study.metadata.bindings.selectExpr("field_id", "status", "table_name").join(
         typed.selectExpr("field_id", "flagged AS coded", "coding_id", "all_integer", TYPE_NO), "field_id", "left"
     )
-    cells = study.basket.melt(study.metadata.dictionary.join(fields, "field_id"))
+    cells = study.basket.melt(study.metadata.settle(study.metadata.dictionary.join(fields, "field_id")))
     fate = f"""CASE WHEN status != 'bound' THEN status
                     WHEN coded THEN IF(option_no IS NULL, 'unknown_code', 'flag')
                     ELSE IF({FITS_ITS_TYPE}, 'stored', 'rejected') END"""

@@ -60,7 +60,10 @@ def _panel(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _moments(panel: DataFrame) -> DataFrame:
-    """For the assays at places ``a`` <= ``b``: ``n``, ``correlation``, and a's ``mean`` and ``deviation``."""
+    """For the assays at places ``a`` <= ``b``: ``n``, ``correlation``, and a's ``mean`` and ``deviation``.
+
+    The panel has a fixed size, and its matrix is summed up inside each task, so only the sums are shuffled.
+    """
     varies = "min(x) < max(x) AND min(y) < max(y)"
     return (
         panel.selectExpr(f"array({', '.join(assay.name for assay in ASSAYS)}) AS amounts")

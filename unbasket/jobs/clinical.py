@@ -112,7 +112,7 @@ def diagnosis_tree_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     study = Study(spark, input_dir)
     codings, staging = run_concurrently(spark, lambda: study.metadata.codings, study.consented)
     entries = codings.where(f"coding_id = {known.DIAGNOSIS_CODING}")
-    tree = ancestors(entries.selectExpr("code AS node", "parent_code AS parent"))
+    tree = ancestors(entries.selectExpr("code AS node", "parent_code AS parent"), study.metadata.planner)
     own = _diagnoses(staging).groupBy("eid", F.expr("code AS node")).count()
     branches = (
         join_lookup(own, tree, ["node"], spread_by="eid")

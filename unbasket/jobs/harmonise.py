@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unbasket.operators.basket import RECORD_VERSION
-from unbasket.operators.lookups import fetch, pin
+from unbasket.operators.lookups import fetch
 from unbasket.operators.ranks import number_rows
 from unbasket.operators.text_rows import one_text_per_column, unfit_values
 from unbasket.operators.totals import column_totals
@@ -27,7 +27,7 @@ from unbasket.sinks.csv_files import CsvFormat
 from unbasket.sinks.fan_out import for_each_table, split_by_table
 from unbasket.sinks.load_lists import write_load_lists
 from unbasket.sinks.parquet_export import ParquetExport
-from unbasket.storage import absolute, folder_name, materialise, new_folder, store
+from unbasket.storage import folder_name, materialise, new_folder, store
 from unbasket.study import Study
 
 log = logging.getLogger(__name__)
@@ -67,7 +67,7 @@ def basket_to_tables(
     exported, dictionary, _ = run_concurrently(
         spark,
         build_tables,
-        lambda: pin(study.metadata.code_dictionary),
+        lambda: study.metadata.code_dictionary,
         lambda: store(study.basket.rejected(), f"{output_dir}/quarantine"),
     )
     return _finish(export, exported, dictionary, database).drop("data_type")
@@ -102,7 +102,7 @@ def create_schema(
     """
     output_dir = output_dir or new_folder(spark, "create_schema")
     metadata, export = Study(spark, input_dir).metadata, ParquetExport(spark, f"{output_dir}/tables")
-    tables, dictionary = metadata.tables, pin(metadata.code_dictionary)
+    tables, dictionary = metadata.tables, metadata.code_dictionary
     created, _ = run_concurrently(
         spark,
         lambda: export.replace(tables, lambda table: spark.read.schema(table.schema).parquet()),
@@ -128,7 +128,7 @@ def convert_chunks_to_csv(spark: SparkSession, input_dir: str, output_dir: str |
     names a chunk's files in loading order and leaves out tables for which it has no rows. A newer chunk can
     supersede records of any other, so the output of all chunks is replaced.
     """
-    output_dir = absolute(spark, output_dir or new_folder(spark, "convert_chunks_to_csv"))
+    output_dir = output_dir or new_folder(spark, "convert_chunks_to_csv")
     study = Study(spark, input_dir)
     (tables, rows), csv_format = run_concurrently(
         spark, study.tables_and_rows, lambda: CsvFormat.from_run_options(study.metadata.config)

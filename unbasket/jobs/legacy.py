@@ -39,7 +39,7 @@ def legacy_layout_loss(spark: SparkSession, input_dir: str) -> DataFrame:
         .where("reason IS NOT NULL")
     )
     return (
-        study.basket.melt(lost_columns)
+        study.basket.melt(study.metadata.settle(lost_columns))
         .groupBy("table_name", "reason")
         .agg(F.expr("count(*) AS n_cells"), F.expr("count(DISTINCT eid) AS n_participants"))
     )

@@ -30,7 +30,7 @@ def choice_flags(spark: SparkSession, input_dir: str) -> DataFrame:
     flags, _ = run_concurrently(spark, lambda: study.metadata.columns.where("flagged"), lambda: study.withdrawn)
     fields = flags.where("option_no = 1").selectExpr("field_id", "all_integer")
     codes = f"array_distinct(transform(cell_values, text -> {code_of('text')}))"
-    questions = study.basket.questions(study.metadata.dictionary.join(fields, "field_id"))
+    questions = study.basket.questions(study.metadata.settle(study.metadata.dictionary.join(fields, "field_id")))
     chosen = questions.selectExpr("eid", "field_id", "instance_id", f"explode({codes}) AS code")
     names = flags.selectExpr("field_id", "code", "table_name", "column_name")
     named = join_lookup(chosen, names, ["field_id", "code"], spread_by="eid")

@@ -41,7 +41,7 @@ def exclusion_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether each table is worth building, or holds nothing, one constant or just its cells' addresses."""
     study = Study(spark, input_dir)
     bindings, _ = run_concurrently(spark, lambda: study.metadata.bindings, lambda: study.withdrawn)
-    columns = pin(
+    columns = study.metadata.settle(
         study.metadata.dictionary.join(bindings.where("status IN ('bound', 'excluded')"), "field_id").selectExpr(
             "csv_position",
             "table_name",
@@ -64,13 +64,8 @@ def exclusion_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
 def array_usage(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many repeats of each array field are really used, to choose between row and column layout."""
     study = Study(spark, input_dir)
-    columns = pin(
-        study.answer_columns(
-            "max_array > 0",
-            "size(array_indexes) AS n_slots",
-            "row_number() OVER (PARTITION BY field_id, instance_id ORDER BY array_index) AS slot_no",
-        )
-    )
+    slot_no = "row_number() OVER (PARTITION BY field_id, instance_id ORDER BY array_index) AS slot_no"
+    columns = study.answer_columns("max_array > 0", "size(array_indexes) AS n_slots", slot_no)
     usage = (
         study.basket.melt(columns)
         .groupBy("eid", "field_id", "instance_id")
@@ -90,7 +85,7 @@ def array_usage(spark: SparkSession, input_dir: str) -> DataFrame:
 def answer_frequencies(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many participants chose each option of each choice question at each visit, and their share."""
     study = Study(spark, input_dir)
-    columns = pin(study.answer_columns(f"coded AND {IS_CHOICE}", *CODING))
+    columns = study.answer_columns(f"coded AND {IS_CHOICE}", *CODING)
     question = ["field_id", "instance_id"]
     # Answers repeat a lot, so each combination of them is counted first and then decoded once.
     combinations = study.basket.questions(columns).groupBy(*question, *CODING, "cell_values").count()
@@ -118,7 +113,7 @@ def category_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many fields, answers and distinct participants lie under each heading of the category tree."""
     study = Study(spark, input_dir)
     columns, branches = run_concurrently(
-        spark, lambda: pin(study.answer_columns("true", "category_id AS node")), lambda: study.metadata.branches
+        spark, lambda: study.answer_columns("true", "category_id AS node"), lambda: study.metadata.branches
     )
     own_cells = study.basket.melt(columns).groupBy("eid", "node").count()
     answers = (

@@ -114,7 +114,7 @@ def extract_sub_basket(
     branch = metadata.branches.where(f"ancestor = {category_id}").selectExpr("node AS category_id")
     fields = metadata.bindings.where("status = 'bound'").join(branch, "category_id", "left_semi")
     listed = metadata.dictionary.join(fields, "field_id", "left_semi").selectExpr(*CELL_ADDRESS)
-    wanted = sorted(map(Cell._make, fetch(listed)))
+    wanted = sorted(map(Cell._make, fetch(metadata.settle(listed))))
 
     records = study.basket.gather({(category_id,): wanted} if wanted else {}, "category_id bigint")
     narrow = materialise(records.selectExpr("eid", "cell_values AS texts"))

@@ -1,7 +1,7 @@
 """Trees and networks of any depth, in a number of passes that grows with the logarithm of their size."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unbasket.operators.lookups import join_lookup, pin
@@ -11,19 +11,26 @@ from unbasket.storage import materialise
 MAX_TASK_EDGES = 200_000
 
 
-def ancestors(links: DataFrame) -> DataFrame:
+def ancestors(links: DataFrame, helper: SparkSession | None = None) -> DataFrame:
     """From rows of ``node`` and ``parent``, each ``node`` with itself and every ``ancestor``, once.
 
     Each pass doubles the distance covered. Only shortest distances are kept, so cycles end too.
+    A ``helper`` session may compute the passes.
     """
+
+    def settled(frame: DataFrame) -> DataFrame:
+        """The frame's result without its plan, which would otherwise double with each pass."""
+        small = pin(frame, helper)
+        return small if small.isLocal() else materialise(frame)
+
     nearest = links.selectExpr("node", "stack(2, node, 0, nullif(parent, node), 1) AS (ancestor, steps)")
-    known, reach = _settled(nearest.where("ancestor IS NOT NULL")), 1
+    known, reach = settled(nearest.where("ancestor IS NOT NULL")), 1
     while not (farthest := known.where(f"steps = {reach}")).isEmpty():
         beyond = farthest.selectExpr("node", "ancestor AS via").join(
             known.selectExpr("node AS via", "ancestor", f"steps + {reach} AS steps"), "via"
         )
         paths = known.unionByName(beyond.drop("via"))
-        known = _settled(paths.groupBy("node", "ancestor").agg(F.expr("min(steps) AS steps")))
+        known = settled(paths.groupBy("node", "ancestor").agg(F.expr("min(steps) AS steps")))
         reach *= 2
     return known.drop("steps")
 
@@ -53,12 +60,6 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
     return components
 
 
-def _settled(frame: DataFrame) -> DataFrame:
-    """The frame's result without its plan, which would otherwise double with each pass."""
-    small = pin(frame)
-    return small if small.isLocal() else materialise(frame)
-
-
 def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 

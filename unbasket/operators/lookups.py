@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from unbasket.session import run_by
+
 MAX_SMALL_ROWS = 500_000
 MAX_SMALL_BYTES = 32 * 2**20
 
@@ -23,11 +25,11 @@ ROWS_PER_SALT = 1_000_000
 MAX_HOT_KEYS = 100_000
 
 
-def pin(frame: DataFrame) -> DataFrame:
-    """The frame as a computed local relation if it is small, and unchanged if it is not."""
+def pin(frame: DataFrame, helper: SparkSession | None = None) -> DataFrame:
+    """The frame as a local relation if it is small, else unchanged. A ``helper`` session may compute it."""
     if frame.isLocal():
         return frame
-    head = frame.limit(MAX_SMALL_ROWS + 1).toArrow()
+    head = run_by(helper or frame.sparkSession, frame).limit(MAX_SMALL_ROWS + 1).toArrow()
     if head.num_rows > MAX_SMALL_ROWS or head.nbytes > MAX_SMALL_BYTES:
         return frame
     return frame.sparkSession.createDataFrame(head, frame.schema.toNullable())

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 
 from unbasket.functions.values import trimmed
-from unbasket.operators.lookups import fetch, pin
+from unbasket.operators.lookups import fetch
 from unbasket.plans.columns import plan_columns, propose_names
 from unbasket.plans.documentation import DATE, IS_CHOICE, IS_NUMBER, TIME, coding_rows, order_codes
 from unbasket.plans.fields import number_columns
@@ -43,7 +43,7 @@ class LegacyMetadata(Metadata):
     @cached_property
     def codings(self) -> DataFrame:
         """A code marked as not selectable kept a trailing blank, which made its whole list one of texts."""
-        return pin(order_codes(coding_rows(self.pages), "code_text"))
+        return self.settle(order_codes(coding_rows(self.pages), "code_text"))
 
     @cached_property
     def layouts(self) -> DataFrame:
@@ -52,7 +52,7 @@ class LegacyMetadata(Metadata):
         excluded = settings.where("lower(value) = 'exclude' AND key = upper(key)")
         names = name_tables(self.categories)
         by_file = choose_layouts(names.selectExpr("category_id", "natural_name AS table_name"), settings)
-        return pin(
+        return self.settle(
             by_file.join(excluded.selectExpr("lower(key) AS table_name"), "table_name", "left_anti")
             .selectExpr("category_id", "table_name AS file_name", "layout")
             .join(names.selectExpr("category_id", "table_name"), "category_id")
@@ -67,13 +67,13 @@ class LegacyMetadata(Metadata):
             "IF(layout IN ('column_table', 'mixed'), 'columns', 'rows') AS array_mode",
         )
         files = self.layouts.selectExpr("table_name", "file_name")
-        return pin(with_table_traits(number_columns(fields)).join(files, "table_name"))
+        return self.settle(with_table_traits(number_columns(fields)).join(files, "table_name"))
 
     @cached_property
     def columns(self) -> DataFrame:
         """Names that were empty or still clashed after counting stayed so."""
         planned = plan_columns(self.fields.where("width > 0"), self.codings)
-        return propose_names(planned, self.reserved)
+        return self.settle(propose_names(planned, self.reserved))
 
 
 class LineForm(NamedTuple):

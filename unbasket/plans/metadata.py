@@ -1,6 +1,7 @@
 """The steps from a delivery's documentation and settings to its table plan, wired together."""
 
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
@@ -11,9 +12,15 @@ from unbasket.plans.columns import explain_codes, name_columns, plan_columns
 from unbasket.plans.fields import assign_types, bind, place_in_tables
 from unbasket.plans.layouts import choose_layouts, name_tables
 from unbasket.plans.tables import Table, planned_tables
-from unbasket.session import map_concurrently
+from unbasket.session import FEW_ROWS, helper_session, map_concurrently
 from unbasket.sources import lists
 from unbasket.sources.delivery import Delivery
+from unbasket.storage import size_in_bytes
+
+INPUTS = ("meta_pages", "field_lines", "config_lines")
+
+# Metadata files of up to this size in all are planned in single partitions.
+MAX_FEW_ROWS_BYTES = 8 * 2**20
 
 
 class Metadata:
@@ -25,12 +32,26 @@ class Metadata:
     def __init__(self, delivery: Delivery, rebuild: bool = False):
         self.delivery = delivery
         self.rebuild = rebuild
+        self._planner_lock, self._planner = Lock(), None
+
+    @property
+    def planner(self) -> SparkSession:
+        """The helper session that computes the steps."""
+        with self._planner_lock:
+            if self._planner is None:
+                size = sum(size_in_bytes(self.delivery.spark, self.delivery.path(name)) for name in INPUTS)
+                self._planner = helper_session(self.delivery.spark, FEW_ROWS if size <= MAX_FEW_ROWS_BYTES else None)
+            return self._planner
 
     def prepare(self, *steps: str) -> None:
         """Work out several independent steps side by side."""
         pending = [step for step in steps if step not in vars(self)]
         map_concurrently(self.delivery.spark, lambda step: getattr(self, step), pending)
 
+    def settle(self, frame: DataFrame) -> DataFrame:
+        """Compute a frame that is derived from the metadata alone, so that it can be used again and again."""
+        return pin(frame, self.planner)
+
     @cached_property
     def pages(self) -> DataFrame:
         return self.delivery.table("meta_pages")
@@ -41,11 +62,11 @@ class Metadata:
 
     @cached_property
     def dictionary(self) -> DataFrame:
-        return pin(documentation.read_dictionary(self.pages))
+        return self.settle(documentation.read_dictionary(self.pages))
 
     @cached_property
     def codings(self) -> DataFrame:
-        return pin(documentation.read_codings(self.pages))
+        return self.settle(documentation.read_codings(self.pages))
 
     @cached_property
     def categories(self) -> DataFrame:
@@ -54,30 +75,30 @@ class Metadata:
     @cached_property
     def branches(self) -> DataFrame:
         """Each category as ``node`` with every ``ancestor`` in whose branch it lies, itself included."""
-        return ancestors(self.categories.selectExpr("category_id AS node", "parent_id AS parent"))
+        return ancestors(self.categories.selectExpr("category_id AS node", "parent_id AS parent"), self.planner)
 
     @cached_property
     def catalogue(self) -> DataFrame:
         fields = documentation.read_catalogue(self.delivery.table("field_lines"))
-        return pin(fields.drop("base_type", "item_type", "units", "notes", "item_count"))
+        return self.settle(fields.drop("base_type", "item_type", "units", "notes", "item_count"))
 
     @cached_property
     def ignored(self) -> DataFrame:
-        return pin(lists.ignored_fields(self.config))
+        return self.settle(lists.ignored_fields(self.config))
 
     @cached_property
     def reserved(self) -> DataFrame:
-        return pin(lists.reserved_words(self.config))
+        return self.settle(lists.reserved_words(self.config))
 
     @cached_property
     def overrides(self) -> DataFrame:
-        return pin(lists.settings(self.config, "type_overrides"))
+        return self.settle(lists.settings(self.config, "type_overrides"))
 
     @cached_property
     def layouts(self) -> DataFrame:
         settings = lists.settings(self.config, "rebuild_tables" if self.rebuild else "table_settings")
         layouts = choose_layouts(name_tables(self.categories), settings)
-        return pin(layouts.where("named") if self.rebuild else layouts)
+        return self.settle(layouts.where("named") if self.rebuild else layouts)
 
     @cached_property
     def bindings(self) -> DataFrame:
@@ -100,7 +121,7 @@ class Metadata:
     def columns(self) -> DataFrame:
         """The named data columns of all tables."""
         self.prepare("fields", "reserved")
-        return pin(name_columns(plan_columns(self.fields, self.codings), self.reserved))
+        return self.settle(name_columns(plan_columns(self.fields, self.codings), self.reserved))
 
     @cached_property
     def tables(self) -> list[Table]:
@@ -108,4 +129,4 @@ class Metadata:
 
     @cached_property
     def code_dictionary(self) -> DataFrame:
-        return explain_codes(self.columns, self.codings)
+        return self.settle(explain_codes(self.columns, self.codings))

@@ -1,26 +1,40 @@
-"""Spark session defaults, and a way to keep a session busy with many small independent jobs."""
+"""Spark sessions and their settings, and a way to keep one busy with many small independent jobs."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 12
 
+# Otherwise executors look up classes over the network whenever they compile generated code, which takes several
+# times as long, and each stream starts Python workers of its own.
+SHARED_CLASSES = {"spark.sql.artifact.isolation.enabled": "false"}
+
+# For long plans over a few thousand rows, where compiling and scheduling would take nearly all of the time.
+FEW_ROWS = {
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.shuffle.partitions": "1",
+    "spark.sql.leafNodeDefaultParallelism": "1",
+}
+
 # None of these changes a result; the jobs also run on a session that was built elsewhere.
 DEFAULT_SETTINGS = {
+    **SHARED_CLASSES,
     "spark.app.name": "unbasket",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Every output table has generated code of its own, which overruns the default of 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # With one class loader for the whole application, generated code and Python workers are shared by streams too.
-    "spark.sql.artifact.isolation.enabled": "false",
     # A basket record is kilobytes long, so the default batch of 4096 rows takes too much memory.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Sketches are kept per column, and above this many groups Spark would sort their input instead.
@@ -37,9 +51,25 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
-def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def helper_session(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session like ``spark`` for internal steps that compile many plans. The caller's own is never changed."""
+    helper = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - helper.conf.getAll.items())
+    for key, value in {**inherited, **SHARED_CLASSES, **(settings or {})}.items():
+        # A builder can leave application-wide settings on a session, which no session is allowed to set.
+        with suppress(AnalysisException):
+            helper.conf.set(key, value)
+    return helper
+
+
+def run_by(session: SparkSession, frame: DataFrame) -> DataFrame:
+    """The same rows, to be computed under the settings of another session of the application."""
+    if frame.sparkSession is session:
+        return frame
+    return session.range(0).limit(0).select().unionByName(frame, allowMissingColumns=True)
+
+
+def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit the Spark work of ``action`` for all items side by side, under the caller's job group.
 
     Results keep the order of the items. After a failure no further item is started.

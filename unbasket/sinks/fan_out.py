@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from unbasket import storage
 from unbasket.operators.text_rows import typed_rows
 from unbasket.plans.tables import ROOT_TABLE, Table
-from unbasket.session import Result, map_concurrently
+from unbasket.session import Result, helper_session, map_concurrently
 
 # Files that are read once and whole don't repay the work of encoding and indexing them.
 SCRATCH_OPTIONS = {
@@ -27,6 +27,7 @@ class RowsByTable:
 
     def __init__(self, rows: DataFrame, folder: str, keep_together: Sequence[str] = ()):
         self.spark, self.folder, self.schema = rows.sparkSession, folder, rows.schema
+        self._helper = helper_session(self.spark)
         write_by_table(rows, folder, keep_together, **SCRATCH_OPTIONS)
         self._partitions = set(storage.subfolders(self.spark, folder))
 
@@ -39,7 +40,7 @@ class RowsByTable:
     def typed(self, table: Table, *extra: str) -> DataFrame:
         """The table's rows under its schema, followed by ``extra`` columns of the input."""
         folders = [f"{self.folder}/{partition_of(table.name)}"] if self.has_rows(table) else []
-        return typed_rows(self.spark.read.schema(self.schema).parquet(*folders), table, *extra)
+        return typed_rows(self._helper.read.schema(self.schema).parquet(*folders), table, *extra)
 
 
 @contextmanager

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unbasket.operators.basket import RECORD_VERSION, Basket
-from unbasket.operators.lookups import pin
 from unbasket.plans.documentation import CELL_ADDRESS
 from unbasket.session import run_concurrently
 from unbasket.sinks.merge_table import MergeTable
@@ -29,7 +28,7 @@ def stream_basket_cells(
     """
     output_dir = output_dir or new_folder(spark, "stream_basket_cells")
     study, table = Study(spark, input_dir), _cell_table(spark, output_dir)
-    columns, basket = pin(study.answer_columns()), study.basket
+    columns, basket = study.answer_columns(), study.basket
 
     def take_batch(lines: DataFrame, batch_no: int) -> None:
         arrived = basket.with_lines(lines)

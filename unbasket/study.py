@@ -60,7 +60,7 @@ class Study:
         """The basket columns of the bound fields that meet a condition, with attributes of their field."""
         fields, _ = run_concurrently(self.spark, lambda: self.metadata.typed_fields, lambda: self.withdrawn)
         columns = self.metadata.dictionary.join(fields.where(where), "field_id")
-        return columns.selectExpr("csv_position", *CELL_ADDRESS, *attributes)
+        return self.metadata.settle(columns.selectExpr("csv_position", *CELL_ADDRESS, *attributes))
 
     def answers(self, where: str = "true", *attributes: str) -> DataFrame:
         """One row per kept record and non-empty cell in :meth:`answer_columns`."""
