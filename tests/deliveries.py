@@ -157,7 +157,7 @@ CATEGORIES = [
     (10, "Cohort", (11, "Baseline"), (23, "Moved", (46, "Unasked"))),
     (20, "Clinic", (21, "Visits"), (22, "Visits?"), (23, "Size [µm] 5%"), (24, "Cuff"), (25, "Breath"), (26, "Tone")),
     (27, "2 card game"),
-    (30, "Survey", (31, "Habits", (32, "Diet", (33, "Jobs")))),
+    (30, "Lifestyle", (31, "Habits", (32, "Diet", (33, "Jobs")))),
     (0, "Unsorted", (99, "Unfiled")),
     (40, "Lab", (41, "Blood"), (42, "Genes"), (43, "Kin"), (45, "Links")),
     (51, "Linked", (52, "Summary", (51, "Circle"))),

@@ -36,11 +36,11 @@ def test_full_run_then_rebuild_then_new_schema(spark, awkward, expected_awkward,
     bad_lines = [row[:2] for row in results.ingest_basket(expected_awkward) if row[1] in ("ragged", "bad_id")]
     assert_same_rows(spark.read.parquet(f"{output}/quarantine").select("line_id", "reason"), bad_lines)
 
-    untouched = sorted(Path(output, "tables", "survey_habits").iterdir())
+    untouched = sorted(Path(output, "tables", "lifestyle_habits").iterdir())
     harmonise.rebuild_tables(spark, awkward, output, "life_cycle")
     rebuilt = Study(awkward, rebuild=True)
     assert_tables_hold(spark, "life_cycle", rebuilt)
-    assert sorted(Path(output, "tables", "survey_habits").iterdir()) == untouched
+    assert sorted(Path(output, "tables", "lifestyle_habits").iterdir()) == untouched
     other_codes = [row for row in results.code_dictionary(expected_awkward) if row[2] not in rebuilt.tables]
     assert_same_rows(spark.table("life_cycle.data_dictionary"), [*other_codes, *results.code_dictionary(rebuilt)])
 

@@ -16,16 +16,26 @@ from unbasket.sinks.csv_files import CsvFormat
 from unbasket.storage import new_folder, partition_name_sql, store, vacated
 from unbasket.study import Study
 
+_TEXT, _DATE = r"replace(text, '\'', '\'\'')", "replace(text, 'T', ' ')"
+
+# How the earlier loader printed a ``text`` in each style.
+PRINTED_TEXTS = {
+    "bare_text": _TEXT,
+    "quoted_text": f"""concat('"', {_TEXT}, '"')""",
+    "bare_date": _DATE,
+    "quoted_date": f"""concat('"', {_DATE}, '"')""",
+}
+
 
 class LegacyBasket(Basket):
     """Resent records counted as often as they came, and an id had to fit 32 bits but stayed as it was spelled."""
 
-    def _identified(self) -> DataFrame:
-        records = super()._identified().where("try_cast(eid AS int) IS NOT NULL")
+    def identified(self) -> DataFrame:
+        records = super().identified().where("try_cast(eid AS int) IS NOT NULL")
         consented = join_lookup(records, self.withdrawn, ["eid"], "left_anti", spread_by="line_id")
         return consented.withColumn("eid", F.expr("""replace(substring_index(line_text, ',', 1), '"', '')"""))
 
-    def _keep(self, records: DataFrame) -> DataFrame:
+    def keep(self, records: DataFrame) -> DataFrame:
         return records
 
 
@@ -87,10 +97,7 @@ def _lines(basket: Basket, forms: Sequence[LineForm], delimiter: str) -> DataFra
     schema = """target_table string, table_name string, instance_id int, array_index int,
                 keys array<string>, n_printed int"""
 
-    doubled = r"replace(text, '\'', '\'\'')"
-    altered = f"IF(endswith(sources[place].data_type, '_date'), replace(text, 'T', ' '), {doubled})"
-    printed = f"""IF(startswith(sources[place].data_type, 'quoted'), concat('"', {altered}, '"'), {altered})"""
-    rows = one_text_per_column(basket.text_rows(tables).drop("instance_id", "array_index"), tables, printed)
+    rows = one_text_per_column(basket.text_rows(tables).drop("instance_id", "array_index"), tables, PRINTED_TEXTS)
     line = f"concat_ws({literal(delimiter)}, eid, keys, array_join(texts, {literal(delimiter)}, ''))"
     return (
         join_lookup(rows, local_frame(rows.sparkSession, described, schema), ["target_table"], spread_by="line_id")

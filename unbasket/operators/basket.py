@@ -60,6 +60,15 @@ class Basket:
         """All lines but the headers, unchecked, with the ``eid`` they start with, if any."""
         return self.lines.where("line_no != 1").selectExpr("*", f"{once(csv_text.leading_id('line_text'))} AS eid")
 
+    def identified(self) -> DataFrame:
+        """The unchecked records that start with an id."""
+        return self.records().where("eid IS NOT NULL").selectExpr(*RECORD_COLUMNS, "line_text")
+
+    def keep(self, records: DataFrame) -> DataFrame:
+        """Of well-formed records, the kept ones."""
+        # Both sides hold each id once here, so the join has no hot key and reuses the shuffle before it.
+        return latest(records, ["eid"], RECORD_VERSION).join(self.withdrawn, "eid", "left_anti")
+
     def judge(self, records: DataFrame) -> DataFrame:
         """Add to records the ``reason`` to reject them, if any, and how many cells after the id are ``n_filled``."""
         return wide_records.count_filled_cells(records, self.width).selectExpr(
@@ -79,11 +88,11 @@ class Basket:
 
     def kept(self) -> DataFrame:
         """Each participant's kept record as a whole ``line_text``, with its ``n_filled``."""
-        return self._keep(self.judge(self.records()).where("reason IS NULL").drop("reason"))
+        return self.keep(self.judge(self.records()).where("reason IS NULL").drop("reason"))
 
     def filled_cells(self, positions: Iterable[int]) -> DataFrame:
         """``csv_position`` and ``cell_value`` of the kept records' id cells and non-empty cells at the positions."""
-        records = self._keep(wide_records.cells_by_position(self._identified(), self.width, [0, *positions]))
+        records = self.keep(wide_records.cells_by_position(self.identified(), self.width, [0, *positions]))
         return records.selectExpr(*RECORD_COLUMNS, "explode(cells) AS (csv_position, cell_value)")
 
     def melt(self, columns: DataFrame, how: str = "inner") -> DataFrame:
@@ -107,7 +116,7 @@ class Basket:
             [wide_records.Wanted(positions.get(cell, UNLISTED), cell.field_id in without_blanks) for cell in group]
             for group in groups.values()
         ]
-        records = self._keep(wide_records.cells_by_group(self._identified(), self.width, wanted))
+        records = self.keep(wide_records.cells_by_group(self.identified(), self.width, wanted))
         rows = records.selectExpr(*RECORD_COLUMNS, "explode(cells) AS (group_no, cell_values)")
         numbered = [(number, *key) for number, key in enumerate(groups)]
         keys = local_frame(rows.sparkSession, numbered, f"group_no int, {key_schema}")
@@ -166,13 +175,6 @@ class Basket:
             by_field[cell.field_id].append(cell)
         return by_field
 
-    def _identified(self) -> DataFrame:
-        return self.records().where("eid IS NOT NULL").selectExpr(*RECORD_COLUMNS, "line_text")
-
-    def _keep(self, records: DataFrame) -> DataFrame:
-        # Both sides hold each id once here, so the join has no hot key and reuses the shuffle before it.
-        return latest(records, ["eid"], RECORD_VERSION).join(self.withdrawn, "eid", "left_anti")
-
 
 def open_keys(cells: Iterable[Cell]) -> list[str]:
     """The names of the parts that any of the addresses leaves open."""

@@ -1,11 +1,12 @@
 """Reading text rows, which come from a basket or from staging, as the values of their tables' columns."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from unbasket.functions.sql import all_once, compiled_apart, literal, long_selection, mapped, once
-from unbasket.functions.values import TYPE_NUMBERS, USUAL_FORMS, fits_numbered_type, integer, read_as, trimmed
+from unbasket.functions.values import TYPE_NUMBERS, USUAL_FORMS, fits, fits_numbered_type, integer, read_as, trimmed
 from unbasket.operators.lookups import join_lookup, local_frame
 from unbasket.plans.tables import INTEGER_CODE, TEXT_CODE, Cell, Column, Table
 
@@ -16,6 +17,11 @@ _FITS = f"""({fits_numbered_type("text", "get(type_nos, place)")}
 # The places in such a row whose texts don't.
 UNFIT_PLACES = f"array_compact(transform(cell_values, (text, place) -> IF(text != '' AND NOT {_FITS}, place, NULL)))"
 
+# For each data type, an expression that keeps a ``text`` only if it fits.
+FITTING_TEXTS = {"string": "text", **{name: f"IF({fits('text', name)}, text, NULL)" for name in TYPE_NUMBERS}}
+
+_USUAL_TEXT_LENGTH = 1_000_000
+
 
 def typed_rows(rows: DataFrame, table: Table, *extra: str) -> DataFrame:
     """One table's text rows under its schema, followed by their ``extra`` columns."""
@@ -65,11 +71,14 @@ def doubtful_rows(rows: DataFrame, tables: Sequence[Table], also: str = "false")
     """The rows that may not fit one of the tables, and those that meet the condition ``also``.
 
     One pattern per table clears a whole row of values in their usual form, so few are left to check one by one.
+    The values are joined by a control character for this; one that holds it just makes its row doubtful.
     """
 
     def usual_form(column: Column) -> str:
-        any_text = rf"[^\x1f]{{0,{min(column.max_length, 2**30) if column.max_length is not None else ''}}}+"
-        return f"(?:{USUAL_FORMS[column.source_type]})?+" if column.source_type in USUAL_FORMS else any_text
+        if column.source_type in USUAL_FORMS:
+            return f"(?:{USUAL_FORMS[column.source_type]})?+"
+        longest = _USUAL_TEXT_LENGTH if column.max_length is None else min(column.max_length, _USUAL_TEXT_LENGTH)
+        return rf"[^\x1f]{{0,{longest}}}+"
 
     def is_usual(table: Table) -> str:
         pattern = r"\x1f".join(map(usual_form, table.sources.values()))
@@ -90,30 +99,36 @@ def unfit_values(rows: DataFrame, tables: Sequence[Table]) -> DataFrame:
     return described.selectExpr(*rows.columns, "cell_values[place] AS text", "sources[place] AS source")
 
 
-def one_text_per_column(rows: DataFrame, tables: Sequence[Table], plain: str = f"IF({_FITS}, text, NULL)") -> DataFrame:
-    """Replace ``cell_values`` by one text per column: 0 or 1 for a flag, else what ``plain`` makes of a text."""
+def one_text_per_column(
+    rows: DataFrame, tables: Sequence[Table], readers: Mapping[str, str] = FITTING_TEXTS
+) -> DataFrame:
+    """Replace a basket's ``cell_values`` by one text per column, in a single plan for all tables.
 
-    def described(table: Table, column: Column) -> tuple:
-        return table.places[column.sources[0]], len(column.sources), str(column.code) if column.is_flag else None
+    A flag gives 0 or 1. For any other column, ``readers`` has an expression in ``text`` under its data type.
+    """
+    readers = {**readers, **{kind: f"string({_code('text', kind)})" for kind in (INTEGER_CODE, TEXT_CODE)}}
+    reader_nos = {source_type: number for number, source_type in enumerate(readers)}
 
-    columns = local_frame(
-        rows.sparkSession,
-        [(table.name, [described(table, column) for column in table.columns]) for table in tables],
-        "target_table string, columns array<struct<place int, n_places int, code string>>",
-    )
-    checked = f"""CASE WHEN text IS NULL THEN NULL
-                       WHEN sources[place].data_type = '{INTEGER_CODE}' THEN string({_code("text", INTEGER_CODE)})
-                       WHEN sources[place].data_type = '{TEXT_CODE}' THEN {_code("text", TEXT_CODE)}
-                       ELSE {plain} END"""
-    value = """CASE WHEN column.code IS NULL THEN get(checked, column.place)
-                    WHEN array_contains(slice(checked, column.place + 1, column.n_places), column.code) THEN '1'
-                    ELSE '0' END"""
-    all_checked = f"transform(cell_values, (text, place) -> {checked})"
-    others = [name for name in rows.columns if name != "cell_values"]
+    def described(table: Table) -> tuple:
+        return (
+            table.name,
+            [reader_nos[column.source_type] for column in table.sources.values()],
+            [table.places[column.sources[0]] for column in table.columns],
+            [len(column.sources) for column in table.columns],
+            [str(column.code) if column.is_flag else None for column in table.columns],
+        )
+
+    schema = "target_table string, reader_nos array<int>, starts array<int>, sizes array<int>, codes array<string>"
+    descriptions = local_frame(rows.sparkSession, map(described, tables), schema)
+    cases = " ".join(f"WHEN reader_no = {number} THEN {reader}" for number, reader in enumerate(readers.values()))
+    texts = f"zip_with(cell_values, reader_nos, (text, reader_no) -> CASE WHEN text IS NULL THEN NULL {cases} END)"
+    value = """CASE WHEN code IS NULL THEN texts[starts[n]]
+                    WHEN array_contains(slice(texts, starts[n] + 1, sizes[n]), code) THEN '1' ELSE '0' END"""
     return (
-        join_lookup(with_sources(rows, tables), columns, ["target_table"], spread_by="eid")
-        .selectExpr(*others, "columns", f"{once(all_checked)} AS checked")
-        .selectExpr(*others, f"transform(columns, column -> {value}) AS cell_values")
+        join_lookup(rows, descriptions, ["target_table"], spread_by="eid")
+        .selectExpr("*", f"{once(texts)} AS texts")
+        .withColumn("cell_values", F.expr(f"transform(codes, (code, n) -> {value})"))
+        .selectExpr(*rows.columns)
     )
 
 
