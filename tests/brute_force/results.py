@@ -323,15 +323,15 @@ def exclusion_candidates(study):
 
 
 def cell_accounting(study):
-    def fate(field, text):
-        if field.status != "bound":
-            return field.status
+    def fate(field_id, text):
+        if (field := study.fields.get(field_id)) is None:
+            return study.bindings[field_id].status
         if field.flagged:
             return "unknown_code" if study.match(field.coding_id, text) is None else "flag"
         return "rejected" if read_as(text, field.data_type) is None else "stored"
 
     cells = ((code[0], text) for record in study.kept.values() for code, text in record.filled.items())
-    counts = Counter((field_id, fate(study.bindings[field_id], text)) for field_id, text in cells)
+    counts = Counter((field_id, fate(field_id, text)) for field_id, text in cells)
     return [(field_id, fate, study.bindings[field_id].table, n) for (field_id, fate), n in counts.items()]
 
 

@@ -5,6 +5,8 @@ from importlib.resources import files
 import pytest
 
 from tests.brute_force import results
+from tests.brute_force.study import Study
+from tests.deliveries import awkward_tables, write_delivery
 from tests.support import assert_same_rows, plain_sql_result
 from unbasket.cli import find_jobs
 
@@ -29,6 +31,13 @@ def test_job_agrees_with_plain_sql(spark, delivery, name):
     assert_same_rows(run(name, spark, delivery), plain_sql_result(JOBS[name], delivery))
 
 
+@pytest.mark.parametrize("name", ["basket_to_tables", "column_profile", "export_tables", "purge_withdrawn"])
+def test_a_delivery_may_have_its_metadata_before_any_data(spark, tmp_path, name):
+    folder = write_delivery(tmp_path, **awkward_tables() | {"basket_lines": [], "staged_rows": []})
+    expected = plain_sql_result(JOBS[name], folder) if name in WITH_SQL else getattr(results, name)(Study(folder))
+    assert_same_rows(run(name, spark, folder), expected)
+
+
 def test_the_awkward_delivery_gives_every_job_something_to_report(awkward, expected_awkward):
     assert [name for name in WITH_BRUTE_FORCE if not list(getattr(results, name)(expected_awkward))] == []
     assert [name for name in WITH_SQL if not plain_sql_result(JOBS[name], awkward)] == []

@@ -59,7 +59,8 @@ def purge_withdrawn(spark: SparkSession, input_dir: str, output_dir: str | None
             new_store, rows = RowStore(spark, f"{scratch}/stored_rows"), study.delivery.table("staged_rows")
             run_concurrently(spark, lambda: new_store.fill(rows), lambda: study.withdrawn)
             deleted = new_store.purge(study.withdrawn, f"{scratch}/purged")
-            publish(spark, new_store.folder, store.folder, "part")
+            if new_store.exists():
+                publish(spark, new_store.folder, store.folder, "part")
     remaining = store.read().groupBy("target_table").count()
     return deleted.join(remaining, "target_table", "left").selectExpr(
         "target_table", "n_before", "n_deleted", "coalesce(count, 0) AS n_after", "n_participants"

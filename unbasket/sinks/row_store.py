@@ -26,7 +26,8 @@ class RowStore:
 
     def read(self, *table_names: str) -> DataFrame:
         """The rows of some tables, or else of all."""
-        folders = [f"{self.folder}/{partition_of(name)}" for name in table_names] or [self.folder]
+        partitions = map(partition_of, table_names) if table_names else storage.subfolders(self.spark, self.folder)
+        folders = [f"{self.folder}/{partition}" for partition in partitions]
         return self.spark.read.schema(SCHEMAS["staged_rows"]).option("recursiveFileLookup", True).parquet(*folders)
 
     def purge(self, participants: DataFrame, archive: str) -> DataFrame:
