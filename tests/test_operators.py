@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.brute_force import results
 from tests.brute_force.study import grouped
@@ -14,12 +15,13 @@ from unbasket.operators import lookups, totals
 from unbasket.operators.clusters import cluster_points
 from unbasket.operators.cooccurrence import count_shared
 from unbasket.operators.graphs import ancestors, connected_components
-from unbasket.operators.lookups import fetch, join_lookup, local_frame
+from unbasket.operators.lookups import fetch, join_lookup, local_frame, measure
 from unbasket.operators.ranks import MIDDLES, QUARTILES, number_rows, running_total, values_at_ranks
 
 
 @pytest.fixture
-def nothing_is_small(monkeypatch):
+def nothing_is_small(monkeypatch, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     monkeypatch.setattr(lookups, "MAX_SMALL_ROWS", 1)
     monkeypatch.setattr(lookups, "ROWS_PER_SALT", 50)
 
@@ -35,6 +37,7 @@ def uncoalesced(spark, configure):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_large_lookup_gives_the_same_rows_as_a_plain_join(spark, nothing_is_small, how):
     rows = spark.range(900).selectExpr("CASE id % 4 WHEN 0 THEN 2 WHEN 1 THEN 3 WHEN 2 THEN id div 9 END AS key", "id")
+    rows = rows.selectExpr("*", "id AS _key", "id AS _salt", "id AS _salts")
     lookup = spark.range(0, 60, 2).selectExpr("int(id) AS key", "-id AS value")
     assert_same_rows(join_lookup(rows, lookup, ["key"], how, spread_by="id"), rows.join(lookup, "key", how))
 
@@ -46,6 +49,26 @@ def test_a_hot_key_is_spread_over_tasks(uncoalesced, nothing_is_small):
     assert sizes.total() == 6000 and max(sizes.values()) < 1200
 
 
+def test_a_large_lookup_is_computed_once(spark, nothing_is_small):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("bigint")
+    def counted(ids):
+        computed.add(len(ids))
+        return ids
+
+    lookup = spark.range(100).select(counted("id").alias("key"))
+    rows = spark.range(900).selectExpr("id % 3 AS key", "id")
+    assert join_lookup(rows, lookup, ["key"], spread_by="id").count() == 900
+    assert computed.value == 100
+
+
+def test_a_lookup_of_few_but_wide_rows_is_not_small(spark):
+    wide = measure(spark.range(40_000).selectExpr("id", "repeat('x', 1000) AS text", "array(id) AS ids"))
+    assert wide.n_rows == 40_000 and not wide.is_small
+    assert measure(spark.range(9).where("id < 0"))[1:] == (0, 0)
+
+
 def test_fetching_too_many_rows_fails_instead_of_cutting_them(spark, monkeypatch):
     monkeypatch.setattr(lookups, "MAX_FETCHED_ROWS", 10)
     with pytest.raises(ValueError, match="at most 10 rows"):
@@ -100,7 +123,7 @@ def test_components_of_a_long_chain_a_star_and_couples(spark):
     chain = random.Random(3).sample(range(400), 400)
     star, couples = range(1000, 1300), [(node, node + 1) for node in range(2000, 2040, 2)]
     edges = [*pairwise(chain), *((1150, node) for node in star), *couples, *couples]
-    found = connected_components(local_frame(spark, edges, "a bigint, b bigint"), max_task_edges=100)
+    found = connected_components(local_frame(spark, edges, "a bigint, b bigint"))
     members = grouped((component, node) for node, component in rows_of(found))
     assert sorted(map(sorted, members.values())) == [sorted(chain), list(star), *map(list, couples)]
 

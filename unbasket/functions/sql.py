@@ -27,6 +27,14 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(name: str, columns: Iterable[str]) -> str:
+    """A name for a working column that clashes with none of ``columns``."""
+    taken = {column.lower() for column in columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def once(expression: str) -> str:
     """Select a costly expression so that later filters read its result instead of repeating it."""
     return f"explode(array({expression}))"

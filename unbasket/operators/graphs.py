@@ -1,15 +1,11 @@
 """Trees and networks of any depth, in a number of passes that grows with the logarithm of their size."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unbasket.operators.lookups import join_lookup, pin
+from unbasket.operators.lookups import Lookup, join_lookup, local_frame, measure, pin
 from unbasket.storage import materialise
 
-# A network is contracted by joins until no more edges than this are left.
-MAX_TASK_EDGES = 200_000
-
 
 def ancestors(links: DataFrame, helper: SparkSession | None = None) -> DataFrame:
     """From rows of ``node`` and ``parent``, each ``node`` with itself and every ``ancestor``, once.
@@ -35,55 +31,39 @@ def ancestors(links: DataFrame, helper: SparkSession | None = None) -> DataFrame
     return known.drop("steps")
 
 
-def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """From edges between the numbers ``a`` and ``b``, each ``node`` with the id of its ``component``.
 
     In each pass a node takes the name of the neighbour with the lowest hash, or keeps its own, and equally
     named nodes merge (Bögeholz, Brand and Todor: In-database connected component analysis, ICDE 2020).
-    That shrinks chains and stars alike by a constant share, until the rest is small enough to finish at once.
+    That shrinks chains and stars alike by a constant share, until no edge is left. The id is one of the
+    component's nodes. A node without an edge to another gets no row.
     """
-    edges = materialise(_simple(edges))
-    renamings = []
-    while edges.count() > max_task_edges:
-        leaders = materialise(
-            edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
+    left, renamings = measure(_simple(edges)), []
+    while left.n_rows:
+        leaders = measure(
+            left.rows.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
             .groupBy("node")
             .agg(F.expr(f"min_by(neighbour, xxhash64({len(renamings)}, neighbour)) AS leader"))
         )
-        edges = materialise(_simple(_rename_and_turn(_rename_and_turn(edges, leaders), leaders)))
+        left = measure(_simple(_rename_and_turn(_rename_and_turn(left.rows, leaders), leaders)))
         renamings.append(leaders)
+    if not renamings:
+        return local_frame(edges.sparkSession, [], "node bigint, component bigint")
 
-    components = materialise(_union_find(edges))
+    components = renamings.pop()
     for leaders in reversed(renamings):
-        merged = join_lookup(leaders, components.toDF("leader", "component"), ["leader"], "left", spread_by="node")
-        components = materialise(merged.selectExpr("node", "coalesce(component, leader) AS component"))
-    return components
+        later = components.renamed("leader", "component")
+        merged = join_lookup(leaders.rows, later, ["leader"], "left", spread_by="node")
+        components = measure(merged.selectExpr("node", "coalesce(component, leader) AS component"))
+    return components.rows.toDF("node", "component")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _rename_and_turn(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _rename_and_turn(edges: DataFrame, leaders: Lookup) -> DataFrame:
     """Replace each edge's first end by its leader, and swap the ends."""
     renamed = join_lookup(edges.toDF("node", "other"), leaders, ["node"], spread_by="other")
     return renamed.selectExpr("other AS a", "leader AS b")
-
-
-def _union_find(few_edges: DataFrame) -> DataFrame:
-    def label_nodes(batches):
-        parents = {}
-
-        def root(node):
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = parents[parent]
-                node = parent
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parents[root(a)] = root(b)
-        columns = {"node": list(parents), "component": list(map(root, parents))}
-        yield pa.record_batch({name: pa.array(ids, pa.int64()) for name, ids in columns.items()})
-
-    return few_edges.coalesce(1).mapInArrow(label_nodes, "node bigint, component bigint")

@@ -1,18 +1,21 @@
 """Small frames and joins against them.
 
-Nothing is broadcast or brought to the Spark application's own process on trust. A frame is measured first,
-and a join whose lookup side turns out large becomes a shuffle join in which hot keys are split.
+Nothing is broadcast on trust. A lookup that grows with the data is computed once, into the shared folder, and
+measured by the tasks that write it. If it turns out large, the join shuffles and splits its hot keys.
 """
 
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField, StructType
 
+from unbasket.functions.sql import identifier, unused_name
 from unbasket.session import run_by
+from unbasket.storage import materialise
 
 MAX_SMALL_ROWS = 500_000
 MAX_SMALL_BYTES = 32 * 2**20
@@ -20,9 +23,38 @@ MAX_SMALL_BYTES = 32 * 2**20
 # The limit for frames that must be small, such as the list of a basket's columns.
 MAX_FETCHED_ROWS = 1_000_000
 
-# A key with more rows than this is split. Each key beyond the hottest ones holds a negligible share.
+# A key with more rows than this is split.
 ROWS_PER_SALT = 1_000_000
-MAX_HOT_KEYS = 100_000
+
+
+class Lookup(NamedTuple):
+    """Rows that are already computed, with their size."""
+
+    rows: DataFrame
+    n_rows: int
+    n_bytes: int
+
+    @property
+    def is_small(self) -> bool:
+        return self.n_rows <= MAX_SMALL_ROWS and self.n_bytes <= MAX_SMALL_BYTES
+
+    def renamed(self, *names: str) -> "Lookup":
+        return self._replace(rows=self.rows.toDF(*names))
+
+
+def measure(frame: DataFrame) -> Lookup:
+    """Compute a frame of any size once, for several joins. Only its size leaves the executors."""
+    size = Observation()
+    row_bytes = " + ".join(map(_value_bytes, frame.schema))
+    observed = frame.observe(size, F.expr("count(*) AS n_rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS n_bytes"))
+    return Lookup(materialise(observed), **size.get)
+
+
+def _value_bytes(column: StructField) -> str:
+    name = identifier(column.name)
+    if isinstance(column.dataType, StringType | BinaryType):
+        return f"8L + coalesce(octet_length({name}), 0)"
+    return "8L" if isinstance(column.dataType, AtomicType) else f"8L + coalesce(octet_length(string({name})), 0)"
 
 
 def pin(frame: DataFrame, helper: SparkSession | None = None) -> DataFrame:
@@ -51,37 +83,40 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: str
+    rows: DataFrame, lookup: DataFrame | Lookup, on: Sequence[str], how: str = "inner", *, spread_by: str | None = None
 ) -> DataFrame:
-    """Join many, possibly skewed, ``rows`` with a ``lookup`` that has few rows per key.
+    """Join many ``rows`` with a ``lookup`` that has few rows per key. ``how`` is inner, left, left_semi or left_anti.
 
-    ``how`` is inner, left, left_semi or left_anti. ``spread_by`` lists columns of ``rows`` that vary within
-    a key; their hash splits a hot key, the same way each time a task is retried.
+    If one key may hold many of the rows, ``spread_by`` lists columns of theirs that vary within a key. Their hash
+    splits a hot key, the same way each time a task is retried. That costs a pass over the keys of ``rows``.
     """
-    lookup = pin(lookup)
-    if lookup.isLocal():
-        return rows.join(F.broadcast(lookup), list(on), how)
-    return _join_salted(rows, lookup, list(on), how, spread_by)
+    if isinstance(lookup, DataFrame):
+        if lookup.isLocal():
+            return rows.join(F.broadcast(lookup), list(on), how)
+        lookup = measure(lookup)
+    if lookup.is_small:
+        return rows.join(F.broadcast(lookup.rows), list(on), how)
+    if spread_by and (hot := _hot_keys(rows, on)).n_rows:
+        return _join_salted(rows, lookup.rows, hot, list(on), how, spread_by)
+    return rows.join(lookup.rows, list(on), how)
 
 
-def _join_salted(rows: DataFrame, lookup: DataFrame, on: list[str], how: str, spread_by: str) -> DataFrame:
+def _hot_keys(rows: DataFrame, on: Sequence[str]) -> Lookup:
+    """The hash of each key that has to be split, with its number of ``_salts``: a row per million at most."""
+    counts = rows.groupBy(F.xxhash64(*on).alias("_key")).count()
+    return measure(counts.selectExpr("_key", f"int(ceil(count / {ROWS_PER_SALT})) AS _salts").where("_salts > 1"))
+
+
+def _join_salted(rows: DataFrame, lookup: DataFrame, hot: Lookup, on: list[str], how: str, spread_by: str) -> DataFrame:
     """A shuffle join that gives each hot key as many partitions as its row count calls for."""
-    key_hash = F.xxhash64(*on)
-    hottest = (
-        rows.groupBy(key_hash.alias("_key"))
-        .agg(F.expr(f"int(ceil(count(*) / {ROWS_PER_SALT})) AS _salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"))
-        .take(MAX_HOT_KEYS)
-    )
-    hot = F.broadcast(local_frame(rows.sparkSession, hottest, "_key bigint, _salts int"))
-
-    def salted(frame: DataFrame, salt: str) -> DataFrame:
-        marked = frame.withColumn("_key", key_hash).join(hot, "_key", "left")
-        return marked.select(*frame.columns, F.expr(f"{salt} AS _salt"))
+    key, salts, salt = (unused_name(name, rows.columns + lookup.columns) for name in ("_key", "_salts", "_salt"))
+
+    def salted(frame: DataFrame, choice: str) -> DataFrame:
+        marked = join_lookup(frame.withColumn(key, F.xxhash64(*on)), hot.renamed(key, salts), [key], "left")
+        return marked.selectExpr(*map(identifier, frame.columns), f"{choice} AS {salt}")
 
     # Equal keys only hash alike if they have the same type.
-    lookup = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in on})
-    spread = salted(rows, f"int(pmod(xxhash64({spread_by}), coalesce(_salts, 1)))")
-    copies = salted(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    return spread.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    lookup = lookup.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in on})
+    spread = salted(rows, f"int(pmod(xxhash64({spread_by}), coalesce({salts}, 1)))")
+    copies = salted(lookup, f"explode(sequence(0, coalesce({salts}, 1) - 1))")
+    return spread.join(copies, [*on, salt], how).drop(salt)

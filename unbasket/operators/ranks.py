@@ -59,21 +59,21 @@ def number_ranges(ranged: DataFrame, group: Sequence[str], name: str) -> DataFra
         .agg(F.expr("count(*) AS n"), F.expr("max(_serial) AS last_serial"))
         .selectExpr(*group, "_range", f"sum(n) OVER ({by_group} ORDER BY _range) - last_serial AS _offset")
     )
-    numbered = join_lookup(ranged, offsets, [*group, "_range"], spread_by="_serial")
+    numbered = join_lookup(ranged, offsets, [*group, "_range"])
     return numbered.selectExpr(*ranged.columns, f"_serial + _offset AS {name}")
 
 
 def running_total(rows: DataFrame, group: Sequence[str], order: str, amount: str, name: str) -> DataFrame:
     """Add the column ``name``: the sum of ``amount`` in the group up to the row. It works like :func:`number_rows`."""
     ranged = materialise(rows.repartitionByRange(*group, order).selectExpr("*", "spark_partition_id() AS _range"))
-    by_group = f"PARTITION BY {', '.join(group)}"
+    by_group = f"PARTITION BY {', '.join(group)}" if group else ""
     offsets = (
         ranged.groupBy(*group, "_range")
         .agg(F.expr(f"sum({amount}) AS own"))
         .selectExpr(*group, "_range", f"sum(own) OVER ({by_group} ORDER BY _range) - own AS _offset")
     )
-    total = f"_offset + sum({amount}) OVER ({by_group}, _range ORDER BY {order}) AS {name}"
-    return join_lookup(ranged, offsets, [*group, "_range"], spread_by=order).selectExpr(*rows.columns, total)
+    total = f"_offset + sum({amount}) OVER (PARTITION BY {', '.join([*group, '_range'])} ORDER BY {order}) AS {name}"
+    return join_lookup(ranged, offsets, [*group, "_range"]).selectExpr(*rows.columns, total)
 
 
 def values_at_ranks(rows: DataFrame, group: str, value: str, ranks: Mapping[str, Rank]) -> DataFrame:
