@@ -63,6 +63,11 @@ def as_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def as_strings(texts: pa.Array) -> list[str]:
+    """Null is empty, and bytes that aren't UTF-8 become the replacement character."""
+    return [(text or b"").decode(errors="replace") for text in texts.cast(pa.large_binary()).to_numpy(False)]
+
+
 def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 

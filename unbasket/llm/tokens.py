@@ -15,7 +15,7 @@ from unbasket.llm import ragged
 MAX_CACHE_BYTES = 48 * 2**20
 
 # A tokenizer's records take a hundred times the size of their text.
-_BYTES_PER_CALL = 2**16
+_CALL_BYTES = 2**16
 
 # Each kind of cut that split_fragments makes, next to the things that tokenizers are known to join across it.
 _PROBE = "It's a test, isn't it.\nYes:  12 345.\n\n  New York...\t(é) --\n x,y.z _ ? !\n"
@@ -45,10 +45,7 @@ def split_fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _apply(compute: Callable[[list[str]], list], texts: pa.Array, value_type: pa.DataType) -> pa.Array:
-    def computed(part: pa.Array) -> pa.Array:
-        return pa.array(compute([text.decode(errors="replace") for text in part.to_numpy(False)]), value_type)
-
-    return ragged.map_slices(computed, texts, _BYTES_PER_CALL)
+    return ragged.map_slices(lambda part: pa.array(compute(ragged.as_strings(part)), value_type), texts, _CALL_BYTES)
 
 
 class FragmentCache:
@@ -95,8 +92,7 @@ class TextEncoder:
         if self._cache:
             lists, offsets = self._cache.look_up(texts)
         else:
-            lists = _apply(self._encode_each, ragged.as_binary(*ragged.utf8(texts)), pa.list_(pa.uint32()))
-            offsets = np.arange(len(texts) + 1)
+            lists, offsets = _apply(self._encode_each, texts, pa.list_(pa.uint32())), np.arange(len(texts) + 1)
         ids, offsets = lists.flatten().to_numpy(), lists.offsets.to_numpy()[offsets].astype(np.int64)
         if end_id is None:
             return ids, offsets
