@@ -40,6 +40,14 @@ class Words(NamedTuple):
     def as_array(self) -> pa.Array:
         return ragged.as_binary(self.data, self.starts)
 
+    def hashes(self) -> np.ndarray:
+        """A cheap hash of each word, from its length and its first, middle and last byte."""
+        first, last = self.starts[:-1], self.starts[1:] - 2
+        hashes = (last - first).astype(np.uint32)
+        for places in (first, (first + last) // 2, last):
+            hashes = _mix(hashes << np.uint32(8) ^ self.data[places])
+        return hashes
+
 
 def split_words(texts: pa.Array, rule: bytes) -> Words:
     """The words of the texts under a :func:`word_rule`. Null has none."""
