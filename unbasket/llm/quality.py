@@ -88,6 +88,12 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRES
     return add_columns(docs, "score double, predicted int", lambda texts: ragged.map_slices(score, texts), "text")
 
 
+def keep_good_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows, unchanged, whose ``text`` scores ``threshold`` or more."""
+    scored = score_quality(docs.selectExpr("text", "struct(*) AS row"), model, threshold)
+    return scored.where("predicted = 1").select("row.*")
+
+
 def _feature_bags(features: Subwords, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each text its distinct buckets, and the share of its features that each has."""
     portions = [

@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unbasket.llm.decontamination import find_contamination
+from unbasket.llm.language import LanguageModel, fit_language_model, identify_languages, identify_page_languages
+from unbasket.llm.main_text import extract_main_text, fit_block_labeller
+from unbasket.llm.neighbours import nearest_neighbours
 from unbasket.llm.packing import best_two_fit, cut_pieces
 from unbasket.llm.quality import QualityModel, fit_quality_model, score_quality
 from unbasket.llm.simhash import near_duplicate_groups
+from unbasket.llm.token_counts import count_tokens, read_word_pieces
 from unbasket.llm.token_store import TokenStore
 from unbasket.llm.tokens import vocabulary_path
 from unbasket.storage import new_folder
@@ -15,6 +19,7 @@ SEQUENCE_LENGTH = 2048
 
 BYTE_TOKENIZER, BYTE_END_ID = "byte_bpe_50k.json", 0
 WORD_TOKENIZER, WORD_END_ID = "word_bpe_49k.json", 1
+WORD_PIECES = "piece_bpe_32k.model"
 
 # A quarter of the documents is never learned from, so that models can be measured on it.
 HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
@@ -37,6 +42,11 @@ def corpus_quality_model(spark: SparkSession, input_dir: str) -> QualityModel:
     return fit_quality_model(texts.join(labels.distinct(), "doc_id"))
 
 
+def corpus_language_model(spark: SparkSession, input_dir: str) -> LanguageModel:
+    """A model of ``documents.lang``, from the documents that aren't held out."""
+    return fit_language_model(read_table(spark, input_dir, "documents").where(f"NOT {HELD_OUT}"))
+
+
 def packed_pieces(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The sequence and offset of every piece of ``documents``, with a checksum in place of its ids."""
     pieces = document_pieces(read_table(spark, input_dir, "documents"), tokenizer_dir)
@@ -71,6 +81,39 @@ def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "predicted")
 
 
+def word_piece_counts(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The numbers of words, word pieces and unknown words in each of ``documents``."""
+    pieces = read_word_pieces(vocabulary_path(WORD_PIECES, tokenizer_dir))
+    return count_tokens(read_table(spark, input_dir, "documents").select("doc_id", "text"), pieces).drop("text")
+
+
+def embedding_neighbours(spark: SparkSession, input_dir: str, k: int = 20, query_every: int = 20) -> DataFrame:
+    """The ``k`` nearest of all ``embeddings``, for each whose id is divisible by ``query_every``."""
+    vectors = read_table(spark, input_dir, "embeddings")
+    return nearest_neighbours(vectors.where(f"vec_id % {query_every} = 0"), vectors, k)
+
+
+def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The main text of each of ``pages``."""
+    pages = read_table(spark, input_dir, "pages")
+    return extract_main_text(pages, fit_block_labeller(pages)).select("page_id", "url", "text", "n_chars")
+
+
+def corpus_languages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The language of each of ``pages`` and of ``documents``; a row has either a ``page_id`` or a ``doc_id``.
+
+    A document's source stands for its host. Its ``lang`` is what the model learns from, and so is no evidence here.
+    """
+    model = corpus_language_model(spark, input_dir)
+    pages = read_table(spark, input_dir, "pages").select("page_id", "url", "html")
+    docs = read_table(spark, input_dir, "documents").selectExpr("doc_id", "text", "'' AS declared", "source AS host")
+    return (
+        identify_page_languages(pages, model)
+        .unionByName(identify_languages(docs, model).drop("declared"), allowMissingColumns=True)
+        .select("page_id", "doc_id", "host", "declared", "text_language", "language", "confidence")
+    )
+
+
 def near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     """The fingerprint of each of ``documents`` in hexadecimal, and the id of its group of near-duplicates."""
     return near_duplicate_groups(read_table(spark, input_dir, "documents")).selectExpr(
