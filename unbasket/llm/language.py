@@ -104,10 +104,11 @@ def identify_languages(rows: DataFrame, model: LanguageModel, is_html: bool = Fa
     The texts are read once, and neither stored nor shuffled.
     """
     languages, added = model.languages, ("text", "language", "confidence", "text_language", "n_words")
+    declared = f"array_position(array({literals(languages)}), {_primary_tag('declared')})"
     inputs = rows.selectExpr(
         f"struct({', '.join(identifier(name) for name in rows.columns if name.lower() not in added)}) AS row",
         "text",
-        f"pmod(array_position(array({literals(languages)}), {_primary_tag('declared')}) - 1, {len(languages)}) AS claim",
+        f"pmod({declared} - 1, {len(languages)}) AS claim",
         "nullif(trim(BOTH '. ' FROM lower(host)), '') AS host",
     )
     scored = _add_text_evidence(inputs, model, is_html).drop("text")
@@ -118,7 +119,6 @@ def identify_languages(rows: DataFrame, model: LanguageModel, is_html: bool = Fa
     overall = np.sum([np.ones(len(languages)), *by_claim.values()], axis=0)
     claim_likelihoods = ", ".join(map(_array, _claim_likelihoods(by_claim, len(languages))))
 
-    prior = f"coalesce(zip_with(mass, votes, (all, own) -> greatest(all - own, 1e-9D)), {_array(overall)})"
     claimed = f"coalesce(get(array({claim_likelihoods}), claim), {_array(np.ones(len(languages)))})"
     joint = "transform(arrays_zip(likelihoods, prior, claimed), x -> x.likelihoods * x.prior * x.claimed)"
 
@@ -127,7 +127,8 @@ def identify_languages(rows: DataFrame, model: LanguageModel, is_html: bool = Fa
 
     return (
         join_lookup(scored, _host_masses(scored, languages, overall), ["host"], "left", spread_by="serial")
-        .selectExpr("*", f"{prior} AS prior", f"{claimed} AS claimed")
+        .withColumn("mass", F.expr(f"coalesce(mass, {_array(overall)})"))
+        .selectExpr("*", f"{_mass_without('votes')} AS prior", f"{claimed} AS claimed")
         .selectExpr("*", f"{joint} AS joint")
         .selectExpr(
             "row.*",
@@ -203,7 +204,7 @@ def _host_masses(scored: DataFrame, languages: list[str], overall: np.ndarray) -
 
     def smoothed(members: DataFrame, key: str, odds: str = "1") -> DataFrame:
         """From each member's ``votes`` and its parent's ``mass``, the member's own mass."""
-        above = f"transform(zip_with(mass, {handed_up}, (all, own) -> greatest(all - own, 1e-9D)), (x, i) -> x * {odds})"
+        above = f"transform({_mass_without(handed_up)}, (x, i) -> x * {odds})"
         mass = f"zip_with(votes, above, (vote, x) -> vote + {SMOOTHING} * x / {_sum('above')})"
         return members.selectExpr(key, "votes", f"{above} AS above").selectExpr(key, f"{mass} AS mass")
 
@@ -215,13 +216,17 @@ def _host_masses(scored: DataFrame, languages: list[str], overall: np.ndarray) -
         .withColumn("suffix", F.regexp_extract("domain", rf"^[^.]+\.({_SUFFIX})", 1))
     )
     domains = parents(hosts, "domain", "suffix")
-    main = {suffix: number for number, language in enumerate(languages) for suffix in SUFFIXES.get(language, "").split()}
+    main = {suffix: number for number, code in enumerate(languages) for suffix in SUFFIXES.get(code, "").split()}
     odds = f"""IF(i = {mapped("substring_index(suffix, '.', -1)", main)}, {SUFFIX_ODDS}, 1)"""
     by_suffix = smoothed(parents(domains, "suffix").withColumn("mass", F.expr(_array(overall))), "suffix", odds)
     by_domain = smoothed(join_lookup(domains, by_suffix, ["suffix"], spread_by="domain"), "domain")
     return smoothed(join_lookup(hosts, by_domain, ["domain"], spread_by="host"), "host")
 
 
+def _mass_without(own_votes: str) -> str:
+    return f"zip_with(mass, {own_votes}, (whole, own) -> greatest(whole - own, 1e-9D))"
+
+
 def _primary_tag(tag: str) -> str:
     """``en`` for ``en-GB`` and the like."""
     return f"nullif(regexp_extract(lower({tag}), '[a-z]+', 0), '')"
