@@ -73,43 +73,42 @@ def add_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Dat
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """For each row with ``doc_id`` and ``text``: ``doc_id``, ``text_hash``, ``fingerprint`` and ``component_id``.
+    """For each row's ``doc_id`` and ``text``: the id, a ``text_hash``, the ``fingerprint`` and the ``component_id``.
 
     Fingerprints are linked if they differ in at most ``max_distance`` bits, and the component's id is the smallest
-    ``doc_id`` that a chain of links reaches. Texts without words form a group like any other. A row with a null id
-    takes part, but names no component. Rows that share an id are linked only if their texts are.
+    ``doc_id`` that a chain of links reaches. ``is_first`` marks that document; if several of the group's texts have
+    its id, the one with the lowest hash. Texts without words form a group like any other. Null ids take part and
+    come last. Rows that share an id are linked only if their texts are.
     """
     fingerprinted = add_fingerprints(docs.select("doc_id", "text"), shingle_words)
     prints = materialise(fingerprinted.selectExpr("doc_id", "xxhash64(text) AS text_hash", "fingerprint"))
+    document = "struct(doc_id IS NULL AS lacks_id, doc_id, text_hash)"
     # From here on, any number of copies is one row.
-    classes = materialise(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("own_id"), F.count("*").alias("n")))
+    classes = materialise(prints.groupBy("fingerprint").agg(F.expr(f"min({document}) AS own"), F.expr("count(*) AS n")))
     linked = connected_components(near_links(classes, max_distance)).toDF("fingerprint", "component")
     grouped = materialise(
         classes.join(linked, "fingerprint", "left")
         .where("n > 1 OR component IS NOT NULL")
-        .selectExpr("fingerprint", "own_id", "coalesce(component, fingerprint) AS component")
+        .selectExpr("fingerprint", "own", "coalesce(component, fingerprint) AS component")
     )
-    names = grouped.groupBy("component").agg(F.min("own_id").alias("component_id"))
-    named = join_lookup(grouped, names, ["component"], spread_by="fingerprint").select("fingerprint", "component_id")
-    return join_lookup(prints, named, ["fingerprint"], "left", spread_by="doc_id").selectExpr(
-        "doc_id", "text_hash", "fingerprint", "coalesce(component_id, doc_id) AS component_id"
+    heads = grouped.groupBy("component").agg(F.min("own").alias("head"))
+    headed = join_lookup(grouped, heads, ["component"], spread_by="fingerprint").select("fingerprint", "head")
+    return join_lookup(prints, headed, ["fingerprint"], "left", spread_by="doc_id").selectExpr(
+        *prints.columns,
+        "coalesce(head.doc_id, doc_id) AS component_id",
+        f"head IS NULL OR head = {document} AS is_first",
     )
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """One unchanged row for each ``component_id`` of :func:`near_duplicate_groups`: the document with that id.
-
-    If several rows have that id, one of them stays. A row with a null id goes if its group has a document with
-    an id, and otherwise stays, once per text.
-    """
-    is_first = F.expr("doc_id <=> component_id")
+    """Exactly one unchanged row of each group of :func:`near_duplicate_groups`: its first, even if that is repeated."""
     row_key = F.expr("concat_ws(' ', doc_id, text_hash)").alias("row_key")
     exceptions = measure(
         near_duplicate_groups(docs, shingle_words, max_distance)
         .groupBy(row_key)
-        .agg(F.bool_or(is_first).alias("stays"), F.count("*").alias("n_rows"))
+        .agg(F.bool_or("is_first").alias("stays"), F.count("*").alias("n_rows"))
         .where("NOT stays OR n_rows > 1")
         .select("row_key", "stays")
     )
