@@ -29,7 +29,7 @@ _FURNITURE_MARKS = frozenset(mark for marks in FURNITURE.values() for mark in ma
 _MARKS_THAT_ARE_TAGS = frozenset("article main nav menu header footer aside dialog form button select search".split())
 
 # A private-use character, by which the article's blocks are known after a made-up page is parsed.
-_IN_ARTICLE = ""
+_IN_ARTICLE = "\ue000"
 
 
 class _Zone(Enum):
@@ -45,9 +45,10 @@ def labels_from_markup(page: Page) -> list[bool] | None:
         zones = [_Zone.OUTSIDE]
         for element in page.elements[1:]:
             zone, furniture = zones[element.parent], _FURNITURE_MARKS.intersection(element.marks)
+            is_headline = zone is _Zone.CONTENT_HEADER and element.tag == "h1"
             if furniture:
                 zone = _Zone.CONTENT_HEADER if zone is _Zone.CONTENT and furniture == {"header"} else _Zone.FURNITURE
-            elif zone is _Zone.OUTSIDE and content in element.marks or (zone, element.tag) == (_Zone.CONTENT_HEADER, "h1"):
+            elif is_headline or zone is _Zone.OUTSIDE and content in element.marks:
                 zone = _Zone.CONTENT
             zones.append(zone)
         if any(labels := [zones[block.element] is _Zone.CONTENT for block in page.blocks]):
@@ -66,12 +67,13 @@ class PageMaker:
     def page(self) -> tuple[Page, list[bool]]:
         """A new page, and for each block whether it belongs to the article."""
         self._share_named = self._random.choice([1.0, 1.0, 0.2])
-        middle = self._named(CONTENT[:1] * 4 + CONTENT, self._article()) + self._some(0.35, "comments", "sidebar", "form")
+        middle = self._named(CONTENT[:1] * 4 + CONTENT, self._article())
+        middle += self._some(0.35, "comments", "sidebar", "form")
         if self._random.random() < 0.3 * self._share_named:
             middle = f"<main>{self._some(0.3, 'menu')}{middle}</main>"
         before = self._some(0.5, "notice", "header", "menu", "advert") + self._some(0.2, "sidebar", "form")
-        html = before + middle + self._some(0.3, "sidebar", "advert") + self._some(0.8, "footer") + self._some(0.2, "notice")
-        page = parse_page(self._random.choice([html, f"<div>{html}</div>"]))
+        after = self._some(0.3, "sidebar", "advert") + self._some(0.8, "footer") + self._some(0.2, "notice")
+        page = parse_page(self._inside(["body", "div"], before + middle + after))
         blocks = [block._replace(text=block.text.replace(_IN_ARTICLE, "")) for block in page.blocks]
         return page._replace(blocks=blocks), [_IN_ARTICLE in block.text for block in page.blocks]
 
@@ -85,8 +87,8 @@ class PageMaker:
             (2, lambda: f"<p>{_IN_ARTICLE}{self._words(20)} <a>{self._words(6)}</a></p>"),
             (2, lambda: own(self._random.choice(["h2", "h2", "h3", "h4"]), 8) + own(paragraph)),
             (1, lambda: own(self._random.choice(["blockquote", "pre", "figcaption", "dd", "dt"]))),
-            (1, lambda: "<{0}>{1}</{0}>".format(self._random.choice(["section", "blockquote", "div"]), own("p", count=2))),
-            (1, lambda: "<{0}>{1}</{0}>".format(self._random.choice(["ul", "ol"]), own("li", 15, 3))),
+            (1, lambda: self._inside(["section", "blockquote", "div"], own("p", count=2))),
+            (1, lambda: self._inside(["ul", "ol"], own("li", 15, 3))),
             (1, lambda: f"<table><tr>{own('th', 2, 2)}<tr>{own('td', 4, 2)}</table>"),
             (1, lambda: f"{_IN_ARTICLE}{self._words()}<hr>"),
             (2, lambda: self._furniture(self._random.choice(list(FURNITURE)), is_named=True)),
@@ -104,7 +106,8 @@ class PageMaker:
         count, line, label = self._random.randint(1, 5), self._words(25), self._words(3)
         links = [f"<a>{self._words(8 if kind == 'sidebar' else 2)}</a> " for _ in range(count)]
         listed = self._random.choice(["".join(links), *2 * [f"<ul><li>{'<li>'.join(links)}</ul>"]])
-        remarks = "".join(f"<div>{link}<p>{self._words(60)}</p></div>" for link in links)
+        holder = self._random.choice(["div", "div", "li", "article"])
+        remarks = "".join(f"<{holder}>{link}<p>{self._words(60)}</p></{holder}>" for link in links)
         bodies = {
             "menu": [listed],
             "header": [f"<h1>{links[0]}</h1>{line}", f"<h1>{label}</h1>", label + listed],
@@ -113,7 +116,7 @@ class PageMaker:
             "notice": [f"<p>We use cookies. {line}</p><button>Accept</button>", f"<p>{line}</p>", line],
             "advert": [line, f"<a>{line}</a>", f"<p>{line}</p>"],
             "form": [f"{line}<button>Subscribe</button>", f"<p>{line}</p><select><option>{label}</select>", label],
-            "comments": [f"<h3>Comments</h3>{remarks}", remarks, remarks.replace("div>", "li>")],
+            "comments": [f"<h3>Comments</h3>{remarks}", remarks, f"<p>{self._words()}<p>{line}</p>"],
         }
         return self._named(FURNITURE[kind], self._random.choice(bodies[kind]), is_named)
 
@@ -122,12 +125,14 @@ class PageMaker:
         mark = self._random.choice([marks[0], *marks])
         if not is_named and self._random.random() >= self._share_named:
             return f"<div>{inner}</div>"
-        if marks is not CONTENT and self._random.random() < 0.15:
-            inner = inner.replace("div>", "article>")
         if mark in _MARKS_THAT_ARE_TAGS and self._random.random() < 0.7:
             return f"<{mark}>{inner}</{mark}>"
         tag = self._random.choice(["div", "div", "section", "div" if "<" in inner else "p"])
         return f'<{tag} class="{mark}">{inner}</{tag}>'
 
+    def _inside(self, tags: Sequence[str], inner: str) -> str:
+        tag = self._random.choice(tags)
+        return f"<{tag}>{inner}</{tag}>"
+
     def _words(self, most: int | None = None) -> str:
         return " ".join(self._random.choice(self._paragraphs)[: self._random.randint(1, most or 400)])

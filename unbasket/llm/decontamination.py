@@ -118,7 +118,8 @@ class WuManber:
         sizes = np.searchsorted(self.keys, keys, side="right") - first
         found, steps = [], np.arange(self.length)
         for part in ragged.slices(sizes, _COMPARISONS_AT_ONCE):
-            begins, patterns = np.repeat(places[part], sizes[part]), self.by_key[ragged.ranges(first[part], sizes[part])]
+            begins = np.repeat(places[part], sizes[part])
+            patterns = self.by_key[ragged.ranges(first[part], sizes[part])]
             is_equal = (text[begins[:, None] + steps] == self.symbols[self.starts[patterns, None] + steps]).all(axis=1)
             found.append([begins[is_equal], patterns[is_equal]])
         return tuple(np.concatenate(found, axis=1))

@@ -102,7 +102,7 @@ def visible_text(html: str | None) -> str:
 
 
 def _decoded(text: str) -> str:
-    return unescape(_OVERLONG_NUMBER.sub("�", text)) if "&" in text else text
+    return unescape(_OVERLONG_NUMBER.sub("\ufffd", text)) if "&" in text else text
 
 
 def _attribute_marks(attributes: str) -> list[str]:

@@ -6,9 +6,9 @@ import numpy as np
 
 
 class KdTree(NamedTuple):
-    """Node ``n`` covers the box from ``lows[n]`` to ``highs[n]``, and is cut along ``axes[n]`` into ``2n`` and ``2n + 1``.
+    """Node ``n`` covers the box from ``lows[n]`` to ``highs[n]``.
 
-    The root is node 1. Leaves are numbered from 0.
+    It is cut along ``axes[n]`` into the nodes ``2n`` and ``2n + 1``. The root is node 1. Leaves are numbered from 0.
     """
 
     depth: int

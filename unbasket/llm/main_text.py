@@ -44,7 +44,8 @@ class BlockLabeller:
         """For each block of each page, whether it is main text."""
         embedded = [self.network.embed(features) for features in self.features(pages)]
         lengths = np.array([len(page.blocks) for page in pages])
-        is_main = iter((self.network.probabilities(np.concatenate(embedded), lengths) > 0.5).tolist() if embedded else ())
+        probabilities = self.network.probabilities(np.concatenate(embedded), lengths) if embedded else np.empty(0)
+        is_main = iter((probabilities > 0.5).tolist())
         return [list(islice(is_main, length)) for length in lengths]
 
     def features(self, pages: Sequence[Page]) -> Iterator[np.ndarray]:

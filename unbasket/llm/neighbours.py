@@ -220,7 +220,7 @@ def _add_home_shard(rows: DataFrame, layout: Broadcast, are_queries: bool) -> Da
 
 
 def _search_shard(batches: Iterable[pa.RecordBatch], layout: Layout, k: int, is_home: bool) -> Iterator[pa.RecordBatch]:
-    """Rows of ``_FOUND``. A task receives its shard's members first, and then any number of queries with a ``bound``."""
+    """Rows of ``_FOUND``. A task receives its shard's members, and then any number of queries with a ``bound``."""
     projection, held, index = layout.projection, [], None
     for batch in batches:
         n_members = batch["bound"].null_count

@@ -45,7 +45,8 @@ def format_preferences(
     """
     turns = _turns(chosen, "chosen", turns_per_part).unionByName(_turns(rejected, "rejected", turns_per_part))
     compared = _compare(turns)
-    if (long_pairs := measure(turns.where(f"turn < 0 OR turn >= {turns_per_part}").select("pair_id").distinct())).n_rows:
+    long_pairs = measure(turns.where(f"turn < 0 OR turn >= {turns_per_part}").select("pair_id").distinct())
+    if long_pairs.n_rows:
         long_parts = _compare(join_lookup(turns, long_pairs, ["pair_id"], "left_semi", spread_by="part"))
         forks = long_parts.where("chosen != rejected").groupBy("pair_id").agg(F.min("part").alias("fork"))
         compared = join_lookup(compared, forks, ["pair_id"], "left", spread_by="part")
