@@ -43,18 +43,3 @@ def once(expression: str) -> str:
 def all_once(named_expressions: Iterable[str]) -> str:
     """:func:`once` for several columns."""
     return f"inline(array(struct({', '.join(named_expressions)})))"
-
-
-def compiled_apart(expression: str) -> str:
-    """The same value, for a projection or filter that generates a lot of code.
-
-    Spark fuses a stage into one Java method, and the JVM never optimises one above 8000 bytes. An operator
-    with a lambda in it is compiled on its own, into small methods, so this adds an idle one.
-    """
-    return f"IF(exists(array(true), it -> it), {expression}, NULL)"
-
-
-def long_selection(expressions: Mapping[str, str]) -> list[str]:
-    """A select list of named expressions that is :func:`compiled_apart`."""
-    (first_name, first), *others = expressions.items()
-    return [f"{expression} AS {name}" for name, expression in [(first_name, compiled_apart(first)), *others]]

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unbasket.functions.sql import all_once, compiled_apart, literal, long_selection, mapped, once
+from unbasket.functions.sql import all_once, literal, mapped, once
 from unbasket.functions.values import TYPE_NUMBERS, USUAL_FORMS, fits, fits_numbered_type, integer, read_as, trimmed
 from unbasket.operators.lookups import join_lookup, local_frame
 from unbasket.plans.tables import INTEGER_CODE, TEXT_CODE, Cell, Column, Table
@@ -34,8 +34,8 @@ def typed_rows(rows: DataFrame, table: Table, *extra: str) -> DataFrame:
     answers = {sources: f"answers_{number}" for number, sources in enumerate(questions)}
     if questions:
         codes = (", ".join(_code(text, flag.source_type) for text in texts(flag)) for flag in questions.values())
-        arrays = {name: f"array({given})" for name, given in zip(answers.values(), codes)}
-        rows = rows.selectExpr(*table.keys, *extra, "cell_values", *long_selection(arrays))
+        arrays = (f"array({given}) AS {name}" for name, given in zip(answers.values(), codes))
+        rows = rows.selectExpr(*table.keys, *extra, "cell_values", *arrays)
 
     def value(column: Column) -> str:
         if column.is_flag:
@@ -44,7 +44,7 @@ def typed_rows(rows: DataFrame, table: Table, *extra: str) -> DataFrame:
         typed = read_as(text, column.data_type)
         return typed if column.max_length is None else f"IF(length({text}) > {column.max_length}, NULL, {typed})"
 
-    values = long_selection({f"column_{number}": value(column) for number, column in enumerate(table.columns)})
+    values = (f"{value(column)} AS column_{number}" for number, column in enumerate(table.columns))
     return rows.selectExpr(*table.keys, *values, *extra).toDF(*table.schema.names, *extra)
 
 
@@ -88,7 +88,7 @@ def doubtful_rows(rows: DataFrame, tables: Sequence[Table], also: str = "false")
     cases = " ".join(f"WHEN table_no = {number} THEN {is_usual(table)}" for number, table in enumerate(tables))
     return (
         rows.selectExpr("*", all_once([f"{table_no} AS table_no", "array_join(cell_values, chr(31), '') AS joined"]))
-        .where(compiled_apart(f"({also}) OR NOT CASE WHEN table_no IS NULL THEN false {cases} END"))
+        .where(f"({also}) OR NOT CASE WHEN table_no IS NULL THEN false {cases} END")
         .drop("table_no", "joined")
     )
 

@@ -15,12 +15,6 @@ from unbasket.plans.tables import Table, planned_tables
 from unbasket.session import FEW_ROWS, helper_session, map_concurrently
 from unbasket.sources import lists
 from unbasket.sources.delivery import Delivery
-from unbasket.storage import size_in_bytes
-
-INPUTS = ("meta_pages", "field_lines", "config_lines")
-
-# Metadata files of up to this size in all are planned in single partitions.
-MAX_FEW_ROWS_BYTES = 8 * 2**20
 
 
 class Metadata:
@@ -36,11 +30,10 @@ class Metadata:
 
     @property
     def planner(self) -> SparkSession:
-        """The helper session that computes the steps."""
+        """The helper session that computes the steps. They describe columns, and don't grow with the participants."""
         with self._planner_lock:
             if self._planner is None:
-                size = sum(size_in_bytes(self.delivery.spark, self.delivery.path(name)) for name in INPUTS)
-                self._planner = helper_session(self.delivery.spark, FEW_ROWS if size <= MAX_FEW_ROWS_BYTES else None)
+                self._planner = helper_session(self.delivery.spark, FEW_ROWS)
             return self._planner
 
     def prepare(self, *steps: str) -> None:

@@ -1,5 +1,6 @@
 """Spark sessions and their settings, and a way to keep one busy with many small independent jobs."""
 
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
@@ -14,9 +15,13 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 12
 
-# Otherwise executors look up classes over the network whenever they compile generated code, which takes several
-# times as long, and each stream starts Python workers of its own.
-SHARED_CLASSES = {"spark.sql.artifact.isolation.enabled": "false"}
+GENERATED_CODE = {
+    # Otherwise executors look up classes over the network whenever they compile generated code, which takes several
+    # times as long, and each stream starts Python workers of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM never optimises a method of more bytes, so a stage that types many columns is better left unfused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 # For long plans over a few thousand rows, where compiling and scheduling would take nearly all of the time.
 FEW_ROWS = {
@@ -29,7 +34,7 @@ FEW_ROWS = {
 
 # None of these changes a result; the jobs also run on a session that was built elsewhere.
 DEFAULT_SETTINGS = {
-    **SHARED_CLASSES,
+    **GENERATED_CODE,
     "spark.app.name": "unbasket",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -55,7 +60,7 @@ def helper_session(spark: SparkSession, settings: Mapping[str, str] | None = Non
     """A session like ``spark`` for internal steps that compile many plans. The caller's own is never changed."""
     helper = spark.newSession()
     inherited = dict(spark.conf.getAll.items() - helper.conf.getAll.items())
-    for key, value in {**inherited, **SHARED_CLASSES, **(settings or {})}.items():
+    for key, value in {**inherited, **GENERATED_CODE, **(settings or {})}.items():
         # A builder can leave application-wide settings on a session, which no session is allowed to set.
         with suppress(AnalysisException):
             helper.conf.set(key, value)
@@ -66,7 +71,12 @@ def run_by(session: SparkSession, frame: DataFrame) -> DataFrame:
     """The same rows, to be computed under the settings of another session of the application."""
     if frame.sparkSession is session:
         return frame
-    return session.range(0).limit(0).select().unionByName(frame, allowMissingColumns=True)
+    view = f"unbasket_{uuid.uuid4().hex}"
+    frame.createGlobalTempView(view)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)
 
 
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

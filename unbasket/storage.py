@@ -99,12 +99,6 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def size_in_bytes(spark: SparkSession, location: str) -> int:
-    """The size of a file, or of all files below a folder; 0 if it is missing."""
-    file_system, path = _resolve(spark, location)
-    return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
-
-
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the folders in ``folder``, hidden ones aside; none if it is missing."""
     file_system, path = _resolve(spark, folder)
