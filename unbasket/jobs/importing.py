@@ -11,12 +11,7 @@ from unbasket.storage import exists, new_folder, store
 REQUIRED_INPUTS = ("basket", "fields.tsv", "pages", "withdrawals")
 
 
-def import_files(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    max_record_lines: int = raw_files.MAX_RECORD_LINES,
-) -> DataFrame:
+def import_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn a folder of raw files into a delivery in ``output_dir``. Returns the size of each table.
 
     The folder holds ``basket/`` with CSV files, the catalogue ``fields.tsv``, ``pages/`` with files named
@@ -28,7 +23,7 @@ def import_files(
     delivery = Delivery(spark, output_dir or new_folder(spark, "import_files"))
     catalogue = raw_files.read_numbered_lines(spark, f"{input_dir}/fields.tsv")
     tables = {
-        "basket_lines": raw_files.read_basket_files(spark, f"{input_dir}/basket", max_record_lines),
+        "basket_lines": raw_files.read_basket_files(spark, f"{input_dir}/basket"),
         "withdrawal_lines": raw_files.read_withdrawal_lists(spark, f"{input_dir}/withdrawals"),
         "field_lines": catalogue.selectExpr("bigint(line_no) AS line_no", "line_text"),
         "meta_pages": raw_files.read_pages(spark, f"{input_dir}/pages"),

@@ -6,32 +6,43 @@ from pyspark.sql import functions as F
 from unbasket import storage
 from unbasket.functions import csv_text
 from unbasket.operators.lookups import join_lookup
-from unbasket.operators.ranks import number_ranges
-
-MAX_RECORD_LINES = 1000
+from unbasket.operators.ranks import running_total
 
 _WITHOUT_LINE_END = "IF(endswith(text, chr(13)), left(text, length(text) - 1), text)"
 
+# Records are numbered from the counts of blocks of this many physical lines.
+_BLOCK = "serial div 1024 AS block"
+
 
-def read_basket_files(spark: SparkSession, folder: str, max_record_lines: int = MAX_RECORD_LINES) -> DataFrame:
+def read_basket_files(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV files below a folder as ``basket_lines``, in path order. A file's date is its ``extracted_at``.
 
     Cells may hold line breaks, for which Spark's CSV reader would give a whole file to one task. Here files are
-    split into physical lines by many tasks, and the few lines that belong together are joined afterwards. A
-    record as wide as the first header is never swallowed by one that isn't, so a broken quote spoils only itself.
+    split into physical lines by many tasks, and the lines that belong together, however many, are joined afterwards.
+    A record as wide as the first header is never swallowed by one that isn't, so a broken quote spoils only itself.
     """
     lines = _physical_lines(spark, folder)
-    header = lines.where("line_id = 1").selectExpr(f"size({csv_text.raw_cells('text')})")
-    (width,) = header.first() or (1,)
-    joined = storage.materialise(_joined_records(lines, width, max_record_lines))
-    # A line can't both end one record and start another. Full width decides, and then the earlier record.
-    sound_starts = joined.where("has_width").selectExpr("line_id AS last_line_id", "false AS has_width")
-    joined = joined.join(sound_starts, ["last_line_id", "has_width"], "left_anti").drop("has_width")
-    joined = joined.join(joined.selectExpr("last_line_id AS line_id"), "line_id", "left_anti")
-    used = joined.selectExpr("explode(sequence(line_id, last_line_id)) AS line_id")
-    records = join_lookup(lines, used, ["line_id"], "left_anti", spread_by="line_id")
-    return records.unionByName(joined.drop("last_line_id")).selectExpr(
-        "line_id", "line_id - line_no + 1 AS chunk_id", "line_no", "extracted_at", f"{_WITHOUT_LINE_END} AS line_text"
+    splits = storage.materialise(_summarise_splits(lines))
+    (first,) = splits.orderBy("path", "start").select("first").first() or (0,)
+    (width,) = lines.where(f"serial = {first}").selectExpr(f"size({csv_text.raw_cells('text')})").first() or (1,)
+    parts = storage.materialise(join_lookup(lines, _quoted_stretches(lines, splits), ["serial"]))
+    parts = join_lookup(parts, _true_records(parts, width), ["opener"], "left_semi", spread_by="serial")
+    joined = parts.groupBy(F.expr("opener AS serial")).agg(
+        F.expr("array_join(sort_array(collect_list(struct(start, serial, text))).text, chr(10)) AS text")
+    )
+    texts = lines.selectExpr("serial", "text", "false AS is_joined").union(joined.selectExpr("*", "true"))
+    place = "serial - first - size(filter(continuations, other -> other < serial))"
+    return (
+        join_lookup(texts.selectExpr("*", _BLOCK), _count_blocks(lines, parts), ["block"])
+        .where("serial BETWEEN first AND last")
+        .where("is_joined OR NOT array_contains(concat(openers, continuations), serial)")
+        .selectExpr(
+            f"n_before + {place} + 1 AS line_id",
+            "chunk_id",
+            "int(line_id - chunk_id + 1) AS line_no",
+            "extracted_at",
+            f"{_WITHOUT_LINE_END} AS line_text",
+        )
     )
 
 
@@ -62,43 +73,85 @@ def _text_files(spark: SparkSession, location: str, **options) -> DataFrame:
 
 
 def _physical_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each line's ``text``, numbered over all files and within its own, without a shuffle."""
-    lines = storage.materialise(
+    """Each line's ``text``, the ``start`` of its split of the file, and a ``serial`` that is gapless within the split.
+
+    ``opens`` is null for a line with an even number of quotes, and else says whether it ends inside a quoted cell.
+    """
+    is_odd = """(octet_length(value) - octet_length(replace(value, '"', ''))) % 2 = 1"""
+    return storage.materialise(
         _text_files(spark, folder, lineSep="\n").selectExpr(
             "value AS text",
             "_metadata.file_path AS path",
+            "_metadata.file_block_start AS start",
             "_metadata.file_modification_time AS extracted_at",
-            "struct(_metadata.file_path, _metadata.file_block_start) AS _range",
-            "monotonically_increasing_id() AS _serial",
+            "monotonically_increasing_id() AS serial",
+            f"IF({is_odd}, {csv_text.ends_in_quotes('value')}, NULL) AS opens",
         )
     )
-    numbered = number_ranges(number_ranges(lines, [], "line_id"), ["path"], "line_no")
-    return numbered.selectExpr("line_id", "int(line_no) AS line_no", "extracted_at", "text")
-
-
-def _joined_records(lines: DataFrame, width: int, max_lines: int) -> DataFrame:
-    """The records that run from a line that ends inside quotes to the next line with an odd number of them."""
-    block, has_width = f"line_id div {max_lines}", csv_text.is_record(_WITHOUT_LINE_END, width)
-    spans = (
-        lines.where("""(octet_length(text) - octet_length(replace(text, '"', ''))) % 2 = 1""")
-        .selectExpr("line_id", f"{csv_text.ends_in_quotes('text')} AS opens")
-        .selectExpr("*", f"explode(array({block}, {block} - 1)) AS block")
-        .selectExpr("*", "lead(line_id) OVER (PARTITION BY block ORDER BY line_id) AS last_line_id")
-        .where(f"opens AND block = {block} AND last_line_id - line_id < {max_lines}")
+
+
+def _summarise_splits(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("path", "start").agg(
+        F.expr("min(serial) AS first"),
+        F.expr("max(serial) AS last"),
+        F.expr("min(serial) FILTER (WHERE opens IS NOT NULL) AS first_odd"),
+        F.expr("max(serial) FILTER (WHERE opens IS NOT NULL) AS last_odd"),
+        F.expr("max_by(opens, serial) FILTER (WHERE opens IS NOT NULL) AS ends_open"),
     )
-    members = spans.selectExpr("last_line_id", "explode(sequence(line_id, last_line_id)) AS line_id")
-    return (
-        join_lookup(lines, members, ["line_id"], spread_by="line_id")
-        .groupBy("last_line_id")
-        .agg(F.expr("sort_array(collect_list(struct(line_id, line_no, extracted_at, text))) AS parts"))
-        .selectExpr(
-            "last_line_id",
-            *(f"parts[0].{name} AS {name}" for name in ("line_id", "line_no", "extracted_at")),
-            "array_join(parts.text, chr(10)) AS text",
-            "array_contains(parts.line_no, 1) AS crosses_files",
-            f"exists(parts.text, text -> {has_width}) AS holds_record",
+
+
+def _quoted_stretches(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """The ``serial`` of each line from an ``opener`` to the file's next line with an odd number of quotes.
+
+    That line is sought within the split, and beyond it in the summaries of the following splits.
+    """
+    following = "lead(serial) OVER (PARTITION BY path, start ORDER BY serial) AS last"
+    inner = lines.where("opens IS NOT NULL").selectExpr("serial AS opener", "serial AS first", following, "opens")
+    tails = splits.selectExpr("last_odd", "last_odd", "last", "ends_open")
+    so_far = "IGNORE NULLS OVER (PARTITION BY path ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    heads = splits.selectExpr(
+        f"last(last_odd) {so_far}", "first", "coalesce(first_odd, last)", f"last(ends_open) {so_far}"
+    )
+    stretches = inner.union(tails).union(heads).where("opens")
+    return stretches.selectExpr("opener", "explode(sequence(first, last)) AS serial")
+
+
+def _true_records(parts: DataFrame, width: int) -> DataFrame:
+    """The ``opener`` of each stretch that is one record. Its lines are judged one by one, with their quotes closed."""
+    is_last = "(serial != opener AND opens IS NOT NULL)"
+    closed = f"""concat(IF(serial = opener, '', '"'), IF({is_last}, {_WITHOUT_LINE_END}, concat(text, '"')))"""
+    stretches = storage.materialise(
+        parts.selectExpr("*", f"{closed} AS closed")
+        .groupBy("opener")
+        .agg(
+            F.expr(f"max(serial) FILTER (WHERE {is_last}) AS closer"),
+            F.expr(f"bool_and({csv_text.is_record('closed')}) AS is_record"),
+            F.expr(f"sum(size({csv_text.raw_cells('closed')}) - 1) + 1 = {width} AS has_width"),
+            F.expr(f"bool_or({csv_text.is_record(_WITHOUT_LINE_END, width)}) AS holds_record"),
         )
-        .selectExpr("*", f"{has_width} AS has_width")
-        .where(f"NOT crosses_files AND (has_width OR {csv_text.is_record(_WITHOUT_LINE_END)} AND NOT holds_record)")
-        .drop("crosses_files", "holds_record")
+        .where("closer IS NOT NULL AND is_record AND (has_width OR NOT holds_record)")
+    )
+    # A line can't both end one record and start another. Full width decides, and then the earlier record.
+    sound_starts = stretches.where("has_width").selectExpr("opener AS closer", "false AS has_width")
+    stretches = stretches.join(sound_starts, ["closer", "has_width"], "left_anti")
+    return stretches.select("opener").join(stretches.selectExpr("closer AS opener"), "opener", "left_anti")
+
+
+def _count_blocks(lines: DataFrame, parts: DataFrame) -> DataFrame:
+    """Per block of a split: its lines in joined records, the records ``n_before`` it, and its file's ``chunk_id``."""
+    key = ["path", "start", "block"]
+    used = parts.selectExpr("*", _BLOCK).groupBy(*key).agg(
+        F.expr("collect_list(IF(serial = opener, serial, NULL)) AS openers"),
+        F.expr("collect_list(nullif(serial, opener)) AS continuations"),
+    )
+    blocks = storage.materialise(
+        lines.selectExpr("*", _BLOCK)
+        .groupBy(*key, "extracted_at")
+        .agg(F.expr("min(serial) AS first"), F.expr("max(serial) AS last"))
+        .join(used, key, "left")
+        .withColumns({name: F.coalesce(name, F.array()) for name in ("openers", "continuations")})
+        .selectExpr("*", "struct(path, start, first) AS position", "last - first + 1 - size(continuations) AS n")
     )
+    blocks = running_total(blocks, [], "position", "n", "reached").selectExpr("*", "reached - n AS n_before")
+    files = blocks.groupBy("path").agg(F.expr("min(n_before) + 1 AS chunk_id"))
+    return join_lookup(blocks, files, ["path"], spread_by="block").drop("path", "start", "position", "n", "reached")
