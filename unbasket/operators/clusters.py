@@ -1,17 +1,25 @@
 """k-means with restarts, since one run often ends in a poor local optimum."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from collections.abc import Sequence
+from operator import attrgetter
+
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from unbasket.functions.sql import literal
 from unbasket.operators.lookups import fetch, join_lookup, local_frame
 from unbasket.session import map_concurrently
 
+# Short runs are enough to tell good starts from bad ones. Only the best is then taken further.
 RESTARTS = 10
+TRIAL_ITERATIONS = 12
+
+# Clusters are settled when no more than this share of the points is nearer to another cluster's mean.
+MAX_UNSETTLED = 0.002
 
-# Seeding passes and iterations: what nearly all data needs, and what is tried if that wasn't enough.
-EFFORTS = ((2, 20), (12, 300))
+Centres = Sequence[Sequence[float]]
 
 
 def cluster_points(points: DataFrame, n_clusters: int, seed: int = 0) -> DataFrame:
@@ -19,38 +27,66 @@ def cluster_points(points: DataFrame, n_clusters: int, seed: int = 0) -> DataFra
 
     Clusters are numbered from 0 by their lowest id. There are fewer only if there are fewer distinct points.
     """
-    first = points.first()
-    if first is None:
+    if points.isEmpty():
         return points.selectExpr("eid", "0 AS cluster_no", "0D AS distance")
-    points = points.withColumn("features", array_to_vector(F.col("point")))
-    assigned = _best_model(points.select("features"), n_clusters, seed).transform(points)
-
-    mean = f"array({', '.join(f'avg(point[{axis}])' for axis in range(len(first.point)))})"
-    found = fetch(assigned.groupBy("prediction").agg(F.expr("min(eid) AS lowest_id"), F.expr(f"{mean} AS mean")))
+    centres, found = _settle(points, _best_start(points, n_clusters, seed), n_clusters)
     clusters = local_frame(
         points.sparkSession,
-        [(row.prediction, number, row.mean) for number, row in enumerate(sorted(found, key=lambda row: row.lowest_id))],
-        "prediction int, cluster_no int, mean array<double>",
+        [(row.centre, number, row.mean) for number, row in enumerate(sorted(found, key=attrgetter("lowest_id")))],
+        "centre int, cluster_no int, mean array<double>",
     )
     distance = "sqrt(aggregate(zip_with(point, mean, (x, m) -> x - m), 0D, (total, gap) -> total + gap * gap))"
-    return join_lookup(assigned, clusters, ["prediction"], spread_by="eid").selectExpr(
-        "eid", "cluster_no", f"{distance} AS distance"
-    )
+    assigned = points.selectExpr("*", f"{_nearest(centres)}.centre AS centre")
+    return join_lookup(assigned, clusters, ["centre"]).selectExpr("eid", "cluster_no", f"{distance} AS distance")
 
 
-def _best_model(features: DataFrame, n_clusters: int, seed: int) -> KMeansModel:
-    features.persist()
+def _best_start(points: DataFrame, n_clusters: int, seed: int) -> Centres:
+    features = points.select(array_to_vector(F.col("point")).alias("features")).persist()
     try:
-        for seeding_passes, iterations in EFFORTS:
-            runs = [
-                KMeans(k=n_clusters, seed=seed * RESTARTS + run, initSteps=seeding_passes, maxIter=iterations, tol=0)
-                for run in range(RESTARTS)
-            ]
-            models = map_concurrently(features.sparkSession, lambda run: run.fit(features), runs)
-            best = min(models, key=lambda model: model.summary.trainingCost)
-            uses_all_clusters = sum(map(bool, best.summary.clusterSizes)) == n_clusters
-            if best.summary.numIter < iterations and (uses_all_clusters or best.summary.trainingCost == 0):
-                break
-        return best
+        runs = [KMeans(k=n_clusters, seed=seed * RESTARTS + run, maxIter=TRIAL_ITERATIONS) for run in range(RESTARTS)]
+        models = map_concurrently(points.sparkSession, lambda run: run.fit(features), runs)
+        best = min(models, key=lambda model: model.summary.trainingCost)
+        return [centre.tolist() for centre in best.clusterCenters()]
     finally:
         features.unpersist()
+
+
+def _settle(points: DataFrame, centres: Centres, n_clusters: int) -> tuple[Centres, list[Row]]:
+    """Go on with Lloyd's steps, one pass each, until the clusters are settled. Every step lowers the cost, so they end.
+
+    While a cluster is missing, the one with the largest spread gives up its farthest point as a new centre.
+    """
+    found = _clusters(points, centres, centres)
+    while True:
+        means, divisible = [row.mean for row in found], [row for row in found if row.is_divisible]
+        if is_short := len(found) < n_clusters and divisible:
+            means.append(max(divisible, key=attrgetter("spread")).farthest)
+        following = _clusters(points, means, [centres[row.centre] for row in found])
+        if not is_short and sum(row.n_moved for row in following) <= MAX_UNSETTLED * sum(row.n for row in found):
+            return centres, found
+        centres, found = means, following
+
+
+def _clusters(points: DataFrame, centres: Centres, earlier: Centres) -> list[Row]:
+    """A summary of the points of each ``centre`` that has any. ``n_moved`` had another among the ``earlier`` ones."""
+    assigned = points.selectExpr("*", f"inline(array({_nearest(centres)}))", f"{_nearest(earlier)}.centre AS before")
+    summaries = assigned.groupBy("centre").agg(
+        F.expr(f"array({', '.join(f'avg(point[{axis}])' for axis in range(len(centres[0])))}) AS mean"),
+        F.expr("count(*) AS n"),
+        F.expr("count_if(centre != before) AS n_moved"),
+        F.expr("min(eid) AS lowest_id"),
+        F.expr("sum(cost) AS spread"),
+        F.expr("max_by(point, cost) AS farthest"),
+        F.expr("min(point) != max(point) AND max(cost) BETWEEN 1e-300D AND 1e300D AS is_divisible"),
+    )
+    return sorted(fetch(summaries))
+
+
+def _nearest(centres: Centres) -> str:
+    """A struct of the squared distance, ``cost``, from ``point`` to its nearest ``centre``, and that one's number."""
+
+    def cost(centre: Sequence[float]) -> str:
+        return " + ".join(f"pow(point[{axis}] - {literal(value)}, 2)" for axis, value in enumerate(centre))
+
+    options = ", ".join(f"struct({cost(centre)} AS cost, {number} AS centre)" for number, centre in enumerate(centres))
+    return f"array_min(array({options}))"
