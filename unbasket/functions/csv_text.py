@@ -19,9 +19,11 @@ def ends_in_quotes(line: str) -> str:
     return rf"""({line} RLIKE r'\A{_CELL_AND_COMMA}*+(?:"[^"]*+")*+"[^"]*+\z')"""
 
 
-def leading_id(record: str) -> str:
-    """The first cell as a participant id: null unless it is an unpadded 64-bit integer."""
-    digits = rf"""regexp_extract(substring_index({record}, ',', 1), r'\A("?+)([+-]?+[0-9]++)\1\z', 2)"""
+def leading_id(record: str, may_be_padded: bool = False) -> str:
+    """The first cell as a participant id: null unless it is a 64-bit integer."""
+    padding = r"[\x00-\x20]*+" if may_be_padded else ""
+    pattern = rf"""\A("?+){padding}([+-]?+[0-9]++){padding}\1\z"""
+    digits = f"regexp_extract(substring_index({record}, ',', 1), r'{pattern}', 2)"
     return f"try_cast(nullif({digits}, '') AS bigint)"
 
 

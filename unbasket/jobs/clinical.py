@@ -9,7 +9,7 @@ from unbasket.jobs import known_fields as known
 from unbasket.jobs.cohort import BODY_MASS_INDEX, BODY_TRAITS
 from unbasket.operators.cooccurrence import count_shared
 from unbasket.operators.graphs import ancestors
-from unbasket.operators.lookups import join_lookup, pin
+from unbasket.operators.lookups import join_lookup, measure
 from unbasket.operators.reshape import at_baseline, per_visit, read_values
 from unbasket.operators.staging import Staging
 from unbasket.operators.versions import latest
@@ -96,13 +96,13 @@ def diagnosis_pairs(spark: SparkSession, input_dir: str, min_participants: int =
     # A pair is no more frequent than either code, so rare codes drop out before any pair is counted.
     common, n_diagnosed = run_concurrently(
         spark,
-        lambda: pin(holdings.groupBy("code").count().where(f"count >= {min_participants}")),
+        lambda: measure(holdings.groupBy("code").count().where(f"count >= {min_participants}")),
         holdings.selectExpr("eid").distinct().count,
     )
     pairs = count_shared(join_lookup(holdings, common, ["code"], "left_semi", spread_by="eid"))
     pairs = pairs.where(f"n_both >= {min_participants}")
-    pairs = join_lookup(pairs, common.toDF("code_a", "n_a"), ["code_a"], spread_by="code_b")
-    pairs = join_lookup(pairs, common.toDF("code_b", "n_b"), ["code_b"], spread_by="code_a")
+    pairs = join_lookup(pairs, common.renamed("code_a", "n_a"), ["code_a"], spread_by="code_b")
+    pairs = join_lookup(pairs, common.renamed("code_b", "n_b"), ["code_b"], spread_by="code_a")
     lift = f"double(n_both) * {n_diagnosed} / (double(n_a) * n_b) AS lift"
     return pairs.selectExpr("code_a", "code_b", "n_both", "n_a", "n_b", lift)
 
@@ -115,7 +115,7 @@ def diagnosis_tree_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     tree = ancestors(entries.selectExpr("code AS node", "parent_code AS parent"), study.metadata.planner)
     own = _diagnoses(staging).groupBy("eid", F.expr("code AS node")).count()
     branches = (
-        join_lookup(own, tree, ["node"], spread_by="eid")
+        join_lookup(own, tree, ["node"])
         .groupBy(F.expr("ancestor AS code"))
         .agg(
             F.expr("sum(IF(node = ancestor, count, 0)) AS n_own"),

@@ -8,13 +8,14 @@ from unbasket.functions.names import column_code_parts
 from unbasket.functions.values import normal_code
 from unbasket.jobs.known_fields import DIAGNOSES, DIAGNOSIS_COUNT, DIAGNOSIS_SUMMARY
 from unbasket.operators.basket import RECORD_VERSION
-from unbasket.operators.lookups import join_lookup
+from unbasket.operators.lookups import join_lookup, pin
 from unbasket.operators.ranks import number_rows
 from unbasket.operators.reshape import at_baseline, read_values
 from unbasket.operators.staging import HAS_KEY, HAS_WIDTH, IS_ROOT, Staging, with_ids
 from unbasket.operators.text_rows import UNFIT_PLACES, doubtful_rows, with_sources
 from unbasket.plans.documentation import CELL_ADDRESS
 from unbasket.session import run_concurrently
+from unbasket.sinks.schema_script import FOREIGN_KEY_SUFFIX, NAME_STEM_LENGTH
 from unbasket.sources.lists import withdrawals
 from unbasket.sources.wide_records import cells_by_position
 from unbasket.storage import materialise
@@ -22,10 +23,6 @@ from unbasket.study import Study
 
 CONSTRAINT_RULES = ("not_null", "unique", "foreign_key", "width", "length", "type")
 
-# A foreign key is named after the start of its table's name, with this ending.
-FOREIGN_KEY_STEM_LENGTH = 54
-FOREIGN_KEY_SUFFIX = "_F_K1"
-
 
 def header_check(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare each chunk's header with the dictionary. Cells are read by position, so a shift is fatal."""
@@ -33,19 +30,20 @@ def header_check(spark: SparkSession, input_dir: str) -> DataFrame:
     dictionary = study.metadata.dictionary
     width = dictionary.selectExpr("coalesce(max(csv_position), 0) + 1").first()[0]
     cells = f"IF({csv_text.is_record('header')}, {csv_text.raw_cells('header')}, NULL)"
+    lines = study.delivery.table("basket_lines")
+    headers = lines.where("line_no = 1").groupBy("chunk_id").agg(F.expr("min_by(line_text, line_id) AS header"))
     headings = (
-        study.delivery.table("basket_lines")
-        .selectExpr("chunk_id", "IF(line_no = 1, struct(line_id, line_text), NULL) AS header")
-        .groupBy("chunk_id")
-        .agg(F.expr("min(header).line_text AS header"))
+        lines.select("chunk_id")
+        .distinct()
+        .join(headers, "chunk_id", "left")
         .selectExpr("chunk_id", f"posexplode_outer({cells}) AS (csv_position, raw)")
         .selectExpr("chunk_id", "csv_position", f"{csv_text.unquoted('raw')} AS heading")
         .selectExpr("*", *column_code_parts("heading"))
     )
-    listed = dictionary.selectExpr("*", "true AS listed")
+    listed = pin(dictionary.selectExpr("*", "true AS listed"))
     agrees = "IF(csv_position = 0, heading <=> 'eid', listed IS NOT NULL)"
     return (
-        join_lookup(headings, listed, dictionary.columns, "left", spread_by="chunk_id")
+        join_lookup(headings, listed, dictionary.columns, "left")
         .groupBy("chunk_id")
         .agg(
             F.expr("int(count(csv_position)) AS n_cells"),
@@ -88,8 +86,8 @@ def resent_cell_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     study = Study(spark, input_dir)
     basket = study.basket
     # Few records are resent, and their ids show which, so only those are parsed.
-    resent = basket.records().groupBy("eid").count().where("count > 1").join(basket.withdrawn, "eid", "left_anti")
-    records = join_lookup(basket.records(), resent.drop("count"), ["eid"], "left_semi", spread_by="line_id")
+    resent = basket.resent_ids().join(basket.withdrawn.rows, "eid", "left_anti")
+    records = join_lookup(basket.records(), resent, ["eid"], "left_semi", spread_by="line_id")
     sound = materialise(basket.judge(records).where("reason IS NULL").selectExpr("eid", *RECORD_VERSION, "line_text"))
     numbered = number_rows(sound, ["eid"], RECORD_VERSION, "nth")
     versions = cells_by_position(numbered, basket.width, [0, *basket.positions.values()])
@@ -101,7 +99,7 @@ def resent_cell_changes(spark: SparkSession, input_dir: str) -> DataFrame:
         .selectExpr("*", "pair[0] AS old_value", "pair[1] AS new_value")
         .where("NOT old_value <=> new_value")
     )
-    return join_lookup(differences, study.metadata.dictionary, ["csv_position"], spread_by="line_id").selectExpr(
+    return join_lookup(differences, study.metadata.dictionary, ["csv_position"]).selectExpr(
         "line_id",
         *CELL_ADDRESS,
         "eid",
@@ -116,7 +114,7 @@ def constraint_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per staged table, how many rows break each rule that a relational database would enforce."""
     staging = Study(spark, input_dir).staged
     counts = ", ".join(f"'{rule}', coalesce(n_{rule}, 0)" for rule in CONSTRAINT_RULES)
-    foreign_key = f"concat(upper(left(target_table, {FOREIGN_KEY_STEM_LENGTH})), '{FOREIGN_KEY_SUFFIX}')"
+    foreign_key = f"concat(upper(left(target_table, {NAME_STEM_LENGTH})), '{FOREIGN_KEY_SUFFIX}')"
     return (
         staging.table_names()
         .join(_key_violations(staging), "target_table", "left")

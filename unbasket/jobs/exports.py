@@ -14,7 +14,7 @@ from unbasket.sinks.catalog import Database
 from unbasket.sinks.csv_files import CsvFormat
 from unbasket.sinks.fan_out import split_by_table
 from unbasket.sinks.parquet_export import ParquetExport
-from unbasket.storage import folder_name, new_folder
+from unbasket.storage import folder_name, new_folder, vacated
 from unbasket.study import Study
 
 log = logging.getLogger(__name__)
@@ -24,7 +24,7 @@ def export_tables(spark: SparkSession, input_dir: str, output_dir: str | None =
     """Export every declared table, empty or not, to ``tables/<name>``. Returns totals of the files."""
     study = Study(spark, input_dir)
     export = ParquetExport(spark, f"{output_dir or new_folder(spark, 'export_tables')}/tables")
-    totals = column_totals(spark, _export_current_rows(study, export))
+    totals = column_totals(spark, export_current_rows(study, export))
     for table in fetch(totals.where("ordinal = 1")):
         log.info("Exported %d rows of %s", table.n_rows, table.table_name)
     declared = study.delivery.table("staged_columns").selectExpr(
@@ -46,8 +46,9 @@ def crawl_exports(
     """
     export = ParquetExport(spark, f"{output_dir or new_folder(spark, 'crawl_exports')}/tables")
     if not export.discover():
-        _export_current_rows(Study(spark, input_dir), export)
+        export_current_rows(Study(spark, input_dir), export)
     locations, catalog = export.discover(), Database(spark, export.folder, database)
+    catalog.keep_only(locations)
     catalog.register(locations)
     tables = dict(zip(locations, map_concurrently(spark, catalog.table, locations)))
     columns = describe_schemas(spark, {name: table.schema for name, table in tables.items()})
@@ -65,21 +66,25 @@ def csv_bulk_load(
     output_dir = output_dir or new_folder(spark, "csv_bulk_load")
     staging, csv_format = Study(spark, input_dir).consented(), CsvFormat(delimiter, compressed=True)
     export = ParquetExport(spark, f"{output_dir}/tables")
-    earlier = export.discover()
+    earlier, csv_folder = export.discover(), vacated(spark, f"{output_dir}/csv")
 
     def files_of(table: Table) -> str:
-        return f"{output_dir}/csv/{folder_name(table.name)}"
+        return f"{csv_folder}/{folder_name(table.name)}"
 
     with split_by_table(staging.current().drop(*ROW_VERSION)) as split:
         tables = [table for table in staging.tables if split.has_rows(table) or table.name in earlier]
         map_concurrently(spark, lambda table: csv_format.write(split.typed(table), files_of(table)), tables)
     loaded = export.replace(tables, lambda table: csv_format.read(spark, files_of(table), table.schema))
+    export.keep_only(loaded)
     if table_name in loaded:
         return loaded[table_name]
     return spark.read.schema(staging.table(table_name).schema).parquet()
 
 
-def _export_current_rows(study: Study, export: ParquetExport) -> dict[str, DataFrame]:
+def export_current_rows(study: Study, export: ParquetExport) -> dict[str, DataFrame]:
+    """Make the current rows of the declared tables the whole content of the export."""
     staging = study.consented()
     with split_by_table(staging.current().drop(*ROW_VERSION)) as split:
-        return export.replace(staging.tables, split.typed)
+        exported = export.replace(staging.tables, split.typed)
+    export.keep_only(exported)
+    return exported

@@ -1,17 +1,18 @@
 """The main line of work: from a basket and its metadata to typed category tables."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unbasket.operators.basket import RECORD_VERSION
-from unbasket.operators.lookups import fetch
+from unbasket.operators.lookups import fetch, join_lookup, local_frame, measure
 from unbasket.operators.ranks import number_rows
+from unbasket.operators.staging import Staging
 from unbasket.operators.text_rows import one_text_per_column, unfit_values
-from unbasket.operators.totals import column_totals
+from unbasket.operators.totals import ALL_SIZES, NUMBER_SIZES, column_totals
+from unbasket.plans.metadata import Metadata
 from unbasket.plans.tables import (
     DICTIONARY_TABLE,
     KEY_TYPES,
@@ -21,19 +22,17 @@ from unbasket.plans.tables import (
     describe_schemas,
 )
 from unbasket.session import run_concurrently
-from unbasket.sinks import sql_scripts
+from unbasket.sinks import load_lists, sql_scripts
 from unbasket.sinks.catalog import Database
 from unbasket.sinks.csv_files import CsvFormat
-from unbasket.sinks.fan_out import for_each_table, split_by_table
-from unbasket.sinks.load_lists import write_load_lists
+from unbasket.sinks.fan_out import for_each_table, split_basket_by_table, split_by_table
 from unbasket.sinks.parquet_export import ParquetExport
-from unbasket.storage import folder_name, materialise, new_folder, store
+from unbasket.sinks.schema_script import DECLARED_SCHEMA, declare_columns, write_schema_script
+from unbasket.storage import exists, folder_name, materialise, new_folder, store, vacated
 from unbasket.study import Study
 
 log = logging.getLogger(__name__)
 
-CHUNKS_PER_BLOCK = 256
-
 
 def basket_to_tables(
     spark: SparkSession,
@@ -46,75 +45,98 @@ def basket_to_tables(
 
     ``tables/`` gets a Parquet folder per category, the participant table and the code dictionary.
     Records that can't be read go to ``quarantine/`` and values that don't fit their type to ``rejects/``.
-    With ``sequence_keys`` each table starts with a gapless key ``ref_id``.
+    With ``sequence_keys`` each table starts with a gapless key ``ref_id``. Tables of an earlier run that are no
+    longer planned leave ``tables/`` and the catalog.
     """
     output_dir = output_dir or new_folder(spark, "basket_to_tables")
     study, export = Study(spark, input_dir), ParquetExport(spark, f"{output_dir}/tables")
-    tables, rows = study.tables_and_rows()
-    if sequence_keys:
-        tables = [replace(table, keys=(SEQUENCE_KEY, *table.keys)) for table in tables]
-        rows = number_rows(materialise(rows), ["target_table"], list(KEY_TYPES), SEQUENCE_KEY)
-
-    def build_tables() -> dict[str, DataFrame]:
-        with split_by_table(rows.drop("chunk_id", *RECORD_VERSION)) as split:
-            built, _ = run_concurrently(
-                spark,
-                lambda: export.replace(tables, split.typed),
-                lambda: store(_rejects(split.all_rows(), tables), f"{output_dir}/rejects"),
-            )
-        return built
-
-    exported, dictionary, _ = run_concurrently(
-        spark,
-        build_tables,
-        lambda: study.metadata.code_dictionary,
-        lambda: store(study.basket.rejected(), f"{output_dir}/quarantine"),
-    )
+    tables = study.tables
+    with split_basket_by_table(study.basket, tables) as (split, rejected):
+        exported, dictionary, *_ = run_concurrently(
+            spark,
+            lambda: _export(export, tables, split.typed, sequence_keys),
+            lambda: study.metadata.code_dictionary,
+            lambda: store(_rejects(split.all_rows(), tables), f"{output_dir}/rejects"),
+            lambda: store(rejected, f"{output_dir}/quarantine"),
+        )
+    _retire_others(export, exported, database)
     return _finish(export, exported, dictionary, database).drop("data_type")
 
 
 def rebuild_tables(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, database: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    database: str | None = None,
+    sequence_keys: bool = False,
 ) -> DataFrame:
     """Build the tables on the rebuild list again, under the layouts it gives. Returns their control totals.
 
-    Run it on the ``output_dir`` of a full run. The participant table and the listed tables are replaced, with
-    their entries in the code dictionary and the catalog. The cells of other tables are not even split.
+    Run it on the ``output_dir`` of a full run. The participant table and the listed tables are replaced, with their
+    rejects and their entries in the code dictionary and the catalog. The cells of other tables are not even split.
+    If the full run had ``sequence_keys``, so has the rebuild.
     """
     output_dir = output_dir or new_folder(spark, "rebuild_tables")
     study, export = Study(spark, input_dir, rebuild=True), ParquetExport(spark, f"{output_dir}/tables")
-    tables, rows = study.tables_and_rows()
-    with split_by_table(rows.drop(*RECORD_VERSION)) as split:
-        exported = export.replace(tables, split.typed)
-    dictionary = study.metadata.code_dictionary
-    if DICTIONARY_TABLE in export.discover():
-        earlier = spark.read.schema(dictionary.schema).parquet(export.location(DICTIONARY_TABLE))
-        dictionary = materialise(dictionary.union(earlier.where(~F.col("table_name").isin(list(exported)))))
+    if ROOT_TABLE in export.discover():
+        sequence_keys |= SEQUENCE_KEY in spark.read.parquet(export.location(ROOT_TABLE)).columns
+    tables = study.tables
+
+    def with_other_tables(rows: DataFrame, folder: str) -> DataFrame:
+        earlier = spark.read.schema(rows.schema).parquet(*([folder] if exists(spark, folder) else []))
+        return materialise(rows.union(earlier.where(~F.col("table_name").isin([table.name for table in tables]))))
+
+    with split_basket_by_table(study.basket, tables) as (split, _):
+        exported, dictionary, rejects = run_concurrently(
+            spark,
+            lambda: _export(export, tables, split.typed, sequence_keys),
+            lambda: with_other_tables(study.metadata.code_dictionary, export.location(DICTIONARY_TABLE)),
+            lambda: with_other_tables(_rejects(split.all_rows(), tables), f"{output_dir}/rejects"),
+        )
+    store(rejects, f"{output_dir}/rejects")
     return _finish(export, exported, dictionary, database)
 
 
 def create_schema(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, database: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    database: str | None = None,
+    sequence_keys: bool = False,
 ) -> DataFrame:
-    """Create all tables anew and empty, and the code dictionary. Returns one row per column.
-
-    ``schema_sql/`` gets the same definitions as a script for a SQL database.
-    """
+    """Create all tables anew and empty, and the code dictionary, in place of any others. Returns one row per column."""
     output_dir = output_dir or new_folder(spark, "create_schema")
     metadata, export = Study(spark, input_dir).metadata, ParquetExport(spark, f"{output_dir}/tables")
-    tables, dictionary = metadata.tables, metadata.code_dictionary
-    created, _ = run_concurrently(
+    tables = list(map(_with_sequence_key, metadata.tables)) if sequence_keys else metadata.tables
+    created, dictionary = run_concurrently(
         spark,
         lambda: export.replace(tables, lambda table: spark.read.schema(table.schema).parquet()),
-        lambda: sql_scripts.write_schema(tables, dictionary, f"{output_dir}/schema_sql"),
+        lambda: metadata.code_dictionary,
     )
+    _retire_others(export, created, database)
     _register(export, created, dictionary, database)
-    categories = [table for table in tables if table.name != ROOT_TABLE]
-    fields = {cell.field_id for table in categories for cell in table.sources}
-    log.info("The schema covers %d categories and %d fields", len(categories), len(fields))
+    _report_coverage(metadata)
     return describe_schemas(spark, {table.name: table.schema for table in tables})
 
 
+def schema_script(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, sequence_keys: bool = True
+) -> DataFrame:
+    """Write the SQL script that creates all tables in an outside database. Returns one row per declared column.
+
+    The script goes to ``schema_sql/``. It names its foreign keys, and notes each table's category and each column's
+    field. Codes or meanings that are too long for its dictionary table go to ``too_long_codes/`` instead.
+    """
+    output_dir = output_dir or new_folder(spark, "schema_script")
+    metadata = Study(spark, input_dir).metadata
+    columns, dictionary = declare_columns(metadata, sequence_keys), metadata.code_dictionary
+    write_schema_script(columns, dictionary, f"{output_dir}/schema_sql")
+    if n_left_out := store(dictionary.where("too_long"), f"{output_dir}/too_long_codes").count():
+        log.warning("%d codes don't fit the dictionary table; see %s/too_long_codes", n_left_out, output_dir)
+    _report_coverage(metadata)
+    return local_frame(spark, columns, DECLARED_SCHEMA)
+
+
 def code_dictionary(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the table that tells users what each code means and which column holds it."""
     export = ParquetExport(spark, f"{output_dir or new_folder(spark, 'code_dictionary')}/tables")
@@ -130,26 +152,64 @@ def convert_chunks_to_csv(spark: SparkSession, input_dir: str, output_dir: str |
     """
     output_dir = output_dir or new_folder(spark, "convert_chunks_to_csv")
     study = Study(spark, input_dir)
-    (tables, rows), csv_format = run_concurrently(
-        spark, study.tables_and_rows, lambda: CsvFormat.from_run_options(study.metadata.config)
+    tables, csv_format = run_concurrently(
+        spark, lambda: study.tables, lambda: CsvFormat.from_run_options(study.metadata.config)
     )
     folders = {table.name: f"{output_dir}/csv/{folder_name(table.name)}" for table in tables}
-    # Rows come spread by id, so without blocks every task would write a tiny file for every chunk.
-    blocks = rows.drop(*RECORD_VERSION).selectExpr("*", f"chunk_id div {CHUNKS_PER_BLOCK} AS block")
-    with split_by_table(blocks, keep_together=["block"]) as split:
+    with split_basket_by_table(study.basket, tables) as (split, _):
 
         def write_files(table: Table) -> None:
-            csv_format.write(split.typed(table, "chunk_id"), folders[table.name], "chunk_id")
+            rows = split.typed(table, "chunk_id").hint("rebalance", "chunk_id")
+            csv_format.write(rows, folders[table.name], "chunk_id")
 
+        lists = vacated(spark, f"{output_dir}/load_lists")
+        vacated(spark, f"{output_dir}/csv")
         for_each_table(spark, tables, write_files)
-        entries = write_load_lists(split.all_rows(), tables, folders, csv_format, f"{output_dir}/load_lists")
+        entries = load_lists.write_load_lists(split.all_rows(), tables, folders, csv_format, lists)
     return entries.selectExpr("chunk_id", "table_name", "load_order", "n_rows", "delimiter", "compressed")
 
 
+def load_converted_chunks(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Bulk-load the files that the load lists name into new typed tables. Returns totals of the loaded tables.
+
+    Run it on the ``output_dir`` of :func:`convert_chunks_to_csv`; if that has no load lists, it converts first.
+    A chunk loads whole, or not at all if one of its files is missing, incomplete or holds a faulty row. Each chunk's
+    status goes to ``outcomes/``, and the faulty rows to ``errors/``.
+    """
+    output_dir = output_dir or new_folder(spark, "load_converted_chunks")
+    if not exists(spark, f"{output_dir}/load_lists"):
+        convert_chunks_to_csv(spark, input_dir, output_dir)
+    metadata, export = Study(spark, input_dir).metadata, ParquetExport(spark, f"{output_dir}/tables")
+    entries, tables = run_concurrently(
+        spark,
+        lambda: materialise(load_lists.read_load_lists(spark, f"{output_dir}/load_lists")),
+        lambda: list(map(load_lists.as_delivered, metadata.tables)),
+    )
+    rows = load_lists.read_listed_rows(entries, tables).withColumn("row_id", F.monotonically_increasing_id())
+    with split_by_table(rows) as split:
+        staging = Staging(split.all_rows().selectExpr("*", "string(eid) AS eid_text"), tables)
+        faults = store(staging.faults(), f"{output_dir}/errors")
+        outcomes = store(_bulk_load_outcomes(entries, staging.rows, faults), f"{output_dir}/outcomes")
+        failed = measure(outcomes.where("status = 'failed'").select("chunk_id"))
+        log.info("%d chunks failed; each chunk's outcome is in %s/outcomes", failed.n_rows, output_dir)
+
+        def sound_rows(table: Table) -> DataFrame:
+            return join_lookup(split.typed(table, "chunk_id"), failed, ["chunk_id"], "left_anti").drop("chunk_id")
+
+        _retire_others(export, {}, database)
+        loaded = export.replace(tables, sound_rows)
+    sound = join_lookup(entries, failed, ["chunk_id"], "left_anti")
+    chunks = sound.groupBy("table_name").agg(F.expr("count(*) AS n_chunks"))
+    totals = _finish(export, loaded, metadata.code_dictionary, database, ALL_SIZES).join(chunks, "table_name", "left")
+    return totals.fillna(0).select("table_name", "ordinal", "column_name", "n_rows", "n_chunks", "n_filled", "total")
+
+
 def convert_chunks_to_sql(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each delivered chunk's table rows as an insert script. Returns one statement per table row.
 
-    The scripts in ``scripts/chunk_id=<n>`` fill the tables that the script of :func:`create_schema` defines.
+    The scripts in ``scripts/chunk_id=<n>`` fill the tables that :func:`schema_script` defines.
     """
     output_dir = output_dir or new_folder(spark, "convert_chunks_to_sql")
     tables, rows = Study(spark, input_dir).tables_and_rows()
@@ -160,6 +220,54 @@ def convert_chunks_to_sql(spark: SparkSession, input_dir: str, output_dir: str |
     return statements
 
 
+def _with_sequence_key(table: Table) -> Table:
+    return replace(table, keys=(SEQUENCE_KEY, *table.keys))
+
+
+def _export(
+    export: ParquetExport, tables: Sequence[Table], typed: Callable[[Table], DataFrame], sequence_keys: bool
+) -> dict[str, DataFrame]:
+    """Replace the exported tables, optionally with their rows numbered in the order of their keys."""
+
+    def numbered(table: Table) -> DataFrame:
+        rows = typed(replace(table, keys=table.keys[1:])).toDF(*table.schema.names[1:])
+        return number_rows(rows, [], table.keys[1:], SEQUENCE_KEY).to(table.schema.toNullable())
+
+    if sequence_keys:
+        return export.replace(list(map(_with_sequence_key, tables)), numbered)
+    return export.replace(tables, typed)
+
+
+def _bulk_load_outcomes(entries: DataFrame, rows: DataFrame, faults: DataFrame) -> DataFrame:
+    """Each listed chunk's ``status``, its faulty rows, and the tables for which it has other rows than listed."""
+    found = rows.groupBy("chunk_id", F.expr("target_table AS table_name")).count()
+    return (
+        entries.join(found, ["chunk_id", "table_name"], "left")
+        .groupBy("chunk_id")
+        .agg(F.expr("sort_array(collect_list(IF(count = n_rows, NULL, coalesce(table_name, '')))) AS miscounted"))
+        .join(faults.groupBy("chunk_id").count(), "chunk_id", "left")
+        .selectExpr(
+            "chunk_id",
+            "IF(count > 0 OR size(miscounted) > 0, 'failed', 'loaded') AS status",
+            "coalesce(count, 0) AS n_faults",
+            "miscounted",
+        )
+    )
+
+
+def _report_coverage(metadata: Metadata) -> None:
+    categories = [table for table in metadata.tables if table.name != ROOT_TABLE]
+    fields = {cell.field_id for table in categories for cell in table.sources}
+    log.info("The schema covers %d categories and %d fields", len(categories), len(fields))
+
+
+def _retire_others(export: ParquetExport, table_names: Collection[str], database: str | None) -> None:
+    """Take all but some tables and the code dictionary out of the catalog and the export."""
+    kept = {*table_names, DICTIONARY_TABLE}
+    Database(export.spark, export.folder, database).keep_only(kept)
+    export.keep_only(kept)
+
+
 def _rejects(rows: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """The address and text of each cell that is stored as null because it doesn't fit."""
     return unfit_values(rows, tables).selectExpr(
@@ -184,12 +292,16 @@ def _register(export: ParquetExport, tables: dict[str, DataFrame], dictionary: D
 
 
 def _finish(
-    export: ParquetExport, tables: dict[str, DataFrame], dictionary: DataFrame, database: str | None
+    export: ParquetExport,
+    tables: dict[str, DataFrame],
+    dictionary: DataFrame,
+    database: str | None,
+    sizes: Mapping[str, str] = NUMBER_SIZES,
 ) -> DataFrame:
     """Register the exported tables, report what they hold and return their control totals."""
     totals, _ = run_concurrently(
         export.spark,
-        lambda: column_totals(export.spark, tables),
+        lambda: column_totals(export.spark, tables, sizes),
         lambda: _register(export, tables, dictionary, database),
     )
     n_rows = dict(fetch(totals.where("ordinal = 1").selectExpr("table_name", "n_rows")))

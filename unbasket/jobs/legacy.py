@@ -68,7 +68,10 @@ def legacy_compatible_tables(spark: SparkSession, input_dir: str, output_dir: st
     study = Study(spark, input_dir)
     metadata = study.metadata = LegacyMetadata(study.delivery)
     csv_format, *_ = run_concurrently(
-        spark, lambda: CsvFormat.from_run_options(metadata.config), lambda: metadata.fields, lambda: study.withdrawn
+        spark,
+        lambda: CsvFormat.from_run_options(metadata.config, tab_escape=True),
+        lambda: metadata.fields,
+        lambda: study.withdrawn,
     )
     basket = LegacyBasket(study.basket.lines, study.withdrawn, study.basket.positions)
     names, forms = plan_files(metadata, basket.positions)
@@ -100,7 +103,7 @@ def _lines(basket: Basket, forms: Sequence[LineForm], delimiter: str) -> DataFra
     rows = one_text_per_column(basket.text_rows(tables).drop("instance_id", "array_index"), tables, PRINTED_TEXTS)
     line = f"concat_ws({literal(delimiter)}, eid, keys, array_join(texts, {literal(delimiter)}, ''))"
     return (
-        join_lookup(rows, local_frame(rows.sparkSession, described, schema), ["target_table"], spread_by="line_id")
+        join_lookup(rows, local_frame(rows.sparkSession, described, schema), ["target_table"])
         .selectExpr("*", f"{once('slice(cell_values, 1, n_printed)')} AS texts")
         .where("array_max(texts) IS NOT NULL")
         .selectExpr("table_name", "line_id", "instance_id", "array_index", f"{line} AS line_text")

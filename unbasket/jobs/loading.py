@@ -1,21 +1,24 @@
 """Loading staged rows into typed tables under the rules of a relational database."""
 
 import logging
+from contextlib import suppress
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unbasket.operators.ranks import consecutive_ranges
+from unbasket.functions.sql import literals
+from unbasket.operators.lookups import measure
 from unbasket.operators.staging import IS_ROOT, ROW_KEY, Staging, chunk_outcomes
 from unbasket.session import run_concurrently
 from unbasket.sinks import sql_scripts
 from unbasket.sinks.warehouse import Warehouse
-from unbasket.storage import new_folder, store
+from unbasket.storage import materialise, new_folder, store
 from unbasket.study import Study
 
 log = logging.getLogger(__name__)
 
-CHUNKS_BEFORE_STOP = 4
+COMMITS = 3
 
 
 def staged_row_faults(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -26,18 +29,16 @@ def staged_row_faults(spark: SparkSession, input_dir: str, output_dir: str | Non
 
 
 def load_staged_chunks(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, commits: int = 1
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, commits: int = COMMITS
 ) -> DataFrame:
     """Append the staged chunks to typed tables, each whole or not at all. Returns each chunk's outcome.
 
     One faulty row fails its chunk and no other. Chunks that ``output_dir`` already holds are skipped.
-    With several ``commits``, each for a range of chunks, a long load that is stopped keeps what it has finished.
+    The load is divided into ``commits`` ranges of chunks, so that a stop loses only the range in hand.
     """
     staging = Study(spark, input_dir).staged
     warehouse = Warehouse(spark, output_dir or new_folder(spark, "load_staged_chunks"), staging.tables)
-    pending, faults = check_pending(staging, warehouse)
-    for chunks in consecutive_ranges(pending.rows, "chunk_id", commits):
-        load_chunks(pending.where(chunks), faults, warehouse)
+    load_pending(staging, warehouse, commits)
     loaded = (
         warehouse.row_origins()
         .groupBy("chunk_id")
@@ -49,19 +50,14 @@ def load_staged_chunks(
 def resume_chunk_load(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rehearse recovery: stop a load halfway, restart it, and return what each table then holds.
 
-    The stop falls after the first few chunks are finished and the participant rows of the next are written.
+    The load commits the first half of the sound chunks, and fails once it has written the participant rows of the rest.
     A real restart is simply :func:`load_staged_chunks` on the same ``output_dir``.
     """
     staging = Study(spark, input_dir).staged
     warehouse = Warehouse(spark, output_dir or new_folder(spark, "resume_chunk_load"), staging.tables)
-    first_chunks = staging.rows.selectExpr("chunk_id").distinct().orderBy("chunk_id").take(CHUNKS_BEFORE_STOP)
-    begun, faults = check_pending(staging, warehouse, f"chunk_id <= {first_chunks[-1].chunk_id if first_chunks else 0}")
-    sound = chunk_outcomes(begun.rows, faults).where("status = 'loaded'")
-    if (last := sound.selectExpr("max(chunk_id)").first()[0]) is not None:
-        load_chunks(begun.where(f"chunk_id < {last}"), faults, warehouse)
-        warehouse.write(warehouse.begin(), begun.where(f"chunk_id = {last} AND {IS_ROOT}").rows)
-
-    load_chunks(*check_pending(staging, warehouse), warehouse)
+    with suppress(_RehearsedStop):
+        load_pending(staging, _StoppingWarehouse(spark, warehouse.folder, staging.tables), commits=2)
+    load_pending(staging, warehouse, commits=1)
     contents = (
         warehouse.row_origins()
         .groupBy("target_table")
@@ -80,9 +76,9 @@ def insert_statements(spark: SparkSession, input_dir: str, output_dir: str | Non
     Each chunk's script goes to ``scripts/chunk_id=<n>``.
     """
     output_dir = output_dir or new_folder(spark, "insert_statements")
-    staging = Study(spark, input_dir).consented()
-    sound = staging.without(staging.faults().selectExpr("row_id"))
-    rendered = sql_scripts.with_statements(sound.rows, staging.tables)
+    study = Study(spark, input_dir)
+    staging, withdrawn = run_concurrently(spark, lambda: study.staged, lambda: study.withdrawn)
+    rendered = sql_scripts.with_statements(staging.sound(withdrawn), staging.tables)
     columns = ["row_id", "chunk_id", "target_table", "statement"]
     statements = store(rendered.selectExpr(*columns), f"{output_dir}/statements")
     n_statements, _ = run_concurrently(
@@ -92,20 +88,45 @@ def insert_statements(spark: SparkSession, input_dir: str, output_dir: str | Non
     return statements.drop("target_table")
 
 
-def check_pending(staging: Staging, warehouse: Warehouse, chunks: str = "true") -> tuple[Staging, DataFrame]:
-    """Those of some chunks that the warehouse lacks, and their faulty rows, which are also kept under ``errors/``."""
+def load_pending(staging: Staging, warehouse: Warehouse, commits: int) -> None:
+    """Load the sound chunks that the warehouse lacks, and enter the outcome of each in its ledger.
+
+    Faulty rows are kept under ``errors/``.
+    """
     participants = None
     if warehouse.committed_loads():
-        staging = staging.without(warehouse.outcomes().where("status = 'loaded'").selectExpr("chunk_id"))
+        staging = staging.without(measure(warehouse.outcomes().where("status = 'loaded'").select("chunk_id")))
         participants = warehouse.row_origins().where(IS_ROOT)
-    faults = staging.faults(participants).where(chunks)
-    return staging.where(chunks), store(faults, f"{warehouse.folder}/errors/attempt={warehouse.begin()}")
+    faults = store(staging.faults(participants), f"{warehouse.folder}/errors/attempt={warehouse.begin()}")
+    outcomes, failed = run_concurrently(
+        warehouse.spark,
+        lambda: materialise(chunk_outcomes(staging.rows, faults)),
+        lambda: measure(faults.select("chunk_id").distinct()),
+    )
+    for chunks in _chunk_ranges(outcomes, commits):
+        load_id = warehouse.begin()
+        warehouse.write(load_id, staging.where(chunks).without(failed).rows.select(*ROW_KEY, "chunk_id", "cell_values"))
+        warehouse.commit(load_id, outcomes.where(chunks))
+        log.info("Committed load %s; outcomes and errors are in %s", load_id, warehouse.folder)
+
+
+def _chunk_ranges(outcomes: DataFrame, count: int) -> list[str]:
+    """Conditions for up to ``count`` ranges that cover all chunks, each with about as many sound ones as the next."""
+    shares = literals(step / count for step in range(1, count + 1))
+    (ends,) = outcomes.where("status = 'loaded'").selectExpr(f"percentile_approx(chunk_id, array({shares}))").first()
+    reached = ["false", *(f"chunk_id <= {end}" for end in sorted(set(ends or []))[:-1]), "true"]
+    return [f"{own} AND NOT {earlier}" for earlier, own in pairwise(reached)]
+
+
+class _RehearsedStop(Exception):
+    pass
+
 
+class _StoppingWarehouse(Warehouse):
+    """Fails in the middle of any load but the first."""
 
-def load_chunks(staging: Staging, faults: DataFrame, warehouse: Warehouse) -> None:
-    """Load the chunks without a faulty row, and enter the outcome of every chunk in the ledger."""
-    load_id = warehouse.begin()
-    sound = staging.without(faults.selectExpr("chunk_id").distinct())
-    warehouse.write(load_id, sound.rows.selectExpr(*ROW_KEY, "chunk_id", "cell_values"))
-    warehouse.commit(load_id, chunk_outcomes(staging.rows, faults))
-    log.info("Committed load %s; outcomes and errors are in %s", load_id, warehouse.folder)
+    def write(self, load_id: str, rows: DataFrame) -> None:
+        if self.committed_loads():
+            super().write(load_id, rows.where(IS_ROOT))
+            raise _RehearsedStop
+        super().write(load_id, rows)

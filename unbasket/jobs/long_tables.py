@@ -33,7 +33,7 @@ def choice_flags(spark: SparkSession, input_dir: str) -> DataFrame:
     questions = study.basket.questions(study.metadata.settle(study.metadata.dictionary.join(fields, "field_id")))
     chosen = questions.selectExpr("eid", "field_id", "instance_id", f"explode({codes}) AS code")
     names = flags.selectExpr("field_id", "code", "table_name", "column_name")
-    named = join_lookup(chosen, names, ["field_id", "code"], spread_by="eid")
+    named = join_lookup(chosen, study.metadata.settle(names), ["field_id", "code"])
     return named.selectExpr(*chosen.columns, "table_name", "column_name")
 
 

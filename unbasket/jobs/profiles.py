@@ -117,7 +117,7 @@ def category_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     own_cells = study.basket.melt(columns).groupBy("eid", "node").count()
     answers = (
-        join_lookup(own_cells, branches, ["node"], spread_by="eid")
+        join_lookup(own_cells, branches, ["node"])
         .groupBy("eid", "ancestor")
         .agg(F.expr("sum(count) AS count"))
         .groupBy("ancestor")

@@ -6,20 +6,32 @@ from pyspark.sql import functions as F
 from unbasket.functions import csv_text
 from unbasket.functions.values import read_as
 from unbasket.jobs.known_fields import HEIGHT, QUESTIONNAIRE, WAIST, WEIGHT
-from unbasket.operators.basket import RECORD_VERSION, Basket
-from unbasket.operators.lookups import fetch, join_lookup, local_frame, pin
-from unbasket.operators.ranks import consecutive_ranges, number_rows
+from unbasket.operators.basket import QUARANTINE_COLUMNS, RECORD_VERSION, Basket
+from unbasket.operators.lookups import fetch, join_lookup, local_frame, measure, pin
+from unbasket.operators.ranks import consecutive_ranges, number_rows, with_range_no
+from unbasket.operators.versions import latest
 from unbasket.plans.documentation import CELL_ADDRESS
 from unbasket.plans.tables import Cell
 from unbasket.session import run_concurrently
 from unbasket.sinks.csv_files import CsvFormat
 from unbasket.sinks.merge_table import MergeTable
 from unbasket.sources.delivery import Delivery
-from unbasket.storage import materialise, new_folder, store, vacated
+from unbasket.storage import (
+    materialise,
+    new_folder,
+    publish,
+    route_folder,
+    scratch_folder,
+    store,
+    vacated,
+    write_routes,
+)
 from unbasket.study import Study
 
 BODY_SIZE = {"height": HEIGHT, "weight": WEIGHT, "waist": WAIST}
 
+MAX_RUNS_OF_CHUNKS = 50_000
+
 
 def ingest_basket(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one record per consenting participant and quarantine bad ones. Returns a verdict per line.
@@ -29,26 +41,25 @@ def ingest_basket(spark: SparkSession, input_dir: str, output_dir: str | None =
     """
     output_dir = output_dir or new_folder(spark, "ingest_basket")
     basket = Study(spark, input_dir).basket
-    kept, rejected = run_concurrently(
-        spark,
-        lambda: store(basket.kept(), f"{output_dir}/records"),
-        lambda: store(basket.rejected(), f"{output_dir}/quarantine"),
-    )
-    stored = kept.selectExpr("line_id", "'kept' AS stored_as", "n_filled").union(
-        rejected.selectExpr("line_id", "reason", "NULL")
-    )
-    lines = join_lookup(
-        basket.lines.selectExpr("line_id", "line_no", f"{csv_text.leading_id('line_text')} AS eid"),
-        basket.withdrawn.selectExpr("eid", "'withdrawn' AS dropped_as"),
-        ["eid"],
-        "left",
-        spread_by="line_id",
-    )
-    return lines.join(stored, "line_id", "left").selectExpr(
-        "line_id",
-        "IF(line_no = 1, 'header', coalesce(stored_as, dropped_as, 'superseded')) AS verdict",
-        "IF(verdict IN ('header', 'ragged'), NULL, eid) AS eid",
-        "n_filled",
+    with scratch_folder(spark) as scratch:
+        by_route = write_routes(basket.routed(basket.judge), scratch)
+        # Most records are their participant's only one, and are now where they will stay.
+        kept_folder = route_folder(scratch, "sole")
+        _, rejected = run_concurrently(
+            spark,
+            lambda: latest(by_route("resent"), ["eid"], RECORD_VERSION).write.parquet(kept_folder, "append"),
+            lambda: store(by_route("rejected").select(*QUARANTINE_COLUMNS), f"{output_dir}/quarantine"),
+        )
+        superseded = by_route("resent").join(by_route("sole"), "line_id", "left_anti")
+        dropped = superseded.selectExpr("line_id", "'superseded' AS verdict", "eid")
+        dropped = materialise(dropped.union(by_route("withdrawn").selectExpr("line_id", "'withdrawn'", "eid")))
+        publish(spark, kept_folder, f"{output_dir}/records")
+    kept = spark.read.schema("line_id bigint, eid bigint, n_filled int").parquet(f"{output_dir}/records")
+    return (
+        kept.selectExpr("line_id", "'kept' AS verdict", "eid", "n_filled")
+        .union(dropped.selectExpr("*", "NULL"))
+        .union(rejected.selectExpr("line_id", "reason", "NULL", "NULL"))
+        .union(basket.lines.where("line_no = 1").selectExpr("line_id", "'header'", "NULL", "NULL"))
     )
 
 
@@ -62,24 +73,35 @@ def split_basket(
     output_dir = output_dir or new_folder(spark, "split_basket")
     lines = Delivery(spark, input_dir).table("basket_lines")
     records = lines.where("line_no != 1").selectExpr("line_id", "line_text")
-    header, numbers = run_concurrently(
+    lengths = records.selectExpr("line_id", "length(line_text) AS length")
+    header, numbered = run_concurrently(
         spark,
         lambda: lines.where("line_no = 1").orderBy("line_id").first(),
-        lambda: number_rows(records.drop("line_text"), [], ["line_id"], "record_no"),
+        lambda: number_rows(materialise(lengths), [], ["line_id"], "record_no"),
+    )
+    chunks = measure(
+        numbered.groupBy(F.expr(f"(record_no - 1) div {records_per_chunk} AS chunk_no")).agg(
+            F.expr("min(line_id) AS first_line_id"),
+            F.expr("max(line_id) AS last_line_id"),
+            F.expr("count(*) AS n_records"),
+            F.expr("sum(length) AS n_chars"),
+        )
     )
-    places = numbers.selectExpr("*", f"(record_no - 1) div {records_per_chunk} AS chunk_no")
-    opens_file = F.expr(f"record_no = chunk_no * {records_per_chunk} + 1")
+    # Texts are shuffled once, to runs of whole chunks that their ids point to, and are counted off there.
+    chunks_per_run = chunks.n_rows // MAX_RUNS_OF_CHUNKS + 1
+    starts = fetch(chunks.rows.where(f"chunk_no % {chunks_per_run} = 0").select("first_line_id"))
+    place = "row_number() OVER (PARTITION BY run ORDER BY line_id) - 1 AS place"
+    opens_file = F.expr(f"place % {records_per_chunk} = 0")
     text = F.concat_ws("\n", F.when(opens_file, F.lit(header and header.line_text)), "line_text")
-    ordered = records.join(places, "line_id").repartition("chunk_no").sortWithinPartitions("chunk_no", "record_no")
+    ordered = (
+        with_range_no(records, "line_id", sorted(start for (start,) in starts), "run")
+        .selectExpr("*", place)
+        .selectExpr("*", f"run * {chunks_per_run}L + place div {records_per_chunk} AS chunk_no")
+        .sortWithinPartitions("chunk_no", "place")
+    )
     files = ordered.select("chunk_no", text.alias("text")).write.partitionBy("chunk_no")
     files.text(vacated(spark, f"{output_dir}/chunks"))
-    lengths = records.selectExpr("line_id", "length(line_text) AS length")
-    return lengths.join(places, "line_id").groupBy("chunk_no").agg(
-        F.expr("min(line_id) AS first_line_id"),
-        F.expr("max(line_id) AS last_line_id"),
-        F.expr("count(*) AS n_records"),
-        F.expr("sum(length) AS n_chars"),
-    )
+    return chunks.rows
 
 
 def upsert_resent_records(
@@ -142,7 +164,7 @@ def trial_sample(
     winners = candidates.selectExpr("*", f"{lot} AS lot").where(f"lot <= {per_table}")
     drawn = pin(winners.join(counts, "table_name"))
 
-    records = join_lookup(study.basket.lines, drawn, ["line_id"], "left_semi", spread_by="line_id")
+    records = join_lookup(study.basket.lines, drawn, ["line_id"], "left_semi")
     header = local_frame(spark, [(None, study.basket.header())], "line_id bigint, line_text string")
     trial = header.union(records.select(*header.columns)).repartition(1).sortWithinPartitions("line_id")
     trial.drop("line_id").write.text(vacated(spark, f"{output_dir}/trial_basket"))

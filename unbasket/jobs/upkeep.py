@@ -33,12 +33,15 @@ def merge_staged_rows(
     """
     output_dir = output_dir or new_folder(spark, "merge_staged_rows")
     study = Study(spark, input_dir)
-    staging, ranges = run_concurrently(
-        spark, study.consented, lambda: consecutive_ranges(study.delivery.table("staged_rows"), "row_id", batches)
+    staging, withdrawn, ranges = run_concurrently(
+        spark,
+        lambda: study.staged,
+        lambda: study.withdrawn,
+        lambda: consecutive_ranges(study.delivery.table("staged_rows"), "row_id", batches),
     )
     rows = staging.usable().selectExpr(*ROW_KEY, *ROW_VERSION, "cell_values")
     table = MergeTable(spark, f"{output_dir}/current_rows", rows.schema, ROW_KEY, ROW_VERSION)
-    current = table.merge_all([rows.where(row_ids) for row_ids in ranges], study.withdrawn)
+    current = table.merge_all([rows.where(row_ids) for row_ids in ranges], withdrawn)
     return current.selectExpr("target_table", *KEY_TYPES, "row_id", f"{count_filled('cell_values')} AS n_filled")
 
 

@@ -1,7 +1,7 @@
 """Records of a basket: which ones count, and how their cells are reached."""
 
 from collections import defaultdict
-from collections.abc import Container, Iterable, Mapping, Sequence
+from collections.abc import Callable, Container, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from operator import itemgetter
@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from unbasket.functions import csv_text
 from unbasket.functions.sql import once
-from unbasket.functions.values import read_as
-from unbasket.operators.lookups import fetch, join_lookup, local_frame, pin
+from unbasket.operators.lookups import Lookup, fetch, join_lookup, local_frame, pin
 from unbasket.operators.versions import latest
 from unbasket.plans.tables import ID_CELL, TEXT_CODE, Cell, Table
 from unbasket.sources import wide_records
@@ -21,6 +20,12 @@ from unbasket.sources.csv_cells import UNLISTED
 # A later extraction replaces an earlier one; arrival order breaks ties.
 RECORD_VERSION = ["extracted_at", "line_id"]
 RECORD_COLUMNS = ["eid", "chunk_id", *RECORD_VERSION]
+QUARANTINE_COLUMNS = ["line_id", "chunk_id", "line_no", "reason", "line_text"]
+
+# Whose data a record holds, even if it is rejected.
+OWNER = csv_text.leading_id("line_text", may_be_padded=True)
+
+_TEXT_ROW_KEY = "target_table string, instance_id int, array_index int"
 
 
 @dataclass(frozen=True)
@@ -29,15 +34,16 @@ class Basket:
 
     A participant's *kept record* is their newest well-formed one, unless they withdrew. Finding it is the
     only shuffle, and only the cells that were asked for take part. Results stay partitioned by ``eid``,
-    so grouping them further within a participant costs no other.
+    so grouping them further within a participant costs no other. Jobs that want nearly all cells use
+    :meth:`routed` instead, which leaves only the resent records to be shuffled.
     """
 
     lines: DataFrame
-    withdrawn: DataFrame
+    withdrawn: Lookup
     positions: Mapping[Cell, int]
 
     @classmethod
-    def described_by(cls, dictionary: DataFrame, lines: DataFrame, withdrawn: DataFrame) -> "Basket":
+    def described_by(cls, dictionary: DataFrame, lines: DataFrame, withdrawn: Lookup) -> "Basket":
         listed = fetch(dictionary.selectExpr(*Cell._fields, "csv_position"))
         return cls(lines, withdrawn, {Cell(*address): position for *address, position in listed})
 
@@ -67,28 +73,61 @@ class Basket:
     def keep(self, records: DataFrame) -> DataFrame:
         """Of well-formed records, the kept ones."""
         # Both sides hold each id once here, so the join has no hot key and reuses the shuffle before it.
-        return latest(records, ["eid"], RECORD_VERSION).join(self.withdrawn, "eid", "left_anti")
+        return join_lookup(latest(records, ["eid"], RECORD_VERSION), self.withdrawn, ["eid"], "left_anti")
+
+    def resent_ids(self) -> DataFrame:
+        """Each ``eid`` that several records start with. No record is parsed for this."""
+        return self.identified().groupBy("eid").count().where("count > 1").drop("count")
 
     def judge(self, records: DataFrame) -> DataFrame:
         """Add to records the ``reason`` to reject them, if any, and how many cells after the id are ``n_filled``."""
-        return wide_records.count_filled_cells(records, self.width).selectExpr(
-            *records.columns,
-            "CASE WHEN n_filled IS NULL THEN 'ragged' WHEN eid IS NULL THEN 'bad_id' END AS reason",
-            "n_filled - 1 AS n_filled",
-        )
+        counted = wide_records.count_filled_cells(records, self.width)
+        return counted.selectExpr(*records.columns, _reason("n_filled"), "n_filled - 1 AS n_filled")
 
     def rejected(self) -> DataFrame:
         """The records that have a ``reason`` to be rejected. One that starts with a withdrawn id loses its text."""
-        likely_id = read_as("""replace(substring_index(line_text, ',', 1), '"', '')""", "bigint")
-        faulty = self.judge(self.records()).where("reason IS NOT NULL").withColumn("eid", F.expr(likely_id))
-        withdrawn = self.withdrawn.selectExpr("eid", "true AS withdrawn")
-        return join_lookup(faulty, withdrawn, ["eid"], "left", spread_by="line_id").selectExpr(
-            "line_id", "chunk_id", "line_no", "reason", "IF(withdrawn, NULL, line_text) AS line_text"
+        faulty = self.judge(self.records()).where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS)
+        return self.withhold(faulty).drop("withheld")
+
+    def withhold(self, records: DataFrame) -> DataFrame:
+        """Take the text from the records that start with a withdrawn id, and mark them as ``withheld``."""
+        leavers = self.withdrawn._replace(rows=self.withdrawn.rows.selectExpr("eid AS owner", "true AS withheld"))
+        owned = records.selectExpr("*", f"{OWNER} AS owner")
+        marked = join_lookup(owned, leavers, ["owner"], "left", spread_by="line_id").drop("owner")
+        return marked.withColumn("line_text", F.expr("IF(withheld, NULL, line_text)"))
+
+    def routed(self, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """All records after a single pass of ``parse``, which adds their ``reason``, and with their ``route``.
+
+        It is 'rejected' or 'withdrawn'; 'sole' for a kept record that is the only one with its id; or 'resent' for one
+        that has yet to be compared with the others of its id. Records that start with a withdrawn id lose their text.
+        """
+        special = (
+            self.resent_ids()
+            .join(self.withdrawn.rows.selectExpr("eid", "'withdrawn' AS route"), "eid", "full")
+            .selectExpr("eid AS owner", "coalesce(route, 'resent') AS route")
+        )
+        owned = self.records().selectExpr("*", f"coalesce(eid, {OWNER}) AS owner")
+        parsed = parse(join_lookup(owned, special, ["owner"], "left", spread_by="line_id").drop("owner"))
+        return parsed.withColumns(
+            {
+                "line_text": F.expr("IF(route = 'withdrawn', NULL, line_text)"),
+                "route": F.expr("IF(reason IS NULL, coalesce(route, 'sole'), 'rejected')"),
+            }
         )
 
-    def kept(self) -> DataFrame:
-        """Each participant's kept record as a whole ``line_text``, with its ``n_filled``."""
-        return self.keep(self.judge(self.records()).where("reason IS NULL").drop("reason"))
+    def routed_cells(self, tables: Sequence[Table]) -> DataFrame:
+        """The :meth:`routed` records with their ``cells`` for some tables. Only rejected ones still have a text."""
+        wanted = self._wanted(*self._table_groups(tables))
+
+        def parse(records: DataFrame) -> DataFrame:
+            return wide_records.cells_by_group(records, self.width, wanted, "eid").selectExpr("*", _reason("cells"))
+
+        return self.routed(parse)
+
+    def with_row_keys(self, rows: DataFrame, tables: Sequence[Table]) -> DataFrame:
+        """Replace ``group_no``, a key of the map in :meth:`routed_cells`, by the table and keys of its text row."""
+        return _with_keys(rows, self._table_groups(tables)[0], _TEXT_ROW_KEY)
 
     def filled_cells(self, positions: Iterable[int]) -> DataFrame:
         """``csv_position`` and ``cell_value`` of the kept records' id cells and non-empty cells at the positions."""
@@ -102,7 +141,7 @@ class Basket:
         """
         columns = pin(columns)
         cells = self.filled_cells(position for (position,) in fetch(columns.selectExpr("csv_position")))
-        return join_lookup(cells, columns, ["csv_position"], how, spread_by="eid")
+        return join_lookup(cells, columns, ["csv_position"], how)
 
     def gather(
         self, groups: Mapping[tuple, Sequence[Cell]], key_schema: str, without_blanks: Container[int] = ()
@@ -111,16 +150,10 @@ class Basket:
 
         Empty and unlisted cells are null, and so are blank ones of the fields in ``without_blanks``.
         """
-        positions = {**self.positions, ID_CELL: 0}
-        wanted = [
-            [wide_records.Wanted(positions.get(cell, UNLISTED), cell.field_id in without_blanks) for cell in group]
-            for group in groups.values()
-        ]
+        wanted = self._wanted(groups, without_blanks)
         records = self.keep(wide_records.cells_by_group(self.identified(), self.width, wanted))
         rows = records.selectExpr(*RECORD_COLUMNS, "explode(cells) AS (group_no, cell_values)")
-        numbered = [(number, *key) for number, key in enumerate(groups)]
-        keys = local_frame(rows.sparkSession, numbered, f"group_no int, {key_schema}")
-        return join_lookup(rows, keys, ["group_no"], spread_by="eid").drop("group_no")
+        return _with_keys(rows, groups, key_schema)
 
     def questions(self, columns: DataFrame) -> DataFrame:
         """Like :meth:`melt`, but with a field's repeats at one instance together as ``cell_values``."""
@@ -148,12 +181,8 @@ class Basket:
 
         A blank is data, except as the answer to a question with text codes.
         """
-        groups, text_coded = {}, set()
-        for table in tables:
-            for key in self.row_keys(table.sources):
-                groups[table.name, *key] = [cell.at(*key) for cell in table.sources]
-            text_coded |= {cell.field_id for cell, column in table.sources.items() if column.source_type == TEXT_CODE}
-        return self.gather(groups, "target_table string, instance_id int, array_index int", text_coded)
+        groups, text_coded = self._table_groups(tables)
+        return self.gather(groups, _TEXT_ROW_KEY, text_coded)
 
     def row_keys(self, cells: Iterable[Cell]) -> list[tuple[int, int]]:
         """The instance and array index of each row for which the dictionary lists one of the cells.
@@ -168,6 +197,22 @@ class Basket:
                     keys.add(key)
         return sorted(keys) or [(0, 0)]
 
+    def _table_groups(self, tables: Sequence[Table]) -> tuple[dict[tuple, list[Cell]], set[int]]:
+        """The cells of each text row that a record can have, and the fields with text codes."""
+        groups, text_coded = {}, set()
+        for table in tables:
+            for key in self.row_keys(table.sources):
+                groups[table.name, *key] = [cell.at(*key) for cell in table.sources]
+            text_coded |= {cell.field_id for cell, column in table.sources.items() if column.source_type == TEXT_CODE}
+        return groups, text_coded
+
+    def _wanted(self, groups: Mapping[tuple, Sequence[Cell]], without_blanks: Container[int]) -> list[list]:
+        positions = {**self.positions, ID_CELL: 0}
+        return [
+            [wide_records.Wanted(positions.get(cell, UNLISTED), cell.field_id in without_blanks) for cell in group]
+            for group in groups.values()
+        ]
+
     @cached_property
     def _cells_by_field(self) -> dict[int, list[Cell]]:
         by_field = defaultdict(list)
@@ -179,3 +224,14 @@ class Basket:
 def open_keys(cells: Iterable[Cell]) -> list[str]:
     """The names of the parts that any of the addresses leaves open."""
     return [name for name, parts in zip(Cell._fields, zip(*cells)) if None in parts]
+
+
+def _reason(parsed: str) -> str:
+    """The reason to reject a record, given a column that is null if it is ragged."""
+    return f"CASE WHEN {parsed} IS NULL THEN 'ragged' WHEN eid IS NULL THEN 'bad_id' END AS reason"
+
+
+def _with_keys(rows: DataFrame, keys: Iterable[tuple], key_schema: str) -> DataFrame:
+    numbered = [(number, *key) for number, key in enumerate(keys)]
+    listed = local_frame(rows.sparkSession, numbered, f"group_no int, {key_schema}")
+    return join_lookup(rows, listed, ["group_no"], "left").drop("group_no")

@@ -4,29 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unbasket.operators.lookups import Lookup, join_lookup, local_frame, measure, pin
-from unbasket.storage import materialise
 
 
 def ancestors(links: DataFrame, helper: SparkSession | None = None) -> DataFrame:
     """From rows of ``node`` and ``parent``, each ``node`` with itself and every ``ancestor``, once.
 
-    Each pass doubles the distance covered. Only shortest distances are kept, so cycles end too.
-    A ``helper`` session may compute the passes.
+    This is for the trees of the metadata, such as categories and code lists. Each pass doubles the distance covered.
+    Only shortest distances are kept, so cycles end too. A ``helper`` session may compute the passes.
     """
-
-    def settled(frame: DataFrame) -> DataFrame:
-        """The frame's result without its plan, which would otherwise double with each pass."""
-        small = pin(frame, helper)
-        return small if small.isLocal() else materialise(frame)
-
     nearest = links.selectExpr("node", "stack(2, node, 0, nullif(parent, node), 1) AS (ancestor, steps)")
-    known, reach = settled(nearest.where("ancestor IS NOT NULL")), 1
+    known, reach = pin(nearest.where("ancestor IS NOT NULL"), helper), 1
     while not (farthest := known.where(f"steps = {reach}")).isEmpty():
         beyond = farthest.selectExpr("node", "ancestor AS via").join(
             known.selectExpr("node AS via", "ancestor", f"steps + {reach} AS steps"), "via"
         )
         paths = known.unionByName(beyond.drop("via"))
-        known = settled(paths.groupBy("node", "ancestor").agg(F.expr("min(steps) AS steps")))
+        known = pin(paths.groupBy("node", "ancestor").agg(F.expr("min(steps) AS steps")), helper)
         reach *= 2
     return known.drop("steps")
 

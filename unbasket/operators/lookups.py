@@ -4,7 +4,7 @@ Nothing is broadcast on trust. A lookup that grows with the data is computed onc
 measured by the tasks that write it. If it turns out large, the join shuffles and splits its hot keys.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Sequence, Sized
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -58,18 +58,19 @@ def _value_bytes(column: StructField) -> str:
 
 
 def pin(frame: DataFrame, helper: SparkSession | None = None) -> DataFrame:
-    """The frame as a local relation if it is small, else unchanged. A ``helper`` session may compute it."""
+    """A frame that doesn't grow with the data, as a local relation. A ``helper`` session may compute it."""
     if frame.isLocal():
         return frame
-    head = run_by(helper or frame.sparkSession, frame).limit(MAX_SMALL_ROWS + 1).toArrow()
-    if head.num_rows > MAX_SMALL_ROWS or head.nbytes > MAX_SMALL_BYTES:
-        return frame
-    return frame.sparkSession.createDataFrame(head, frame.schema.toNullable())
+    rows = run_by(helper or frame.sparkSession, frame).limit(MAX_FETCHED_ROWS + 1).toArrow()
+    return frame.sparkSession.createDataFrame(_within_limit(rows, frame), frame.schema.toNullable())
 
 
 def fetch(frame: DataFrame) -> list[Row]:
     """All rows of a frame that describes tables or columns, and so doesn't grow with the data."""
-    rows = frame.take(MAX_FETCHED_ROWS + 1)
+    return _within_limit(frame.take(MAX_FETCHED_ROWS + 1), frame)
+
+
+def _within_limit[Rows: Sized](rows: Rows, frame: DataFrame) -> Rows:
     if len(rows) > MAX_FETCHED_ROWS:
         raise ValueError(f"Expected at most {MAX_FETCHED_ROWS} rows of {', '.join(frame.columns)}.")
     return rows
@@ -82,6 +83,15 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def union_all(spark: SparkSession, frames: Sequence[DataFrame], schema: str) -> DataFrame:
+    """The rows of any number of frames under one schema. Halving keeps the time to analyse the plan near linear."""
+
+    def united(own: Sequence[DataFrame]) -> DataFrame:
+        return own[0] if len(own) == 1 else united(own[: len(own) // 2]).union(united(own[len(own) // 2 :]))
+
+    return united([local_frame(spark, [], schema), *frames])
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame | Lookup, on: Sequence[str], how: str = "inner", *, spread_by: str | None = None
 ) -> DataFrame:
@@ -94,6 +104,8 @@ def join_lookup(
         if lookup.isLocal():
             return rows.join(F.broadcast(lookup), list(on), how)
         lookup = measure(lookup)
+    if not lookup.n_rows:
+        return rows.join(lookup.rows.limit(0), list(on), how)
     if lookup.is_small:
         return rows.join(F.broadcast(lookup.rows), list(on), how)
     if spread_by and (hot := _hot_keys(rows, on)).n_rows:

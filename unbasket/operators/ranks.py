@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from unbasket.functions.sql import identifier, literals
 from unbasket.operators.lookups import join_lookup
 from unbasket.storage import materialise
 
@@ -36,6 +37,13 @@ def consecutive_ranges(rows: DataFrame, column: str, count: int) -> list[str]:
     return [f"{column} >= {start} AND {column} <= {stop - 1}" for start, stop in pairwise(starts)]
 
 
+def with_range_no(rows: DataFrame, column: str, starts: Sequence[int], name: str) -> DataFrame:
+    """Add the column ``name``: the place of the last of the ascending ``starts`` that ``column`` has reached."""
+    steps = literals(2**bit for bit in range(len(starts).bit_length(), -1, -1))
+    search = f"(found, step) -> IF(get(array({literals(starts)}), found + step) <= {column}, found + step, found)"
+    return rows.selectExpr("*", f"aggregate(array({steps}), 0, {search}) AS {name}")
+
+
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add the column ``name`` that counts each group's rows from 1 in an ``order`` without ties.
 
@@ -60,7 +68,7 @@ def number_ranges(ranged: DataFrame, group: Sequence[str], name: str) -> DataFra
         .selectExpr(*group, "_range", f"sum(n) OVER ({by_group} ORDER BY _range) - last_serial AS _offset")
     )
     numbered = join_lookup(ranged, offsets, [*group, "_range"])
-    return numbered.selectExpr(*ranged.columns, f"_serial + _offset AS {name}")
+    return numbered.selectExpr(*map(identifier, ranged.columns), f"_serial + _offset AS {name}")
 
 
 def running_total(rows: DataFrame, group: Sequence[str], order: str, amount: str, name: str) -> DataFrame:

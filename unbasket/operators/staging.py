@@ -8,17 +8,16 @@ from pyspark.sql import functions as F
 
 from unbasket.functions.sql import all_once, literals, mapped, once
 from unbasket.functions.values import integer, read_as
-from unbasket.operators.lookups import join_lookup, local_frame, pin
-from unbasket.operators.text_rows import UNFIT_PLACES, doubtful_rows, with_sources
+from unbasket.operators.lookups import Lookup, join_lookup, local_frame
+from unbasket.operators.text_rows import UNFIT_PLACES, with_doubts, with_sources
 from unbasket.operators.versions import latest
 from unbasket.plans.tables import KEY_TYPES, ROOT_TABLE, Table, table_named
-from unbasket.session import map_concurrently
 
 ROW_KEY = ["target_table", *KEY_TYPES]
 ROW_VERSION = ["staged_at", "row_id"]
 
 HAS_KEY = "(eid IS NOT NULL AND instance_id IS NOT NULL AND array_index IS NOT NULL)"
-HAS_WIDTH = "(array_size(cell_values) <=> size(sources))"
+HAS_WIDTH = "(array_size(cell_values) <=> size(type_nos))"
 IS_ROOT = f"(target_table = '{ROOT_TABLE}')"
 
 
@@ -48,9 +47,9 @@ class Staging:
     def of_tables(self, *names: str) -> "Staging":
         return self.where(f"target_table IN ({literals(names) or 'NULL'})")
 
-    def without(self, listed: DataFrame) -> "Staging":
-        """Leave out the participants, chunks or rows in a frame of ``eid``, ``chunk_id`` or ``row_id``."""
-        return replace(self, rows=join_lookup(self.rows, listed, listed.columns, "left_anti", spread_by="row_id"))
+    def without(self, listed: Lookup) -> "Staging":
+        """Leave out the participants or chunks in a list of ``eid`` or ``chunk_id``."""
+        return replace(self, rows=join_lookup(self.rows, listed, listed.rows.columns, "left_anti", spread_by="row_id"))
 
     def usable(self) -> DataFrame:
         """The rows that have a declared table, a whole key and the right number of values."""
@@ -72,35 +71,49 @@ class Staging:
     def faults(self, loaded_participants: DataFrame | None = None) -> DataFrame:
         """The rows that their table would refuse, as they were staged, with the first ``fault`` and its ``bad_column``.
 
-        Ids are judged on narrow aggregates, and only the few that are in trouble are joined back.
         ``loaded_participants`` are ids that the participant table already holds.
         """
-        orphans, repeats = map_concurrently(
-            self.rows.sparkSession, pin, [self._orphaned_ids(), self._repeated_ids(loaded_participants)]
+        rows = self._with_id_faults(self._repeated_ids(loaded_participants))
+        doubtful = with_doubts(rows, self.tables).where(f"id_fault IS NOT NULL OR NOT {HAS_KEY} OR is_doubtful")
+        return self._with_faults(doubtful, "true").where("fault IS NOT NULL").selectExpr(
+            *("eid_text AS eid" if name == "eid_text" else name for name in self.rows.columns if name != "eid"),
+            "fault",
+            "IF(fault = 'bad_value', sources[first_unfit].column_name, NULL) AS bad_column",
+        )
+
+    def sound(self, withdrawn: Lookup) -> DataFrame:
+        """The rows that have no fault and whose participant is not ``withdrawn``."""
+        leavers = withdrawn.rows.selectExpr("eid", "true AS withdrawn")
+        rows = self._with_id_faults(self._repeated_ids(None).join(leavers, "eid", "full")).where("withdrawn IS NULL")
+        labelled = self._with_faults(with_doubts(rows, self.tables), "is_doubtful")
+        return labelled.where("fault IS NULL").select(*self.rows.columns)
+
+    def _with_id_faults(self, noted_ids: DataFrame) -> DataFrame:
+        """Add each row's ``id_fault``, and the columns of ``noted_ids``, which holds at least the repeated ones.
+
+        Ids are judged on a narrow aggregate, and only the few in trouble are joined back, in a single join.
+        """
+        troubled = (
+            self.rows.where("eid IS NOT NULL")
+            .groupBy("chunk_id", "eid")
+            .agg(F.expr(f"NOT bool_or({IS_ROOT}) AS orphaned"))
+            .join(noted_ids.selectExpr("*", "true AS noted"), "eid", "left")
+            .where("orphaned OR noted")
         )
-        rows = join_lookup(self.rows, orphans, ["chunk_id", "eid"], "left", spread_by="row_id")
-        rows = join_lookup(rows, repeats, ["eid"], "left", spread_by="row_id")
         id_fault = f"""CASE WHEN {IS_ROOT} AND (loaded OR row_id > first_row_id) THEN 'repeated_participant'
-                            WHEN orphaned THEN 'orphan' END"""
-        doubtful = doubtful_rows(rows, self.tables, also=f"NOT {HAS_KEY} OR {id_fault} IS NOT NULL")
-        return (
-            with_sources(doubtful, self.tables, "left")
-            .selectExpr("*", f"{once(f'get({UNFIT_PLACES}, 0)')} AS first_unfit")
-            .selectExpr(
-                *("eid_text AS eid" if name == "eid_text" else name for name in self.rows.columns if name != "eid"),
-                f"""CASE WHEN sources IS NULL THEN 'unknown_table'
+                            WHEN orphaned THEN 'orphan' END AS id_fault"""
+        rows = join_lookup(self.rows, troubled, ["chunk_id", "eid"], "left", spread_by="row_id")
+        return rows.selectExpr("*", id_fault)
+
+    def _with_faults(self, rows: DataFrame, check_values_if: str) -> DataFrame:
+        first_unfit = f"IF({check_values_if}, get({UNFIT_PLACES}, 0), NULL)"
+        fault = f"""CASE WHEN type_nos IS NULL THEN 'unknown_table'
                          WHEN NOT {HAS_KEY} THEN 'bad_key'
                          WHEN NOT {HAS_WIDTH} THEN 'ragged'
                          WHEN first_unfit IS NOT NULL THEN 'bad_value'
-                         ELSE {id_fault} END AS fault""",
-                "IF(fault = 'bad_value', sources[first_unfit].column_name, NULL) AS bad_column",
-            )
-            .where("fault IS NOT NULL")
-        )
-
-    def _orphaned_ids(self) -> DataFrame:
-        by_id = self.rows.where("eid IS NOT NULL").groupBy("chunk_id", "eid")
-        return by_id.agg(F.expr(f"NOT bool_or({IS_ROOT}) AS orphaned")).where("orphaned")
+                         ELSE id_fault END AS fault"""
+        described = with_sources(rows, self.tables, "left")
+        return described.selectExpr("*", f"{once(first_unfit)} AS first_unfit").selectExpr("*", fault)
 
     def _repeated_ids(self, loaded_participants: DataFrame | None) -> DataFrame:
         roots = self.rows.where(f"{IS_ROOT} AND eid IS NOT NULL").selectExpr("eid", "row_id")

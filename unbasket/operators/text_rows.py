@@ -64,11 +64,16 @@ def with_sources(rows: DataFrame, tables: Sequence[Table], how: str = "inner") -
     schema = f"""target_table string, sources array<struct<column_name string, data_type string, cell {cell}>>,
                  type_nos array<int>, max_lengths array<bigint>"""
     descriptions = local_frame(rows.sparkSession, map(described, tables), schema)
-    return join_lookup(rows, descriptions, ["target_table"], how, spread_by="eid")
+    return join_lookup(rows, descriptions, ["target_table"], how)
 
 
-def doubtful_rows(rows: DataFrame, tables: Sequence[Table], also: str = "false") -> DataFrame:
-    """The rows that may not fit one of the tables, and those that meet the condition ``also``.
+def doubtful_rows(rows: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """The rows that may not fit one of the tables."""
+    return with_doubts(rows, tables).where("is_doubtful").drop("is_doubtful")
+
+
+def with_doubts(rows: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """Add ``is_doubtful``, which is false only for rows that surely fit one of the tables.
 
     One pattern per table clears a whole row of values in their usual form, so few are left to check one by one.
     The values are joined by a control character for this; one that holds it just makes its row doubtful.
@@ -88,8 +93,7 @@ def doubtful_rows(rows: DataFrame, tables: Sequence[Table], also: str = "false")
     cases = " ".join(f"WHEN table_no = {number} THEN {is_usual(table)}" for number, table in enumerate(tables))
     return (
         rows.selectExpr("*", all_once([f"{table_no} AS table_no", "array_join(cell_values, chr(31), '') AS joined"]))
-        .where(f"({also}) OR NOT CASE WHEN table_no IS NULL THEN false {cases} END")
-        .drop("table_no", "joined")
+        .selectExpr(*rows.columns, f"NOT CASE WHEN table_no IS NULL THEN false {cases} END AS is_doubtful")
     )
 
 
@@ -125,7 +129,7 @@ def one_text_per_column(
     value = """CASE WHEN code IS NULL THEN texts[starts[n]]
                     WHEN array_contains(slice(texts, starts[n] + 1, sizes[n]), code) THEN '1' ELSE '0' END"""
     return (
-        join_lookup(rows, descriptions, ["target_table"], spread_by="eid")
+        join_lookup(rows, descriptions, ["target_table"])
         .selectExpr("*", f"{once(texts)} AS texts")
         .withColumn("cell_values", F.expr(f"transform(codes, (code, n) -> {value})"))
         .selectExpr(*rows.columns)

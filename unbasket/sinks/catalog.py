@@ -2,9 +2,9 @@
 
 import hashlib
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from unbasket.functions.sql import identifier, literal
@@ -23,9 +23,9 @@ class Database:
     """A catalog database of external tables. It is created if missing, by default one per ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str, name: str | None = None):
-        self.spark, folder = spark, absolute(spark, folder)
-        self.name = name or f"unbasket_{_digest(folder)}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(self.name)} LOCATION {literal(folder + '/_catalog')}")
+        self.spark, self.folder = spark, absolute(spark, folder)
+        self.name, home = name or f"unbasket_{_digest(self.folder)}", f"{self.folder}/_catalog"
+        self._sql(f"CREATE DATABASE IF NOT EXISTS {identifier(self.name)} LOCATION {literal(home)}")
 
     def qualified(self, table_name: str) -> str:
         return f"{identifier(self.name)}.{identifier(catalog_name(table_name))}"
@@ -33,22 +33,38 @@ class Database:
     def table(self, table_name: str) -> DataFrame:
         return self.spark.table(self.qualified(table_name))
 
+    def keep_only(self, table_names: Iterable[str]) -> None:
+        """Drop the entries of all other external tables that lie in the export folder. No file is touched."""
+        for name in self._known() - set(map(catalog_name, table_names)):
+            details = {row.col_name: row.data_type for row in self._sql(f"DESCRIBE EXTENDED {self.qualified(name)}")}
+            if details.get("Type") == "EXTERNAL" and self._is_exported(details["Location"]):
+                self._sql(f"DROP TABLE {self.qualified(name)}")
+
     def register(self, locations: Mapping[str, str], schemas: Mapping[str, StructType] | None = None) -> None:
         """Point a table at each Parquet folder. Without ``schemas``, columns are learnt from the files."""
-        known = {row.tableName for row in self.spark.sql(f"SHOW TABLES IN {identifier(self.name)}").collect()}
+        known = self._known()
 
         def register_one(table_name: str) -> None:
             name = self.qualified(table_name)
             if catalog_name(table_name) in known:
                 if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
                     raise ValueError(f"{name} is not an external table; replacing it would destroy its data.")
-                self.spark.sql(f"DROP TABLE {name}")
+                self._sql(f"DROP TABLE {name}")
             columns = f"({schemas[table_name].toNullable().toDDL()})" if schemas else ""
             location = absolute(self.spark, locations[table_name])
-            self.spark.sql(f"CREATE TABLE {name} {columns} USING parquet LOCATION {literal(location)}")
+            self._sql(f"CREATE TABLE {name} {columns} USING parquet LOCATION {literal(location)}")
 
         map_concurrently(self.spark, register_one, locations)
 
+    def _known(self) -> set[str]:
+        return {row.tableName for row in self._sql(f"SHOW TABLES IN {identifier(self.name)}") if not row.isTemporary}
+
+    def _is_exported(self, location: str) -> bool:
+        return absolute(self.spark, location).rpartition("/")[0] == self.folder
+
+    def _sql(self, command: str) -> list[Row]:
+        return self.spark.sql(command).collect()
+
 
 def _digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:10]

@@ -1,13 +1,15 @@
 """CSV files that lose no text on the way out or back in."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from unbasket.functions.sql import literals, once
 from unbasket.operators.lookups import fetch
 from unbasket.sources.lists import settings
-from unbasket.storage import vacated
+from unbasket.storage import exists, vacated
 
 
 @dataclass(frozen=True)
@@ -18,10 +20,11 @@ class CsvFormat:
     compressed: bool = False
 
     @classmethod
-    def from_run_options(cls, config_lines: DataFrame) -> "CsvFormat":
-        """The format that the operator's ``CSV_DELIMITER`` and ``COMPRESS_OUTPUT`` ask for."""
+    def from_run_options(cls, config_lines: DataFrame, tab_escape: bool = False) -> "CsvFormat":
+        r"""The format that ``CSV_DELIMITER`` and ``COMPRESS_OUTPUT`` ask for. With ``tab_escape``, ``\t`` is a tab."""
         options = dict(fetch(settings(config_lines, "run_options").selectExpr("key", "value")))
         delimiter = options.get("CSV_DELIMITER", "").replace('"', "")
+        delimiter = delimiter.replace(r"\t", "\t") if tab_escape else delimiter
         compressed = options.get("COMPRESS_OUTPUT", "").lower() in ("t", "true", "1")
         return cls(delimiter if len(delimiter) == 1 else ",", compressed)
 
@@ -38,6 +41,23 @@ class CsvFormat:
         """Read files by a declared schema, failing on a record that doesn't follow it."""
         return spark.read.schema(schema).options(**self._options(), multiLine=True, mode="FAILFAST").csv(folder)
 
+    def read_chunks(self, spark: SparkSession, folder: str, header: Sequence[str]) -> DataFrame:
+        """The records in a folder's ``chunk_id=<n>`` subfolders, as ``chunk_id`` and the array of their ``texts``.
+
+        It is null for a record of another width than the header. A damaged file gives its records up to the damage.
+        """
+        names = [f"text_{place}" for place in range(len(header))]
+        reader = spark.read.schema(", ".join([*(f"{name} string" for name in (*names, "ragged")), "chunk_id bigint"]))
+        records = reader.options(**self._options(), ignoreCorruptFiles=True).csv(
+            [folder] if exists(spark, folder) else [],
+            header=False,
+            multiLine=True,
+            columnNameOfCorruptRecord="ragged",
+            pathGlobFilter="*.csv.gz" if self.compressed else "*.csv",
+        )
+        texts = once(f"IF(ragged IS NULL, array({', '.join(names)}), NULL)")
+        return records.selectExpr("chunk_id", f"{texts} AS texts").where(f"NOT texts <=> array({literals(header)})")
+
     def _options(self) -> dict:
         return {
             "sep": self.delimiter.replace("\\", "\\\\"),

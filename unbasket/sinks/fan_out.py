@@ -4,10 +4,14 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from unbasket import storage
+from unbasket.operators.basket import QUARANTINE_COLUMNS, RECORD_COLUMNS, RECORD_VERSION, Basket
 from unbasket.operators.text_rows import typed_rows
-from unbasket.plans.tables import ROOT_TABLE, Table
+from unbasket.operators.versions import latest
+from unbasket.plans.tables import KEY_TYPES, ROOT_TABLE, Table
 from unbasket.session import Result, helper_session, map_concurrently
 
 # Files that are read once and whole don't repay the work of encoding and indexing them.
@@ -22,20 +26,19 @@ class RowsByTable:
     """Text rows, laid out in one folder per table.
 
     Filtering the input for each table would read it once per table. This way it is read once in all.
-    A table's rows that agree in the columns ``keep_together`` lie in few files.
     """
 
-    def __init__(self, rows: DataFrame, folder: str, keep_together: Sequence[str] = ()):
-        self.spark, self.folder, self.schema = rows.sparkSession, folder, rows.schema
-        self._helper = helper_session(self.spark)
-        write_by_table(rows, folder, keep_together, **SCRATCH_OPTIONS)
-        self._partitions = set(storage.subfolders(self.spark, folder))
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
+        self.spark, self.folder, self.schema = spark, folder, schema
+        self._helper = helper_session(spark)
+        self._partitions = set(storage.subfolders(spark, folder))
 
     def has_rows(self, table: Table) -> bool:
         return partition_of(table.name) in self._partitions
 
     def all_rows(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(self.folder)
+        folders = [self.folder] if self._partitions else []
+        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*folders)
 
     def typed(self, table: Table, *extra: str) -> DataFrame:
         """The table's rows under its schema, followed by ``extra`` columns of the input."""
@@ -44,26 +47,42 @@ class RowsByTable:
 
 
 @contextmanager
-def split_by_table(rows: DataFrame, keep_together: Sequence[str] = ()) -> Iterator[RowsByTable]:
-    """:class:`RowsByTable` in a scratch folder that lasts until the block ends."""
+def split_by_table(rows: DataFrame) -> Iterator[RowsByTable]:
+    """:class:`RowsByTable` in a scratch folder that lasts until the block ends.
+
+    Nothing is shuffled. Each task writes a file per table, and reading packs the small ones together again.
+    """
     with storage.scratch_folder(rows.sparkSession) as folder:
-        yield RowsByTable(rows, folder, keep_together)
+        with_partition(rows).write.options(**SCRATCH_OPTIONS).partitionBy("part").parquet(folder)
+        yield RowsByTable(rows.sparkSession, folder, rows.schema)
+
+
+@contextmanager
+def split_basket_by_table(basket: Basket, tables: Sequence[Table]) -> Iterator[tuple[RowsByTable, DataFrame]]:
+    """Like :func:`split_by_table` for a basket's text rows, with its rejected records, from one parse of each record.
+
+    A participant's only record goes straight to its tables. Resent ones are set aside, and the newest follow later.
+    """
+    spark, columns = basket.lines.sparkSession, ["target_table", *KEY_TYPES, "chunk_id", "cell_values"]
+    records = basket.routed_cells(tables).where("route != 'withdrawn'")
+    rows = records.selectExpr("*", "explode_outer(IF(route = 'sole', cells, NULL)) AS (group_no, cell_values)")
+    rows = basket.with_row_keys(rows, tables).withColumn("cells", F.expr("IF(route = 'resent', cells, NULL)"))
+    with storage.scratch_folder(spark) as folder:
+        by_route = storage.write_routes(with_partition(rows), folder, "part", **SCRATCH_OPTIONS)
+        newest = latest(by_route("resent").select(*RECORD_COLUMNS, "cells"), ["eid"], RECORD_VERSION)
+        late = basket.with_row_keys(newest.selectExpr("*", "explode(cells) AS (group_no, cell_values)"), tables)
+        late, kept_folder = late.select(*columns), storage.route_folder(folder, "sole")
+        with_partition(late).write.options(**SCRATCH_OPTIONS).parquet(kept_folder, "append", "part")
+        yield RowsByTable(spark, kept_folder, late.schema), by_route("rejected").select(*QUARANTINE_COLUMNS)
 
 
 def partition_of(table_name: str) -> str:
     return f"part={storage.partition_name(table_name)}"
 
 
-def write_by_table(rows: DataFrame, folder: str, keep_together: Sequence[str] | None = (), **options: str) -> None:
-    """Write rows to a new folder, partitioned by ``target_table``.
-
-    They are rebalanced by table and ``keep_together``, which splits large groups and avoids tiny files.
-    None skips that shuffle, for rows that were read table by table.
-    """
-    parts = rows.selectExpr("*", f"{storage.partition_name_sql('target_table')} AS part")
-    if keep_together is not None:
-        parts = parts.hint("rebalance", "part", *keep_together)
-    parts.write.options(**options).partitionBy("part").parquet(folder)
+def with_partition(rows: DataFrame) -> DataFrame:
+    """Add the column ``part``, by which rows are written to the folder of their ``target_table``."""
+    return rows.selectExpr("*", f"{storage.partition_name_sql('target_table')} AS part")
 
 
 def for_each_table(

@@ -1,15 +1,23 @@
 """Load lists: what a bulk loader needs to know about one chunk's CSV files."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from unbasket.operators.lookups import join_lookup, local_frame
-from unbasket.plans.tables import ROOT_TABLE, Table
+from unbasket.functions.sql import literal
+from unbasket.functions.values import integer
+from unbasket.operators.lookups import fetch, join_lookup, local_frame, union_all
+from unbasket.plans.tables import KEY_TYPES, ROOT_TABLE, Column, Table
+from unbasket.session import map_concurrently
 from unbasket.sinks.csv_files import CsvFormat
 from unbasket.storage import materialise, vacated
 
+_ENTRY_SCHEMA = "table_name string, files string, n_rows bigint, delimiter string, compressed boolean, chunk_id bigint"
+_ROW_SCHEMA = """chunk_id bigint, target_table string, eid bigint, instance_id int, array_index int,
+                 cell_values array<string>, file_set int"""
+
 
 def write_load_lists(
     rows: DataFrame, tables: Sequence[Table], csv_folders: Mapping[str, str], csv_format: CsvFormat, folder: str
@@ -25,7 +33,7 @@ def write_load_lists(
         "table_name string, table_folder string, columns array<string>, delimiter string, compressed boolean",
     )
     counts = rows.groupBy("chunk_id", F.expr("target_table AS table_name")).agg(F.expr("count(*) AS n_rows"))
-    entries = join_lookup(counts, files, ["table_name"], spread_by="chunk_id").selectExpr(
+    entries = join_lookup(counts, files, ["table_name"]).selectExpr(
         f"row_number() OVER (PARTITION BY chunk_id ORDER BY table_name != '{ROOT_TABLE}', table_name) AS load_order",
         "table_name",
         "concat(table_folder, '/chunk_id=', chunk_id) AS files",
@@ -39,3 +47,38 @@ def write_load_lists(
     lists = entries.repartition("chunk_id").sortWithinPartitions("chunk_id", "load_order")
     lists.write.partitionBy("chunk_id").json(vacated(spark, folder))
     return entries
+
+
+def read_load_lists(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(_ENTRY_SCHEMA).json(folder)
+
+
+def as_delivered(table: Table) -> Table:
+    """The table as its CSV files hold it, with one finished text per column."""
+    columns = (Column(column.name, column.data_type, (number,)) for number, column in enumerate(table.columns, 1))
+    return replace(table, columns=tuple(columns))
+
+
+def read_listed_rows(entries: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """The unchecked text rows of the files that load lists name for some tables. Missing files give no rows.
+
+    A table's files of all chunks are read in one scan, and those that no list names are left out.
+    """
+    spark, by_name = entries.sparkSession, {table.name: table for table in tables}
+    table_folder = "regexp_extract(files, concat('^(.*)/chunk_id=', chunk_id, '$'), 1) AS table_folder"
+    entries = entries.selectExpr("*", table_folder).where("table_folder != ''").dropna()
+    described = entries.select("table_name", "table_folder", "delimiter", "compressed").distinct()
+    file_sets = list(enumerate(row for row in fetch(described) if row.table_name in by_name))
+
+    def read(numbered: tuple[int, Row]) -> DataFrame:
+        number, (table_name, folder, *csv_format) = numbered
+        table = by_name[table_name]
+        keys = {key: integer(f"texts[{place}]", KEY_TYPES[key]) for place, key in enumerate(table.keys)}
+        values = f"slice(texts, {len(keys) + 1}, {len(table.columns)})"
+        columns = ["chunk_id", literal(table_name), *(keys.get(key, "0") for key in KEY_TYPES), values, str(number)]
+        return CsvFormat(*csv_format).read_chunks(spark, folder, table.schema.names).selectExpr(*columns)
+
+    numbers = local_frame(spark, [(n, *row) for n, row in file_sets], f"file_set int, {described.schema.toDDL()}")
+    listed = join_lookup(entries, numbers, described.columns).select("file_set", "chunk_id")
+    rows = union_all(spark, map_concurrently(spark, read, file_sets), _ROW_SCHEMA)
+    return join_lookup(rows, listed, listed.columns, "left_semi").drop("file_set")

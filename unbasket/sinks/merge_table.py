@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from unbasket import storage
-from unbasket.operators.lookups import join_lookup
+from unbasket.operators.lookups import Lookup, join_lookup
 from unbasket.operators.versions import latest
 
 MAX_LIVE_PARTS = 32
@@ -20,6 +20,7 @@ class MergeTable:
     On disk it is a series of numbered folders: a ``state`` and the ``changes`` merged since. Nothing is
     changed in place, and a folder counts only once it is complete, so a stopped merge leaves the previous
     content readable. Versions decide, not arrival, so a batch may be replayed. There is one writer at a time.
+    A key whose newest row meets the condition ``deleted`` counts as absent.
     """
 
     spark: SparkSession
@@ -27,11 +28,12 @@ class MergeTable:
     schema: StructType | str
     keys: Sequence[str]
     version: Sequence[str]
+    deleted: str = "false"
 
     def read(self) -> DataFrame:
         parts = self._live_parts()
         rows = self._scan(parts)
-        return rows if len(parts) <= 1 else latest(rows, self.keys, self.version)
+        return (rows if len(parts) <= 1 else latest(rows, self.keys, self.version)).where(f"NOT {self.deleted}")
 
     def merge(self, batch: DataFrame) -> None:
         """Merge a batch, at a cost that follows its own size rather than the table's. Now and then, compact."""
@@ -39,21 +41,33 @@ class MergeTable:
         if len(self._live_parts()) > MAX_LIVE_PARTS:
             self.replace(self.read())
 
-    def merge_all(self, batches: Sequence[DataFrame], withdrawn: DataFrame) -> DataFrame:
+    def merge_all(self, batches: Sequence[DataFrame], withdrawn: Lookup) -> DataFrame:
         """Merge batches in turn and return the table.
 
         The last merge writes a new state, which sheds replaced rows and those of ``withdrawn`` participants.
         """
         for batch in batches[:-1]:
             self.merge(batch)
-        stored = self._scan(self._live_parts())
-        stored = join_lookup(stored, withdrawn, ["eid"], "left_anti", spread_by=", ".join(self.version))
-        self.replace(latest(stored.unionByName(batches[-1]), self.keys, self.version))
+        rows = self._scan(self._live_parts()).unionByName(batches[-1])
+        consented = join_lookup(rows, withdrawn, ["eid"], "left_anti", spread_by=", ".join(self.version))
+        self.replace(latest(consented, self.keys, self.version))
         return self.read()
 
+    def purge(self, withdrawn: Lookup) -> None:
+        """Write a new state without the ``withdrawn`` participants, if any part holds a row of theirs."""
+        if not join_lookup(self._scan(self._live_parts()), withdrawn, ["eid"], "left_semi").isEmpty():
+            self.merge_all([self._scan([])], withdrawn)
+
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows``, which hold each key once and may be derived from this table, its whole content."""
+        """Make ``rows``, which hold each key once and may be derived from this table, its whole content.
+
+        Once they are complete, all earlier parts are moved out of the table, to the archive beside it.
+        """
+        earlier = storage.subfolders(self.spark, self.folder)
         self._write(rows, "state")
+        parent, _, name = self.folder.rpartition("/")
+        for part in earlier:
+            storage.vacated(self.spark, f"{self.folder}/{part}", f"{parent or '.'}/{storage.ARCHIVE}/{name}")
 
     def _write(self, rows: DataFrame, kind: str) -> None:
         used = [int(name.partition("-")[0]) for name in storage.subfolders(self.spark, self.folder)]

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from unbasket import storage
 from unbasket.functions.values import integer
-from unbasket.operators.lookups import fetch, join_lookup
-from unbasket.sinks.fan_out import partition_of, write_by_table
+from unbasket.operators.lookups import Lookup, fetch, join_lookup
+from unbasket.sinks.fan_out import partition_of, with_partition
 from unbasket.sources.delivery import SCHEMAS
 
 
@@ -22,7 +22,7 @@ class RowStore:
         return bool(storage.subfolders(self.spark, self.folder))
 
     def fill(self, staged_rows: DataFrame) -> None:
-        write_by_table(staged_rows, self.folder)
+        with_partition(staged_rows).hint("rebalance", "part").write.partitionBy("part").parquet(self.folder)
 
     def read(self, *table_names: str) -> DataFrame:
         """The rows of some tables, or else of all."""
@@ -30,13 +30,13 @@ class RowStore:
         folders = [f"{self.folder}/{partition}" for partition in partitions]
         return self.spark.read.schema(SCHEMAS["staged_rows"]).option("recursiveFileLookup", True).parquet(*folders)
 
-    def purge(self, participants: DataFrame, archive: str) -> DataFrame:
+    def purge(self, participants: Lookup, archive: str) -> DataFrame:
         """Rewrite the tables that hold any of the participants, so that the store has no file with their rows.
 
         The old files are moved to ``archive``. Returns ``n_before``, ``n_deleted`` and the ``n_participants``
         deleted for each table.
         """
-        listed = participants.selectExpr("eid AS id", "true AS listed")
+        listed = participants.rows.selectExpr("eid AS id", "true AS listed")
         own_id = f"{integer('eid')} AS id"
         by_id = self.read().groupBy("target_table", F.expr(own_id)).count()
         counts = storage.materialise(
@@ -50,13 +50,13 @@ class RowStore:
         )
         if affected := [table.target_table for table in fetch(counts.where("n_deleted > 0"))]:
             rows = self.read(*affected).selectExpr("*", own_id)
-            others = join_lookup(rows, listed, ["id"], "left_anti", spread_by="row_id").drop("id")
+            others = join_lookup(rows, participants.renamed("id"), ["id"], "left_anti", spread_by="row_id").drop("id")
             self._replace(affected, others, archive)
         return counts
 
     def _replace(self, table_names: Sequence[str], rows: DataFrame, archive: str) -> None:
         with storage.scratch_folder(self.spark) as scratch:
-            write_by_table(rows, scratch, keep_together=None)
+            with_partition(rows).write.partitionBy("part").parquet(scratch)
             written = storage.subfolders(self.spark, scratch)
             for partition in map(partition_of, table_names):
                 folder = storage.vacated(self.spark, f"{self.folder}/{partition}", archive)

@@ -1,13 +1,10 @@
 """Typed Parquet tables to which chunks are appended whole or not at all."""
 
-import logging
 import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from unbasket import storage
@@ -16,8 +13,6 @@ from unbasket.operators.versions import latest
 from unbasket.plans.tables import Table
 from unbasket.sinks.fan_out import for_each_table, partition_of, split_by_table
 
-log = logging.getLogger(__name__)
-
 OUTCOME_SCHEMA = "chunk_id bigint, status string, n_rows bigint, n_faults bigint, first_fault string"
 
 
@@ -44,12 +39,7 @@ class Warehouse:
 
             def append(table: Table) -> None:
                 location = f"{self.folder}/tables/{partition_of(table.name)}/load_id={load_id}"
-                typed = split.typed(table, "chunk_id")
-                try:
-                    storage.store(typed, location)
-                except (Py4JJavaError, PySparkException) as error:
-                    log.warning("Writing %s failed; trying once more: %s", table.name, error)
-                    storage.store(typed, location)
+                storage.store_with_retry(split.typed(table, "chunk_id"), location)
 
             for_each_table(self.spark, list(filter(split.has_rows, self.tables)), append)
 

@@ -40,7 +40,7 @@ class Records:
         """Per record, the number of cells with text; null if it has another width."""
         filled = np.flatnonzero(self._has_text(self.cell_starts[:-1], self.cell_starts[1:]))
         counts = np.searchsorted(filled, self.first_cells + self.width) - np.searchsorted(filled, self.first_cells)
-        return _with_gaps(pa.array(counts, pa.int32()), self.has_width)
+        return with_gaps(pa.array(counts, pa.int32()), self.has_width)
 
     def by_position(self, positions: np.ndarray) -> pa.Array:
         """Per record of full width, a map from those positions that have a text to the text."""
@@ -57,7 +57,7 @@ class Records:
         filled.put(found[dropped], False)
         used = np.logical_or.reduceat(filled, _offsets(sizes)[:-1], axis=1)
         numbers = np.nonzero(used)[1].astype(np.int32)
-        cells = _with_gaps(texts.filter(~dropped), filled[np.repeat(used, sizes, axis=1)])
+        cells = with_gaps(texts.filter(~dropped), filled[np.repeat(used, sizes, axis=1)])
         groups = pa.ListArray.from_arrays(_offsets(sizes[numbers]), cells)
         return pa.MapArray.from_arrays(_offsets(used.sum(axis=1)), numbers, groups)
 
@@ -87,7 +87,7 @@ def split_records(lines: pa.Array, width: int) -> Iterator[Records]:
     return (Records(ended[start : start + step], width) for start in range(0, len(ended), step))
 
 
-def _with_gaps(values: pa.Array, present: np.ndarray) -> pa.Array:
+def with_gaps(values: pa.Array, present: np.ndarray) -> pa.Array:
     """The values at the places that are ``present``, and null between them."""
     return values.take(pa.array(np.cumsum(present, dtype=np.int32) - 1, mask=~present))
 

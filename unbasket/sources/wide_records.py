@@ -6,6 +6,7 @@ A record is *ragged* if it is not well-formed CSV of exactly the given width.
 
 from collections.abc import Callable, Sequence
 from itertools import chain
+from operator import methodcaller
 from typing import NamedTuple
 
 import numpy as np
@@ -43,29 +44,43 @@ def cells_by_position(lines: DataFrame, width: int, positions: Sequence[int]) ->
     Ragged records are left out.
     """
     wanted = np.unique(np.array(positions, np.int32))
-    return _replace_text(lines, width, lambda records: records.by_position(wanted), T.StringType())
+    return _replace_text(lines, width, methodcaller("by_position", wanted), T.StringType())
 
 
-def cells_by_group(lines: DataFrame, width: int, groups: Sequence[Sequence[Wanted]]) -> DataFrame:
+def cells_by_group(
+    lines: DataFrame, width: int, groups: Sequence[Sequence[Wanted]], reject_without: str | None = None
+) -> DataFrame:
     """Replace the text by ``cells``, a map from the number of each group of cells to their texts.
 
-    An empty cell is null. Groups with only empty cells, and ragged records, are left out.
+    An empty cell is null, and groups with only empty cells are left out. So are ragged records, unless
+    ``reject_without`` names a column: then they stay with null ``cells``. They, and the records in which that
+    column is null, keep their ``line_text``.
     """
     groups = groups or [[Wanted(csv_cells.UNLISTED)]]
     positions, blanks = map(np.array, zip(*chain.from_iterable(groups)))
     sizes, texts = np.array([len(group) for group in groups]), T.ArrayType(T.StringType())
-    return _replace_text(lines, width, lambda records: records.by_group(positions, blanks, sizes), texts)
+    return _replace_text(lines, width, methodcaller("by_group", positions, blanks, sizes), texts, reject_without)
 
 
 def _replace_text(
-    lines: DataFrame, width: int, read: Callable[[csv_cells.Records], pa.Array], value_type: T.DataType
+    lines: DataFrame,
+    width: int,
+    read: Callable[[csv_cells.Records], pa.Array],
+    value_type: T.DataType,
+    reject_without: str | None = None,
 ) -> DataFrame:
     def read_batches(batches):
         for batch in filter(len, batches):
-            pieces = csv_cells.split_records(batch["line_text"], width)
-            has_width, cells = zip(*((records.has_width, read(records)) for records in pieces))
-            others = batch.drop_columns("line_text").filter(np.concatenate(has_width))
-            yield others.append_column("cells", pa.concat_arrays(cells))
+            texts, others = batch["line_text"], batch.drop_columns("line_text")
+            has_width, cells = zip(*((piece.has_width, read(piece)) for piece in csv_cells.split_records(texts, width)))
+            has_width, cells = np.concatenate(has_width), pa.concat_arrays(cells)
+            if reject_without:
+                is_rejected = ~has_width | batch[reject_without].is_null().to_numpy(zero_copy_only=False)
+                others = others.append_column("line_text", csv_cells.with_gaps(texts.filter(is_rejected), is_rejected))
+                yield others.append_column("cells", csv_cells.with_gaps(cells, has_width))
+            else:
+                yield others.filter(has_width).append_column("cells", cells)
 
     others = [field for field in lines.schema if field.name != "line_text"]
+    others += [T.StructField("line_text", T.StringType())] if reject_without else []
     return lines.mapInArrow(read_batches, T.StructType(others).add("cells", T.MapType(T.IntegerType(), value_type)))

@@ -6,10 +6,12 @@ import re
 import tempfile
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
@@ -68,6 +70,15 @@ def store(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def store_with_retry(rows: DataFrame, folder: str) -> DataFrame:
+    """:func:`store`, tried once more if it fails."""
+    try:
+        return store(rows, folder)
+    except (Py4JJavaError, PySparkException) as error:
+        log.warning("Writing %s failed; trying once more: %s", folder, error)
+        return store(rows, folder)
+
+
 def publish(spark: SparkSession, finished: str, folder: str, *partition_by: str) -> None:
     """Put a finished Parquet table in the place of ``folder``: by renaming it or, across file systems, as a copy."""
     if not _move(spark, finished, vacated(spark, folder)):
@@ -79,6 +90,22 @@ def materialise(rows: DataFrame) -> DataFrame:
     return store(rows, new_folder(rows.sparkSession, "step"))
 
 
+def write_routes(rows: DataFrame, folder: str, *partition_by: str, **options: str) -> Callable[[str], DataFrame]:
+    """Write rows once, into a subfolder for each value of ``route``. Returns a function that reads one route."""
+    spark, schema = rows.sparkSession, rows.drop("route", *partition_by).schema
+    rows.write.options(**options).partitionBy("route", *partition_by).parquet(folder)
+
+    def read(route: str) -> DataFrame:
+        folders = [own] if exists(spark, own := route_folder(folder, route)) else []
+        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
+
+    return read
+
+
+def route_folder(folder: str, route: str) -> str:
+    return f"{folder}/route={route}"
+
+
 def write_marked(rows: DataFrame, folder: str) -> None:
     """Write a new Parquet folder and, as the last step, mark it as complete."""
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from unbasket.operators import answers
 from unbasket.operators.basket import Basket
-from unbasket.operators.lookups import pin
+from unbasket.operators.lookups import Lookup, measure
 from unbasket.operators.staging import Staging, with_ids
 from unbasket.operators.text_rows import typed_rows
 from unbasket.plans.documentation import CELL_ADDRESS, IS_NUMBER
@@ -30,9 +30,9 @@ class Study:
         self.metadata = Metadata(self.delivery, rebuild)
 
     @cached_property
-    def withdrawn(self) -> DataFrame:
+    def withdrawn(self) -> Lookup:
         """The ``eid`` of each participant who withdrew consent."""
-        return pin(withdrawals(self.delivery.table("withdrawal_lines")).selectExpr("eid").distinct())
+        return measure(withdrawals(self.delivery.table("withdrawal_lines")).selectExpr("eid").distinct())
 
     @cached_property
     def basket(self) -> Basket:
@@ -51,6 +51,11 @@ class Study:
         tables = declared_tables(self.delivery.table("staged_columns"))
         return Staging(with_ids(self.delivery.table("staged_rows")), tables)
 
+    @cached_property
+    def tables(self) -> list[Table]:
+        """The participant table and all category tables."""
+        return run_concurrently(self.spark, lambda: self.metadata.tables, lambda: self.withdrawn)[0]
+
     def consented(self, *table_names: str) -> Staging:
         """The staged rows of participants who have not withdrawn, for some tables or else for all."""
         staged, withdrawn = run_concurrently(self.spark, lambda: self.staged, lambda: self.withdrawn)
@@ -78,10 +83,9 @@ class Study:
 
     def tables_and_rows(self) -> tuple[list[Table], DataFrame]:
         """The participant table and all category tables, with their text rows."""
-        tables, _ = run_concurrently(self.spark, lambda: self.metadata.tables, lambda: self.withdrawn)
-        return tables, self.basket.text_rows(tables)
+        return self.tables, self.basket.text_rows(self.tables)
 
     def table(self, name: str) -> DataFrame:
         """One typed table as the full run would store it, straight from the basket's cells for it."""
-        table = table_named(name, self.metadata.tables)
+        table = table_named(name, self.tables)
         return typed_rows(self.basket.text_rows([table]), table)
