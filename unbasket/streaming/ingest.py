@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unbasket.operators.basket import RECORD_VERSION, Basket
+from unbasket.operators.lookups import fetch
 from unbasket.plans.documentation import CELL_ADDRESS
 from unbasket.session import run_concurrently
 from unbasket.sinks.merge_table import MergeTable
 from unbasket.sources.delivery import FILES_PER_MICRO_BATCH
-from unbasket.storage import new_folder, store
+from unbasket.storage import exists, materialise, new_folder, store
 from unbasket.streaming.micro_batches import catch_up
 from unbasket.study import Study
 
@@ -24,24 +25,25 @@ def stream_basket_cells(
     """Keep every participant's newest answers stored while chunks arrive. Returns a summary per participant.
 
     A record's cells are merged as one unit, so a newer record also clears the cells that it leaves empty.
-    :func:`stored_answers` reads them as a long table. Bad records go to ``quarantine/``.
+    :func:`stored_answers` reads them as a long table. Bad records go to ``quarantine/``. Each run also takes
+    out of both whatever they hold of participants who have withdrawn since.
     """
     output_dir = output_dir or new_folder(spark, "stream_basket_cells")
     study, table = Study(spark, input_dir), _cell_table(spark, output_dir)
-    columns, basket = study.answer_columns(), study.basket
+    columns, basket, quarantine = study.answer_columns(), study.basket, f"{output_dir}/quarantine"
 
     def take_batch(lines: DataFrame, batch_no: int) -> None:
         arrived = basket.with_lines(lines)
         run_concurrently(
             spark,
             lambda: table.merge(_cells_by_record(arrived, columns)),
-            lambda: store(arrived.rejected(), f"{output_dir}/quarantine/batch_no={batch_no}"),
+            lambda: store(arrived.rejected(), f"{quarantine}/batch_no={batch_no}"),
         )
 
     catch_up(study.delivery.stream("basket_lines", files_per_batch), output_dir, take_batch)
     # Someone may have withdrawn since an earlier run stored their record.
-    consented = table.read().join(study.withdrawn, "eid", "left_anti")
-    return consented.where("size(cells) > 0").selectExpr(
+    run_concurrently(spark, lambda: table.purge(study.withdrawn), lambda: _purge_quarantine(basket, quarantine))
+    return table.read().where("size(cells) > 0").selectExpr(
         "eid",
         "line_id",
         "bigint(size(cells)) AS n_cells",
@@ -59,6 +61,16 @@ def _cell_table(spark: SparkSession, output_dir: str) -> MergeTable:
     return MergeTable(spark, f"{output_dir}/cells", CELLS_SCHEMA, ["eid"], RECORD_VERSION)
 
 
+def _purge_quarantine(basket: Basket, folder: str) -> None:
+    """Write those batches anew that hold the text of a withdrawn participant's record."""
+    spark = basket.lines.sparkSession
+    if exists(spark, folder):
+        held = basket.withhold(spark.read.parquet(folder).where("line_text IS NOT NULL"))
+        for (batch_no,) in fetch(held.where("withheld").select("batch_no").distinct()):
+            own = f"{folder}/batch_no={batch_no}"
+            store(materialise(basket.withhold(spark.read.parquet(own)).drop("withheld")), own)
+
+
 def _cells_by_record(basket: Basket, columns: DataFrame) -> DataFrame:
     cell = f"IF(field_id IS NULL, NULL, struct({', '.join(CELL_ADDRESS)}, cell_value))"
     return basket.melt(columns, "left").groupBy("eid", *RECORD_VERSION).agg(F.expr(f"collect_list({cell}) AS cells"))

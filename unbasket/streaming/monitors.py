@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unbasket.functions.values import count_filled
-from unbasket.operators.lookups import join_lookup
+from unbasket.operators.lookups import fetch, join_lookup, measure
 from unbasket.operators.staging import HAS_KEY, IS_ROOT, with_ids
 from unbasket.sinks.merge_table import MergeTable
 from unbasket.sources.delivery import FILES_PER_MICRO_BATCH, Delivery
@@ -20,6 +20,8 @@ ROW_SCHEMA = "row_id bigint, eid bigint, target_table string, staged_at timestam
 ROW_COLUMNS = ["row_id", "eid", "target_table", "staged_at"]
 GRACE_FOR_ROOT_ROW = "INTERVAL 1 HOUR"
 
+ID_RANGES = 64
+
 
 def stream_load_progress(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_MICRO_BATCH
@@ -46,7 +48,8 @@ def stream_consent_breaches(
 ) -> DataFrame:
     """Keep the table ``alerts/`` of rows that were staged after their participant withdrew consent.
 
-    New rows are checked against all lists so far. Earlier rows are only read again when a list arrives.
+    New rows are checked against all lists so far. Earlier rows are kept in order of id, and are looked up only
+    for the ids whose first listing a new list changes.
     """
     output_dir = output_dir or new_folder(spark, "stream_consent_breaches")
     delivery = Delivery(spark, input_dir)
@@ -59,11 +62,16 @@ def stream_consent_breaches(
 
     def take_batch(batch: DataFrame, batch_no: int) -> None:
         listed, staged = batch.where("row_id IS NULL"), batch.where("row_id IS NOT NULL").drop("listed_at")
-        rows = store(staged, f"{output_dir}/seen_rows/batch_no={batch_no}")
+        rows = store(staged.sortWithinPartitions("eid"), f"{output_dir}/seen_rows/batch_no={batch_no}")
         if not listed.isEmpty():
             first_listings.add(listed, "listed_at")
-            rows = spark.read.schema(ROW_SCHEMA).parquet(f"{output_dir}/seen_rows")
-        breaches = join_lookup(rows, first_listings.read(), ["eid"], spread_by="row_id").where("staged_at >= earliest")
+            if batch_no:
+                # These are the same ids if the batch is replayed after its listings were added.
+                moved = first_listings.read(_id_ranges(listed)).join(listed, "eid").where("earliest = listed_at")
+                earlier = spark.read.schema(f"{ROW_SCHEMA}, batch_no bigint").parquet(f"{output_dir}/seen_rows")
+                rows = rows.union(_rows_of(earlier.where(f"batch_no < {batch_no}"), moved).select(*ROW_COLUMNS))
+        known = first_listings.read(_id_ranges(batch))
+        breaches = join_lookup(rows, known, ["eid"], spread_by="row_id").where("staged_at >= earliest")
         delay = "unix_micros(staged_at) - unix_micros(earliest) AS delay"
         alerts.merge(breaches.selectExpr(*ROW_COLUMNS, "earliest AS first_listed_at", delay))
 
@@ -76,30 +84,46 @@ def stream_orphan_rows(
 ) -> DataFrame:
     """Keep the table ``uncovered/`` of rows whose participant row was not staged within an hour after them.
 
-    A participant row that arrives late takes the rows that it covers off the table again.
+    A participant row that arrives late takes the rows that it covers off the table again. A batch reads what is
+    stored about its own ids, and writes only what it changes.
     """
     output_dir = output_dir or new_folder(spark, "stream_orphan_rows")
     first_roots = _EarliestTimes(spark, f"{output_dir}/first_roots")
-    uncovered = MergeTable(spark, f"{output_dir}/uncovered", ROW_SCHEMA, ["row_id"], ["staged_at"])
-    is_uncovered = f"earliest IS NULL OR earliest > staged_at + {GRACE_FOR_ROOT_ROW}"
+    # A row can only go from uncovered to covered, so that flag is its version.
+    schema, key = f"{ROW_SCHEMA}, covered boolean", ["eid", "row_id"]
+    uncovered = MergeTable(spark, f"{output_dir}/uncovered", schema, key, ["covered"], deleted="covered")
+    covered = f"coalesce(earliest <= staged_at + {GRACE_FOR_ROOT_ROW}, false) AS covered"
 
     def take_batch(batch: DataFrame, _: int) -> None:
         first_roots.add(batch.where(IS_ROOT), "staged_at")
-        children = batch.where(f"NOT {IS_ROOT}").unionByName(uncovered.read())
-        # A participant whose first child row is covered has no uncovered one, which settles nearly all.
-        first_children = children.groupBy("eid").agg(F.expr("min(staged_at) AS staged_at"))
-        suspects = first_children.join(first_roots.read(), "eid", "left").where(is_uncovered).drop("staged_at")
-        orphans = join_lookup(children, suspects, ["eid"], spread_by="row_id").where(is_uncovered)
-        uncovered.replace(orphans.selectExpr(*ROW_COLUMNS).distinct())
+        own_ids = _id_ranges(batch)
+        arrived = batch.where(f"NOT {IS_ROOT}").selectExpr(*ROW_COLUMNS, "false AS is_listed")
+        rows = arrived.union(uncovered.read().where(own_ids).selectExpr(*ROW_COLUMNS, "true"))
+        judged = join_lookup(rows, first_roots.read(own_ids), ["eid"], "left", spread_by="row_id")
+        changes = judged.selectExpr(*ROW_COLUMNS, covered, "is_listed").where("covered = is_listed")
+        uncovered.merge(changes.drop("is_listed"))
 
     catch_up(_identified_rows(Delivery(spark, input_dir), files_per_batch), output_dir, take_batch)
-    return uncovered.read()
+    return uncovered.read().drop("covered")
 
 
 def _identified_rows(delivery: Delivery, files_per_batch: int) -> DataFrame:
     return with_ids(delivery.stream("staged_rows", files_per_batch)).where("eid IS NOT NULL").selectExpr(*ROW_COLUMNS)
 
 
+def _id_ranges(rows: DataFrame) -> str:
+    """A condition of a few ranges that cover each ``eid`` of the rows. A scan skips the pages outside of them."""
+    ids = rows.select("eid").distinct().repartitionByRange(ID_RANGES, "eid")
+    ranges = fetch(ids.groupBy(F.spark_partition_id()).agg(F.min("eid"), F.max("eid")))
+    return " OR ".join(["false", *(f"eid >= {low} AND eid <= {high}" for _, low, high in ranges)])
+
+
+def _rows_of(stored: DataFrame, participants: DataFrame) -> DataFrame:
+    """Those rows of a table in order of id that belong to some participants."""
+    ids = measure(participants.select("eid").distinct())
+    return join_lookup(stored.where(_id_ranges(ids.rows)), ids, ["eid"], "left_semi", spread_by="row_id")
+
+
 class _EarliestTimes:
     """A stored table of the ``earliest`` time seen for each ``eid``."""
 
@@ -109,5 +133,5 @@ class _EarliestTimes:
     def add(self, rows: DataFrame, time: str) -> None:
         self._table.merge(rows.selectExpr("eid", f"{time} AS earliest", f"-unix_micros({time}) AS age"))
 
-    def read(self) -> DataFrame:
-        return self._table.read().drop("age")
+    def read(self, id_ranges: str) -> DataFrame:
+        return self._table.read().where(id_ranges).drop("age")
