@@ -4,23 +4,24 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from unbasket.operators.lookups import fetch
 from unbasket.plans import documentation
 from unbasket.plans.columns import plan_columns
-from unbasket.plans.fields import lint, summarise_tables
+from unbasket.plans.fields import group_by_array_size, lint, summarise_tables
 from unbasket.plans.layouts import choose_layouts, name_tables
 from unbasket.sources.delivery import Delivery
 from unbasket.sources.lists import settings
+from unbasket.storage import new_folder, store
 from unbasket.study import Study
 
 log = logging.getLogger(__name__)
 
 
-def field_catalogue(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The field catalogue as one typed row per field. Invalid lines are skipped and logged."""
+def field_catalogue(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The field catalogue as one typed row per field. Invalid lines are skipped, and listed in ``invalid_lines/``."""
     lines = Delivery(spark, input_dir).table("field_lines")
-    if invalid := sorted(row.line_no for row in fetch(documentation.invalid_catalogue_lines(lines))):
-        log.warning("Skipped invalid lines of the field catalogue: %s", invalid)
+    folder = f"{output_dir or new_folder(spark, 'field_catalogue')}/invalid_lines"
+    if n_invalid := store(documentation.invalid_catalogue_lines(lines), folder).count():
+        log.warning("Skipped %d invalid lines of the field catalogue; their numbers are in %s", n_invalid, folder)
     return documentation.read_catalogue(lines)
 
 
@@ -68,6 +69,11 @@ def table_shapes(spark: SparkSession, input_dir: str) -> DataFrame:
     return summarise_tables(Study(spark, input_dir).metadata.fields)
 
 
+def array_size_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For each table whose fields differ in array size, its fields by size: they keep it from a regular layout."""
+    return group_by_array_size(Study(spark, input_dir).metadata.bindings.where("status = 'bound'"))
+
+
 def column_plan(spark: SparkSession, input_dir: str) -> DataFrame:
     """The data columns of each table in order, with the field, code or array slot that feeds each."""
     metadata = Study(spark, input_dir).metadata

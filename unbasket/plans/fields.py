@@ -100,6 +100,18 @@ def summarise_tables(fields: DataFrame) -> DataFrame:
     )
 
 
+def group_by_array_size(fields: DataFrame) -> DataFrame:
+    """One row per table with mixed sizes and highest array index, listing the ids and value types of its fields."""
+    listed = "transform(sort_array(collect_list(array(field_id, value_type))), pair -> array_join(pair, ' -- '))"
+    return (
+        fields.groupBy("table_name", "max_array")
+        .agg(F.expr("int(count(*)) AS n_fields"), F.expr(f"array_join({listed}, ', ') AS fields"))
+        .selectExpr("*", "count(*) OVER (PARTITION BY table_name) AS n_sizes")
+        .where("n_sizes > 1")
+        .drop("n_sizes")
+    )
+
+
 def lint(bindings: DataFrame, catalogue: DataFrame, codings: DataFrame, ignored: DataFrame) -> DataFrame:
     """One row per field and gap in the metadata: ``field_id``, ``issue`` and ``title``."""
     issues = {
