@@ -3,11 +3,11 @@
 import math
 import statistics
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 from itertools import combinations, pairwise, product
 
 from tests.brute_force.formats import clean_name, column_code, integer, print_record, read_as, trim
-from tests.brute_force.study import LAYOUTS, Study, grouped
+from tests.brute_force.study import LAYOUTS, OVERRIDES, Study, grouped
 
 END = date(2022, 12, 31)
 
@@ -75,6 +75,13 @@ def table_shapes(study):
         yield table.fields[0].category_id, name, table.layout, *sizes, table.mode, *keys
 
 
+def array_size_groups(study):
+    for name, table in study.tables.items():
+        by_size = grouped((field.indexes[-1], (field.field_id, field.value_type)) for field in table.fields)
+        for size, fields in by_size.items() if len(by_size) > 1 else ():
+            yield name, size, len(fields), ", ".join(f"{key} -- {value_type}" for key, value_type in sorted(fields))
+
+
 def column_plan(study):
     for name, table in study.tables.items():
         yield from ((name, no, c.field.field_id, c.kind, c.code, c.index) for no, c in enumerate(table.columns, 1))
@@ -104,6 +111,28 @@ def create_schema(study):
             yield table, ordinal, name, data_type, name in ("eid", "instance_id", "array_index")
 
 
+def schema_script(study):
+    type_names = {data_type: name for name, data_type in OVERRIDES.items()} | {"bigint": "BIGINT"}
+    overridden = {key for key, value in study.settings("type_overrides").items() if value.upper() in OVERRIDES}
+    for table, schema in study.schemas.items():
+        fields = {column.name: column.field for column in study.tables[table].columns} if table in study.tables else {}
+        key, category = next((item for item in study.categories.items() if item[1].table == table), (None, None))
+        path, ending = category and " --> ".join(category.labels), key if category and category.renamed else ""
+        sequence = f"{table[:54] if len(table) > 56 else table}_seq{ending}".upper()
+        yield table, 0, "ref_id", "BIGINT", True, None, path, None, sequence
+        for ordinal, (name, data_type) in enumerate(schema, 1):
+            field, sql_type = fields.get(name), type_names[data_type]
+            if data_type == "string" and field.value_type in (21, 22) and str(field.field_id) not in overridden:
+                sql_type = "VARCHAR(65)"
+            foreign_key = f"{table[:54]}_f_k1{ending}".upper() if fields and name == "eid" else None
+            is_key = name in ("eid", "instance_id", "array_index")
+            yield table, ordinal, name, sql_type, is_key, field and field.field_id, path, foreign_key, None
+    names = ["table_name", "column_name", "integer_code", "string_code", "meaning"]
+    types = ["VARCHAR(65)", "VARCHAR(65)", "INTEGER", "VARCHAR(20)", "VARCHAR(500)"]
+    for ordinal, (name, sql_type) in enumerate(zip(names, types), 1):
+        yield "data_dictionary", ordinal, name, sql_type, not name.endswith("_code"), None, None, None, None
+
+
 def code_dictionary(study):
     for name, table in study.tables.items():
         seen = Counter()
@@ -145,6 +174,19 @@ def convert_chunks_to_csv(study):
             yield chunk_id, table, order, tables.count(table), *used
 
 
+def load_converted_chunks(study):
+    sizes = {
+        "string": len,
+        "date": lambda day: (day - date(1970, 1, 1)).days,
+        "timestamp": lambda moment: (moment - datetime(1970, 1, 1)).total_seconds(),
+    }
+    for table, rows in study.contents.items():
+        n_chunks = len({study.kept[row[0]].chunk_id for row in rows})
+        for place, (name, data_type) in enumerate(study.schemas[table]):
+            own = [abs(sizes.get(data_type, float)(row[place])) for row in rows if row[place] is not None]
+            yield table, place + 1, name, len(rows), n_chunks, len(own), math.fsum(own)
+
+
 def ingest_basket(study):
     for line in study.lines:
         yield line.line_id, line.verdict, line.eid, sum(map(bool, line.cells[1:])) if line.verdict == "kept" else None

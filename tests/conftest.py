@@ -6,6 +6,7 @@ import pytest
 from tests.brute_force.study import Study
 from tests.deliveries import awkward_tables, write_delivery
 from unbasket import build_session
+from unbasket.operators import lookups
 
 brute_force_study = cache(Study)
 
@@ -44,6 +45,14 @@ def configure(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def nothing_is_small(monkeypatch, configure):
+    """Makes every lookup too large to broadcast, and every key with over 50 rows hot."""
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(lookups, "MAX_SMALL_ROWS", 1)
+    monkeypatch.setattr(lookups, "ROWS_PER_SALT", 50)
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory):
     """The folder of a small delivery full of odd rows."""

@@ -43,6 +43,8 @@ def test_full_run_then_rebuild_then_new_schema(spark, awkward, expected_awkward,
     assert sorted(Path(output, "tables", "lifestyle_habits").iterdir()) == untouched
     other_codes = [row for row in results.code_dictionary(expected_awkward) if row[2] not in rebuilt.tables]
     assert_same_rows(spark.table("life_cycle.data_dictionary"), [*other_codes, *results.code_dictionary(rebuilt)])
+    other_rejects = [row for row in results.cast_rejects(expected_awkward) if row[4] not in rebuilt.tables]
+    assert_same_rows(spark.read.parquet(f"{output}/rejects"), [*other_rejects, *results.cast_rejects(rebuilt)])
 
     harmonise.create_schema(spark, awkward, output, "life_cycle")
     for name, schema in expected_awkward.schemas.items():
@@ -63,6 +65,13 @@ def test_sequence_keys_follow_the_order_of_the_other_keys(spark, awkward, expect
     numbered = [(number, *row) for number, row in enumerate(rows, 1)]
     assert_same_rows(spark.read.parquet(f"{output}/tables/t_2_card_game"), numbered)
 
+    first_columns = harmonise.rebuild_tables(spark, awkward, output).where("ordinal = 1")
+    assert {row.column_name for row in first_columns.collect()} == {"ref_id"}
+    numbered = [(number, eid, eid) for number, eid in enumerate(sorted(expected_awkward.kept), 1)]
+    assert_same_rows(spark.read.parquet(f"{output}/tables/participant"), numbered)
+    harmonise.create_schema(spark, awkward, output, sequence_keys=True)
+    assert spark.read.parquet(f"{output}/tables/t_2_card_game").columns[:2] == ["ref_id", "eid"]
+
 
 def test_a_failed_load_leaves_the_earlier_export_as_it_was(spark, output):
     export, tables = ParquetExport(spark, output), [Table(name, (), (Column("id", "bigint", (1,)),)) for name in "ab"]
@@ -110,14 +119,25 @@ def test_the_load_lists_lead_to_csv_files_with_all_rows(spark, awkward, expected
 
 
 def test_the_sql_scripts_build_the_same_tables_in_another_database(spark, awkward, expected_awkward, output):
-    harmonise.create_schema(spark, awkward, output)
+    harmonise.schema_script(spark, awkward, output)
     harmonise.convert_chunks_to_sql(spark, awkward, output)
+    (schema,) = part_texts(f"{output}/schema_sql")
+    assert 'CONSTRAINT "HABITS_DIET_F_K1" FOREIGN KEY' in schema and '"visit_date" DATE, -- field 2101' in schema
+    assert f"\n-- {' --> '.join(expected_awkward.categories[32].labels)}\n" in schema
     with duckdb.connect() as database:
-        for script in [Path(output, "schema_sql"), *Path(output, "scripts").glob("chunk_id=*")]:
+        # Without a scale, DuckDB's NUMERIC would keep only three decimals.
+        database.execute(schema.replace('" NUMERIC', '" DOUBLE'))
+        for script in Path(output, "scripts").glob("chunk_id=*"):
             database.execute("".join(part_texts(script)))
         for name, rows in expected_awkward.contents.items():
-            assert_same_rows(database.sql(f'FROM "{name}"').fetchall(), rows)
-        assert_same_rows(database.sql("FROM data_dictionary").fetchall(), results.code_dictionary(expected_awkward))
+            stored = sorted(database.sql(f'FROM "{name}"').fetchall())
+            assert [row[0] for row in stored] == list(range(1, len(rows) + 1))
+            assert_same_rows([row[1:] for row in stored], rows)
+        codes = grouped((row[-1], row) for row in results.code_dictionary(expected_awkward))
+        assert_same_rows(database.sql("FROM data_dictionary").fetchall(), [row[2:7] for row in codes[False]])
+        assert_same_rows(spark.read.parquet(f"{output}/too_long_codes"), codes[True])
+        database.execute(schema)
+        assert database.sql("FROM participant").fetchall() == []
 
 
 def test_category_tables_survive_the_way_through_a_database(spark, awkward, expected_awkward, output):

@@ -1,5 +1,7 @@
 """The earlier loader's files, worked out by hand for a made-up basket that meets each of its quirks."""
 
+import pytest
+
 from tests.brute_force.formats import print_record
 from tests.deliveries import (
     START,
@@ -53,7 +55,8 @@ FILES = {
 }
 
 
-def test_the_files_have_the_quirks_of_the_earlier_loader(spark, tmp_path, output):
+@pytest.mark.parametrize(("setting", "delimiter"), [("", ","), (r'"\t"', "\t")])
+def test_the_files_have_the_quirks_of_the_earlier_loader(spark, tmp_path, output, setting, delimiter):
     codes = column_codes(FIELDS)
     records = [["eid", *codes], *([eid, *(cells.get(code, "") for code in codes)] for eid, cells in RECORDS.items())]
     delivery = write_delivery(
@@ -67,9 +70,13 @@ def test_the_files_have_the_quirks_of_the_earlier_loader(spark, tmp_path, output
             (3, "categories", categories_page(CATEGORIES)),
         ],
         config_lines=config_lines(
-            table_settings=SETTINGS, reserved_words=["word", "no | R"], run_options=["COMPRESS_OUTPUT=t"]
+            table_settings=SETTINGS,
+            reserved_words=["word", "no | R"],
+            run_options=["COMPRESS_OUTPUT=t", f"CSV_DELIMITER={setting}"],
         ),
     )
     lines = legacy_compatible_tables(spark, delivery, output)
     assert lines.count() == sum(map(len, FILES.values()))
-    assert {name: "".join(part_texts(f"{output}/legacy_csv/part={name}")).splitlines() for name in FILES} == FILES
+    for name, expected in FILES.items():
+        written = "".join(part_texts(f"{output}/legacy_csv/part={name}"))
+        assert written.splitlines() == [line.replace(",", delimiter) for line in expected]

@@ -3,16 +3,17 @@
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.errors import PySparkException
 
 from tests.brute_force.formats import integer
 from tests.deliveries import SCHEMAS, START, add_rows, awkward_tables, write_delivery
 from tests.support import assert_same_rows, part_texts, plain_sql_result, rows_of
 from unbasket import Study, storage
-from unbasket.jobs import exports, loading, upkeep
+from unbasket.jobs import exports, loading, reconciling, upkeep
 from unbasket.sinks import merge_table
 from unbasket.sinks.merge_table import MergeTable
-from unbasket.sinks.sql_database import trial_database
+from unbasket.sinks.sql_database import ChunksRefused, trial_database
 from unbasket.sinks.warehouse import Warehouse
 
 COLUMNS = [("participant", 1, "unique_participant_identifier", "BIGINT"), ("notes", 1, "note", "VARCHAR(5)")]
@@ -48,6 +49,58 @@ def test_a_stopped_load_stays_unseen_and_a_restart_loads_each_chunk_once(spark,
         assert_same_rows(warehouse.read(staging.table("notes")), [(10, 0, 0, "10", 1), (20, 0, 0, "20", 2)])
 
 
+@pytest.fixture
+def late_sound_chunks(tmp_path):
+    """Ten chunks, of which the first four have a note that is too long."""
+    return chunks(tmp_path / "delivery", {number: number * (1 if number > 4 else 100_000) for number in range(1, 11)})
+
+
+@pytest.fixture
+def writes(monkeypatch):
+    """The chunks and the tables of each write to a warehouse."""
+    write, seen = Warehouse.write, []
+
+    def recorded(warehouse, load_id, rows):
+        seen.append([set(own) for own in zip(*rows_of(rows.select("chunk_id", "target_table")))])
+        write(warehouse, load_id, rows)
+
+    monkeypatch.setattr(Warehouse, "write", recorded)
+    return seen
+
+
+def test_a_load_that_fails_midway_keeps_its_finished_chunks(spark, late_sound_chunks, output, writes, monkeypatch):
+    def failing_second_time(warehouse, load_id, outcomes, commit=Warehouse.commit):
+        if len(writes) == 2:
+            raise OSError("power cut")
+        commit(warehouse, load_id, outcomes)
+
+    monkeypatch.setattr(Warehouse, "commit", failing_second_time)
+    with pytest.raises(OSError, match="power cut"):
+        loading.load_staged_chunks(spark, late_sound_chunks, output)
+    outcomes = loading.load_staged_chunks(spark, late_sound_chunks, output)
+    assert_same_rows(outcomes.select("chunk_id", "n_loaded"), [(number, 2 * (number > 4)) for number in range(1, 11)])
+    assert writes[0][0] == {5, 6} and sorted(number for own, _ in writes[2:] for number in own) == [7, 8, 9, 10]
+
+
+def test_the_rehearsed_stop_falls_among_the_sound_chunks(spark, late_sound_chunks, output, writes):
+    for _ in range(2):
+        contents = loading.resume_chunk_load(spark, late_sound_chunks, output)
+        assert_same_rows(contents, [("notes", 6, 6, 6), ("participant", 6, 6, 6)])
+    both = {"notes", "participant"}
+    assert list(filter(None, writes)) == [[{5, 6, 7}, both], [{8, 9, 10}, {"participant"}], [{8, 9, 10}, both]]
+
+
+def test_reconciling_finds_what_was_changed_in_storage(spark, late_sound_chunks, output):
+    reconciling.reconcile_export(spark, late_sound_chunks, output)
+    notes = spark.read.parquet(folder := f"{output}/exported/tables/notes")
+    changed = notes.where("eid BETWEEN 6 AND 10").union(notes.where("eid = 6")).replace({"7": "7 ", "8": None})
+    storage.store(storage.materialise(changed), folder)
+    findings = reconciling.reconcile_export(spark, late_sound_chunks, output).where("target_table = 'notes'")
+    expected = [(5, "only_loaded", None), (6, "repeated", None), (7, "differs", "note"), (8, "differs", "note")]
+    assert_same_rows(findings.select("eid", "finding", "first_column"), expected)
+    assert_same_rows(spark.read.parquet(f"{output}/agreement"), [("notes", False, 4), ("participant", False, 4)])
+
+
 def test_a_participant_from_an_earlier_load_cannot_come_again(spark, tmp_path, output):
     loading.load_staged_chunks(spark, chunks(tmp_path / "first", {1: 10}), output)
     outcomes = loading.load_staged_chunks(spark, chunks(tmp_path / "later", {2: 10}), output)
@@ -72,7 +125,8 @@ def test_a_database_takes_a_chunk_once_and_rolls_back_one_that_it_refuses(spark,
     landed_twice = staging.rows.union(staging.rows)
     with trial_database(spark) as database:
         for _ in range(2):
-            database.load(staging.tables, landed_twice)
+            with pytest.raises(ChunksRefused, match="refused 1 of"):
+                database.load(staging.tables, landed_twice)
             assert database.table_names() == ["notes", "participant"]
             assert_same_rows(database.read("participant"), [(10, 0, 0, 10), (30, 0, 0, 30)])
             assert_same_rows(database.read("notes"), [(10, 0, 0, "10"), (30, 0, 0, "30")])

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from tests.brute_force import results
 from tests.brute_force.study import grouped
 from tests.support import assert_same_rows, plain_sql_result, rows_of
 from unbasket.jobs import clinical, loading, long_tables
-from unbasket.operators import lookups, totals
+from unbasket.operators import clusters, lookups, totals
 from unbasket.operators.clusters import cluster_points
 from unbasket.operators.cooccurrence import count_shared
 from unbasket.operators.graphs import ancestors, connected_components
@@ -19,13 +20,6 @@ from unbasket.operators.lookups import fetch, join_lookup, local_frame, measure
 from unbasket.operators.ranks import MIDDLES, QUARTILES, number_rows, running_total, values_at_ranks
 
 
-@pytest.fixture
-def nothing_is_small(monkeypatch, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    monkeypatch.setattr(lookups, "MAX_SMALL_ROWS", 1)
-    monkeypatch.setattr(lookups, "ROWS_PER_SALT", 50)
-
-
 @pytest.fixture
 def uncoalesced(spark, configure):
     """The session, set to keep small shuffles spread over many partitions, as large ones would be."""
@@ -141,3 +135,14 @@ def test_shared_codes_are_counted_exactly_when_lists_are_cut_into_tiles(uncoales
 def test_few_distinct_points_get_a_cluster_each(spark, places):
     points = local_frame(spark, enumerate([[place, 1.0] for place in places] * 30), "eid bigint, point array<double>")
     assert_same_rows(cluster_points(points, 5), [(eid, eid % len(places), 0.0) for eid in range(30 * len(places))])
+
+
+def test_overlapping_clusters_settle_without_starting_again(spark, monkeypatch):
+    points, fit, fits = np.random.default_rng(5).normal(size=(4000, 3)), clusters.KMeans.fit, []
+    monkeypatch.setattr(clusters, "TRIAL_ITERATIONS", 3)
+    monkeypatch.setattr(clusters.KMeans, "fit", lambda run, rows: fits.append(run) or fit(run, rows))
+    found = cluster_points(local_frame(spark, enumerate(points.tolist()), "eid bigint, point array<double>"), 5)
+    numbers = np.array([number for _, number, _ in sorted(rows_of(found))])
+    means = np.array([points[numbers == number].mean(axis=0) for number in range(5)])
+    assert np.mean(np.linalg.norm(points[:, None] - means, axis=2).argmin(axis=1) == numbers) >= 0.99
+    assert len(fits) == clusters.RESTARTS

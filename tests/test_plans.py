@@ -1,11 +1,23 @@
 """Properties of the physical plans that small inputs would never reveal by their results."""
 
+import re
 from pathlib import Path
+from threading import Lock
 
 import pytest
 
 from tests.support import assert_same_rows
-from unbasket.jobs import category_tables, delivery_checks, harmonise, long_tables, profiles, upkeep
+from unbasket.jobs import (
+    category_tables,
+    delivery_checks,
+    exports,
+    harmonise,
+    loading,
+    long_tables,
+    profiles,
+    records,
+    upkeep,
+)
 from unbasket.operators.versions import latest
 
 
@@ -18,6 +30,68 @@ def plan_of(capsys):
     return explained
 
 
+@pytest.fixture
+def operators_of(spark, awkward, plan_of, monkeypatch):
+    """A function that runs a job, and returns the operators in the plans of its writes and of its result."""
+    frame_type, plans, lock = type(spark.range(0)), [], Lock()
+    writer_of = frame_type.write.fget
+
+    def recording_writer(rows):
+        with lock:
+            plans.append(plan_of(rows, "formatted"))
+        return writer_of(rows)
+
+    def run(job):
+        recording_writer(job(spark, awkward))
+        return re.findall(r"^\(\d+\) (.*?)\n\n", "".join(plans), re.MULTILINE | re.DOTALL)
+
+    monkeypatch.setattr(frame_type, "write", property(recording_writer))
+    return run
+
+
+def shuffles_of(column, operators):
+    return sum(bool(re.match(rf"Exchange\nInput .*\b{column}#", operator)) for operator in operators)
+
+
+@pytest.mark.parametrize(
+    ("job", "payload"), [(records.ingest_basket, "line_text"), (harmonise.basket_to_tables, "cells")]
+)
+def test_records_are_parsed_once_and_only_resent_ones_are_shuffled(operators_of, monkeypatch, job, payload):
+    def watched(rows, *arguments):
+        compared.update(row.eid for row in rows.select("eid").collect())
+        return latest(rows, *arguments)
+
+    compared = set()
+    for module in ("unbasket.jobs.records", "unbasket.sinks.fan_out"):
+        monkeypatch.setattr(f"{module}.latest", watched)
+    operators = operators_of(job)
+    assert sum(operator.startswith(("ArrowEvalPython", "MapInArrow")) for operator in operators) == 1
+    assert shuffles_of(payload, operators) == 1 and shuffles_of("cell_values", operators) == 0
+    assert {1, 2} <= compared <= {1, 2, 4, 10, 11, 12, 13, 14}
+
+
+@pytest.mark.parametrize(
+    ("job", "payload"),
+    [
+        (loading.insert_statements, "cell_values"),
+        (loading.staged_row_faults, "cell_values"),
+        (records.split_basket, "line_text"),
+        (harmonise.basket_to_tables, "line_text"),
+    ],
+)
+def test_the_payload_is_shuffled_once_if_no_lookup_can_be_broadcast(operators_of, nothing_is_small, job, payload):
+    assert shuffles_of(payload, operators_of(job)) == 1
+
+
+def test_an_export_shuffles_its_values_once(operators_of):
+    assert shuffles_of("cell_values", operators_of(exports.export_tables)) == 1
+
+
+def test_headers_are_picked_out_by_the_scan(operators_of):
+    scans = [own for own in operators_of(delivery_checks.header_check) if re.search("ReadSchema: .*line_text", own)]
+    assert scans and all("EqualTo(line_no,1)" in scan for scan in scans)
+
+
 @pytest.mark.parametrize(
     ("job", "shuffles"),
     [
@@ -46,8 +120,7 @@ def test_keys_are_checked_without_reading_the_values(spark, awkward, plan_of):
     assert "ReadSchema: struct<target_table:string,eid:string,instance_id:int,array_index:int>" in plan
 
 
-def test_a_chunk_gets_one_file_per_table_when_many_tasks_write(spark, awkward, configure, monkeypatch, output):
+def test_a_chunk_gets_one_file_per_table_when_many_tasks_write(spark, awkward, configure, output):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    monkeypatch.setattr(harmonise, "CHUNKS_PER_BLOCK", 2)
     harmonise.convert_chunks_to_csv(spark, awkward, output)
     assert {len(list(chunk.glob("part-*"))) for chunk in Path(output, "csv").glob("*/chunk_id=*")} == {1}

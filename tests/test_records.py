@@ -33,7 +33,18 @@ def test_ingest_stores_whole_records_but_nothing_of_withdrawn_participants(spark
     assert_same_rows(spark.read.parquet(f"{output}/quarantine").select("reason", "line_text"), quarantined)
 
 
-def test_split_files_hold_the_header_and_the_records_in_order(spark, awkward, expected_awkward, output):
+def test_a_rejected_record_loses_its_text_if_its_padded_id_is_withdrawn(spark, expected_awkward, tmp_path, output):
+    texts = [first_cell + ",x" * (expected_awkward.width - 1) for first_cell in (" 3", '"+3 "', " 4", "3x")]
+    lines = [(number, 1, number, START, text) for number, text in enumerate(texts, 2)]
+    tables = awkward_tables() | {"basket_lines": lines, "withdrawal_lines": [(START, "3")]}
+    records.ingest_basket(spark, write_delivery(tmp_path / "delivery", **tables), output)
+    quarantined = spark.read.parquet(f"{output}/quarantine").select("reason", "line_text")
+    assert_same_rows(quarantined, [("bad_id", text) for text in (None, None, *texts[2:])])
+
+
+@pytest.mark.parametrize("max_runs", [2, 1000])
+def test_split_files_hold_header_and_records_in_order(spark, awkward, expected_awkward, output, monkeypatch, max_runs):
+    monkeypatch.setattr(records, "MAX_RUNS_OF_CHUNKS", max_runs)
     records.split_basket(spark, awkward, output, records_per_chunk=20)
     records.split_basket(spark, awkward, output, records_per_chunk=50)
     lines = sorted(expected_awkward.lines, key=lambda line: line.line_id)
@@ -86,9 +97,18 @@ def test_records_with_line_breaks_are_put_together_across_file_splits(spark, con
     for number, texts in enumerate(files):
         (tmp_path / f"{number}.csv").write_bytes("".join(text + line_end for text in texts).encode())
     configure("spark.sql.files.maxPartitionBytes", 300)
-    lines = sorted(rows_of(read_basket_files(spark, str(tmp_path), max_record_lines=6)))
+    lines = sorted(rows_of(read_basket_files(spark, str(tmp_path))))
     assert list(grouped((chunk_id, text) for _, chunk_id, _, _, text in lines).values()) == files
-    assert [text for _, _, line_no, _, text in lines if line_no == 1] == [texts[0] for texts in files]
+    assert [line[2] for line in lines] == [line_no for texts in files for line_no in range(1, len(texts) + 1)]
+
+
+def test_a_record_of_thousands_of_lines_across_many_splits_stays_whole(spark, configure, tmp_path):
+    # Made-up records. Each line inside the long cell looks like a record of its own.
+    texts = ["eid,1-0.0,2-0.0", '1,"' + "77,a,b\n" * 5000 + '",x', '2,"cut', *(f"{eid},a,b" for eid in range(3, 3000))]
+    (tmp_path / "basket.csv").write_text("".join(text + "\n" for text in texts))
+    configure("spark.sql.files.maxPartitionBytes", 8000)
+    lines = sorted(rows_of(read_basket_files(spark, str(tmp_path)).select("line_id", "line_no", "line_text")))
+    assert lines == [(number, number, text) for number, text in enumerate(texts, 1)]
 
 
 def test_a_record_of_the_wrong_width_stays_whole_but_takes_in_no_sound_one(spark, tmp_path):

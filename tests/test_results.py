@@ -13,6 +13,10 @@ from unbasket.cli import find_jobs
 JOBS = find_jobs()
 WITH_BRUTE_FORCE = [name for name in JOBS if hasattr(results, name)]
 WITH_SQL = sorted(path.stem for path in files("unbasket").rglob("*.sql") if path.stem in JOBS)
+WITHOUT_DATA = [
+    *("basket_to_tables", "ingest_basket", "split_basket", "load_converted_chunks", "column_profile"),
+    *("export_tables", "purge_withdrawn", "reconcile_export"),
+]
 
 
 def run(name, spark, delivery):
@@ -31,7 +35,7 @@ def test_job_agrees_with_plain_sql(spark, delivery, name):
     assert_same_rows(run(name, spark, delivery), plain_sql_result(JOBS[name], delivery))
 
 
-@pytest.mark.parametrize("name", ["basket_to_tables", "column_profile", "export_tables", "purge_withdrawn"])
+@pytest.mark.parametrize("name", WITHOUT_DATA)
 def test_a_delivery_may_have_its_metadata_before_any_data(spark, tmp_path, name):
     folder = write_delivery(tmp_path, **awkward_tables() | {"basket_lines": [], "staged_rows": []})
     expected = plain_sql_result(JOBS[name], folder) if name in WITH_SQL else getattr(results, name)(Study(folder))

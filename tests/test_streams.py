@@ -1,12 +1,13 @@
 """Streams end in the same tables however their input is ordered, batched and interrupted."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.brute_force import results
-from tests.deliveries import add_rows, awkward_tables, write_delivery
+from tests.deliveries import START, add_rows, awkward_tables, write_delivery
 from tests.support import assert_same_rows, plain_sql_result
 from unbasket.streaming import ingest, micro_batches, monitors
 
@@ -53,3 +54,27 @@ def test_streamed_cells_equal_the_melted_basket(spark, expected_awkward, tmp_pat
     assert_same_rows(ingest.stored_answers(spark, output), results.melt_cells(expected_awkward))
     bad_lines = [row[:2] for row in results.ingest_basket(expected_awkward) if row[1] in ("ragged", "bad_id")]
     assert_same_rows(spark.read.parquet(f"{output}/quarantine").select("line_id", "reason"), bad_lines)
+
+
+def test_a_late_participant_row_writes_only_the_rows_that_it_covers(spark, tmp_path, output):
+    orphans = [(eid, 1, "notes", str(eid), 0, 0, [], START) for eid in range(50)]
+    delivery = write_delivery(tmp_path / "delivery", staged_rows=orphans)
+    assert monitors.stream_orphan_rows(spark, delivery, output).count() == 50
+    add_rows(delivery, "staged_rows", [(99, 1, "participant", "7", 0, 0, [], START)])
+    assert monitors.stream_orphan_rows(spark, delivery, output).count() == 49
+    newest_part = str(max(Path(output, "uncovered").iterdir()))
+    assert_same_rows(spark.read.parquet(newest_part).select("eid", "covered"), [(7, True)])
+
+
+def test_a_late_list_looks_up_only_the_ids_whose_first_listing_it_changes(spark, tmp_path, output, monkeypatch):
+    def watched(stored, participants, rows_of=monitors._rows_of):
+        looked_up.extend(row.eid for row in participants.collect())
+        return rows_of(stored, participants)
+
+    rows, looked_up = [(eid, 1, "notes", str(eid), 0, 0, [], START) for eid in range(50)], []
+    delivery = write_delivery(tmp_path / "delivery", staged_rows=rows, withdrawal_lines=[(START - timedelta(1), "3")])
+    monkeypatch.setattr(monitors, "_rows_of", watched)
+    monitors.stream_consent_breaches(spark, delivery, output)
+    add_rows(delivery, "withdrawal_lines", [(START, "3"), (START, "40")])
+    assert_same_rows(monitors.stream_consent_breaches(spark, delivery, output).select("eid"), [(3,), (40,)])
+    assert looked_up == [40]
