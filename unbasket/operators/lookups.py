@@ -1,14 +1,14 @@
 """Small frames and joins against them.
 
 Nothing is broadcast on trust. A lookup that grows with the data is computed once, into the shared folder, and
-measured by the tasks that write it. If it turns out large, the join shuffles and splits its hot keys.
+measured there by the executors. If it turns out large, the join shuffles and splits its hot keys.
 """
 
 from collections.abc import Iterable, Sequence, Sized
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField, StructType
@@ -44,10 +44,8 @@ class Lookup(NamedTuple):
 
 def measure(frame: DataFrame) -> Lookup:
     """Compute a frame of any size once, for several joins. Only its size leaves the executors."""
-    size = Observation()
-    row_bytes = " + ".join(map(_value_bytes, frame.schema))
-    observed = frame.observe(size, F.expr("count(*) AS n_rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS n_bytes"))
-    return Lookup(materialise(observed), **size.get)
+    stored, row_bytes = materialise(frame), " + ".join(map(_value_bytes, frame.schema))
+    return Lookup(stored, *stored.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").first())
 
 
 def _value_bytes(column: StructField) -> str:
