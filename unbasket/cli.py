@@ -5,7 +5,7 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,11 +24,11 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     return dict(sorted(found.items()))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     """One command per job, with the job's docstring as help and its keyword parameters as options."""
-    parser = argparse.ArgumentParser(prog="unbasket", description="Jobs on the deliveries of a cohort study.")
+    parser = argparse.ArgumentParser(prog="unbasket", description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in find_jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.split("\n")[0].replace("%", "%%"), description=description)
         command.set_defaults(job=job)
@@ -43,8 +43,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Callable[..., DataFrame]] | None = None) -> None:
+    """Run one of the ``offered`` jobs, by default those on deliveries."""
+    options = vars(build_parser(offered or find_jobs()).parse_args(arguments))
     job, result_dir = options.pop("job"), options.pop("result_dir")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("unbasket").setLevel(logging.INFO)
