@@ -51,7 +51,7 @@ def labeller(spark, sample):
 @pytest.mark.parametrize(
     ("page", "texts"),
     [
-        ("<p>one<b>two</b>\n three<br>four<P>five</p>six", ["onetwo three four", "five", "six"]),
+        ("<p>one<b>two</b>\n three<br>four<P>five</p>six", ["onetwo three", "four", "five", "six"]),
         ("a &lt;p&gt; &amp;amp; &#233;&nbsp;&#x1F642; &bogus; 1 < 2", ["a <p> &amp; é 🙂 &bogus; 1 < 2"]),
         ("<title>t</title><SCRIPT>x='</p>'</script ><style>p{}</style>a<!-- <p>b -->c<!-->d", ["acd"]),
         ("""<div title="a > b" data-x='<p>'>x</div></div></li>y<p class=it's>z<!-- open""", ["x", "y", "z"]),

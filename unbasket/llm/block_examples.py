@@ -79,9 +79,10 @@ class PageMaker:
 
     def _article(self) -> str:
         def own(tag: str, most: int | None = None, count: int = 1) -> str:
-            return "".join(f"<{tag}>{_IN_ARTICLE}{self._words(most)}</{tag}>" for _ in range(count))
+            texts = (f"{_IN_ARTICLE}{self._words(most)}" for _ in range(count))
+            return "".join(f"{text}<br>" if tag == "br" else f"<{tag}>{text}</{tag}>" for text in texts)
 
-        paragraph = self._random.choice(["p", "p", "p", "div"])
+        paragraph = self._random.choice(["p", "p", "p", "p", "div", "br"])
         parts = [
             (12, lambda: own(paragraph)),
             (2, lambda: f"<p>{_IN_ARTICLE}{self._words(20)} <a>{self._words(6)}</a></p>"),
@@ -90,7 +91,7 @@ class PageMaker:
             (1, lambda: self._inside(["section", "blockquote", "div"], own("p", count=2))),
             (1, lambda: self._inside(["ul", "ol"], own("li", 15, 3))),
             (1, lambda: f"<table><tr>{own('th', 2, 2)}<tr>{own('td', 4, 2)}</table>"),
-            (1, lambda: f"{_IN_ARTICLE}{self._words()}<hr>"),
+            (1, lambda: f"<p>{own('br', count=3)}</p>"),
             (2, lambda: self._furniture(self._random.choice(list(FURNITURE)), is_named=True)),
         ]
         weights, makers = zip(*parts)
@@ -124,7 +125,7 @@ class PageMaker:
         """Wrap a part of the page in an element that carries one of its marks, or perhaps none."""
         mark = self._random.choice([marks[0], *marks])
         if not is_named and self._random.random() >= self._share_named:
-            return f"<div>{inner}</div>"
+            return self._random.choice([f"<div>{inner}</div>"] * 3 + [f"<table><tr><td>{inner}</table>"])
         if mark in _MARKS_THAT_ARE_TAGS and self._random.random() < 0.7:
             return f"<{mark}>{inner}</{mark}>"
         tag = self._random.choice(["div", "div", "section", "div" if "<" in inner else "p"])

@@ -1,4 +1,4 @@
-"""Web pages as sequences of leaf blocks: the runs of text between block-level tags, each with its place in the tree.
+"""Web pages as sequences of leaf blocks: runs of text between block-level tags or line breaks, with their paths.
 
 Any string is accepted and read in linear time. As in a browser, missing end tags are implied and stray ones ignored.
 """
@@ -25,13 +25,14 @@ _OVERLONG_NUMBER = re.compile(r"&#[0-9]{100,};?")
 
 # The elements of HTML that begin and end a block. Custom elements, whose names have a hyphen, do so too.
 _BLOCK_TAGS = frozenset(
-    """address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption
+    """address article aside blockquote body br button caption center dd details dialog div dl dt fieldset figcaption
     figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol option p pre search section select
     summary table tbody td tfoot th thead tr ul""".split()
 )
 
-# The open elements that a start tag ends. Every block also ends a paragraph.
+# The open elements that a start tag ends. Any other ends a paragraph.
 _ENDS = {
+    "br": (),
     "li": ("p", "li"),
     "dd": ("p", "dd", "dt"),
     "dt": ("p", "dd", "dt"),
@@ -65,7 +66,7 @@ class Page(NamedTuple):
 
 
 def parse_page(html: str | None) -> Page:
-    """The blocks that aren't blank, with references decoded and each run of white space or line breaks as one space.
+    """The blocks that aren't blank, with character references decoded and each run of white space as one space.
 
     Scripts, styles, comments and the title are no part of any block. Null is an empty page.
     """
@@ -79,8 +80,6 @@ def parse_page(html: str | None) -> Page:
         tag = (tag or "").lower()
         if tag == "a":
             in_link = not is_end
-        elif tag == "br":
-            pieces.append(" ")
         elif (tag in _BLOCK_TAGS or "-" in tag) and (not is_end or n_open[tag] or tag == "p"):
             if joined := " ".join("".join(pieces).split()):
                 blocks.append(Block(joined, path[-1], min(n_linked / len(joined), 1.0), n_closed))
@@ -89,7 +88,7 @@ def parse_page(html: str | None) -> Page:
             while n_open[tag] > n_outer >= 0 if is_end else elements[path[-1]].tag in _ENDS.get(tag, ("p",)):
                 n_open[elements[path.pop()].tag] -= 1
                 n_closed += 1
-            if not is_end and tag not in ("hr", "body"):
+            if not is_end and tag not in ("br", "hr", "body"):
                 elements.append(Element(path[-1], tag, (tag, *_attribute_marks(attributes)) if attributes else (tag,)))
                 path.append(len(elements) - 1)
                 n_open[tag] += 1
