@@ -166,8 +166,9 @@ def keep_languages(
     return join_lookup(keyed, rejected.select("row_key"), ["row_key"], "left_anti").select("row.*")
 
 
-def _words(texts: pa.Array) -> Words:
-    return split_words(pc.utf8_lower(texts), _RULE)
+def _words(texts: pa.Array, is_html: bool = False) -> Words:
+    lowered = [(visible_text(text) if is_html else text).lower() for text in ragged.as_strings(texts)]
+    return split_words(pa.array(lowered, pa.string()), _RULE)
 
 
 def _add_text_evidence(rows: DataFrame, model: LanguageModel, is_html: bool) -> DataFrame:
@@ -175,7 +176,7 @@ def _add_text_evidence(rows: DataFrame, model: LanguageModel, is_html: bool) ->
     table = broadcast_model(rows.sparkSession, model.log_probabilities)
 
     def weigh(texts: pa.Array) -> pa.Array:
-        words = _words(pa.array(map(visible_text, ragged.as_strings(texts)), pa.string()) if is_html else texts)
+        words = _words(texts, is_html)
         likelihoods = softmax(FEATURES.sums(words, table.value)[0] / _FEATURES_PER_OBSERVATION)
         offsets = np.arange(len(texts) + 1) * likelihoods.shape[1]
         return ragged.as_struct(
