@@ -24,8 +24,20 @@ WORD_PIECES = "piece_bpe_32k.model"
 # A quarter of the documents is never learned from, so that models can be measured on it.
 HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
 
+# Spark's batches hold thousands of rows. With whole documents in them, their buffers would take several hundred
+# megabytes per executor outside of its heap. No result depends on these settings.
+BATCH_SIZES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m", "spark.sql.parquet.columnarReaderBatchSize": "512"}
+
+
+def size_batches_for_documents(spark: SparkSession) -> None:
+    """Give the session those of ``BATCH_SIZES`` that its owner hasn't set."""
+    for key, value in BATCH_SIZES.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    size_batches_for_documents(spark)
     return spark.read.parquet(f"{input_dir}/{name}.parquet")
 
 
