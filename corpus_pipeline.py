@@ -26,6 +26,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
+    queries.size_batches_for_documents(spark)
     return drop_near_duplicates(docs)
 
 
@@ -36,6 +37,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' token ids in pieces, each with its sequence and offset."""
+    queries.size_batches_for_documents(spark)
     return best_two_fit(queries.document_pieces(docs), queries.SEQUENCE_LENGTH)
 
 
