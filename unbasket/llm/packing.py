@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unbasket.functions.sql import literals
+from unbasket.functions.sql import identifier, literals
 from unbasket.llm import ragged
 from unbasket.llm.frames import broadcast_model
 from unbasket.llm.tokens import TextEncoder
@@ -69,7 +69,9 @@ def best_two_fit(pieces: DataFrame, capacity: int) -> DataFrame:
     them for training. ``pieces`` is computed once and shuffled once.
     """
     size = F.expr(f"int(IF(length BETWEEN 1 AND {capacity}, length, 0)) AS size")
-    items = materialise(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("item"), size))
+    pieces = pieces.drop("sequence_id", "offset")
+    draw = F.xxhash64(*(identifier(name) for name, data_type in pieces.dtypes if "map<" not in data_type))
+    items = materialise(pieces.select(F.struct("*").alias("item"), size, draw.alias("draw")))
     histogram = np.zeros(capacity + 1, np.int64)
     for length, count in items.groupBy("size").count().collect():
         histogram[length] = count
@@ -144,13 +146,13 @@ def _slots(histogram: np.ndarray) -> Iterator[tuple]:
 def _rank_within_size(items: DataFrame, histogram: np.ndarray) -> DataFrame:
     """Add each item's ``rank`` from 0 among those of its size."""
     salts = np.maximum(np.ceil(histogram * (RANK_GROUPS / max(histogram.sum(), 1))), 1).astype(int)
-    salted = items.selectExpr("*", "xxhash64(item) AS draw", f"pmod(draw, array({literals(salts)})[size]) AS salt")
+    salted = items.selectExpr("*", f"pmod(draw, array({literals(salts)})[size]) AS salt")
     # At most RANK_GROUPS rows, and one more per size.
-    earlier = (
-        salted.groupBy("size", "salt")
-        .count()
-        .selectExpr("size", "salt", "sum(count) OVER (PARTITION BY size ORDER BY salt) - count AS n_earlier")
-    )
+    groups, reached = [], Counter()
+    for size, salt, count in sorted(salted.groupBy("size", "salt").count().collect()):
+        groups.append((size, salt, reached[size]))
+        reached[size] += count
+    earlier = local_frame(items.sparkSession, groups, "size int, salt bigint, n_earlier bigint")
     return salted.join(F.broadcast(earlier), ["size", "salt"]).selectExpr(
         "item", "size", "n_earlier + row_number() OVER (PARTITION BY size, salt ORDER BY draw) - 1 AS rank"
     )
