@@ -6,13 +6,14 @@ import re
 from collections import defaultdict
 from itertools import groupby
 
+import duckdb
 import numpy as np
 import pytest
 
 from tests.llm.support import ODD_TEXTS, frame_of, odd_documents, prose, table_of
 from tests.support import assert_same_rows, rows_of
 from unbasket.llm.decontamination import WuManber, drop_contaminated, find_contamination
-from unbasket.llm.queries import contamination_report
+from unbasket.llm.queries import CONTAMINATION_REPORT_SQL, contamination_report
 
 ITEMS = "item_id bigint, text string"
 
@@ -99,3 +100,10 @@ def test_a_corpus_is_searched_without_a_shuffle(spark, sample, capsys):
     assert_same_rows(report, expected)
     report.explain()
     assert any(row[-1] for row in expected) and "Exchange" not in capsys.readouterr().out
+
+
+def test_the_report_agrees_with_plain_sql(spark, sample):
+    with duckdb.connect() as database:
+        for name in ("documents", "benchmark"):
+            database.read_parquet(f"{sample}/{name}.parquet").create_view(name)
+        assert_same_rows(contamination_report(spark, sample), database.sql(CONTAMINATION_REPORT_SQL).fetchall())

@@ -6,7 +6,8 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tests.llm.support import frame_of, odd_documents, table_of
 from tests.support import all_texts, assert_same_rows
-from unbasket.llm.queries import WORD_PIECES, word_piece_counts
+from unbasket.llm.__main__ import main
+from unbasket.llm.queries import WORD_PIECES
 from unbasket.llm.token_counts import LongestMatchAutomaton, count_tokens, read_word_pieces
 from unbasket.llm.tokens import vocabulary_path
 
@@ -44,7 +45,7 @@ def test_odd_documents(spark, tmp_path):
     assert not count_tokens(frame_of(spark, []), []).count()
 
 
-def test_a_corpus(spark, sample):
+def test_a_corpus_from_the_command_line(spark, sample, output):
+    main(["word_piece_counts", sample, "--result-dir", output])
     docs = [(row["doc_id"], row["text"]) for row in table_of(sample, "documents")]
-    expected = plain_counts(read_word_pieces(vocabulary_path(WORD_PIECES)), docs)
-    assert_same_rows(word_piece_counts(spark, sample), expected)
+    assert_same_rows(spark.read.parquet(output), plain_counts(read_word_pieces(vocabulary_path(WORD_PIECES)), docs))

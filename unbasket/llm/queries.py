@@ -1,5 +1,7 @@
 """Each operator with its production settings, on a corpus folder of Parquet tables named ``<table>.parquet``."""
 
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ WORD_PIECES = "piece_bpe_32k.model"
 # A quarter of the documents is never learned from, so that models can be measured on it.
 HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
 
+# What contamination_report returns, in plain SQL for DuckDB over views of the tables.
+CONTAMINATION_REPORT_SQL = files("unbasket.llm").joinpath("contamination_report.sql").read_text()
+
 # Spark's batches hold thousands of rows. With whole documents in them, their buffers would take several hundred
 # megabytes per executor outside of its heap. No result depends on these settings.
 BATCH_SIZES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m", "spark.sql.parquet.columnarReaderBatchSize": "512"}
