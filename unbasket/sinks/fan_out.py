@@ -21,6 +21,10 @@ SCRATCH_OPTIONS = {
     "parquet.size.statistics.enabled": "false",
 }
 
+# Tables are written side by side, so a small one needs only one task. Each has code of its own for typing its
+# columns, which is usually too long to be fused.
+PER_TABLE_SETTINGS = {"spark.sql.files.minPartitionNum": "1", "spark.sql.codegen.wholeStage": "false"}
+
 
 class RowsByTable:
     """Text rows, laid out in one folder per table.
@@ -30,7 +34,7 @@ class RowsByTable:
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
         self.spark, self.folder, self.schema = spark, folder, schema
-        self._helper = helper_session(spark)
+        self._helper = helper_session(spark, PER_TABLE_SETTINGS)
         self._partitions = set(storage.subfolders(spark, folder))
 
     def has_rows(self, table: Table) -> bool:
