@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 
 from unbasket.llm import ragged
 
-MAX_CACHE_BYTES = 48 * 2**20
+MAX_CACHE_BYTES = 32 * 2**20
+_MAX_ADDITIONS = 256
 
 # A tokenizer's records take a hundred times the size of their text.
 _CALL_BYTES = 2**16
@@ -52,26 +53,35 @@ class FragmentCache:
     """Remembers, within ``MAX_CACHE_BYTES``, the value that ``compute`` gives each fragment of a list."""
 
     def __init__(self, compute: Callable[[list[str]], list], value_type: pa.DataType):
-        self._compute = compute
-        self._known, self._values = pa.array([], pa.binary()), pa.array([], value_type)
+        self._compute, self._value_type = compute, value_type
+        self._known = pa.schema({"fragment": pa.binary(), "value": value_type}).empty_table()
 
     def look_up(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The values of all fragments of the texts, and each text's offsets into them."""
         fragments, offsets = split_fragments(texts)
-        coded = fragments.dictionary_encode()
-        matches = pc.index_in(self._known, value_set=coded.dictionary).fill_null(-1).to_numpy()
-        places = np.full(len(coded.dictionary), -1, np.int32)
-        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
-        new = coded.dictionary.filter(places < 0)
-        places[places < 0] = len(self._known) + np.arange(len(new))
-        known = pa.concat_arrays([self._known, new])
-        values = pa.concat_arrays([self._values, _apply(self._compute, new, self._values.type)])
-        found = values.take(places[coded.indices.to_numpy()])
-        # Frequent fragments turn up early, so it is the later half that goes.
-        while len(known) and known.nbytes + values.nbytes > MAX_CACHE_BYTES:
-            known, values = known[: len(known) // 2], values[: len(known) // 2]
-        self._known, self._values = known, values
-        return found, offsets
+        fragments = fragments.dictionary_encode()
+        values = self._values_of(fragments.dictionary)
+        # Arrow's allocator would keep the freed work space, which is several times the size of the cache.
+        pa.default_memory_pool().release_unused()
+        return values.take(fragments.indices), offsets
+
+    def _values_of(self, distinct: pa.Array) -> pa.Array:
+        matches = pc.index_in(self._known["fragment"], value_set=distinct)
+        known_places, is_new = matches.drop_null().to_numpy(), np.ones(len(distinct), bool)
+        is_new[known_places] = False
+        new = distinct.filter(is_new)
+        known_values = self._known["value"].filter(matches.is_valid())
+        new_values = _apply(self._compute, new, self._value_type)
+        self._remember(pa.record_batch([new, new_values], self._known.schema))
+        order = np.argsort(np.concatenate([known_places, np.flatnonzero(is_new)]))
+        return pa.concat_arrays([*known_values.chunks, new_values]).take(order)
+
+    def _remember(self, new: pa.RecordBatch) -> None:
+        """Frequent fragments turn up early, so it is the later half of the additions that a full cache forgets."""
+        additions = [*self._known.to_batches(), new]
+        while len(additions) > _MAX_ADDITIONS or sum(addition.nbytes for addition in additions) > MAX_CACHE_BYTES:
+            del additions[len(additions) // 2 :]
+        self._known = pa.Table.from_batches(filter(len, additions), new.schema)
 
 
 class TextEncoder:
