@@ -63,6 +63,12 @@ def test_every_part_of_a_merge_table(spark, awkward, later, output):
     assert len(list(Path(output, "current_rows").iterdir())) == 1
 
 
+def test_a_merge_never_stores_someone_who_had_already_withdrawn(spark, later, output):
+    upkeep.merge_staged_rows(spark, later, output)
+    all_files = spark.read.schema("eid bigint").parquet(*map(str, Path(output).rglob("*.parquet")))
+    assert all_files.count() and all_files.where(f"eid = {LEAVER}").isEmpty()
+
+
 def test_streamed_cells_and_their_quarantine(spark, tmp_path, output):
     def traces():
         ingest.stream_basket_cells(spark, delivery, output)

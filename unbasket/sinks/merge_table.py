@@ -42,15 +42,18 @@ class MergeTable:
             self.replace(self.read())
 
     def merge_all(self, batches: Sequence[DataFrame], withdrawn: Lookup) -> DataFrame:
-        """Merge batches in turn and return the table.
+        """Merge batches in turn, without their rows of ``withdrawn`` participants, and return the table.
 
-        The last merge writes a new state, which sheds replaced rows and those of ``withdrawn`` participants.
+        The last merge writes a new state, which sheds replaced rows and those of people who have withdrawn since.
         """
+
+        def consented(rows: DataFrame) -> DataFrame:
+            return join_lookup(rows, withdrawn, ["eid"], "left_anti", spread_by=", ".join(self.version))
+
         for batch in batches[:-1]:
-            self.merge(batch)
-        rows = self._scan(self._live_parts()).unionByName(batches[-1])
-        consented = join_lookup(rows, withdrawn, ["eid"], "left_anti", spread_by=", ".join(self.version))
-        self.replace(latest(consented, self.keys, self.version))
+            self.merge(consented(batch))
+        rows = consented(self._scan(self._live_parts()).unionByName(batches[-1]))
+        self.replace(latest(rows, self.keys, self.version))
         return self.read()
 
     def purge(self, withdrawn: Lookup) -> None:
