@@ -14,6 +14,9 @@ from unbasket.functions.sql import identifier, literals
 
 MAX_MODEL_BYTES = 512 * 2**20
 
+# The application's own process has little memory to spare, so it takes a sample this many bytes at a time.
+FITTING_BYTES = 2**19
+
 
 class SampleBound(NamedTuple):
     """The most rows, and the most bytes of text, that a model is fitted on."""
@@ -52,6 +55,8 @@ def training_sample(rows: DataFrame, id_column: str, text_column: str, bound: Sa
 
 def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
     """Send a model of checked size, with its code, to each executor once. A worker keeps it from task to task."""
+    # Fitting is over, but Arrow's allocator would keep the sample's memory for as long as the application runs.
+    pa.default_memory_pool().release_unused()
     packed = cloudpickle.dumps(model)
     if len(packed) > MAX_MODEL_BYTES:
         raise ValueError(f"The {type(model).__name__} has {len(packed)} bytes; at most {MAX_MODEL_BYTES} can be sent.")

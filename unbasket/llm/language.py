@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from unbasket.functions.sql import identifier, literal, literals, mapped
 from unbasket.llm import ragged
-from unbasket.llm.frames import SampleBound, add_columns, broadcast_model, training_sample
+from unbasket.llm.frames import FITTING_BYTES, SampleBound, add_columns, broadcast_model, training_sample
 from unbasket.llm.html_blocks import visible_text
 from unbasket.llm.words import Subwords, Words, softmax, split_words, word_rule
 from unbasket.operators.lookups import join_lookup
@@ -86,7 +86,7 @@ def fit_language_model(labelled: DataFrame, bound: SampleBound = TRAINING_BOUND)
     counts = np.full((len(languages), 2**FEATURES.bits), 0.02)
     for own, language in zip(counts, languages):
         texts = sample["text"].filter(pc.equal(sample["lang"], language))
-        for part in ragged.text_slices(texts):
+        for part in ragged.text_slices(texts, FITTING_BYTES):
             for buckets, _ in FEATURES.features(_words(texts[part])):
                 own += np.bincount(buckets, minlength=len(own))
     shares = counts / counts.sum(axis=1, keepdims=True)

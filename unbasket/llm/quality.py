@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from unbasket.llm import ragged
-from unbasket.llm.frames import SampleBound, add_columns, broadcast_model, training_sample
+from unbasket.llm.frames import FITTING_BYTES, SampleBound, add_columns, broadcast_model, training_sample
 from unbasket.llm.words import Subwords, softmax, split_words, word_rule
 
 TRAINING_BOUND = SampleBound(n_rows=5000, n_bytes=12 * 2**20)
@@ -50,15 +50,15 @@ def fit_quality_model(
     examples = labelled.where("label IN (0, 1)").selectExpr("doc_id", "text", "int(label) AS label")
     sample = training_sample(examples, "doc_id", "text", bound)
     texts, labels = sample["text"], sample["label"].to_numpy()
-    bags = [bag for part in ragged.text_slices(texts, 2**19) for bag in _feature_bags(features, texts[part])]
+    bags = [bag for part in ragged.text_slices(texts, FITTING_BYTES) for bag in _feature_bags(features, texts[part])]
 
     random = np.random.default_rng(seed)
     vectors = np.zeros((2**features.bits, dimensions), np.float32)
     weights, bias = random.normal(0, dimensions**-0.5, (dimensions, 2)).astype(np.float32), np.zeros(2, np.float32)
     epochs = [random.permutation(len(bags)) for _ in range(0, steps, len(bags))] if bags else []
     for step, example in enumerate(np.ravel(epochs)[:steps]):
-        (buckets, shares), rate = bags[example], learning_rate * (1 - step / steps)
-        own = vectors.take(buckets, axis=0)
+        (buckets, counts), rate = bags[example], learning_rate * (1 - step / steps)
+        own, shares = vectors.take(buckets, axis=0), np.divide(counts, counts.sum(), dtype=np.float32)
         mean = shares @ own
         error = softmax(mean @ weights + bias)
         error[labels[example]] -= 1
@@ -95,10 +95,10 @@ def keep_good_quality(docs: DataFrame, model: QualityModel, threshold: float = T
 
 
 def _feature_bags(features: Subwords, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each text its distinct buckets, and the share of its features that each has."""
+    """For each text its distinct buckets, and how many of its features fall into each."""
     portions = [
         [buckets[start:stop] for start, stop in pairwise(offsets)]
         for buckets, offsets in features.features(split_words(texts, _RULE))
     ]
     counted = (np.unique(np.concatenate(own), return_counts=True) for own in zip(*portions))
-    return [(buckets, (counts / counts.sum()).astype(np.float32)) for buckets, counts in counted]
+    return [(buckets, counts.astype(np.min_scalar_type(counts.max(initial=0)))) for buckets, counts in counted]
