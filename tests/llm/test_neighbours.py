@@ -57,6 +57,17 @@ def test_the_search_stops_early_where_neighbours_stand_out():
     assert index.n_verified < 0.1 * 100 * 8000
 
 
+@pytest.mark.parametrize("scale", [1e-6, 1.0, 1e6])
+def test_copies_tie_exactly_even_when_they_only_just_reach_the_bound(scale):
+    vectors, matrix = scale * clustered(3000), np.random.default_rng(0).normal(size=(24, 8))
+    vectors[::3] = vectors[0]
+    index = ShardIndex(Projection(matrix, scale, chi_square_quantile(0.95, 8)), np.arange(3000), vectors)
+    own_ids = np.arange(300, 600, 3)
+    ids, scores = index.search(own_ids, vectors[own_ids], np.full(100, -np.inf), 10)
+    assert (ids == np.arange(0, 30, 3)).all() and len(np.unique(scores)) == 1
+    assert np.array_equal(index.search(own_ids, vectors[own_ids], scores[:, -1], 10)[0], ids)
+
+
 @pytest.mark.parametrize("spread_of_norms", [0, 1])
 def test_many_shards_and_a_third_of_the_rows_as_copies(spark, spread_of_norms):
     vectors = clustered(3000) * np.random.default_rng(1).lognormal(0, spread_of_norms, (3000, 1))

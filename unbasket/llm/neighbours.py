@@ -42,7 +42,11 @@ _SAMPLED_PER_CELL = 32
 _PAIRS_AT_ONCE = 2**22
 _NUMBERS_AT_ONCE = 2**15
 
-# Squared distances below this are lost in rounding.
+# If a query's ring holds more than this share of a leaf, multiplying by the leaf is cheaper than picking its rows.
+# Rings don't overlap, so that happens at most once for a query and a leaf.
+_DENSE_SHARE = 0.5
+
+# Between vectors of length 1, squared distances and differences of scores below this are lost in rounding.
 _ROUNDING = 1e-9
 
 _FOUND = "vec_id bigint, ids array<bigint>, scores array<double>, further array<int>, bound double"
@@ -158,8 +162,16 @@ class Layout(NamedTuple):
         return ragged.as_lists(shards[shards != home], offsets)
 
 
+class Candidates(NamedTuple):
+    """Some queries, some rows of one leaf, and a matrix that says which of their pairs lie in the ring."""
+
+    owners: np.ndarray
+    rows: np.ndarray
+    in_ring: np.ndarray
+
+
 class ShardIndex:
-    """A kd-tree over the projections of one shard's vectors. ``n_verified`` counts the exact scores it has computed."""
+    """A kd-tree over the projections of one shard's vectors. ``n_verified`` counts the scores that it has computed."""
 
     def __init__(self, projection: Projection, ids: np.ndarray, vectors: np.ndarray):
         self.projection, self.ids, self.vectors, self.n_verified = projection, ids, vectors, 0
@@ -171,6 +183,7 @@ class ShardIndex:
         ids, scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), -np.inf)
         points = self.projection.points(queries, are_queries=True)
         farthest = (_norms(points) + _norms(self.points).max(initial=0)) ** 2 + _ROUNDING
+        margins = _ROUNDING * self.projection.top_norm * _norms(queries)
         inner, outer = np.full(len(queries), -np.inf), self._first_radii(points)
         while True:
             kth_scores = np.maximum(scores[:, -1], bounds)
@@ -178,7 +191,8 @@ class ShardIndex:
             if not len(active := np.flatnonzero(inner < limits)):
                 return ids, scores
             outer = np.minimum(outer, limits)
-            owners, rows = self._ring(points[active], inner[active], outer[active])
+            ring = self._ring(points[active], inner[active], outer[active])
+            owners, rows = self._screen(ring, queries[active], (kth_scores - margins)[active])
             owners = active[owners]
             exact = self._verify(queries, owners, rows)
             counts = (exact >= kth_scores[owners]) & (self.ids[rows] != own_ids[owners])
@@ -190,19 +204,30 @@ class ShardIndex:
         centres = np.array([self.points[rows].sum(axis=0) / max(len(rows), 1) for rows in self.leaves])
         return _norms(points - centres[self.tree.leaf_of(points)]) ** 2 + _ROUNDING
 
-    def _ring(self, points: np.ndarray, inner: np.ndarray, outer: np.ndarray) -> np.ndarray:
-        """The pairs of a point and a row whose squared projected distance is over ``inner`` and at most ``outer``."""
+    def _ring(self, points: np.ndarray, inner: np.ndarray, outer: np.ndarray) -> Iterator[Candidates]:
+        """Leaf by leaf, the pairs whose squared projected distance is over ``inner`` and at most ``outer``."""
         owners, leaves = self.tree.leaves_within(points, outer)
         visitors = np.split(owners[np.argsort(leaves, kind="stable")], np.cumsum(np.bincount(leaves))[:-1])
-        pairs = []
+        # A point's own squared length is the same in all of its distances, so it is taken off its radii instead.
+        inner, outer = (radii - (points**2).sum(axis=1) for radii in (inner, outer))
         for own, rows in zip(visitors, self.leaves):
-            here, there = points[own], self.points[rows]
-            distances = here @ (-2 * there.T) + (here**2).sum(axis=1)[:, None] + (there**2).sum(axis=1)
-            near_points, near_rows = np.nonzero((distances > inner[own, None]) & (distances <= outer[own, None]))
-            pairs.append(np.array([own[near_points], rows[near_rows]], np.int32))
+            there = self.points[rows]
+            distances = points[own] @ (-2 * there.T) + (there**2).sum(axis=1)
+            yield Candidates(own, rows, (distances > inner[own, None]) & (distances <= outer[own, None]))
+
+    def _screen(self, ring: Iterable[Candidates], queries: np.ndarray, floors: np.ndarray) -> np.ndarray:
+        """The ring's pairs of a query and a row, without those that a matrix product puts below the query's floor."""
+        pairs = []
+        for own, rows, in_ring in ring:
+            if len(dense := np.flatnonzero(np.count_nonzero(in_ring, axis=1) > _DENSE_SHARE * len(rows))):
+                self.n_verified += len(dense) * len(rows)
+                in_ring[dense] &= queries[own[dense]] @ self.vectors[rows].T >= floors[own[dense], None]
+            near_queries, near_rows = np.unravel_index(np.flatnonzero(in_ring), in_ring.shape)
+            pairs.append(np.array([own[near_queries], rows[near_rows]], np.int32))
         return np.concatenate(pairs, axis=1)
 
     def _verify(self, queries: np.ndarray, owners: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Exact scores, pair by pair. A matrix product rounds differently by place, so copies wouldn't tie in it."""
         self.n_verified += len(rows)
         exact, step = np.empty(len(rows)), _NUMBERS_AT_ONCE // queries.shape[1] + 1
         for part in (slice(start, start + step) for start in range(0, len(rows), step)):
