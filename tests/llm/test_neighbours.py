@@ -6,6 +6,7 @@ import pytest
 from tests.brute_force.study import grouped
 from tests.llm.support import frame_of, table_of
 from tests.support import assert_same_rows, rows_of
+from unbasket.llm import neighbours
 from unbasket.llm.kd_tree import KdTree
 from unbasket.llm.neighbours import Projection, ShardIndex, chi_square_quantile, nearest_neighbours
 from unbasket.llm.queries import embedding_neighbours
@@ -57,6 +58,16 @@ def test_the_search_stops_early_where_neighbours_stand_out():
     assert index.n_verified < 0.1 * 100 * 8000
 
 
+@pytest.mark.parametrize("n_rows", [0, 1, 2000])
+def test_screening_whole_leaves_changes_no_answer(monkeypatch, n_rows):
+    rng = np.random.default_rng(0)
+    vectors, queries, matrix = (rng.uniform(-1, 1, shape) for shape in ((n_rows, 64), (50, 64), (64, 8)))
+    index = ShardIndex(Projection(matrix, 8.0, chi_square_quantile(0.95, 8)), np.arange(n_rows), vectors)
+    screened = index.search(np.full(50, -1), queries, np.full(50, -np.inf), 10)
+    monkeypatch.setattr(neighbours, "_DENSE_SHARE", 1)
+    assert np.array_equal(index.search(np.full(50, -1), queries, np.full(50, -np.inf), 10), screened)
+
+
 @pytest.mark.parametrize("scale", [1e-6, 1.0, 1e6])
 def test_copies_tie_exactly_even_when_they_only_just_reach_the_bound(scale):
     vectors, matrix = scale * clustered(3000), np.random.default_rng(0).normal(size=(24, 8))
