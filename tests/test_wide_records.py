@@ -2,13 +2,15 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from tests.brute_force.formats import parse_record, print_record, trim
 from tests.deliveries import ODD_TEXTS
 from tests.support import all_texts, rows_of
 from unbasket.operators.lookups import local_frame
-from unbasket.sources.csv_cells import UNLISTED
+from unbasket.sources import wide_records
+from unbasket.sources.csv_cells import UNLISTED, slices
 from unbasket.sources.wide_records import Wanted, cells_by_group, cells_by_position, count_filled_cells
 
 SHORT_TEXTS = [*all_texts('a,"\n', 7), *all_texts('é,"\r ', 6)]
@@ -62,3 +64,26 @@ def test_very_wide_records_with_very_long_cells(spark, quote_all):
     texts = [print_record(record, quote_all) for record in (cells[:-1], cells, [*cells, ""])]
     found = maps_of(cells_by_position(lines_of(spark, texts).coalesce(1), width, wanted))
     assert found == {1: {position: cells[position] for position in wanted if cells[position]}}
+
+
+def test_lines_are_sliced_by_their_own_sizes():
+    lines = pa.array(["ab", None, "é", "too long", "", "abc", "ab"])
+    assert [(part.start, part.stop) for part in slices(lines, 4)] == [(0, 3), (3, 4), (4, 6), (6, 7)]
+
+
+def test_cells_and_rejected_texts_stay_with_their_records_when_a_batch_is_sliced(spark, monkeypatch):
+    lines = lines_of(spark, SHORT_TEXTS).selectExpr("*", "nullif(no % 5, 0) AS eid")
+    whole = rows_of(cells_by_group(lines, 3, [[Wanted(2), Wanted(0)]], "eid"))
+    monkeypatch.setattr(wide_records, "BYTES_PER_RESULT", 1000)
+    assert rows_of(cells_by_group(lines, 3, [[Wanted(2), Wanted(0)]], "eid")) == whole
+
+
+@pytest.mark.parametrize("own_size", [None, 2**20])
+def test_records_reach_python_in_small_batches_unless_the_session_has_its_own_size(spark, own_size):
+    session, limit = spark.newSession(), own_size or wide_records.BYTES_PER_BATCH
+    if own_size:
+        session.conf.set(wide_records.BATCH_SETTING, own_size)
+    lines = session.range(0, 3000, 1, 1).selectExpr("repeat('x', 5000) AS line_text")
+    cells_by_position(lines, 1, [0])
+    sizes = lines.mapInArrow(lambda batches: (pa.record_batch({"n": [batch.nbytes]}) for batch in batches), "n bigint")
+    assert max(rows_of(sizes))[0] == pytest.approx(limit, rel=0.1)

@@ -81,10 +81,20 @@ class Records:
 
 def split_records(lines: pa.Array, width: int) -> Iterator[Records]:
     """The lines, piece by piece. One that isn't an RFC 4180 record counts as having no cells."""
-    ended = pc.binary_join_element_wise(lines.cast(pa.binary()), b"", b",")
-    ended = pc.if_else(pc.match_substring_regex(ended, _WELL_FORMED_CELLS).fill_null(False), ended, b"")
-    step = max(1, BYTES_PER_PIECE * len(ended) // max(1, ended.nbytes))
-    return (Records(ended[start : start + step], width) for start in range(0, len(ended), step))
+    for piece in slices(lines, BYTES_PER_PIECE):
+        ended = pc.binary_join_element_wise(lines[piece].cast(pa.binary()), b"", b",")
+        is_well_formed = pc.match_substring_regex(ended, _WELL_FORMED_CELLS).fill_null(False)
+        yield Records(pc.if_else(is_well_formed, ended, b""), width)
+
+
+def slices(lines: pa.Array, n_bytes: int) -> Iterator[slice]:
+    """Consecutive slices that cover the lines, each with up to ``n_bytes`` of text or else a single longer line."""
+    reached = np.append(0, np.cumsum(pc.binary_length(lines).fill_null(0).to_numpy(), dtype=np.int64))
+    start = 0
+    while start < len(lines):
+        stop = max(start + 1, int(np.searchsorted(reached, reached[start] + n_bytes, "right")) - 1)
+        yield slice(start, stop)
+        start = stop
 
 
 def with_gaps(values: pa.Array, present: np.ndarray) -> pa.Array:

@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +20,12 @@ from unbasket.sources import csv_cells
 
 cloudpickle.register_pickle_by_value(csv_cells)
 
+# Cells take several times the size of their text, so a task hands them back to Spark after this much of it.
+BYTES_PER_RESULT = 2**21
+
+# A worker holds several batches at once, and Spark's usual 10,000 rows are tens of megabytes of records.
+BATCH_SETTING, BYTES_PER_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
+
 
 class Wanted(NamedTuple):
     position: int
@@ -34,6 +40,7 @@ def count_filled_cells(lines: DataFrame, width: int) -> DataFrame:
         counts = [records.count_filled() for records in csv_cells.split_records(texts, width)]
         return pa.chunked_array(counts, pa.int32()).combine_chunks()
 
+    _limit_batches(lines.sparkSession)
     # Behind a generator, a filter on the count can't make Spark work it out a second time.
     return lines.select("*", F.explode(F.array(count_filled("line_text"))).alias("n_filled"))
 
@@ -62,6 +69,12 @@ def cells_by_group(
     return _replace_text(lines, width, methodcaller("by_group", positions, blanks, sizes), texts, reject_without)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Have records sent to Python in small batches, unless the session has a size of its own. No result changes."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BYTES_PER_BATCH)
+
+
 def _replace_text(
     lines: DataFrame,
     width: int,
@@ -70,7 +83,8 @@ def _replace_text(
     reject_without: str | None = None,
 ) -> DataFrame:
     def read_batches(batches):
-        for batch in filter(len, batches):
+        parts = (batch[part] for batch in batches for part in csv_cells.slices(batch["line_text"], BYTES_PER_RESULT))
+        for batch in parts:
             texts, others = batch["line_text"], batch.drop_columns("line_text")
             has_width, cells = zip(*((piece.has_width, read(piece)) for piece in csv_cells.split_records(texts, width)))
             has_width, cells = np.concatenate(has_width), pa.concat_arrays(cells)
@@ -81,6 +95,7 @@ def _replace_text(
             else:
                 yield others.filter(has_width).append_column("cells", cells)
 
+    _limit_batches(lines.sparkSession)
     others = [field for field in lines.schema if field.name != "line_text"]
     others += [T.StructField("line_text", T.StringType())] if reject_without else []
     return lines.mapInArrow(read_batches, T.StructType(others).add("cells", T.MapType(T.IntegerType(), value_type)))
