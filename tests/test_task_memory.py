@@ -8,6 +8,7 @@ from unbasket.sources import csv_cells
 
 JOBS = [
     "load_converted_chunks",
+    "basket_to_tables",
 ]
 
 
