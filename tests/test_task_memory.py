@@ -10,6 +10,7 @@ JOBS = [
     "load_converted_chunks",
     "basket_to_tables",
     "convert_chunks_to_csv",
+    "melt_cells",
 ]
 
 
