@@ -11,6 +11,7 @@ JOBS = [
     "basket_to_tables",
     "convert_chunks_to_csv",
     "melt_cells",
+    "legacy_compatible_tables",
 ]
 
 
