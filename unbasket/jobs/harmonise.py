@@ -209,14 +209,20 @@ def load_converted_chunks(
 def convert_chunks_to_sql(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each delivered chunk's table rows as an insert script. Returns one statement per table row.
 
-    The scripts in ``scripts/chunk_id=<n>`` fill the tables that :func:`schema_script` defines.
+    The scripts in ``scripts/chunk_id=<n>`` fill the tables that :func:`schema_script` defines. Like the CSV files,
+    they are written with gzip if the run options ask for ``COMPRESS_OUTPUT``.
     """
     output_dir = output_dir or new_folder(spark, "convert_chunks_to_sql")
-    tables, rows = Study(spark, input_dir).tables_and_rows()
-    rendered = sql_scripts.with_statements(one_text_per_column(rows, tables), tables, sql_scripts.quoted_name)
+    study, spell = Study(spark, input_dir), sql_scripts.quoted_name
+    (tables, rows), compression = run_concurrently(
+        spark, study.tables_and_rows, lambda: CsvFormat.from_run_options(study.metadata.config).compression
+    )
+    rendered = sql_scripts.with_statements(one_text_per_column(rows, tables), tables, spell)
     columns = ["target_table", *KEY_TYPES, "chunk_id", "statement"]
-    statements = store(rendered.selectExpr(*columns), f"{output_dir}/statements")
-    sql_scripts.write_scripts(statements, f"{output_dir}/scripts", "target_table", *KEY_TYPES)
+    statements = store(rendered.selectExpr(*columns), f"{output_dir}/statements", compression="zstd")
+    sql_scripts.write_scripts(
+        statements, tables, f"{output_dir}/scripts", "target_table", *KEY_TYPES, spell=spell, compression=compression
+    )
     return statements
 
 

@@ -82,7 +82,9 @@ def insert_statements(spark: SparkSession, input_dir: str, output_dir: str | Non
     columns = ["row_id", "chunk_id", "target_table", "statement"]
     statements = store(rendered.selectExpr(*columns), f"{output_dir}/statements")
     n_statements, _ = run_concurrently(
-        spark, statements.count, lambda: sql_scripts.write_scripts(statements, f"{output_dir}/scripts", "row_id")
+        spark,
+        statements.count,
+        lambda: sql_scripts.write_scripts(statements, staging.tables, f"{output_dir}/scripts", "row_id"),
     )
     log.info("Wrote %d insert statements", n_statements)
     return statements.drop("target_table")
