@@ -12,6 +12,7 @@ JOBS = [
     "convert_chunks_to_csv",
     "melt_cells",
     "legacy_compatible_tables",
+    "family_groups",
 ]
 
 
