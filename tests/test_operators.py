@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tests.brute_force import results
 from tests.brute_force.study import grouped
 from tests.support import assert_same_rows, plain_sql_result, rows_of
-from unbasket.jobs import clinical, loading, long_tables
-from unbasket.operators import clusters, lookups, totals
+from unbasket import Study
+from unbasket.jobs import clinical, cohort, loading, long_tables
+from unbasket.operators import basket, clusters, lookups, totals
 from unbasket.operators.clusters import cluster_points
 from unbasket.operators.cooccurrence import count_shared
 from unbasket.operators.graphs import ancestors, connected_components
@@ -146,3 +147,16 @@ def test_overlapping_clusters_settle_without_starting_again(spark, monkeypatch):
     means = np.array([points[numbers == number].mean(axis=0) for number in range(5)])
     assert np.mean(np.linalg.norm(points[:, None] - means, axis=2).argmin(axis=1) == numbers) >= 0.99
     assert len(fits) == clusters.RESTARTS
+
+
+def test_visits_are_compared_in_as_many_tasks_as_the_basket_calls_for(spark, awkward, expected_awkward, monkeypatch):
+    context, records = spark.sparkContext, Study(spark, awkward).basket
+    n_tasks, tracker = 3 * context.defaultParallelism, context.statusTracker()
+    monkeypatch.setattr(basket, "CELLS_PER_TASK", records.lines.count() * records.width // n_tasks)
+    context.setLocalProperty("spark.jobGroup.id", "visits")
+    try:
+        assert_same_rows(cohort.repeat_visit_change(spark, awkward), results.repeat_visit_change(expected_awkward))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    stage_ids = [own for job in tracker.getJobIdsForGroup("visits") for own in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in map(tracker.getStageInfo, stage_ids) if stage) >= n_tasks

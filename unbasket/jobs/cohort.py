@@ -7,7 +7,7 @@ from unbasket.functions.values import mean_of, trimmed
 from unbasket.jobs import known_fields as known
 from unbasket.operators.answers import decode
 from unbasket.operators.graphs import connected_components
-from unbasket.operators.lookups import join_lookup
+from unbasket.operators.lookups import join_lookup, pin
 from unbasket.operators.ranks import MIDDLES, values_at_ranks
 from unbasket.operators.reshape import at_baseline, per_visit, read_values, side_by_side
 from unbasket.plans.tables import Cell
@@ -48,9 +48,9 @@ def baseline_summary(spark: SparkSession, input_dir: str) -> DataFrame:
 def repeat_visit_change(spark: SparkSession, input_dir: str) -> DataFrame:
     """How each numeric field moves from one visit to the participant's next with a value."""
     previous = "lag(struct(instance_id, level)) OVER (PARTITION BY eid, field_id ORDER BY instance_id)"
-    return (
-        Study(spark, input_dir)
-        .amounts("size(instances) > 1")
+    study = Study(spark, input_dir)
+    changes = (
+        study.amounts("size(instances) > 1")
         .groupBy("eid", "field_id", "instance_id")
         .agg(F.expr("avg(amount) AS level"))
         .selectExpr("field_id", "instance_id AS to_instance", "level", f"{previous} AS before")
@@ -63,6 +63,7 @@ def repeat_visit_change(spark: SparkSession, input_dir: str) -> DataFrame:
             F.expr("avg(abs(level - before.level)) AS mean_abs_change"),
         )
     )
+    return pin(changes, study.basket.grouping_session())
 
 
 def last_known_values(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unbasket.functions import csv_text
@@ -14,6 +14,7 @@ from unbasket.functions.sql import once
 from unbasket.operators.lookups import Lookup, fetch, join_lookup, local_frame, pin
 from unbasket.operators.versions import latest
 from unbasket.plans.tables import ID_CELL, TEXT_CODE, Cell, Table
+from unbasket.session import helper_session
 from unbasket.sources import wide_records
 from unbasket.sources.csv_cells import UNLISTED
 
@@ -25,6 +26,9 @@ QUARANTINE_COLUMNS = ["line_id", "chunk_id", "line_no", "reason", "line_text"]
 # Whose data a record holds, even if it is rejected.
 OWNER = csv_text.leading_id("line_text", may_be_padded=True)
 
+# The share of a basket's cells, empty ones included, whose answers one task can group and sort in little memory.
+CELLS_PER_TASK = 10_000_000
+
 _TEXT_ROW_KEY = "target_table string, instance_id int, array_index int"
 
 
@@ -54,6 +58,20 @@ class Basket:
     def with_lines(self, lines: DataFrame) -> "Basket":
         return replace(self, lines=lines)
 
+    def grouping_session(self) -> SparkSession:
+        """A session whose shuffles have more tasks for a larger basket, for jobs with a group per answer or so.
+
+        Spark sizes a task by the packed records that it reads, but their melted answers take many times that memory.
+        A small basket is left to its own session.
+        """
+        spark, n_tasks = self.lines.sparkSession, self.lines.count() * self.width // CELLS_PER_TASK + 1
+        if n_tasks <= spark.sparkContext.defaultParallelism:
+            return spark
+        return helper_session(
+            spark,
+            {"spark.sql.shuffle.partitions": str(n_tasks), "spark.sql.adaptive.coalescePartitions.enabled": "false"},
+        )
+
     def array_indexes(self, field_id: int) -> list[int]:
         return sorted({cell.array_index for cell in self._cells_by_field[field_id]})
 
