@@ -39,7 +39,7 @@ class Warehouse:
 
             def append(table: Table) -> None:
                 location = f"{self.folder}/tables/{partition_of(table.name)}/load_id={load_id}"
-                storage.store_with_retry(split.typed(table, "chunk_id"), location)
+                storage.store_with_retry(split.typed(table, "chunk_id", checked=True), location)
 
             for_each_table(self.spark, list(filter(split.has_rows, self.tables)), append)
 
